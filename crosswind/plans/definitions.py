@@ -19,9 +19,9 @@ def sql_definition(query: str) -> str:
 
 
 def _with_shared(sql: str) -> str:
-    """Replace each ``{name}`` by the subquery in ``shared/name.sql``."""
+    """Replace each ``{name}`` by the text of ``shared/name.sql``."""
 
-    def subquery(placeholder: re.Match[str]) -> str:
-        return "(\n" + _with_shared((_FOLDER / "shared" / f"{placeholder[1]}.sql").read_text()) + ")"
+    def shared(placeholder: re.Match[str]) -> str:
+        return _with_shared((_FOLDER / "shared" / f"{placeholder[1]}.sql").read_text().rstrip())
 
-    return re.sub(r"\{([a-z_]+)\}", subquery, sql)
+    return re.sub(r"\{([a-z_]+)\}", shared, sql)

@@ -17,6 +17,10 @@ from crosswind.sources.partitioned import PartitionedFolder
 
 VERSION = ("generation", "seq")
 
+# A day is compacted once it has more than this many files under this size.
+MAX_SMALL_FILES = 32
+SMALL_FILE_BYTES = 8 * 2**20
+
 
 def new_generation() -> int:
     """A generation that is later than those of all earlier runs: the current time in microseconds."""
@@ -97,7 +101,7 @@ class ParquetTable:
         on = list(on or self.layout.key)
         return self.resolve(self.versions(days, before).join(wanted.select(*on), on, "left_semi"))
 
-    def compact(self, before: int | None = None, max_small_files: int = 32, small_bytes: int = 2**23) -> None:
+    def compact(self, before: int | None = None) -> None:
         """Rewrite the days that have gathered too many small files, keeping only each key's last version.
 
         No other job may write to the table meanwhile. A stream that is about to write generation n passes
@@ -106,8 +110,8 @@ class ParquetTable:
         self.folder.recover()
         day = F.coalesce(F.col("key_date").cast("string"), F.lit(""))
         pieces = self.versions().select(day.alias("day"), F.input_file_name(), F.input_file_block_length().alias("bytes"))
-        small_files = pieces.distinct().where(F.col("bytes") < small_bytes).groupBy("day").count()
-        crowded = [row["day"] for row in small_files.where(F.col("count") > max_small_files).collect()]
+        small_files = pieces.distinct().where(F.col("bytes") < SMALL_FILE_BYTES).groupBy("day").count()
+        crowded = [row["day"] for row in small_files.where(F.col("count") > MAX_SMALL_FILES).collect()]
         if crowded:
             self.folder.rewrite(self.resolve(self.versions(before=before).where(day.isin(crowded))))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crosswind.functions.columns import as_column
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 _WIRE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
@@ -22,10 +22,12 @@ def parse_json_object(text: Column | str, fields: str) -> Column:
     That keeps the optimizer from repeating the parse in each filter on those fields.
     """
     wrapped = F.concat(F.lit('{"objects":['), as_column(text), F.lit('],"closed":true}'))
-    envelope = F.from_json(wrapped, f"objects array<struct<{fields}>>, closed boolean", _STANDARD_JSON)
+    envelope = F.from_json(wrapped, f"objects array<struct<{fields}>>, closed boolean, flawed string", _JSON_OPTIONS)
 
     def only_object(parsed: Column) -> Column:
-        return F.when(parsed["closed"] & (F.array_size(parsed["objects"]) == 1), F.get(parsed["objects"], 0))
+        # Spark reads on after a broken string just as after a mistyped field, so those few texts get a second look.
+        well_formed = parsed["flawed"].isNull() | F.json_object_keys(parsed["flawed"]).isNotNull()
+        return F.when(parsed["closed"] & (F.array_size(parsed["objects"]) == 1) & well_formed, parsed["objects"][0])
 
     return F.explode_outer(F.transform(F.array(envelope), only_object))
 

@@ -15,13 +15,13 @@ def defined_queries() -> list[str]:
 
 def sql_definition(query: str) -> str:
     """One self-contained DuckDB statement over views named like the input tables."""
-    return _with_shared((_FOLDER / f"{query}.sql").read_text())
+    return with_shared((_FOLDER / f"{query}.sql").read_text())
 
 
-def _with_shared(sql: str) -> str:
+def with_shared(sql: str) -> str:
     """Replace each ``{name}`` by the text of ``shared/name.sql``."""
 
     def shared(placeholder: re.Match[str]) -> str:
-        return _with_shared((_FOLDER / "shared" / f"{placeholder[1]}.sql").read_text().rstrip())
+        return with_shared((_FOLDER / "shared" / f"{placeholder[1]}.sql").read_text().rstrip())
 
     return re.sub(r"\{([a-z_]+)\}", shared, sql)

@@ -1,14 +1,18 @@
 """Comparing Spark results with expected rows."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 
+from crosswind.plans.definitions import with_shared
 from crosswind.sources.tables import TABLES
 
 
 def run_sql(sql, data_dir):
-    """Run DuckDB SQL over the input tables of a data folder."""
+    """Run DuckDB SQL, which may use the shared parts of the definitions, over the input tables of a data folder."""
+    sql = with_shared(sql)
     with duckdb.connect() as connection:
         for name in TABLES:
             if name in sql:
@@ -41,3 +45,8 @@ def rows_of(result, *columns):
     """The result, or some of its columns, as a sorted list of tuples with nulls first."""
     rows = [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def stored_files(folder):
+    """The data files under a folder."""
+    return set(Path(folder).rglob("*.parquet"))

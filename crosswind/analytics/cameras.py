@@ -2,17 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswind.functions.columns import total_of
-from crosswind.functions.traffic import density_score, traffic_density
-from crosswind.operators.detection import count_vehicles
+from crosswind.functions.boxes import CLASS_IDS, DEFAULT_THRESHOLD
+from crosswind.functions.columns import look_up
+from crosswind.functions.traffic import DENSITY_WEIGHTS, density_score, traffic_density
+from crosswind.operators.detection import count_vehicles, detect_objects
+from crosswind.operators.frames import mark_stale
 from crosswind.operators.readings import live_rows
 from crosswind.operators.sequences import runs
 from crosswind.schemas import VEHICLES
+from crosswind.vision.detectors import Detector
+
+
+def camera_health(frames: DataFrame, make_detector: Callable[[], Detector]) -> DataFrame:
+    """Count each street's frames by their first fault: unreadable, stale, without any vehicle, or else useful."""
+    counted = count_vehicles(detect_objects(frames.select("file_path", "execution_time", "file_bytes"), make_detector))
+    grade = (
+        F.when(F.col("reject_reason").isNotNull(), "unreadable")
+        .when(F.col("stale"), "stale")
+        .when(density_score() == 0, "empty")
+        .otherwise("useful")
+    )
+    graded = counted.join(mark_stale(frames), "file_path").select("street", "execution_time", grade.alias("grade"))
+    return graded.groupBy("street").agg(
+        F.count("*").alias("frames"),
+        *[F.count_if(F.col("grade") == name).alias(name) for name in ("unreadable", "stale", "empty", "useful")],
+        F.max(F.when(F.col("grade") == "useful", F.col("execution_time"))).alias("last_useful"),
+    )
 
 
 def frozen_cameras(traffic: DataFrame, min_readings: int = 5) -> DataFrame:
@@ -24,19 +44,37 @@ def frozen_cameras(traffic: DataFrame, min_readings: int = 5) -> DataFrame:
 
 
 def threshold_sweep(detections: DataFrame, percentages: Sequence[int] = (5, 10, 15, 25, 40, 60)) -> DataFrame:
-    """Per street and confidence threshold: the vehicles counted, and the frames whose density class would change."""
-    density = traffic_density(density_score())
-    frames = detections.where(F.col("street").isNotNull()).select("street", "boxes", F.col("boxes").alias("all_boxes"))
-    trials = count_vehicles(frames).select("street", density.alias("usual_class"), F.col("all_boxes").alias("boxes"))
-    trials = trials.withColumn("threshold_pct", F.explode(F.lit(list(percentages))))
+    """Per street and confidence threshold: the vehicles counted, and the frames whose density class would change.
+
+    The boxes are gone through once for all thresholds, and summed per frame in the task that read them.
+    """
+    weights = {CLASS_IDS[vehicle]: weight for vehicle, weight in DENSITY_WEIGHTS.items()}
+    boxes = detections.where(F.col("street").isNotNull()).select("frame_id", "street", F.inline_outer("boxes"))
+
+    def counted(threshold: float) -> Column:
+        return F.when(F.col("confidence") > threshold, F.col("weight"))
+
+    def density(threshold: float) -> Column:
+        return traffic_density(F.coalesce(F.sum(counted(threshold)), F.lit(0)))
+
+    trials = [
+        F.struct(
+            F.lit(percent).alias("threshold_pct"),
+            F.count(counted(percent / 100)).alias("vehicles"),
+            density(percent / 100).alias("density"),
+        )
+        for percent in percentages
+    ]
     return (
-        count_vehicles(trials, F.col("threshold_pct") / 100)
-        .withColumn("density", density)
+        boxes.withColumn("weight", look_up("class_id", weights))
+        .groupBy("frame_id", "street")
+        .agg(density(DEFAULT_THRESHOLD).alias("usual_density"), F.array(*trials).alias("trials"))
+        .select("street", "usual_density", F.inline("trials"))
         .groupBy("street", "threshold_pct")
         .agg(
             F.count("*").alias("frames"),
-            F.avg(total_of(map(F.col, VEHICLES))).alias("vehicles_per_frame"),
+            F.avg("vehicles").alias("vehicles_per_frame"),
             F.count_if(F.col("density") == "high").alias("high_frames"),
-            F.count_if(F.col("density") != F.col("usual_class")).alias("changed_frames"),
+            F.count_if(F.col("density") != F.col("usual_density")).alias("changed_frames"),
         )
     )

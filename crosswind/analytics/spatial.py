@@ -1,4 +1,8 @@
-"""Reports that relate sites by position. Only listed sites with both coordinates take part."""
+"""Reports that relate sites by position. Only listed sites with both coordinates take part.
+
+Lists of neighbours are materialized before they are joined. Spark then knows their size, and fans the hourly values
+out in all tasks, rather than in the few that would hold the list.
+"""
 
 from __future__ import annotations
 
@@ -53,21 +57,27 @@ def congestion_propagation(
         .groupBy("street", (F.col("hour") - F.col("lag")).alias("hour"))
         .agg(*[F.max(F.when(F.col("lag") == lag, F.col("mean_score"))).alias(f"after_{lag}") for lag in lags])
     )
+    pairs = materialize(nearby_sites(sites, radius_km))
     paired = (
-        nearby_sites(sites, radius_km)
-        .join(ahead.select("street", "hour", F.col("after_0").alias("own")), "street", "left")
-        .join(ahead.withColumnRenamed("street", "neighbour"), ["neighbour", "hour"], "left")
+        ahead.select("street", "hour", F.col("after_0").alias("own"))
+        .join(pairs, "street")
+        .join(ahead.withColumnRenamed("street", "neighbour"), ["neighbour", "hour"])
+    )
+    measured = paired.groupBy("street", "neighbour").agg(
+        F.array(*[F.regr_count("own", f"after_{lag}") for lag in lags]).alias("hours"),
+        F.array(*[correlation("own", f"after_{lag}", min_hours) for lag in lags]).alias("correlations"),
     )
-    by_lag = [
-        F.struct(
-            F.lit(lag).alias("lag_hours"),
-            F.regr_count("own", f"after_{lag}").alias("hours"),
-            correlation("own", f"after_{lag}", min_hours).alias("correlation"),
+    return (
+        pairs.join(measured, ["street", "neighbour"], "left")
+        .withColumn("lag_hours", F.explode(F.lit(list(lags))))
+        .select(
+            "street",
+            "neighbour",
+            "lag_hours",
+            F.coalesce(F.get("hours", "lag_hours"), F.lit(0)).alias("hours"),
+            F.get("correlations", "lag_hours").alias("correlation"),
         )
-        for lag in lags
-    ]
-    pairs = paired.groupBy("street", "neighbour").agg(F.array(*by_lag).alias("lags"))
-    return pairs.select("street", "neighbour", F.inline("lags"))
+    )
 
 
 def congestion_zones(traffic: DataFrame, sites: DataFrame, radius_km: float = 1.0) -> DataFrame:
@@ -78,7 +88,8 @@ def congestion_zones(traffic: DataFrame, sites: DataFrame, radius_km: float = 1.
     # The congested sites of a place are in one zone anyway, so the first of them stands for all.
     spots = congested.groupBy("hour", "place").agg(F.min("street").alias("node"), F.count("*").alias("sites"))
     near_spots = spots.select("hour", F.col("place").alias("near_place"), F.col("node").alias("root"))
-    links = spots.join(nearby_places(sites, radius_km), "place").join(near_spots, ["hour", "near_place"])
+    nearby = materialize(nearby_places(sites, radius_km))
+    links = spots.join(nearby, "place").join(near_spots, ["hour", "near_place"])
     roots = connected_components(links.where(F.col("root") < F.col("node")), graph="hour")
 
     zoned = spots.join(roots, ["hour", "node"], "left").withColumn("zone_id", F.coalesce("root", "node"))
@@ -106,9 +117,8 @@ def neighbour_check(
     works out its median from the three middle values: taking a value out moves the ones above it down by one.
     """
     means = _site_temperatures(weather, sites, clock.HOUR)
-    pools = means.join(nearby_places(sites, radius_km), "place").select(
-        "slot", F.col("near_place").alias("place"), "temperature"
-    )
+    offers = means.join(materialize(nearby_places(sites, radius_km)), "place")
+    pools = offers.select("slot", F.col("near_place").alias("place"), "temperature")
     ascending = Window.partitionBy("place", "slot").orderBy("temperature")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = pools.select(

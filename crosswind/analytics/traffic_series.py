@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from crosswind.functions import clock
 from crosswind.functions.traffic import DENSITY_CLASSES, HIGH_DENSITY, traffic_density
-from crosswind.operators.quantiles import with_percentiles
 from crosswind.operators.readings import live_scores
 from crosswind.operators.rollups import by_slot
 from crosswind.operators.sequences import BLOCK, day_blocks, own_rows, runs
@@ -48,26 +47,26 @@ def time_in_density_class(traffic: DataFrame, max_hold: int = MAX_HOLD) -> DataF
 
 
 def anomalies(traffic: DataFrame, spreads: float = 6, min_readings: int = 8) -> DataFrame:
-    """Readings more than ``spreads`` median absolute deviations from the median of their street, hour and day kind."""
-    group = ["street", "hour_of_day", "weekend"]
-    readings = live_scores(traffic).withColumns(
-        {"hour_of_day": F.hour("execution_time"), "weekend": clock.is_weekend("execution_time")}
-    )
-    deviation = F.abs(F.col("score") - F.col("usual_score"))
-
-    counts = readings.groupBy(*group, "score").agg(F.count("*").alias("weight"))
-    centred = with_percentiles(counts, group, "score", {"usual_score": 50}).withColumn("deviation", deviation)
-    norms = (
-        with_percentiles(centred, group, "deviation", {"spread": 50})
-        .where((F.col("group_size") >= min_readings) & (F.col("spread") > 0))
-        .select(*group, "usual_score", "spread")
-        .distinct()
-    )
-    direction = F.when(F.col("score") > F.col("usual_score"), "above").otherwise("below")
+    """Readings more than ``spreads`` median absolute deviations from the median of their street, hour and day kind.
+
+    Such a group gains 3,600 live rows a day at most, however busy the street.
+    """
+    slot = {"hour_of_day": F.hour("execution_time"), "weekend": clock.is_weekend("execution_time")}
+    peers = Window.partitionBy("street", *slot)
+
+    def lower_median(column: str) -> Column:
+        return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {column})").over(peers)
+
+    score, usual, spread = F.col("score"), F.col("usual_score"), F.col("spread")
     return (
-        readings.join(norms, group)
-        .where(deviation > spreads * F.col("spread"))
-        .select("street", "execution_time", "score", "usual_score", "spread", direction.alias("direction"))
+        live_scores(traffic)
+        .withColumns(slot)
+        .withColumns({"usual_score": lower_median("score"), "readings": F.count("*").over(peers)})
+        .withColumn("deviation", F.abs(score - usual))
+        .withColumn("spread", lower_median("deviation"))
+        .where((F.col("readings") >= min_readings) & (spread > 0) & (F.col("deviation") > spreads * spread))
+        .withColumn("direction", F.when(score > usual, "above").otherwise("below"))
+        .select("street", "execution_time", "score", "usual_score", "spread", "direction")
     )
 
 

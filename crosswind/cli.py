@@ -23,8 +23,10 @@ from crosswind.sources.topics import KafkaTopic, Topic
 from crosswind.sources.warehouse import Warehouse
 from crosswind.sources.weather_client import http_clients
 from crosswind.streaming import aggregates, live, spans, totals
+from crosswind.streaming.producers import start_frame_publisher
 from crosswind.streaming.runner import run_together
 from crosswind.vision.detectors import OnnxDetector, PatchDetector
+from crosswind.vision.png import decode_colour, decode_grey_png
 
 # Stream name -> how to start it, and the feeds whose topics it reads.
 STREAMS = {
@@ -50,6 +52,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 _REPAIR_MEASURES = {"traffic": "car", "weather": "humidity"}
+_EVERY_HELP = 'trigger interval, such as "10 seconds"; without it, catch up and end'
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -71,14 +74,16 @@ def _sites(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _publish_frames(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Count the vehicles in a folder of frames and publish them."""
-    producers.publish_frames(
-        read_capture_folder(spark, args.frames),
+    """Count the vehicles in the new frames of a folder and publish them."""
+    start_frame_publisher(
+        read_capture_folder(spark, args.frames, streaming=True),
         partial(OnnxDetector, args.model, args.threshold) if args.model else PatchDetector,
         _topic(spark, args, "traffic"),
-        _warehouse(spark, args).table(producers.UNREADABLE_FRAMES),
+        _warehouse(spark, args),
+        args.every,
         args.threshold,
-    )
+        decode_colour if args.model else decode_grey_png,
+    ).awaitTermination()
 
 
 def _poll_weather(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -157,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--frames", required=True, help="folder of screenshot_<street>.png files")
     option("--model", help="ONNX detector that every executor can read; without it, bright patches are detected")
     option("--threshold", type=float, default=DEFAULT_THRESHOLD, help="confidence that a box must exceed")
+    option("--every", help=_EVERY_HELP)
 
     option = command("poll-weather", _poll_weather)
     option("--sites", required=True, help="Parquet table of sites")
@@ -165,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("stream", _stream)
     option("--streams", nargs="+", choices=STREAMS, default=["live-traffic", "live-weather"])
-    option("--every", help='trigger interval, such as "10 seconds"; without it, catch up and end')
+    option("--every", help=_EVERY_HELP)
 
     option = command("daily", _daily)
     option("--day", required=True, type=date.fromisoformat)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crosswind.functions.columns import as_column
+from crosswind.functions.columns import look_up
 
 # The counted classes, by their ids in the COCO label set.
 CLASS_IDS = {"bicycle": 1, "car": 2, "motorcycle": 3, "bus": 5, "truck": 7, "traffic_light": 9, "stop_sign": 11}
@@ -13,15 +13,14 @@ CLASS_IDS = {"bicycle": 1, "car": 2, "motorcycle": 3, "bus": 5, "truck": 7, "tra
 DEFAULT_THRESHOLD = 0.15
 
 
-def confident_boxes(boxes: Column | str, threshold: Column | float = DEFAULT_THRESHOLD) -> Column:
+def confident_boxes(boxes: Column | str, threshold: float = DEFAULT_THRESHOLD) -> Column:
     """The boxes whose confidence is strictly above the threshold."""
     return F.filter(boxes, lambda box: box["confidence"] > threshold)
 
 
 def class_label(class_id: Column | str) -> Column:
     """The name of a counted class; null for any other id."""
-    labels = F.map_from_arrays(F.lit(list(CLASS_IDS.values())), F.lit(list(CLASS_IDS)))
-    return F.try_element_at(labels, as_column(class_id))
+    return look_up(class_id, {number: label for label, number in CLASS_IDS.items()})
 
 
 def class_counts(class_ids: Column | str) -> dict[str, Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import add, or_
 
@@ -25,6 +25,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
 
+def look_up(key: Column | str, table: Mapping) -> Column:
+    """The entry of a small, fixed table; null for a key that it lacks."""
+    return F.try_element_at(F.create_map(*[F.lit(part) for entry in table.items() for part in entry]), as_column(key))
+
+
 def classify(value: Column | str, bounds: Sequence[float], labels: Sequence[str]) -> Column:
     """Label a value by the first bound it is under. The last label takes everything else, nulls included."""
     value = as_column(value)

@@ -7,7 +7,7 @@ from datetime import date
 from functools import partial
 
 from crosswind.jobs.intake import screened
-from crosswind.jobs.parallel import side_by_side
+from crosswind.parallel import side_by_side
 from crosswind.operators.readings import on_day
 from crosswind.operators.rollups import roll_up
 from crosswind.sources.keyed import new_generation

@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswind.jobs.parallel import side_by_side
+from crosswind.parallel import side_by_side
 from crosswind.operators import panels
 from crosswind.operators.sites import sites_named
 from crosswind.sources.scratch import materialize
@@ -38,7 +38,7 @@ def refresh_dashboard(
     as_of = as_of or statistics.agg(F.max("last_time")).first()[0]
     latest_days = warehouse.live("traffic").read(since=(as_of - panels.LOOK_BACK).date() if as_of else None)
     contents = {
-        "current_weather": panels.weather_cards(shown(warehouse.live("weather").read())),
+        "current_weather": panels.weather_cards(shown(warehouse.live("weather").read_last("street", "execution_time"))),
         "recent_traffic": shown(panels.vehicle_counts(panels.recent(latest_days, as_of))),
         "vehicle_mix": panels.vehicle_mix(shown(statistics)),
         "street_comparison": panels.street_comparison(statistics),

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from crosswind.feeds import feed_named
 from crosswind.functions.clock import date_of, stored_date
-from crosswind.functions.statistics import mean_parts, pooled_mean
 from crosswind.jobs.intake import screened
 from crosswind.operators.panels import as_live
 from crosswind.operators.readings import days_of, keyed, latest_by_key
 from crosswind.operators.rollups import roll_up
 from crosswind.sources.keyed import new_generation
-from crosswind.sources.lake import BACKFILLED, IMPORTED, PROVENANCE, as_lake_rows, read_days
+from crosswind.sources.lake import BACKFILLED, IMPORTED, PROVENANCE, as_lake_rows, day_folders, read_days
 from crosswind.sources.partitioned import PartitionedFolder
 from crosswind.sources.scratch import materialize
 from crosswind.sources.topics import Topic
@@ -53,11 +52,10 @@ def backfill(topic: Topic, feed: str, before: date, warehouse: Warehouse) -> Dat
     Returns the refreshed rollups, with their number of ``observations`` and of backfilled ``late_rows`` among those.
     """
     lake = warehouse.lake(feed)
-    lake.recover()
     with screened(topic.read(), feed, warehouse.rejects(f"backfill_{feed}"), date_of() < str(before)) as candidates:
         days = days_of(candidates)
         stored = read_days(lake, days).where(F.col("origin") != IMPORTED).select("seq")
-        lake.append(as_lake_rows(candidates.join(stored, "seq", "left_anti"), feed, BACKFILLED))
+        lake.append(as_lake_rows(candidates.join(stored, "seq", "left_anti"), feed, BACKFILLED), gather=True)
 
     # The periods are found from the lake, so a run that stopped after the append is completed by the next one.
     late_rows = F.count_if(F.col("origin") == BACKFILLED).alias("late_rows")
@@ -73,27 +71,23 @@ def repair_lake(lake: PartitionedFolder, measure: str) -> DataFrame:
     Copies share ``origin`` and ``seq``; readings that are merely equal all stay. Returns a report per ``lake_date``,
     which shows on one ``measure`` how far the copies had bent the means.
     """
-    lake.recover()
-    lake_date = stored_date().alias("lake_date")
-    rows = lake.read().groupBy(*PROVENANCE, "street", lake_date).agg(F.count("*").alias("copies"), *mean_parts(measure))
-    streets = rows.groupBy("lake_date", F.when(F.col("copies") > 1, F.col("street")).alias("affected")).agg(
-        *[F.sum(column).alias(column) for column in ("copies", f"{measure}_sum", f"{measure}_count")]
-    )
-    before = materialize(
-        streets.groupBy("lake_date").agg(
-            F.sum("copies").alias("rows_before"),
-            F.count("affected").alias("streets_affected"),
-            pooled_mean(measure).alias(f"avg_{measure}_before"),
-        )
-    )
+    identity = [*PROVENANCE, "execution_time", "street"]
 
-    damaged = [day for (day,) in before.where(F.col("streets_affected") > 0).select("lake_date").collect()]
-    if damaged:
-        lake.rewrite(latest_by_key(read_days(lake, damaged), [*PROVENANCE, "street"], ["execution_time"]))
+    def totals(when: str) -> DataFrame:
+        days = lake.read().groupBy(stored_date().alias("lake_date"))
+        return days.agg(F.count("*").alias(f"rows_{when}"), F.avg(measure).alias(f"avg_{measure}_{when}"))
 
-    after = lake.read().groupBy(lake_date).agg(
-        F.count("*").alias("rows_after"), F.avg(measure).alias(f"avg_{measure}_after")
-    )
-    return before.join(after, "lake_date").select(
+    def without_copies(rows: DataFrame) -> DataFrame:
+        # While the list of copied rows is small enough to broadcast, all other rows pass through without a shuffle.
+        one_of_each = rows.join(copied, identity, "left_semi").dropDuplicates(identity)
+        return rows.join(copied, identity, "left_anti").unionByName(one_of_each)
+
+    before = materialize(totals("before"))
+    copied = materialize(lake.read().groupBy(*identity).count().where(F.col("count") > 1))
+    lake.rewrite(day_folders(days_of(copied)), without_copies)
+
+    affected = copied.groupBy(date_of().alias("lake_date")).agg(F.count_distinct("street").alias("streets_affected"))
+    report = before.join(totals("after"), "lake_date").join(affected, "lake_date", "left").fillna(0, "streets_affected")
+    return report.select(
         "lake_date", "rows_before", "rows_after", "streets_affected", f"avg_{measure}_before", f"avg_{measure}_after"
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from crosswind.functions.boxes import DEFAULT_THRESHOLD
@@ -17,7 +16,7 @@ from crosswind.sources.keyed import KeyedTable, new_generation
 from crosswind.sources.scratch import cached
 from crosswind.sources.topics import Topic
 from crosswind.vision.detectors import Detector
-from crosswind.vision.png import decode_grey_png
+from crosswind.vision.png import Decoder, decode_grey_png
 
 UNREADABLE_FRAMES = TableLayout(
     "unreadable_frames",
@@ -33,12 +32,13 @@ def publish_frames(
     topic: Topic,
     unreadable: KeyedTable,
     threshold: float = DEFAULT_THRESHOLD,
-    decode: Callable[[bytes], np.ndarray] = decode_grey_png,
+    decode: Decoder = decode_grey_png,
+    label: str | None = None,
 ) -> None:
     """Detect and count the objects of every frame, publishing one traffic message each and listing the unreadable."""
     detections = detect_objects(select_frames(captured_files).drop("modified_at"), make_detector, decode)
     with cached(count_vehicles(detections, threshold)) as counted:
-        topic.publish(encode_messages(accepted(counted), "traffic"))
+        topic.publish(encode_messages(accepted(counted), "traffic"), label)
         unreadable.upsert(rejected(counted), new_generation())
 
 

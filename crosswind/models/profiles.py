@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswind.operators.readings import scores
+from crosswind.parallel import side_by_side
 from crosswind.sources.scratch import materialize
 
 _HOURS = 24
-_SEEDS = range(10)
 
 
 def daily_profiles(traffic: DataFrame) -> DataFrame:
@@ -30,9 +32,9 @@ def daily_profiles(traffic: DataFrame) -> DataFrame:
     )
 
 
-def cluster_streets(traffic: DataFrame, clusters: int = 4) -> DataFrame:
+def cluster_streets(traffic: DataFrame, clusters: int = 4, starts: int = 4) -> DataFrame:
     """Split the daily profiles by k-means, and give each street's distance to the mean profile of its cluster."""
-    members = _assign(materialize(daily_profiles(traffic)), clusters)
+    members = _assign(materialize(daily_profiles(traffic)), clusters, starts)
     centre = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(_HOURS)])
     centres = members.groupBy("cluster_id").agg(centre.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
@@ -43,14 +45,15 @@ def cluster_streets(traffic: DataFrame, clusters: int = 4) -> DataFrame:
     )
 
 
-def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Add ``cluster_id``. K-means can end with an empty cluster, in which case it is run again from another seed."""
+def _assign(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
+    """Add ``cluster_id``. K-means can settle on a poor split, so the best of several random starts is taken."""
     clusters = min(clusters, profiles.select("profile").distinct().count())
     if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    for seed in _SEEDS:
-        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-4, predictionCol="cluster_id").fit(points)
+    trainers = [KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id") for seed in range(starts)]
+    models = side_by_side(points.sparkSession, [partial(trainer.fit, points) for trainer in trainers])
+    for model in sorted(models, key=lambda model: model.summary.trainingCost):
         if all(model.summary.clusterSizes):
             return model.transform(points).drop("features")
-    raise RuntimeError(f"k-means left one of {clusters} clusters empty from each of {len(_SEEDS)} seeds")
+    raise RuntimeError(f"each of {starts} starts of k-means left a cluster empty; try more starts")

@@ -4,22 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswind.functions.boxes import DEFAULT_THRESHOLD, class_counts, class_label, confident_boxes
 from crosswind.functions.clock import whole_seconds
 from crosswind.schemas import BOXES, ddl
 from crosswind.vision.detectors import Detector
-from crosswind.vision.png import UnreadableImage, decode_grey_png
+from crosswind.vision.png import Decoder, UnreadableImage, decode_grey_png
 
 
 def detect_objects(
     frames: DataFrame,
     make_detector: Callable[[], Detector],
-    decode: Callable[[bytes], np.ndarray] = decode_grey_png,
+    decode: Decoder = decode_grey_png,
 ) -> DataFrame:
     """Replace each frame's ``file_bytes`` by its ``boxes``, in the task that read the frame.
 
@@ -57,7 +56,7 @@ def label_detections(detections: DataFrame) -> DataFrame:
     ).drop("boxes", "box")
 
 
-def count_vehicles(detections: DataFrame, threshold: Column | float = DEFAULT_THRESHOLD) -> DataFrame:
+def count_vehicles(detections: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Replace each frame's ``boxes`` by the seven object counts, without a shuffle. An empty frame gives zeros."""
     confident = detections.withColumn("_class_ids", confident_boxes("boxes", threshold)["class_id"])
     return confident.withColumns(class_counts("_class_ids")).drop("boxes", "_class_ids")

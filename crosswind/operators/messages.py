@@ -24,7 +24,7 @@ def decode_messages(messages: DataFrame, feed: str, measure_type: str = "float")
 
     Missing fields, mistyped numbers and bad times are null. The reason is ``unreadable`` if the payload is not a
     well-formed JSON object, else ``no_street`` or ``no_time`` if that part of the key is null, else null. Weather
-    measures are 32-bit as in the tables; pass ``measure_type="double"`` to see them as they were sent.
+    measures are read as ``measure_type``.
     """
     spec = feed_named(feed)
     wire_types = {"float": measure_type, "timestamp_ntz": "string"}
@@ -42,6 +42,11 @@ def decode_messages(messages: DataFrame, feed: str, measure_type: str = "float")
     return parsed.withColumns(columns).withColumn("reject_reason", reason).drop("_record")
 
 
+def read_back(messages: DataFrame, feed: str) -> DataFrame:
+    """The readings as they were published: every message, with its measures at full precision."""
+    return decode_messages(messages, feed, measure_type="double").select(*feed_named(feed).reading)
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The decoded messages that are usable readings."""
     return decoded.where(F.col("reject_reason").isNull()).drop("payload", "reject_reason")

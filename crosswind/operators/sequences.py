@@ -71,16 +71,21 @@ def runs(readings: DataFrame, state: Column, min_length: int, max_gap: int | Non
     second = F.col("second")
     in_block = Window.partitionBy(*BLOCK).orderBy("second")
     placed = day_blocks(readings.select("street", "execution_time", "score", state.alias("state"))).withColumns(
-        {"opens": F.lag(second).over(in_block).isNull(), "closes": F.lead(second).over(in_block).isNull()}
+        {
+            "opens": F.lag(second).over(in_block).isNull(),
+            "closes": F.lead(second).over(in_block).isNull(),
+            "continues": follows(in_block, second, second),
+            "repeats": F.col("state") == F.lead("state").over(in_block),
+        }
     )
     at_border = F.col("opens") | F.col("closes")
     has_state = F.col("state").isNotNull()
     long_enough = F.col("readings") >= min_length
+    may_count = has_state if min_length <= 1 else F.col("continues") | F.col("repeats")
 
-    # A stateless reading at a border stays as a piece of its own, to keep the runs on either side of it apart.
+    # Any reading at a border stays, if only as a piece of its own that keeps the runs on either side of it apart.
     pieces = (
-        number_runs(placed, follows(in_block, second, second), in_block)
-        .where(has_state | at_border)
+        number_runs(placed.where(may_count | at_border), F.col("continues"), in_block)
         .groupBy(*BLOCK, "run", "state")
         .agg(
             F.min("execution_time").alias("start_time"),

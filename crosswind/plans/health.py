@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosswind.analytics import cameras, feed_health
+from crosswind.analytics import cameras, feed_health, street_names, weather_service
+from crosswind.operators.frames import select_frames
 from crosswind.plans import inputs
 from crosswind.sources.tables import read_table
+from crosswind.vision.detectors import PatchDetector
 
 
 def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +31,11 @@ def site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.site_coverage(inputs.sites(spark, data_dir), **inputs.of_each_feed(spark, data_dir, "readings"))
 
 
+def misspelled_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streets in the feeds that are not listed, each with the site that was probably meant."""
+    return street_names.suggest_sites(site_coverage(spark, data_dir))
+
+
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a street's feed fell silent, judged against its own polling pace."""
     return feed_health.feed_outages(inputs.of_each_feed(spark, data_dir, "readings"))
@@ -39,6 +46,21 @@ def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.feed_cardinality(inputs.of_each_feed(spark, data_dir, "readings"))
 
 
+def weather_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the calls to the weather service fared in each hour, and how many streets were left without weather."""
+    return weather_service.call_outcomes(read_table(spark, data_dir, "weather_responses"))
+
+
+def implausible_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rollup periods that contain physically impossible values, and how far those bend the period's mean."""
+    return weather_service.implausible_values(inputs.weather(spark, data_dir))
+
+
+def camera_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable, stale, empty and useful frames per camera."""
+    return cameras.camera_health(select_frames(read_table(spark, data_dir, "camera_frames")), PatchDetector)
+
+
 def frozen_cameras(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a camera kept reporting the very same counts."""
     return cameras.frozen_cameras(inputs.traffic(spark, data_dir))

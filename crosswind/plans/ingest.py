@@ -7,12 +7,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosswind.feeds import WEATHER, feed_named
+from crosswind.feeds import WEATHER
 from crosswind.jobs import producers
 from crosswind.operators import detection, frames, polling
-from crosswind.operators.messages import decode_messages
+from crosswind.operators.messages import decode_messages, read_back
 from crosswind.sources.tables import read_table
-from crosswind.sources.topics import Topic
 from crosswind.sources.warehouse import Warehouse
 from crosswind.vision.detectors import Detector, PatchDetector
 
@@ -23,10 +22,6 @@ def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.select_frames(read_table(spark, data_dir, "camera_frames"))
 
 
-def _published(topic: Topic, feed: str) -> DataFrame:
-    return decode_messages(topic.read(), feed, measure_type="double").select(*feed_named(feed).reading)
-
-
 def _decoded(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return decode_messages(read_table(spark, data_dir, f"{feed}_messages"), feed).drop("received_at", "payload")
 
@@ -55,14 +50,14 @@ def frames_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = warehouse.folder_topic("traffic")
     unreadable = warehouse.table(producers.UNREADABLE_FRAMES)
     producers.publish_frames(read_table(spark, data_dir, "camera_frames"), PatchDetector, topic, unreadable)
-    return _published(topic, "traffic")
+    return read_back(topic.read(), "traffic")
 
 
 def traffic_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and publish the logged detections; return the published messages."""
     topic = Warehouse.temporary(spark).folder_topic("traffic")
     producers.publish_detections(read_table(spark, data_dir, "frame_detections"), topic)
-    return _published(topic, "traffic")
+    return read_back(topic.read(), "traffic")
 
 
 def lookup_weather(spark: SparkSession, data_dir: str, polls: polling.Polls = HOURLY_POLLS) -> DataFrame:
@@ -75,7 +70,15 @@ def weather_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten and publish the logged weather responses; return the published messages under their wire names."""
     topic = Warehouse.temporary(spark).folder_topic("weather")
     producers.publish_weather(read_table(spark, data_dir, "weather_responses"), topic)
-    return _published(topic, "weather").withColumnsRenamed(dict(WEATHER.wire_names))
+    return read_back(topic.read(), "weather").withColumnsRenamed(dict(WEATHER.wire_names))
+
+
+def poll_weather_to_topic(spark: SparkSession, data_dir: str, polls: polling.Polls = HOURLY_POLLS) -> DataFrame:
+    """Run the weather side of the producer from poll to topic, against the logged service; return the messages."""
+    topic = Warehouse.temporary(spark).folder_topic("weather")
+    service = polling.recorded_service(read_table(spark, data_dir, "weather_responses"))
+    producers.poll_weather(read_table(spark, data_dir, "sites"), service, polls, topic)
+    return read_back(topic.read(), "weather")
 
 
 def decode_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

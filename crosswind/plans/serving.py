@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosswind.analytics.traffic_patterns import merged_history
 from crosswind.jobs.dashboard import refresh_dashboard
 from crosswind.jobs.maintenance import load_live_table, load_rollup_table
-from crosswind.jobs.parallel import side_by_side
+from crosswind.parallel import side_by_side
 from crosswind.operators import panels
 from crosswind.operators.enrich import enrich_weather
 from crosswind.operators.messages import accepted_readings

@@ -1,17 +1,5 @@
-WITH bodies AS (
-    SELECT *, CASE WHEN json_valid(response_body) THEN response_body::JSON END AS doc
-    FROM weather_responses
-    WHERE http_status = 200
-), numbers AS (
-    SELECT *, list_transform(
-        json_extract(doc, ['$.main.temp', '$.main.feels_like', '$.main.temp_min', '$.main.temp_max',
-                           '$.main.pressure', '$.main.humidity', '$.wind.speed', '$.wind.deg']),
-        lambda v: CASE WHEN json_type(v) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN v::DOUBLE END
-    ) AS n
-    FROM bodies
-    WHERE json_type(doc) = 'OBJECT'
-)
-SELECT street, doc ->> '$.weather[0].main' AS main, doc ->> '$.weather[0].description' AS description,
-       n[1] AS temp, n[2] AS feels_like, n[3] AS temp_min, n[4] AS temp_max, n[5] AS pressure, n[6] AS humidity,
-       n[7] AS wind_speed, n[8] AS wind_deg, date_trunc('second', fetched_at) AS execution_time
-FROM numbers
+SELECT street, main, description, n[1] AS temp, n[2] AS feels_like, n[3] AS temp_min, n[4] AS temp_max,
+       n[5] AS pressure, n[6] AS humidity, n[7] AS wind_speed, n[8] AS wind_deg,
+       date_trunc('second', fetched_at) AS execution_time
+FROM (SELECT {response_columns} FROM weather_responses)
+WHERE is_usable

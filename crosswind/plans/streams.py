@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosswind.feeds import FEEDS
-from crosswind.jobs.parallel import side_by_side
+from crosswind.operators.messages import read_back
+from crosswind.parallel import side_by_side
 from crosswind.plans import inputs
-from crosswind.schemas import FRAME_DETECTION, TRAFFIC_READING
+from crosswind.schemas import CAPTURED_FILE, FRAME_DETECTION, TRAFFIC_READING
 from crosswind.sources.tables import stream_parquet, table_path
 from crosswind.sources.warehouse import Warehouse
-from crosswind.streaming import aggregates, live, spans, totals
+from crosswind.streaming import aggregates, live, producers, spans, totals
 from crosswind.streaming.runner import run_together
+from crosswind.vision.detectors import PatchDetector
 
 
 def _consume(spark: SparkSession, data_dir: str, feed: str, *starters: Callable[..., StreamingQuery]) -> Warehouse:
@@ -62,12 +64,21 @@ def run_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary("traffic", "car").unionByName(summary("weather", "humidity"))
 
 
+def stream_frames_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic messages of a stream that detects and counts the vehicles of each frame as it is captured."""
+    warehouse = Warehouse.temporary(spark)
+    topic = warehouse.folder_topic("traffic")
+    files = stream_parquet(spark, table_path(data_dir, "camera_frames"), CAPTURED_FILE)
+    run_together(partial(producers.start_frame_publisher, files, PatchDetector, topic, warehouse))
+    return read_back(topic.read(), "traffic")
+
+
 def stream_detections_to_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live traffic table, fed by a stream that counts detections and publishes them to its topic."""
     warehouse = Warehouse.temporary(spark)
     topic = warehouse.folder_topic("traffic")
     detections = stream_parquet(spark, table_path(data_dir, "frame_detections"), FRAME_DETECTION)
-    run_together(partial(live.start_detection_publisher, detections, topic, warehouse))
+    run_together(partial(producers.start_detection_publisher, detections, topic, warehouse))
     live.run_streams({"traffic": topic}, warehouse)
     return warehouse.live("traffic").read()
 

@@ -26,13 +26,14 @@ class TableLayout:
     """A table that holds one row per key.
 
     ``key_date`` is a SQL expression over the key for the date a row is filed under, so that a reader of a few days
-    need not open the others.
+    need not open the others. A ``bulky`` table has about a row per reading, and is written without a shuffle.
     """
 
     name: str
     columns: Columns
     key: tuple[str, ...]
     key_date: str = "NULL"
+    bulky: bool = False
 
 
 VEHICLES = ("bicycle", "car", "motorcycle", "bus", "truck")
@@ -102,7 +103,8 @@ VEHICLE_MEANS = tuple(f"{vehicle}_per_observation" for vehicle in VEHICLES)
 
 
 def _live_table(name: str, columns: Columns) -> TableLayout:
-    return TableLayout(name, {**columns, "execution_hour": "int"}, (*READING_KEY, "execution_hour"), "execution_time")
+    key = (*READING_KEY, "execution_hour")
+    return TableLayout(name, {**columns, "execution_hour": "int"}, key, "execution_time", bulky=True)
 
 
 def _rollup_table(name: str, measures: Columns) -> TableLayout:

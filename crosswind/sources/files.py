@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path in its form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,12 +22,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The paths directly inside a folder; none if the folder is missing."""
-    system, location = resolve(spark, path)
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the entries of a folder; none if the folder is missing."""
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().toString() for status in system.listStatus(location))
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files under a folder, and their total size in bytes."""
+    system, location = resolve(spark, folder)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
@@ -17,10 +17,6 @@ from crosswind.sources.partitioned import PartitionedFolder
 
 VERSION = ("generation", "seq")
 
-# A day is compacted once it has more than this many files under this size.
-MAX_SMALL_FILES = 32
-SMALL_FILE_BYTES = 8 * 2**20
-
 
 def new_generation() -> int:
     """A generation that is later than those of all earlier runs: the current time in microseconds."""
@@ -39,6 +35,9 @@ class KeyedTable(Protocol):
     def read(self, since: date | None = None) -> DataFrame:
         """The current row of every key, or of the keys dated ``since`` or later."""
 
+    def read_last(self, per: str, by: str) -> DataFrame:
+        """For each value of the key column ``per``, the row with the greatest value of the key column ``by``."""
+
     def compact(self) -> None:
         """Reclaim the space of replaced rows."""
 
@@ -63,13 +62,15 @@ class ParquetTable:
         stamps = {"generation": F.lit(generation), "key_date": F.expr(self.layout.key_date)}
         if "seq" not in rows.columns:
             stamps["seq"] = F.lit(0)
-        self.folder.append(rows.withColumns(stamps))
+        self.folder.append(rows.withColumns(stamps), gather=not self.layout.bulky)
 
     def read(self, since: date | None = None) -> DataFrame:
-        versions = self.versions()
-        if since:
-            versions = versions.where(F.col("key_date") >= str(since))
-        return self.resolve(versions).select(*self.layout.columns)
+        days = [name for name in self.folder.partitions() if name >= f"key_date={since}"] if since else None
+        return self.resolve(self.folder.read(days)).select(*self.layout.columns)
+
+    def read_last(self, per: str, by: str) -> DataFrame:
+        # Going straight to the last version of the last key spares shuffling all the other keys.
+        return latest_by_key(self.versions(), [per], [by, *VERSION]).select(*self.layout.columns)
 
     def read_outcomes(self, generation: int) -> DataFrame:
         """The current rows with their ``outcome``: kept, inserted or replaced by the writes from ``generation`` on."""
@@ -85,21 +86,17 @@ class ParquetTable:
 
     def versions(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
         """Every stored version, or those of the given days that were written in generations ``before`` one."""
-        versions = self.folder.read()
-        if days is not None:
-            versions = versions.where(F.col("key_date").cast("string").isin([str(day) for day in days]))
+        versions = self.folder.read(None if days is None else [f"key_date={day}" for day in days])
         return versions if before is None else versions.where(F.col("generation") < before)
 
     def resolve(self, versions: DataFrame) -> DataFrame:
         """Keep each key's last version."""
         return latest_by_key(versions, self.layout.key, VERSION)
 
-    def lookup(
-        self, wanted: DataFrame, before: int, days: Iterable[date] | None = None, on: Sequence[str] | None = None
-    ) -> DataFrame:
-        """The rows that stood ``before`` a generation for the keys of ``wanted``, or for the part ``on`` of the key."""
-        on = list(on or self.layout.key)
-        return self.resolve(self.versions(days, before).join(wanted.select(*on), on, "left_semi"))
+    def lookup(self, wanted: DataFrame, before: int, days: Iterable[date] | None = None) -> DataFrame:
+        """The rows that stood ``before`` a generation for the keys of ``wanted``, which lie on the given days."""
+        key = list(self.layout.key)
+        return self.resolve(self.versions(days, before).join(wanted.select(*key), key, "left_semi"))
 
     def compact(self, before: int | None = None) -> None:
         """Rewrite the days that have gathered too many small files, keeping only each key's last version.
@@ -107,13 +104,8 @@ class ParquetTable:
         No other job may write to the table meanwhile. A stream that is about to write generation n passes
         ``before=n``, so that what a failed attempt wrote cannot displace the versions that the next attempt builds on.
         """
-        self.folder.recover()
-        day = F.coalesce(F.col("key_date").cast("string"), F.lit(""))
-        pieces = self.versions().select(day.alias("day"), F.input_file_name(), F.input_file_block_length().alias("bytes"))
-        small_files = pieces.distinct().where(F.col("bytes") < SMALL_FILE_BYTES).groupBy("day").count()
-        crowded = [row["day"] for row in small_files.where(F.col("count") > MAX_SMALL_FILES).collect()]
-        if crowded:
-            self.folder.rewrite(self.resolve(self.versions(before=before).where(day.isin(crowded))))
+        earlier = F.lit(True) if before is None else F.col("generation") < before
+        self.folder.compact(lambda versions: self.resolve(versions.where(earlier)))
 
 
 @dataclass(frozen=True)
@@ -141,5 +133,8 @@ class ConnectorTable:
         rows = conform(self.spark.read.format(self.source_format).options(**self.options).load(), self.layout.columns)
         return rows.where(F.expr(self.layout.key_date).cast("date") >= str(since)) if since else rows
 
+    def read_last(self, per: str, by: str) -> DataFrame:
+        return latest_by_key(self.read(), [per], [by])
+
     def compact(self) -> None:
         """The database does this by itself."""

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswind.feeds import feed_named
-from crosswind.functions.clock import stored_date
 from crosswind.operators.enrich import with_calendar
 from crosswind.operators.readings import keyed
 from crosswind.sources.partitioned import PartitionedFolder
@@ -32,7 +31,11 @@ def as_lake_rows(readings: DataFrame, feed: str, origin: str) -> DataFrame:
     return with_calendar(feed_named(feed).enrich(keyed(readings))).withColumn("origin", F.lit(origin))
 
 
+def day_folders(days: Iterable[date]) -> list[str]:
+    """The lake's partitions for some days."""
+    return [f"year={day.year}/month={day.month}/day={day.day}" for day in days]
+
+
 def read_days(lake: PartitionedFolder, days: Iterable[date] | None) -> DataFrame:
-    """Read the given days, or all for None, without opening the files of any other day."""
-    rows = lake.read()
-    return rows if days is None else rows.where(stored_date().cast("string").isin([str(day) for day in days]))
+    """Read the given days, or all for None."""
+    return lake.read(None if days is None else day_folders(days))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -11,82 +13,114 @@ from crosswind.schemas import Columns, conform, ddl
 from crosswind.sources import files
 from crosswind.sources.scratch import NewFolder
 
+# A partition is worth compacting once it has more than this many files, of less than this size on average.
+MAX_SMALL_FILES = 32
+SMALL_FILE_BYTES = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class PartitionedFolder:
+    """Partitions are named by their relative path, such as ``year=2025/month=1/day=6``.
+
+    By default each task writes its own rows, without a shuffle, which suits readings that come roughly in time order.
+    Rows that are few, or scattered over all tasks, would make many tiny files; write those with ``gather=True``.
+    """
+
     spark: SparkSession
     path: str
     columns: Columns
     partition_by: tuple[str, ...]
     sort_by: tuple[str, ...] = ()
-    """The order within files, which lets readers skip row groups when they filter on these columns."""
+    """The order within gathered files, which lets readers skip most of a file when they filter on these columns."""
 
     def create(self) -> None:
         """Create the folder if it is missing."""
         files.make_folder(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """All rows; none if the folder is missing. Partitions of an interrupted rewrite come from their staged copy."""
-        if not files.exists(self.spark, self.path):
-            return conform(self.spark.range(0).selectExpr(*[f"NULL AS `{name}`" for name in self.columns]), self.columns)
-        rows = self._scan(self.path)
-        for copy in self._unfinished_rewrites():
-            staged = self._scan(copy)
-            partitions = staged.select(*self.partition_by).distinct()
-            replaced = [rows[column].eqNullSafe(partitions[column]) for column in self.partition_by]
-            rows = rows.join(partitions, replaced, "left_anti").unionByName(staged)
-        return rows
+    def partitions(self) -> list[str]:
+        return list(self._roots())
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions, without even listing the files of the others."""
+        roots = self._roots()
+        folders: dict[str, list[str]] = {}
+        for partition in sorted(roots if partitions is None else roots.keys() & set(partitions)):
+            folders.setdefault(roots[partition], []).append(f"{roots[partition]}/{partition}")
+        if not folders:
+            return self.spark.range(0).selectExpr(*[f"NULL::{kind} AS {name}" for name, kind in self.columns.items()])
+        return reduce(DataFrame.unionByName, [self._scan(root, paths) for root, paths in folders.items()])
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, gather: bool = False) -> None:
         """Add rows to their partitions."""
         self.recover()
         # Without an attempt id of its own, this commit would also publish the files that a killed writer left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._writer(self._arrange(rows)).options(**attempt).mode("append").parquet(self.path)
+        self._writer(rows, gather).options(**attempt).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and leave all others alone."""
         self.recover()
-        self._overwrite_partitions(self._arrange(rows))
+        self._overwrite_partitions(rows)
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Like :meth:`replace`, for rows that are computed from the very partitions they replace.
+    def rewrite(self, partitions: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some partitions by what ``change`` makes of them, gathered into well-sized files.
 
-        The rows are staged in full first, so a stop at any point leaves either the old partitions or a complete copy
-        of the new ones. Call :meth:`recover` before reading the rows.
+        The new rows are staged in full first, so a stop at any point leaves either the old partitions or a complete
+        copy of the new ones. A partition for which ``change`` gives no rows stays as it is.
         """
-        copy = NewFolder(self.spark, f"{self.path}/_staging", "rewrite")
-        self._writer(self._arrange(rows)).mode("append").parquet(copy.path)
-        files.touch(self.spark, f"{copy.path}/_STAGED")
-        self._apply(copy.path)
-        copy.discard()
+        self.recover()
+        if partitions:
+            copy = NewFolder(self.spark, f"{self.path}/_staging", "rewrite")
+            self._writer(change(self.read(partitions)), gather=True).mode("append").parquet(copy.path)
+            files.touch(self.spark, f"{copy.path}/_STAGED")
+            self._apply(copy.path)
+            copy.discard()
+
+    def compact(self, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the partitions that consist of many small files."""
+
+        def is_crowded(partition: str) -> bool:
+            count, size = files.usage(self.spark, f"{self.path}/{partition}")
+            return count > MAX_SMALL_FILES and size < count * SMALL_FILE_BYTES
+
+        self.recover()
+        self.rewrite([partition for partition in self.partitions() if is_crowded(partition)], change)
 
     def recover(self) -> None:
         """Finish the rewrite of a run that was stopped. Its staged copy is marked as applied and left in place."""
         for copy in self._unfinished_rewrites():
             self._apply(copy)
 
+    def _roots(self) -> dict[str, str]:
+        """The folder to read each partition from: this one, or the staged copy of an unfinished rewrite."""
+        roots = {}
+        for root in (self.path, *self._unfinished_rewrites()):
+            found = [""]
+            for column in self.partition_by:
+                below = [(parent, name) for parent in found for name in files.names_in(self.spark, f"{root}/{parent}")]
+                found = [f"{parent}{name}/" for parent, name in below if name.startswith(f"{column}=")]
+            roots.update({partition.rstrip("/"): root for partition in found})
+        return roots
+
     def _unfinished_rewrites(self) -> list[str]:
-        return [
-            copy
-            for copy in files.children(self.spark, f"{self.path}/_staging")
-            if files.exists(self.spark, f"{copy}/_STAGED") and not files.exists(self.spark, f"{copy}/_APPLIED")
-        ]
+        staging = f"{self.path}/_staging"
+        copies = [f"{staging}/{name}" for name in files.names_in(self.spark, staging)]
+        staged = [copy for copy in copies if files.exists(self.spark, f"{copy}/_STAGED")]
+        return [copy for copy in staged if not files.exists(self.spark, f"{copy}/_APPLIED")]
 
     def _apply(self, copy: str) -> None:
-        self._overwrite_partitions(self._scan(copy))
+        self._overwrite_partitions(self._scan(copy, [copy]))
         files.touch(self.spark, f"{copy}/_APPLIED")
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.columns)).parquet(path).select(*self.columns)
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gathers a small partition into one file and spreads a large one over many tasks."""
-        balanced = conform(rows, self.columns).hint("rebalance", *self.partition_by)
-        return balanced.sortWithinPartitions(*self.partition_by, *self.sort_by)
+    def _scan(self, root: str, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(ddl(self.columns)).option("basePath", root).parquet(*paths).select(*self.columns)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, gather: bool = False) -> DataFrameWriter:
+        rows = conform(rows, self.columns)
+        if gather:
+            # Rebalancing puts a small partition into one file, but still spreads a large one over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
         return rows.write.partitionBy(*self.partition_by)

@@ -19,6 +19,8 @@ TABLES: dict[str, schemas.Columns] = {
     "weather_readings": {"seq": "bigint", **schemas.WEATHER_READING},
 }
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -43,12 +45,13 @@ def stream_parquet(
     return reader.parquet(path)
 
 
-def read_capture_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder tree of image files in the shape of ``camera_frames``.
+def read_capture_folder(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Read a folder tree of image files in the shape of ``camera_frames``. A stream takes each path once.
 
     File times are turned into wall-clock times in the session's zone, which should be that of the cameras.
     """
-    images = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.png").load(path)
+    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
+    images = reader.options(recursiveFileLookup=True, pathGlobFilter="*.png").load(path, schema=_BINARY_FILE)
     return images.select(
         F.col("path").alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),

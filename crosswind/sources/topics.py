@@ -61,7 +61,7 @@ class FolderTopic:
         writer.mode("overwrite").parquet(self.path)
 
     def _next_seq(self) -> int:
-        if not files.children(self.spark, self.path):
+        if not files.names_in(self.spark, self.path):
             return 0
         return self.read().agg(F.coalesce(F.max("seq") + 1, F.lit(0))).first()[0]
 

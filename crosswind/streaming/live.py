@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosswind.feeds import feed_named
-from crosswind.functions.boxes import DEFAULT_THRESHOLD
-from crosswind.jobs.producers import publish_detections
 from crosswind.operators.panels import as_live
 from crosswind.operators.readings import days_of
 from crosswind.schemas import READING_KEY
 from crosswind.sources.lake import ARCHIVED, as_lake_rows, read_days
 from crosswind.sources.topics import Topic
 from crosswind.sources.warehouse import Warehouse
-from crosswind.streaming.runner import compaction_due, run_together, start_screened, start_stream
+from crosswind.streaming.runner import compaction_due, run_together, start_screened
 
 
 def start_live_table(topic: Topic, feed: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -39,21 +37,6 @@ def run_streams(topics: Mapping[str, Topic], warehouse: Warehouse, every: str |
     run_together(*[partial(start_live_table, topic, feed, warehouse, every) for feed, topic in topics.items()])
 
 
-def start_detection_publisher(
-    detections: DataFrame,
-    topic: Topic,
-    warehouse: Warehouse,
-    every: str | None = None,
-    threshold: float = DEFAULT_THRESHOLD,
-) -> StreamingQuery:
-    """Publish a traffic message for each frame of a stream of detections."""
-
-    def publish(frames: DataFrame, batch_id: int) -> None:
-        publish_detections(frames, topic, threshold, label=f"detections-{batch_id}")
-
-    return start_stream(detections, publish, "published_detections", warehouse, every)
-
-
 def start_lake_ingest(topic: Topic, feed: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Archive a topic as it arrives, storing equal readings once and each under its own day.
 
@@ -64,7 +47,8 @@ def start_lake_ingest(topic: Topic, feed: str, warehouse: Warehouse, every: str
     columns = list(dict.fromkeys([*READING_KEY, *feed_named(feed).reading]))
 
     def append_new(readings: DataFrame, batch_id: int) -> None:
-        lake.recover()
+        if compaction_due(batch_id):
+            lake.compact()
         arrived = readings.groupBy(*columns).agg(F.min("seq").alias("seq"))
         stored = read_days(lake, days_of(readings)).select(*columns)
         new = arrived.join(stored, [arrived[column].eqNullSafe(stored[column]) for column in columns], "left_anti")

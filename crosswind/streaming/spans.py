@@ -79,7 +79,7 @@ def _start_spans(
             table.compact(before=batch_id)
         with cached(_slot_spans(batch, pause)) as fresh:
             # Reading the table as the previous batch left it makes a second attempt at this batch harmless.
-            stored = _standing(table.lookup(fresh, before=batch_id, on=["street"]))
+            stored = _standing(table.resolve(_within_reach(table.versions(before=batch_id), fresh, pause)))
             table.upsert(_merge(fresh, stored, pause), batch_id)
 
     return start_stream(events, absorb, table.layout.name, warehouse, every)
@@ -96,6 +96,12 @@ def _slot_spans(events: DataFrame, pause: int) -> DataFrame:
     return slots.select(*_SPAN)
 
 
+def _within_reach(versions: DataFrame, fresh: DataFrame, pause: int) -> DataFrame:
+    """Leave out the spans that ended too early to meet a fresh one. A later version of a span never ends earlier."""
+    earliest = fresh.groupBy("street").agg(F.min("start_time").alias("earliest"))
+    return versions.join(earliest, "street").where(plus_seconds("end_time", pause) >= F.col("earliest"))
+
+
 def _merge(fresh: DataFrame, stored: DataFrame, pause: int) -> DataFrame:
     """The spans that fresh ones create or change, and the stored spans that are absorbed by those."""
     parts = fresh.withColumn("fresh", F.lit(True)).unionByName(stored.withColumn("fresh", F.lit(False)))

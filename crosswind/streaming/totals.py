@@ -27,6 +27,7 @@ COUNTED_READINGS = TableLayout(
     {"street": "string", "execution_time": "timestamp_ntz", **dict.fromkeys(VEHICLES, "int")},
     key=READING_KEY,
     key_date="execution_time",
+    bulky=True,
 )
 
 

@@ -1,13 +1,16 @@
-"""Reading the PNG files that the cameras write: 8-bit greyscale, not interlaced, rows unfiltered."""
+"""Turning a frame's file into pixels."""
 
 from __future__ import annotations
 
+import io
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
+Decoder = Callable[[bytes], np.ndarray]
+
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 # Bit depth, colour type, compression, filter method and interlacing, as the header states them.
@@ -33,7 +36,7 @@ def _chunks(content: bytes) -> Iterator[tuple[bytes, bytes]]:
 
 
 def decode_grey_png(content: bytes) -> np.ndarray:
-    """Decode a complete file into an array of shape (height, width)."""
+    """Decode a complete 8-bit greyscale PNG, not interlaced and with unfiltered rows, into (height, width)."""
     if not content.startswith(SIGNATURE):
         raise UnreadableImage("not_png")
     (first_kind, header), *rest = _chunks(content)
@@ -57,3 +60,13 @@ def decode_grey_png(content: bytes) -> np.ndarray:
     if rows[:, 0].any():
         raise UnreadableImage("unsupported")
     return rows[:, 1:]
+
+
+def decode_colour(content: bytes) -> np.ndarray:
+    """Decode any PNG into RGB values of the shape (height, width, 3). Needs Pillow on the executors."""
+    from PIL import Image
+
+    try:
+        return np.asarray(Image.open(io.BytesIO(content), formats=["PNG"]).convert("RGB"))
+    except (OSError, SyntaxError, ValueError, Image.DecompressionBombError) as problem:
+        raise UnreadableImage("corrupt") from problem

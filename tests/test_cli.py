@@ -32,12 +32,15 @@ def test_the_jobs_of_an_installation_in_order(spark, sample_dir, warehouse, tmp_
     assert spark.read.parquet(f"{tmp_path}/panels/recent_traffic").count() == recent.count() > 0
 
 
-def test_frames_reach_the_live_table(warehouse, tmp_path):
+def test_frames_reach_the_live_table_and_are_published_once(warehouse, tmp_path):
     (tmp_path / "frames").mkdir()
-    (tmp_path / "frames" / "screenshot_a.png").write_bytes(picture(*[(5, 8)] * 4))
-    main(["publish-frames", "--frames", str(tmp_path / "frames"), "--warehouse", warehouse.root])
+    for street, buses in [("a", 4), ("b", 1)]:
+        (tmp_path / "frames" / f"screenshot_{street}.png").write_bytes(picture(*[(5, 8)] * buses))
+        main(["publish-frames", "--frames", str(tmp_path / "frames"), "--warehouse", warehouse.root])
     main(["stream", "--streams", "live-traffic", "--warehouse", warehouse.root])
-    assert rows_of(warehouse.live("traffic").read(), "street", "bus", "traffic_density") == [("a", 4, "medium")]
+
+    assert warehouse.folder_topic("traffic").read().count() == 2
+    assert rows_of(warehouse.live("traffic").read(), "street", "traffic_density") == [("a", "medium"), ("b", "low")]
 
 
 def test_a_query_is_printed_or_written(spark, sample_dir, tmp_path, capsys):

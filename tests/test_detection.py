@@ -13,12 +13,13 @@ import pytest
 from crosswind.jobs import producers
 from crosswind.operators.detection import detect_objects
 from crosswind.operators.messages import accepted_readings
-from crosswind.plans import ingest
+from crosswind.plans import health, ingest, streams
+from crosswind.plans.definitions import sql_definition
 from crosswind.sources.tables import read_capture_folder
 from crosswind.vision.detectors import OnnxDetector, PatchDetector
-from crosswind.vision.png import UnreadableImage, decode_grey_png
+from crosswind.vision.png import UnreadableImage, decode_colour, decode_grey_png
 from tests.builders import NOON, picture, png, table
-from tests.compare import rows_of
+from tests.compare import rows_of, run_sql
 from tests.onnx_model import brightness_model
 
 
@@ -46,12 +47,13 @@ def complete_frames(data_dir):
             yield file["file_path"], name[11:-4], file["modified_at"], list(boxes_pixel_by_pixel(content))
 
 
-def test_published_counts_equal_a_pixel_by_pixel_count(spark, data_dir):
+@pytest.mark.parametrize("publish", [ingest.frames_to_topic, streams.stream_frames_to_topic])
+def test_published_counts_equal_a_pixel_by_pixel_count(spark, data_dir, publish):
     expected = []
     for _, street, taken, boxes in complete_frames(data_dir):
         counts = Counter(class_id for class_id, confidence in boxes if confidence > 0.15)
         expected.append((street, *[counts[number] for number in (1, 2, 3, 5, 7, 9, 11)], taken.replace(microsecond=0)))
-    assert expected and rows_of(ingest.frames_to_topic(spark, data_dir)) == sorted(expected)
+    assert expected and rows_of(publish(spark, data_dir)) == sorted(expected)
 
 
 def test_detection_lists_every_box_and_every_frame(spark, data_dir):
@@ -61,6 +63,19 @@ def test_detection_lists_every_box_and_every_frame(spark, data_dir):
     assert found.select("file_path").distinct().count() == ingest.read_frames(spark, data_dir).count()
 
 
+def test_camera_health_equals_a_frame_by_frame_grading(spark, data_dir):
+    readable = {path: boxes for path, _, _, boxes in complete_frames(data_dir)}
+    expected = Counter()
+    for frame in run_sql(sql_definition("stale_frames"), data_dir).to_pylist():
+        boxes = readable.get(frame["file_path"])
+        vehicles = any(class_id in (1, 2, 3, 5, 7) and confidence > 0.15 for class_id, confidence in boxes or [])
+        grade = "unreadable" if boxes is None else "stale" if frame["stale"] else "useful" if vehicles else "empty"
+        expected.update([(frame["street"], grade), (frame["street"], "frames")])
+
+    report = health.camera_health(spark, data_dir).drop("last_useful").unpivot("street", None, "grade", "count")
+    assert Counter({(street, grade): count for street, grade, count in report.collect()}) == expected
+
+
 def test_a_folder_of_images_can_be_published(spark, warehouse, tmp_path):
     taken = datetime(2025, 1, 9, 7, 30, 5, 750_000, ZoneInfo(spark.conf.get("spark.sql.session.timeZone")))
     contents = {"screenshot_a_b.png": picture((2, 8), (2, 4)), "screenshot_c.png": b"<html>", "notes.png": picture()}
@@ -101,6 +116,14 @@ def test_decoding_gives_the_pixels_back():
     assert np.array_equal(decode_grey_png(png(pixels)), pixels)
 
 
+def test_colour_frames_decode_to_rgb():
+    pytest.importorskip("PIL")
+    pixels = np.random.default_rng(0).integers(0, 256, (5, 9, 3))
+    assert np.array_equal(decode_colour(png(pixels, colour_type=2)), pixels)
+    with pytest.raises(UnreadableImage):
+        decode_colour(b"<html>")
+
+
 def test_every_cut_and_every_flipped_byte_is_noticed():
     # Deliberate damage to a made-up picture.
     whole = picture((2, 8))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crosswind.jobs.maintenance import import_history, load_live_table
 from crosswind.operators.panels import as_live
 from crosswind.schemas import LIVE_TRAFFIC
-from crosswind.sources import keyed
+from crosswind.sources import keyed, partitioned
 from crosswind.sources.lake import ARCHIVED, as_lake_rows, read_days
 from crosswind.sources.scratch import materialize, shared_root
 from crosswind.sources.topics import from_kafka_records
@@ -46,7 +46,7 @@ def test_a_later_generation_wins_whatever_its_seq(spark, warehouse):
 
 
 def test_compaction_rewrites_only_crowded_days_and_keeps_versions(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_SMALL_FILES", 2)
+    monkeypatch.setattr(partitioned, "MAX_SMALL_FILES", 2)
     table = warehouse.live("traffic")
     table.upsert(live(spark, traffic_row(NEXT_NOON)))
     quiet_day = stored_files(table.folder.path)

@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from crosswind.cli import STREAMS
 from crosswind.plans.definitions import sql_definition
 from crosswind.schemas import FRAME_DETECTION, TRAFFIC_READING
-from crosswind.sources import keyed
+from crosswind.sources import partitioned
 from crosswind.sources.tables import stream_parquet
-from crosswind.streaming import aggregates, live, runner, spans, totals
+from crosswind.sources.warehouse import Warehouse
+from crosswind.streaming import aggregates, live, producers, runner, spans, totals
 from tests.builders import NOON, message_table, payload, traffic_row, weather_row
 from tests.compare import assert_same_table, rows_of, run_sql
 
@@ -59,7 +60,7 @@ def forget_commit(warehouse, batch_id):
 @pytest.mark.parametrize("stream", RESULTS)
 def test_result_is_independent_of_batches_order_replays_and_compaction(awkward_dir, warehouse, monkeypatch, stream):
     monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
-    monkeypatch.setattr(keyed, "MAX_SMALL_FILES", 1)
+    monkeypatch.setattr(partitioned, "MAX_SMALL_FILES", 1)
     start, feeds = STREAMS[stream]
     topics = [warehouse.folder_topic(feed) for feed in feeds]
 
@@ -82,9 +83,9 @@ def test_detections_reach_the_live_table_once_and_unkeyed_frames_are_kept(spark,
     topic = warehouse.folder_topic("traffic")
     detections = stream_parquet(spark, str(arriving), FRAME_DETECTION, files_per_batch=1)
 
-    runner.run_together(partial(live.start_detection_publisher, detections, topic, warehouse))
+    runner.run_together(partial(producers.start_detection_publisher, detections, topic, warehouse))
     forget_commit(warehouse, PORTIONS - 1)
-    runner.run_together(partial(live.start_detection_publisher, detections, topic, warehouse))
+    runner.run_together(partial(producers.start_detection_publisher, detections, topic, warehouse))
     live.run_streams({"traffic": topic}, warehouse)
 
     frames = spark.read.parquet(str(arriving))
@@ -95,6 +96,14 @@ def test_detections_reach_the_live_table_once_and_unkeyed_frames_are_kept(spark,
     assert rows_of(warehouse.rejects("live_traffic").read(), "seq") == rows_of(unkeyed, "frame_id")
 
 
+def test_a_publisher_with_a_new_checkpoint_is_not_taken_for_a_replay(spark, awkward_dir, warehouse):
+    topic = warehouse.folder_topic("traffic")
+    detections = stream_parquet(spark, f"{awkward_dir}/frame_detections.parquet", FRAME_DETECTION)
+    for _ in range(2):
+        runner.run_together(partial(producers.start_detection_publisher, detections, topic, Warehouse.temporary(spark)))
+    assert set(rows_of(topic.read().groupBy("seq").count(), "count")) == {(2,)}
+
+
 def send(spark, topic, readings, first_seq=0, feed="traffic"):
     topic.publish(message_table(spark, [payload(reading, feed) for reading in readings], first_seq))
 

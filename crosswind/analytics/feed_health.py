@@ -55,8 +55,8 @@ def message_quality(messages: Mapping[str, DataFrame]) -> DataFrame:
         arrivals = hourly.groupBy("hour").count().withColumn("grade", F.lit("messages"))
 
         grades = ("unreadable", "unkeyed", "incomplete", "clean")
-        counts = [F.sum(F.when(F.col("grade") == name, F.col("count")).otherwise(0)).alias(name) for name in ("messages", *grades)]
-        return graded.unionByName(arrivals).groupBy("hour").agg(*counts).select(
+        hours = graded.unionByName(arrivals).groupBy("hour").pivot("grade", ["messages", *grades]).sum("count")
+        return hours.fillna(0).select(
             clock.slot_start(clock.HOUR, "hour").alias("hour_start"),
             "messages",
             "unreadable",

@@ -159,7 +159,7 @@ def fill_from_neighbours(weather: DataFrame, sites: DataFrame, radius_km: float
 
     # There are four periods a day whatever the number of sites, so their list is small enough to hand to every task.
     periods = measured.select(F.collect_set("slot")).scalar()
-    grid = site_places(sites).withColumn("periods", periods).select("street", "place", F.explode("periods").alias("slot"))
+    grid = site_places(sites).withColumn("periods", periods).withColumn("slot", F.explode("periods"))
     return (
         grid.join(measured.drop("place"), ["street", "slot"], "left")
         .join(reached, ["place", "slot"], "left")

@@ -9,11 +9,12 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from crosswind.feeds import FEEDS, feed_named
 from crosswind.functions.boxes import DEFAULT_THRESHOLD
-from crosswind.jobs import daily, dashboard, maintenance, producers
-from crosswind.operators.polling import Polls, calling_service
+from crosswind.jobs import daily, dashboard, maintenance
+from crosswind.operators.polling import calling_service
 from crosswind.plans import batch, health, ingest, predictions, serving, streams, traffic, weather
 from crosswind.schemas import SITE, TableLayout, ddl
 from crosswind.session import build_session
@@ -22,8 +23,7 @@ from crosswind.sources.tables import read_capture_folder
 from crosswind.sources.topics import KafkaTopic, Topic
 from crosswind.sources.warehouse import Warehouse
 from crosswind.sources.weather_client import http_clients
-from crosswind.streaming import aggregates, live, spans, totals
-from crosswind.streaming.producers import start_frame_publisher
+from crosswind.streaming import aggregates, live, producers, spans, totals
 from crosswind.streaming.runner import run_together
 from crosswind.vision.detectors import OnnxDetector, PatchDetector
 from crosswind.vision.png import decode_colour, decode_grey_png
@@ -52,7 +52,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 _REPAIR_MEASURES = {"traffic": "car", "weather": "humidity"}
-_EVERY_HELP = 'trigger interval, such as "10 seconds"; without it, catch up and end'
+_EVERY_HELP = 'trigger interval, such as "10 seconds"; without it, run once and end'
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -75,7 +75,7 @@ def _sites(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _publish_frames(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the vehicles in the new frames of a folder and publish them."""
-    start_frame_publisher(
+    producers.start_frame_publisher(
         read_capture_folder(spark, args.frames, streaming=True),
         partial(OnnxDetector, args.model, args.threshold) if args.model else PatchDetector,
         _topic(spark, args, "traffic"),
@@ -87,20 +87,22 @@ def _publish_frames(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _poll_weather(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Ask the weather service about every site once and publish the answers."""
-    now = spark.sql("SELECT localtimestamp()").first()[0].replace(microsecond=0)
+    """Ask the weather service about every site and publish the answers."""
     service = calling_service(http_clients(args.url_template), args.parallel_calls)
-    producers.poll_weather(_sites(spark, args), service, Polls(now), _topic(spark, args, "weather"))
+    topic, warehouse = _topic(spark, args, "weather"), _warehouse(spark, args)
+    producers.start_weather_poller(_sites(spark, args), service, topic, warehouse, args.every).awaitTermination()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run streams side by side; by default those of the two live tables."""
     warehouse = _warehouse(spark, args)
-    starters = [
-        partial(start, *[_topic(spark, args, feed) for feed in feeds], warehouse=warehouse, every=args.every)
-        for start, feeds in map(STREAMS.get, args.streams)
-    ]
-    run_together(*starters)
+
+    def start(name: str) -> StreamingQuery:
+        starter, feeds = STREAMS[name]
+        options = {"horizon": args.horizon} if "horizon" in inspect.signature(starter).parameters else {}
+        return starter(*[_topic(spark, args, feed) for feed in feeds], warehouse=warehouse, every=args.every, **options)
+
+    run_together(*[partial(start, name) for name in args.streams])
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -150,11 +152,12 @@ def _parser() -> argparse.ArgumentParser:
     locations.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     locations.add_argument("--cassandra-keyspace", help="keep the live and rollup tables in this keyspace")
 
-    parser = argparse.ArgumentParser(prog="crosswind", fromfile_prefix_chars="@", epilog="@FILE reads arguments from FILE.")
+    parser = argparse.ArgumentParser(prog="crosswind", fromfile_prefix_chars="@", epilog="@FILE holds more arguments.")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable[..., None], located: bool = True) -> Callable[..., argparse.Action]:
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=[locations] if located else [])
+        shared = [locations] if located else []
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         sub.set_defaults(run=run)
         return sub.add_argument
 
@@ -168,10 +171,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--sites", required=True, help="Parquet table of sites")
     option("--url-template", required=True, help="URL with {lat} and {lon}; use @FILE if it holds a key")
     option("--parallel-calls", type=int, default=8)
+    option("--every", help=_EVERY_HELP)
 
     option = command("stream", _stream)
     option("--streams", nargs="+", choices=STREAMS, default=["live-traffic", "live-weather"])
     option("--every", help=_EVERY_HELP)
+    option("--horizon", help='close windows this far behind the newest reading, such as "7 days"; by default, never')
 
     option = command("daily", _daily)
     option("--day", required=True, type=date.fromisoformat)

@@ -9,9 +9,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswind.parallel import side_by_side
 from crosswind.operators import panels
 from crosswind.operators.sites import sites_named
+from crosswind.parallel import side_by_side
 from crosswind.sources.scratch import materialize
 from crosswind.sources.warehouse import Warehouse
 
@@ -60,7 +60,7 @@ def _summarize(sites: DataFrame, delivered: Mapping[str, DataFrame]) -> DataFram
         return delivered[panel].groupBy("street").agg(F.count("*").alias(column))
 
     figures = [
-        delivered["current_weather"].select("street", F.col("execution_time").alias("weather_time"), "exact_temperature"),
+        delivered["current_weather"].select("street", "execution_time", "exact_temperature"),
         row_count("recent_traffic", "recent_rows"),
         delivered["vehicle_mix"].groupBy("street").agg(F.sum("total").alias("vehicle_total")),
         delivered["street_comparison"].select("street", F.col("avg_car").alias("mean_car")),
@@ -69,4 +69,5 @@ def _summarize(sites: DataFrame, delivered: Mapping[str, DataFrame]) -> DataFram
     ]
     summary = reduce(lambda rows, figure: rows.join(figure, "street", "left"), figures, sites)
     counts = ["recent_rows", "vehicle_total", "weather_periods", "traffic_periods"]
-    return summary.withColumnRenamed("exact_temperature", "temperature").fillna(0, counts)
+    names = {"execution_time": "weather_time", "exact_temperature": "temperature"}
+    return summary.withColumnsRenamed(names).fillna(0, counts)

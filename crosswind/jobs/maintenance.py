@@ -11,7 +11,7 @@ from crosswind.feeds import feed_named
 from crosswind.functions.clock import date_of, stored_date
 from crosswind.jobs.intake import screened
 from crosswind.operators.panels import as_live
-from crosswind.operators.readings import days_of, keyed, latest_by_key
+from crosswind.operators.readings import days_of, keyed
 from crosswind.operators.rollups import roll_up
 from crosswind.sources.keyed import new_generation
 from crosswind.sources.lake import BACKFILLED, IMPORTED, PROVENANCE, as_lake_rows, day_folders, read_days

@@ -49,11 +49,11 @@ def publish_detections(
     topic.publish(encode_messages(detections_to_readings(detections, threshold), "traffic"), label)
 
 
-def publish_weather(responses: DataFrame, topic: Topic, asked_at: str = "fetched_at") -> None:
+def publish_weather(responses: DataFrame, topic: Topic, label: str | None = None) -> None:
     """Publish one weather message per usable response of the weather service."""
-    topic.publish(encode_messages(flatten_weather(responses, asked_at), "weather"))
+    topic.publish(encode_messages(flatten_weather(responses), "weather"), label)
 
 
-def poll_weather(sites: DataFrame, service: Service, polls: Polls, topic: Topic) -> None:
+def poll_weather(sites: DataFrame, service: Service, polls: Polls, topic: Topic, label: str | None = None) -> None:
     """Ask the service about every site and publish the answers."""
-    publish_weather(lookup_weather(sites, service, polls), topic, asked_at="polled_at")
+    publish_weather(lookup_weather(sites, service, polls).withColumnRenamed("polled_at", "fetched_at"), topic, label)

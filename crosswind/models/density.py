@@ -70,7 +70,8 @@ def _estimate(cells: DataFrame, spans: Sequence[tuple[int, int]], city_delay: in
     features = {"city": correction(F.col("city_surprise"), F.col("city_exposure"), includes_own=city_delay == 0)}
     for number, (start, end) in enumerate(spans):
         span = Window.partitionBy("street").orderBy("hour").rangeBetween(start, end)
-        features[f"span_{number}"] = correction(F.sum(surprise).over(span), F.sum(exposure).over(span), start <= 0 <= end)
+        surprises, exposures = F.sum(surprise).over(span), F.sum(exposure).over(span)
+        features[f"span_{number}"] = correction(surprises, exposures, includes_own=start <= 0 <= end)
 
     city = seasonal.groupBy((F.col("hour") + city_delay).alias("hour")).agg(
         F.sum(surprise).alias("city_surprise"), F.sum(exposure).alias("city_exposure")

@@ -20,8 +20,8 @@ def fit_linear(training: DataFrame, features: Sequence[str], label: Column, fall
     """The prediction of a ridge regression through the origin."""
     if not _can_learn(training, features, label):
         return fallback
-    model = LinearRegression(solver="normal", regParam=1e-3, fitIntercept=False).fit(_examples(training, features, label))
-    return _weighted_sum(features, model.coefficients)
+    ridge = LinearRegression(solver="normal", regParam=1e-3, fitIntercept=False)
+    return _weighted_sum(features, ridge.fit(_examples(training, features, label)).coefficients)
 
 
 def fit_logistic(training: DataFrame, features: Sequence[str], label: Column, fallback: Column) -> Column:

@@ -17,6 +17,8 @@ from crosswind.operators.readings import latest_by_key
 
 HTTP_OK = 200
 
+_ANSWER_FIELDS = "street string, polled_at timestamp_ntz, http_status int, response_body string"
+
 # The parts of a response body that are used.
 _BODY_FIELDS = """
     weather array<struct<main string, description string>>,
@@ -65,7 +67,8 @@ def lookup_weather(sites: DataFrame, service: Service, polls: Polls) -> DataFram
 def calling_service(make_client: Callable[[], Client], max_parallel_calls: int = 8) -> Service:
     """A service that is called from the executors, with one client per task.
 
-    A call that raises, like a site without coordinates, gives a null status. Spark repeats the calls of a lost task.
+    Calls are made when the result is computed, not at the times of the polls, and Spark repeats those of a lost task.
+    A call that raises, like a site without coordinates, gives a null status.
     """
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -90,7 +93,7 @@ def calling_service(make_client: Callable[[], Client], max_parallel_calls: int =
 
     def answer(sites: DataFrame, polls: Polls) -> DataFrame:
         requests = polls.requests(sites).repartition(max_parallel_calls, "street")
-        return requests.mapInPandas(call, "street string, polled_at timestamp_ntz, http_status int, response_body string")
+        return requests.mapInPandas(call, _ANSWER_FIELDS)
 
     return answer
 
@@ -123,7 +126,7 @@ def with_parsed_body(responses: DataFrame) -> DataFrame:
     return responses.select("*", parse_json_object("response_body", _BODY_FIELDS).alias("body"))
 
 
-def flatten_weather(responses: DataFrame, asked_at: str = "fetched_at") -> DataFrame:
+def flatten_weather(responses: DataFrame) -> DataFrame:
     """Turn each successful, well-formed response into a weather reading, still in Kelvin.
 
     The reading is stamped with the time of the call; the service's own observation time is not used.
@@ -142,5 +145,5 @@ def flatten_weather(responses: DataFrame, asked_at: str = "fetched_at") -> DataF
         "body.main.humidity",
         F.col("body.wind.speed").alias("wind_speed"),
         F.col("body.wind.deg").alias("wind_deg"),
-        whole_seconds(asked_at).alias("execution_time"),
+        whole_seconds("fetched_at").alias("execution_time"),
     )

@@ -126,7 +126,8 @@ def as_of_join(left: DataFrame, right: DataFrame, tolerance: int, name: str) ->
     """
     details = F.struct(*right.drop("street").columns)
     offers = right.select("street", "execution_time", details.alias(name), F.lit(False).alias("_is_left"))
-    merged = day_blocks(left.withColumn("_is_left", F.lit(True)).unionByName(offers, allowMissingColumns=True), tolerance)
+    stacked = left.withColumn("_is_left", F.lit(True)).unionByName(offers, allowMissingColumns=True)
+    merged = day_blocks(stacked, tolerance)
 
     so_far = Window.partitionBy(*BLOCK).orderBy("second", "_is_left").rowsBetween(Window.unboundedPreceding, 0)
     matched = merged.withColumn(name, F.last(name, ignorenulls=True).over(so_far)).where("_is_left")

@@ -30,7 +30,7 @@ class KeyedTable(Protocol):
         """Make sure that the table exists, keeping its rows if it does."""
 
     def upsert(self, rows: DataFrame, generation: int = 0) -> None:
-        """Write rows. The greater ``generation`` wins, and within a generation the greater ``seq``, if rows have one."""
+        """Write rows. The greater ``generation`` wins, and within a generation the greater ``seq``, if any."""
 
     def read(self, since: date | None = None) -> DataFrame:
         """The current row of every key, or of the keys dated ``since`` or later."""
@@ -127,7 +127,7 @@ class ConnectorTable:
     def upsert(self, rows: DataFrame, generation: int = 0) -> None:
         if "seq" in rows.columns:
             rows = latest_by_key(rows, self.layout.key, ["seq"])
-        conform(rows, self.layout.columns).write.format(self.source_format).options(**self.options).mode("append").save()
+        conform(rows, self.layout.columns).write.save(format=self.source_format, mode="append", **self.options)
 
     def read(self, since: date | None = None) -> DataFrame:
         rows = conform(self.spark.read.format(self.source_format).options(**self.options).load(), self.layout.columns)

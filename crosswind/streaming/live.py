@@ -50,7 +50,9 @@ def start_lake_ingest(topic: Topic, feed: str, warehouse: Warehouse, every: str
         if compaction_due(batch_id):
             lake.compact()
         arrived = readings.groupBy(*columns).agg(F.min("seq").alias("seq"))
-        stored = read_days(lake, days_of(readings)).select(*columns)
+        # While a batch's keys are few enough to broadcast, the stored days are only scanned, not shuffled.
+        keys = readings.select(*READING_KEY).distinct()
+        stored = read_days(lake, days_of(readings)).join(keys, list(READING_KEY), "left_semi")
         new = arrived.join(stored, [arrived[column].eqNullSafe(stored[column]) for column in columns], "left_anti")
         lake.append(as_lake_rows(new, feed, ARCHIVED))
 

@@ -1,4 +1,4 @@
-"""The camera side of the producer, run continuously.
+"""The producers, run continuously.
 
 Each micro-batch is published under a label of its own, by which a folder topic knows a batch that is delivered twice.
 """
@@ -8,10 +8,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosswind.functions.boxes import DEFAULT_THRESHOLD
-from crosswind.jobs.producers import UNREADABLE_FRAMES, publish_detections, publish_frames
+from crosswind.functions.clock import whole_seconds
+from crosswind.jobs.producers import UNREADABLE_FRAMES, poll_weather, publish_detections, publish_frames
+from crosswind.operators.polling import Polls, Service
 from crosswind.sources.topics import Topic
 from crosswind.sources.warehouse import Warehouse
 from crosswind.streaming.runner import compaction_due, start_stream
@@ -54,6 +57,19 @@ def start_detection_publisher(
     return start_stream(detections, publish, "published_detections", warehouse, every)
 
 
+def start_weather_poller(
+    sites: DataFrame, service: Service, topic: Topic, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """At each trigger, ask the service about every site and publish the answers, stamped in the session's zone."""
+
+    def poll(tick: DataFrame, batch_id: int) -> None:
+        now = tick.select(whole_seconds(F.localtimestamp())).first()[0]
+        poll_weather(sites, service, Polls(now), topic, _label(tick, batch_id))
+
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start_stream(ticks, poll, "weather_polls", warehouse, every)
+
+
 def _label(batch: DataFrame, batch_id: int) -> str:
     """The query's id lasts as long as its checkpoint, so batch ids that start over are not taken for repeats."""
     return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"

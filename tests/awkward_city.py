@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 
-from crosswind.schemas import VEHICLES
+from crosswind.schemas import TEMPERATURES, VEHICLES
 from crosswind.sources.tables import TABLES
 from tests.builders import arrow_table, numbered, payload, picture, traffic_row
 
@@ -27,6 +27,7 @@ KELVINS = [293.15, 303.15, 303.16, 300.0, 304.0, 310.25, 27.4, None]
 BROKEN_PAYLOADS = [None, "", "null", "heartbeat", "[]", "{}", '{"street": "cut', '{"street": "a", "car": "7"}']
 
 HISTORY = datetime(2024, 12, 28)
+EVE_OF_TOPIC = datetime(2025, 1, 5)
 TOPIC = datetime(2025, 1, 6)
 CAPTURE = datetime(2025, 1, 8)
 
@@ -45,8 +46,8 @@ def awkward_tables(seed=7):
         "sites": sites,
         "traffic_readings": _stored(dice, _traffic(dice, ROAD + SQUARE + POLE + STRAYS, HISTORY, days=9)),
         "weather_readings": _stored(dice, _weather(dice, ROAD[:3] + SQUARE[:4] + POLE[:1] + STRAYS, HISTORY, days=9)),
-        "traffic_messages": _sent(dice, _traffic(dice, SQUARE + STRAYS, TOPIC - timedelta(days=1), days=3), "traffic"),
-        "weather_messages": _sent(dice, _weather(dice, ROAD[:2] + STRAYS, TOPIC - timedelta(days=1), days=3), "weather"),
+        "traffic_messages": _sent(dice, _traffic(dice, SQUARE + STRAYS, EVE_OF_TOPIC, days=3), "traffic"),
+        "weather_messages": _sent(dice, _weather(dice, ROAD[:2] + STRAYS, EVE_OF_TOPIC, days=3), "weather"),
         "frame_detections": _detections(dice),
         "weather_responses": _responses(dice, sites),
         "camera_frames": _frames(dice),
@@ -92,7 +93,7 @@ def _weather(dice, streets, start, days):
             "street": street,
             "weather_main": dice.choice(SKIES),
             "weather_description": dice.choice(DESCRIPTIONS),
-            **{name: dice.choice(KELVINS) for name in ("temperature", "feels_like_temperature", "temp_min", "temp_max")},
+            **{name: dice.choice(KELVINS) for name in TEMPERATURES},
             "pressure": 1008.125,
             "humidity": dice.choice([0, 29, 30, 69, 70, 140, None]),
             "wind_speed": dice.choice([0, 0.25, 0.35, 2.75, None]),
@@ -146,7 +147,8 @@ def _responses(dice, sites):
     def body():
         conditions = [{"main": "Rain", "description": "light rain"}, {"main": "Mist"}][: dice.randrange(3)]
         main = {"temp": dice.choice([*KELVINS, "300", True]), "humidity": 55, "pressure": 1008}
-        return json.dumps({"weather": conditions, "main": main, "wind": dice.choice([{"speed": 1.5, "deg": 9}, 3, None])})
+        wind = dice.choice([{"speed": 1.5, "deg": 9}, 3, None])
+        return json.dumps({"weather": conditions, "main": main, "wind": wind})
 
     calls = []
     for call_id in dice.sample(range(1000), 400):
@@ -166,13 +168,14 @@ def _responses(dice, sites):
 
 def _frames(dice):
     pictures = [picture((2, 8)), picture((3, 1), (5, 4)), picture((2, 8))[:30], picture()[:23], b"<html>", b""]
-    names = ["screenshot_hub.png", "screenshot_a_b.png.png", "screenshot_.png", "Screenshot_x.png", "screenshot_x.png\n"]
+    names = ["screenshot_hub.png", "screenshot_a_b.png.png"]
+    names += ["screenshot_.png", "Screenshot_x.png", "screenshot_x.png\n"]
     files, content = [], pictures[0]
     for name in names:
         seconds = 0
         for _ in range(120):
             content = dice.choice(pictures) if dice.random() < 0.2 else content
             seconds += dice.choice([0, 0.5, 20, 20, 150])
-            path = f"shots/{dice.random()}/{name}"
-            files.append({"file_path": path, "modified_at": CAPTURE + timedelta(seconds=seconds), "file_bytes": content})
+            path, time = f"shots/{dice.random()}/{name}", CAPTURE + timedelta(seconds=seconds)
+            files.append({"file_path": path, "modified_at": time, "file_bytes": content})
     return files

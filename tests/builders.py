@@ -77,7 +77,8 @@ def png(pixels, row_filter=0, colour_type=0, interlaced=0):
     pixels = np.asarray(pixels, np.uint8)
     header = struct.pack(">IIBBBBB", pixels.shape[1], pixels.shape[0], 8, colour_type, 0, 0, interlaced)
     data = zlib.compress(b"".join(bytes([row_filter]) + row.tobytes() for row in pixels))
-    return SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", data[:5]) + chunk(b"IDAT", data[5:]) + chunk(b"IEND", b"")
+    body = chunk(b"IDAT", data[:5]) + chunk(b"IDAT", data[5:])
+    return SIGNATURE + chunk(b"IHDR", header) + body + chunk(b"IEND", b"")
 
 
 def picture(*boxes):

@@ -23,12 +23,13 @@ def run_sql(sql, data_dir):
 def assert_same_table(result, expected):
     """Check names, types and rows in any order. Doubles must agree to nine digits, and floats to one unit."""
     actual = result.toArrow()
-    assert dict(zip(actual.column_names, actual.schema.types)) == dict(zip(expected.column_names, expected.schema.types))
+    assert {field.name: field.type for field in actual.schema} == {field.name: field.type for field in expected.schema}
     assert actual.num_rows == expected.num_rows
 
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in inexact]
-    actual, expected = (table.sort_by([(name, "ascending") for name in exact + inexact]) for table in (actual, expected))
+    order = [(name, "ascending") for name in exact + inexact]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in exact + inexact:
         got, wanted = (table[name].to_numpy(zero_copy_only=False) for table in (actual, expected))
         got_null, wanted_null = (np.asarray(table[name].is_null(), bool) for table in (actual, expected))

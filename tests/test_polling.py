@@ -10,6 +10,7 @@ from crosswind.jobs.producers import poll_weather
 from crosswind.operators.messages import accepted_readings
 from crosswind.operators.polling import Polls, calling_service, lookup_weather
 from crosswind.sources.weather_client import http_clients
+from crosswind.streaming.producers import start_weather_poller
 from tests.builders import NOON, table
 from tests.compare import rows_of
 
@@ -48,6 +49,13 @@ def test_polling_publishes_the_successful_calls_with_the_time_of_the_poll(sites,
     ]
 
 
+def test_the_poller_asks_once_per_run(sites, service, warehouse):
+    topic = warehouse.folder_topic("weather")
+    for runs in (1, 2):
+        start_weather_poller(sites, service, topic, warehouse).awaitTermination()
+        assert rows_of(accepted_readings(topic.read(), "weather"), "street") == [("fine",)] * runs
+
+
 def test_polls_must_be_possible():
     with pytest.raises(ValueError):
         Polls(NOON, count=0)

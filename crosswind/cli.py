@@ -99,8 +99,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
     def start(name: str) -> StreamingQuery:
         starter, feeds = STREAMS[name]
-        options = {"horizon": args.horizon} if "horizon" in inspect.signature(starter).parameters else {}
-        return starter(*[_topic(spark, args, feed) for feed in feeds], warehouse=warehouse, every=args.every, **options)
+        return starter(*[_topic(spark, args, feed) for feed in feeds], warehouse=warehouse, every=args.every)
 
     run_together(*[partial(start, name) for name in args.streams])
 
@@ -176,7 +175,6 @@ def _parser() -> argparse.ArgumentParser:
     option = command("stream", _stream)
     option("--streams", nargs="+", choices=STREAMS, default=["live-traffic", "live-weather"])
     option("--every", help=_EVERY_HELP)
-    option("--horizon", help='close windows this far behind the newest reading, such as "7 days"; by default, never')
 
     option = command("daily", _daily)
     option("--day", required=True, type=date.fromisoformat)

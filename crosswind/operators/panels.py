@@ -13,7 +13,7 @@ from crosswind.functions.columns import total_of
 from crosswind.functions.display import period_label, rounded, title_case
 from crosswind.functions.weather import widen_celsius
 from crosswind.operators.enrich import with_execution_hour
-from crosswind.operators.readings import for_street, keyed, latest_by_key
+from crosswind.operators.readings import for_street, keyed
 from crosswind.operators.sites import sites_named
 from crosswind.schemas import VEHICLE_MEANS, VEHICLES, conform
 
@@ -42,13 +42,9 @@ def recent(readings: DataFrame, as_of: datetime | None = None, look_back: timede
     return readings.where(F.col("execution_time") >= now - F.lit(look_back))
 
 
-def weather_cards(live: DataFrame, street: str | None = None) -> DataFrame:
-    """Each street's newest weather row, formatted for display, with the unrounded ``exact_temperature`` beside it.
-
-    Where rows carry a ``seq``, it breaks ties.
-    """
-    order = [column for column in ("execution_time", "seq") if column in live.columns]
-    return latest_by_key(keyed(for_street(live, street)), ["street"], order).select(
+def weather_cards(newest: DataFrame, street: str | None = None) -> DataFrame:
+    """Format each street's newest live weather row for display, with the unrounded ``exact_temperature`` beside it."""
+    return for_street(newest, street).select(
         "street",
         "execution_time",
         title_case("weather_description").alias("description"),

@@ -50,6 +50,11 @@ def live_rows(readings: DataFrame) -> DataFrame:
     return latest_by_key(keyed(readings), READING_KEY, ["seq"])
 
 
+def newest_rows(readings: DataFrame) -> DataFrame:
+    """Each street's live row with the greatest time."""
+    return latest_by_key(keyed(readings), ["street"], ["execution_time", "seq"])
+
+
 def scores(traffic: DataFrame) -> DataFrame:
     """Street, time and density ``score`` of every keyed reading that has a score, repeats included."""
     scored = keyed(traffic).select("street", "execution_time", density_score().alias("score"))

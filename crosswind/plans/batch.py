@@ -11,7 +11,7 @@ from crosswind.feeds import FEEDS
 from crosswind.functions.clock import stored_date
 from crosswind.jobs import daily, maintenance
 from crosswind.plans import inputs
-from crosswind.schemas import OBJECTS, TRAFFIC_ROLLUP, VEHICLE_MEANS
+from crosswind.schemas import LIVE_TRAFFIC, OBJECTS, TRAFFIC_ROLLUP, VEHICLE_MEANS
 from crosswind.sources.lake import PROVENANCE
 from crosswind.sources.warehouse import Warehouse
 
@@ -79,7 +79,8 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     maintenance.load_live_table(inputs.traffic(spark, data_dir), "traffic", warehouse)
     maintenance.merge_messages(inputs.topic(spark, data_dir, "traffic").read(), "traffic", warehouse, generation=1)
-    return warehouse.live("traffic").read_outcomes(generation=1).select("street", "execution_time", *OBJECTS, "outcome")
+    merged = warehouse.table(LIVE_TRAFFIC).read_outcomes(generation=1)
+    return merged.select("street", "execution_time", *OBJECTS, "outcome")
 
 
 def late_data_backfill(spark: SparkSession, data_dir: str, before: date = FIRST_RETAINED_DAY) -> DataFrame:

@@ -1,4 +1,7 @@
-"""From captured frames and weather responses to messages, and from messages to typed columns."""
+"""From captured frames and weather responses to messages, and from messages to typed columns.
+
+The queries on frames read the table ``camera_frames``, or the image files under a ``capture_folder`` if one is given.
+"""
 
 from __future__ import annotations
 
@@ -8,55 +11,61 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crosswind.feeds import WEATHER
+from crosswind.functions.boxes import DEFAULT_THRESHOLD
 from crosswind.jobs import producers
 from crosswind.operators import detection, frames, polling
 from crosswind.operators.messages import decode_messages, read_back
-from crosswind.sources.tables import read_table
+from crosswind.sources.tables import read_capture_folder, read_table
 from crosswind.sources.warehouse import Warehouse
 from crosswind.vision.detectors import Detector, PatchDetector
 
 HOURLY_POLLS = polling.Polls(datetime(2025, 1, 8), count=24)
 
 
-def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return frames.select_frames(read_table(spark, data_dir, "camera_frames"))
+def _files(spark: SparkSession, data_dir: str, capture_folder: str | None) -> DataFrame:
+    if capture_folder:
+        return read_capture_folder(spark, capture_folder)
+    return read_table(spark, data_dir, "camera_frames")
 
 
 def _decoded(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return decode_messages(read_table(spark, data_dir, f"{feed}_messages"), feed).drop("received_at", "payload")
 
 
-def read_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_frames(spark: SparkSession, data_dir: str, capture_folder: str | None = None) -> DataFrame:
     """Every frame of the capture folder, with its street, capture time and size."""
-    return frames.describe_frames(_frames(spark, data_dir))
+    return frames.describe_frames(frames.select_frames(_files(spark, data_dir, capture_folder)))
 
 
-def stale_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_frames(spark: SparkSession, data_dir: str, capture_folder: str | None = None) -> DataFrame:
     """Every frame, marked if it merely repeats its camera's previous picture."""
-    return frames.mark_stale(_frames(spark, data_dir))
+    return frames.mark_stale(frames.select_frames(_files(spark, data_dir, capture_folder)))
 
 
 def detect_objects(
-    spark: SparkSession, data_dir: str, make_detector: Callable[[], Detector] = PatchDetector
+    spark: SparkSession,
+    data_dir: str,
+    capture_folder: str | None = None,
+    make_detector: Callable[[], Detector] = PatchDetector,
 ) -> DataFrame:
     """One row per box that the detector finds. An empty or unreadable frame gives one row without a box."""
-    detections = detection.detect_objects(_frames(spark, data_dir).drop("modified_at"), make_detector)
-    return detection.label_detections(detections)
+    captured = frames.select_frames(_files(spark, data_dir, capture_folder)).drop("modified_at")
+    return detection.label_detections(detection.detect_objects(captured, make_detector))
 
 
-def frames_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def frames_to_topic(spark: SparkSession, data_dir: str, capture_folder: str | None = None) -> DataFrame:
     """Detect, count and publish every readable frame; return the published messages."""
     warehouse = Warehouse.temporary(spark)
     topic = warehouse.folder_topic("traffic")
     unreadable = warehouse.table(producers.UNREADABLE_FRAMES)
-    producers.publish_frames(read_table(spark, data_dir, "camera_frames"), PatchDetector, topic, unreadable)
+    producers.publish_frames(_files(spark, data_dir, capture_folder), PatchDetector, topic, unreadable)
     return read_back(topic.read(), "traffic")
 
 
-def traffic_producer(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_producer(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Count and publish the logged detections; return the published messages."""
     topic = Warehouse.temporary(spark).folder_topic("traffic")
-    producers.publish_detections(read_table(spark, data_dir, "frame_detections"), topic)
+    producers.publish_detections(read_table(spark, data_dir, "frame_detections"), topic, threshold)
     return read_back(topic.read(), "traffic")
 
 

@@ -13,7 +13,7 @@ from crosswind.jobs.maintenance import load_live_table, load_rollup_table
 from crosswind.operators import panels
 from crosswind.operators.enrich import enrich_weather
 from crosswind.operators.messages import accepted_readings
-from crosswind.operators.readings import for_street, keyed, latest_by_key, live_rows
+from crosswind.operators.readings import for_street, live_rows, newest_rows
 from crosswind.operators.rollups import roll_up
 from crosswind.operators.sites import with_site
 from crosswind.parallel import side_by_side
@@ -39,8 +39,8 @@ def live_weather(spark: SparkSession, data_dir: str, street: str | None = None)
 
 def latest_weather(spark: SparkSession, data_dir: str, street: str | None = None) -> DataFrame:
     """Each street's current weather card."""
-    newest = latest_by_key(keyed(inputs.weather(spark, data_dir)), ["street"], ["execution_time", "seq"])
-    return panels.weather_cards(panels.as_live(newest, "weather"), street).drop("exact_temperature")
+    newest = panels.as_live(newest_rows(inputs.weather(spark, data_dir)), "weather")
+    return panels.weather_cards(newest, street).drop("exact_temperature")
 
 
 def recent_traffic(

@@ -92,7 +92,7 @@ def stream_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding ten-minute traffic figures per street. Very late messages go to a table of their own."""
     warehouse = _consume(spark, data_dir, "traffic", aggregates.start_traffic_windows, aggregates.start_late_traffic)
-    return warehouse.table(aggregates.TRAFFIC_WINDOWS).read()
+    return aggregates.read_traffic_windows(warehouse)
 
 
 def stream_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +103,7 @@ def stream_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weather_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather per street and part of day, kept current during the day."""
-    warehouse = _consume(spark, data_dir, "weather", aggregates.start_weather_rollup)
-    return warehouse.table(aggregates.RUNNING_WEATHER_ROLLUP).read()
+    return aggregates.read_weather_rollup(_consume(spark, data_dir, "weather", aggregates.start_weather_rollup))
 
 
 def stream_feed_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +111,7 @@ def stream_feed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     traffic, weather = (inputs.topic(spark, data_dir, feed) for feed in ("traffic", "weather"))
     run_together(partial(aggregates.start_street_hours, traffic, weather, warehouse))
-    return warehouse.table(aggregates.STREET_HOURS).read()
+    return aggregates.read_street_hours(warehouse)
 
 
 def stream_vehicle_totals(spark: SparkSession, data_dir: str) -> DataFrame:

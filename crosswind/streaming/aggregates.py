@@ -1,10 +1,7 @@
-"""Figures per street and window of time, kept current as messages arrive.
+"""Figures per street, kept current as messages arrive.
 
-These are Spark's own stateful aggregates in update mode: tasks combine their rows before the shuffle, state holds one
-small row per street and window, and only changed windows are upserted.
-
-By default no message is too late, so no window ever leaves the state. Where that is too costly, a ``horizon`` such as
-``"7 days"`` closes the windows that lie this far behind the newest reading, and their later messages are left out.
+These are Spark's own stateful aggregates in update mode: tasks combine their rows before the shuffle, and only the
+rows that a micro-batch changes are written.
 """
 
 from __future__ import annotations
@@ -14,28 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosswind.functions import clock
+from crosswind.functions.statistics import pooled_mean
 from crosswind.functions.traffic import density_score
-from crosswind.operators.enrich import enrich_weather
+from crosswind.functions.weather import kelvin_to_celsius, thermal_comfort
 from crosswind.operators.messages import accepted_readings
 from crosswind.schemas import TRAFFIC_READING, TableLayout
 from crosswind.sources.topics import Topic
 from crosswind.sources.warehouse import Warehouse
 from crosswind.streaming.runner import start_upserts
+from crosswind.streaming.windows import RunningWindows
 
 ALLOWED_LAG = clock.HOUR
 
-TRAFFIC_WINDOWS = TableLayout(
-    "traffic_windows",
-    {
-        "street": "string",
-        "window_start": "timestamp_ntz",
-        "messages": "bigint",
-        "mean_score": "double",
-        "max_score": "double",
-    },
-    key=("window_start", "street"),
-    key_date="window_start",
-)
+TRAFFIC_WINDOWS = RunningWindows("traffic_windows", ("score",), length=10 * clock.MINUTE, slide=5 * clock.MINUTE)
+WEATHER_PERIODS = RunningWindows("weather_periods", ("temperature", "humidity", "wind_speed"), length=clock.PERIOD)
+STREET_HOURS = RunningWindows("street_hours", ("from_camera", "score", "temperature", "humidity"), length=clock.HOUR)
+
 LATE_TRAFFIC = TableLayout(
     "late_traffic",
     {"seq": "bigint", "received_at": "timestamp_ntz", **TRAFFIC_READING},
@@ -56,116 +47,91 @@ CURRENT_WEATHER = TableLayout(
     },
     key=("street",),
 )
-RUNNING_WEATHER_ROLLUP = TableLayout(
-    "running_weather_rollup",
-    {
-        "street": "string",
-        "rollup_date": "date",
-        "part_of_day": "string",
-        "observations": "bigint",
-        **dict.fromkeys(("avg_temperature", "max_temperature", "min_temperature"), "double"),
-        **dict.fromkeys(("avg_humidity", "avg_wind_speed"), "double"),
-    },
-    key=("street", "rollup_date", "part_of_day"),
-    key_date="rollup_date",
-)
-STREET_HOURS = TableLayout(
-    "street_hours",
-    {
-        "street": "string",
-        "hour_start": "timestamp_ntz",
-        **dict.fromkeys(("traffic_rows", "weather_rows"), "bigint"),
-        **dict.fromkeys(("mean_score", "avg_temperature", "avg_humidity"), "double"),
-    },
-    key=("hour_start", "street"),
-    key_date="hour_start",
-)
 
 
-def start_traffic_windows(
-    topic: Topic, warehouse: Warehouse, every: str | None = None, horizon: str | None = None
-) -> StreamingQuery:
-    """Keep :data:`TRAFFIC_WINDOWS`: ten-minute windows, five minutes apart, of the messages that came in time."""
-    windows = _windowed(
-        accepted_readings(topic.stream(), "traffic").where(~_is_late()).withColumn("score", density_score()),
-        F.count("*").alias("messages"),
-        F.avg("score").alias("mean_score"),
-        F.max("score").alias("max_score"),
-        length=10 * clock.MINUTE,
-        slide=5 * clock.MINUTE,
-        horizon=horizon,
+def start_traffic_windows(topic: Topic, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep ten-minute windows, five minutes apart, of the traffic messages that came in time."""
+    return TRAFFIC_WINDOWS.start(_traffic(topic).where(~_is_late()), warehouse, every)
+
+
+def read_traffic_windows(warehouse: Warehouse) -> DataFrame:
+    """The number of messages, and their mean and peak score, per street and window."""
+    return TRAFFIC_WINDOWS.read(
+        warehouse,
+        F.sum("rows").alias("messages"),
+        pooled_mean("score").alias("mean_score"),
+        F.max("score_max").alias("max_score"),
     )
-    return start_upserts(windows, warehouse.table(TRAFFIC_WINDOWS), warehouse, every)
 
 
 def start_late_traffic(topic: Topic, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep :data:`LATE_TRAFFIC`: the messages that arrived too long after their capture to count in the windows."""
-    late = accepted_readings(topic.stream(), "traffic").where(_is_late())
-    return start_upserts(late, warehouse.table(LATE_TRAFFIC), warehouse, every)
+    return start_upserts(_traffic(topic).where(_is_late()), warehouse.table(LATE_TRAFFIC), warehouse, every)
 
 
 def start_current_weather(topic: Topic, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep :data:`CURRENT_WEATHER`: each street's newest reading, which a late message never replaces."""
     details = [column for column in CURRENT_WEATHER.columns if column not in ("street", "execution_time")]
-    readings = enrich_weather(accepted_readings(topic.stream(), "weather"))
+    readings = _weather(topic).withColumn("thermal_comfort", thermal_comfort("temperature"))
     newest = readings.groupBy("street").agg(F.max(F.struct("execution_time", "seq", *details)).alias("newest"))
     return start_upserts(newest.select("street", "newest.*"), warehouse.table(CURRENT_WEATHER), warehouse, every)
 
 
-def start_weather_rollup(
-    topic: Topic, warehouse: Warehouse, every: str | None = None, horizon: str | None = None
-) -> StreamingQuery:
-    """Keep :data:`RUNNING_WEATHER_ROLLUP`: the weather per part of day, ahead of the nightly rollup."""
-    periods = _windowed(
-        enrich_weather(accepted_readings(topic.stream(), "weather")),
-        F.count("*").alias("observations"),
-        F.max("temperature").alias("max_temperature"),
-        F.min("temperature").alias("min_temperature"),
-        *[F.avg(measure).alias(f"avg_{measure}") for measure in ("temperature", "humidity", "wind_speed")],
-        length=clock.PERIOD,
-        horizon=horizon,
-    ).withColumns({"rollup_date": clock.date_of("window_start"), "part_of_day": clock.part_of_day("window_start")})
-    return start_upserts(periods, warehouse.table(RUNNING_WEATHER_ROLLUP), warehouse, every)
+def start_weather_rollup(topic: Topic, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep the weather per part of day, ahead of the nightly rollup."""
+    return WEATHER_PERIODS.start(_weather(topic), warehouse, every)
+
+
+def read_weather_rollup(warehouse: Warehouse) -> DataFrame:
+    """The temperature range, and mean humidity and wind speed, per street and part of day."""
+    figures = {
+        "observations": F.sum("rows"),
+        "avg_temperature": pooled_mean("temperature"),
+        "max_temperature": F.max("temperature_max"),
+        "min_temperature": F.min("temperature_min"),
+        "avg_humidity": pooled_mean("humidity"),
+        "avg_wind_speed": pooled_mean("wind_speed"),
+    }
+    return WEATHER_PERIODS.read(warehouse, *[figure.alias(name) for name, figure in figures.items()]).select(
+        "street",
+        clock.date_of("window_start").alias("rollup_date"),
+        clock.part_of_day("window_start").alias("part_of_day"),
+        *figures,
+    )
 
 
 def start_street_hours(
-    traffic: Topic, weather: Topic, warehouse: Warehouse, every: str | None = None, horizon: str | None = None
+    traffic: Topic, weather: Topic, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep :data:`STREET_HOURS`: both feeds side by side per street and hour.
+    """Keep both feeds side by side per street and hour.
 
     The feeds are stacked and aggregated as one. A join would have to buffer messages until the slower feed caught up.
     """
-    traffic_rows = accepted_readings(traffic.stream(), "traffic").select(
-        "street", "execution_time", F.lit(True).alias("is_traffic"), density_score().alias("score")
-    )
-    weather_rows = enrich_weather(accepted_readings(weather.stream(), "weather")).select(
-        "street", "execution_time", F.lit(False).alias("is_traffic"), "temperature", "humidity"
-    )
-    hours = _windowed(
-        traffic_rows.unionByName(weather_rows, allowMissingColumns=True),
-        F.count_if("is_traffic").alias("traffic_rows"),
-        F.count_if(~F.col("is_traffic")).alias("weather_rows"),
-        F.avg("score").alias("mean_score"),
-        F.avg("temperature").alias("avg_temperature"),
-        F.avg("humidity").alias("avg_humidity"),
-        length=clock.HOUR,
-        horizon=horizon,
+    from_cameras = _traffic(traffic).withColumn("from_camera", F.lit(1))
+    return STREET_HOURS.start(from_cameras.unionByName(_weather(weather), allowMissingColumns=True), warehouse, every)
+
+
+def read_street_hours(warehouse: Warehouse) -> DataFrame:
+    """Each feed's number of messages, and mean score, temperature and humidity, per street and hour."""
+    traffic_rows = F.sum("from_camera_count")
+    return STREET_HOURS.read(
+        warehouse,
+        traffic_rows.alias("traffic_rows"),
+        (F.sum("rows") - traffic_rows).alias("weather_rows"),
+        pooled_mean("score").alias("mean_score"),
+        pooled_mean("temperature").alias("avg_temperature"),
+        pooled_mean("humidity").alias("avg_humidity"),
     ).withColumnRenamed("window_start", "hour_start")
-    return start_upserts(hours, warehouse.table(STREET_HOURS), warehouse, every)
+
+
+def _traffic(topic: Topic) -> DataFrame:
+    return accepted_readings(topic.stream(), "traffic").withColumn("score", density_score())
+
+
+def _weather(topic: Topic) -> DataFrame:
+    return accepted_readings(topic.stream(), "weather").withColumn("temperature", kelvin_to_celsius("temperature"))
 
 
 def _is_late() -> Column:
     """Lateness is a property of the message. A watermark would make it depend on the order of reading."""
     return F.col("received_at") > clock.plus_seconds("execution_time", ALLOWED_LAG)
-
-
-def _windowed(
-    readings: DataFrame, *aggregates: Column, length: int, horizon: str | None, slide: int | None = None
-) -> DataFrame:
-    # Watermarks need a zoned timestamp, so the wall clock is read as UTC on the way in and again on the way out.
-    timed = readings.withColumn("instant", F.timestamp_seconds(clock.epoch_seconds()))
-    if horizon:
-        timed = timed.withWatermark("instant", horizon)
-    window = F.window("instant", f"{length} seconds", f"{slide or length} seconds")
-    windows = timed.groupBy("street", window).agg(*aggregates)
-    return windows.withColumn("window_start", clock.from_epoch_seconds(F.unix_seconds("window.start"))).drop("window")

@@ -22,8 +22,10 @@ from crosswind.streaming.runner import compaction_due, start_stream
 _SUMS = ("live_rows", *[f"total_{vehicle}" for vehicle in VEHICLES])
 
 VEHICLE_TOTALS = TableLayout("vehicle_totals", {"street": "string", **dict.fromkeys(_SUMS, "bigint")}, key=("street",))
+
+# The ledger lies inside the folder of the totals, as neither is valid without the other.
 COUNTED_READINGS = TableLayout(
-    "vehicle_totals_ledger",
+    "vehicle_totals/ledger",
     {"street": "string", "execution_time": "timestamp_ntz", **dict.fromkeys(VEHICLES, "int")},
     key=READING_KEY,
     key_date="execution_time",

@@ -92,6 +92,8 @@ def test_a_folder_of_images_can_be_published(spark, warehouse, tmp_path):
     published = accepted_readings(topic.read(), "traffic")
     assert rows_of(published, "street", "car", "execution_time") == [("a_b", 1, datetime(2025, 1, 9, 7, 30, 5))]
     assert rows_of(unreadable.read(), "street", "reject_reason") == [("c", "not_png")]
+    listed = ingest.read_frames(spark, "", capture_folder=str(folder.parent))
+    assert rows_of(listed, "street", "width", "height") == [("a_b", 7, 4), ("c", None, None)]
 
 
 def frames_of(spark, contents):

@@ -1,12 +1,14 @@
 """Streams give the same result however their input is cut up, ordered, replayed and compacted."""
 
 import random
+import time
 from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from crosswind.cli import STREAMS
 from crosswind.plans.definitions import sql_definition
@@ -14,7 +16,7 @@ from crosswind.schemas import FRAME_DETECTION, TRAFFIC_READING
 from crosswind.sources import partitioned
 from crosswind.sources.tables import stream_parquet
 from crosswind.sources.warehouse import Warehouse
-from crosswind.streaming import aggregates, live, producers, runner, spans, totals
+from crosswind.streaming import aggregates, live, producers, runner, spans, totals, windows
 from tests.builders import NOON, message_table, payload, traffic_row, weather_row
 from tests.compare import assert_same_table, rows_of, run_sql
 
@@ -31,10 +33,10 @@ RESULTS = {
         "stream_lake_ingest",
         lambda warehouse: warehouse.lake("traffic").read().select(*TRAFFIC_READING, "year", "month", "day"),
     ),
-    "traffic-windows": ("stream_traffic_windows", table_reader(aggregates.TRAFFIC_WINDOWS)),
+    "traffic-windows": ("stream_traffic_windows", aggregates.read_traffic_windows),
     "current-weather": ("stream_current_weather", table_reader(aggregates.CURRENT_WEATHER)),
-    "weather-rollup": ("stream_weather_rollup", table_reader(aggregates.RUNNING_WEATHER_ROLLUP)),
-    "street-hours": ("stream_feed_join", table_reader(aggregates.STREET_HOURS)),
+    "weather-rollup": ("stream_weather_rollup", aggregates.read_weather_rollup),
+    "street-hours": ("stream_feed_join", aggregates.read_street_hours),
     "vehicle-totals": ("stream_vehicle_totals", table_reader(totals.VEHICLE_TOTALS)),
     "congestion-alerts": ("stream_congestion_alerts", spans.read_alerts),
     "silence-watch": ("stream_silent_streets", spans.read_silences),
@@ -49,33 +51,42 @@ def deliver(data_dir, table, portion, folder):
     pq.write_table(rows.take(order[portion::PORTIONS]), f"{folder}/{portion}.parquet")
 
 
-def forget_commit(warehouse, batch_id):
-    """Leave the checkpoints as a crash between writing a batch and committing it would."""
-    commits = list(Path(warehouse.root).glob(f"tables/*/_checkpoint/commits/*{batch_id}*"))
-    assert commits
-    for commit in commits:
-        commit.unlink()
+def run_and_crash(start, monkeypatch):
+    """Run a stream that dies when it has written its first micro-batch, before committing it."""
+    register = DataStreamWriter.foreachBatch
+
+    def register_with_crash(writer, write):
+        def write_and_crash(batch, batch_id):
+            write(batch, batch_id)
+            raise RuntimeError("made-up crash")
+
+        return register(writer, write_and_crash)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(DataStreamWriter, "foreachBatch", register_with_crash)
+        runner.run_together(start)
 
 
 @pytest.mark.parametrize("stream", RESULTS)
 def test_result_is_independent_of_batches_order_replays_and_compaction(awkward_dir, warehouse, monkeypatch, stream):
     monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
     monkeypatch.setattr(partitioned, "MAX_SMALL_FILES", 1)
+    monkeypatch.setattr(windows, "SHIFT_SECONDS", 3)
     start, feeds = STREAMS[stream]
     topics = [warehouse.folder_topic(feed) for feed in feeds]
 
     for portion in range(PORTIONS):
         for feed, topic in zip(feeds, topics):
             deliver(awkward_dir, f"{feed}_messages", portion, topic.path)
+        if portion:
+            run_and_crash(partial(start, *topics, warehouse=warehouse), monkeypatch)
         runner.run_together(partial(start, *topics, warehouse=warehouse))
-    forget_commit(warehouse, PORTIONS - 1)
-    runner.run_together(partial(start, *topics, warehouse=warehouse))
 
     query, read = RESULTS[stream]
     assert_same_table(read(warehouse), run_sql(sql_definition(query), awkward_dir))
 
 
-def test_detections_reach_the_live_table_once_and_unkeyed_frames_are_kept(spark, awkward_dir, warehouse, tmp_path):
+def test_detections_are_published_once_and_unkeyed_ones_kept(spark, awkward_dir, warehouse, tmp_path, monkeypatch):
     arriving = tmp_path / "detections"
     arriving.mkdir()
     for portion in range(PORTIONS):
@@ -83,8 +94,7 @@ def test_detections_reach_the_live_table_once_and_unkeyed_frames_are_kept(spark,
     topic = warehouse.folder_topic("traffic")
     detections = stream_parquet(spark, str(arriving), FRAME_DETECTION, files_per_batch=1)
 
-    runner.run_together(partial(producers.start_detection_publisher, detections, topic, warehouse))
-    forget_commit(warehouse, PORTIONS - 1)
+    run_and_crash(partial(producers.start_detection_publisher, detections, topic, warehouse), monkeypatch)
     runner.run_together(partial(producers.start_detection_publisher, detections, topic, warehouse))
     live.run_streams({"traffic": topic}, warehouse)
 
@@ -136,13 +146,20 @@ def test_messages_over_an_hour_late_go_to_the_side_output(spark, warehouse):
     assert rows_of(warehouse.table(aggregates.LATE_TRAFFIC).read(), "seq", "execution_time") == [(1, too_early)]
 
 
-def test_a_horizon_frees_the_state_of_old_windows_and_keeps_their_rows(spark, warehouse):
+def test_old_windows_leave_the_state_and_still_take_late_messages(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(windows, "SHIFT_SECONDS", 1)
     topic = warehouse.folder_topic("weather")
-    send(spark, topic, [weather_row(NOON.replace(day=day)) for day in (1, 2, 9)], feed="weather")
-    query = aggregates.start_weather_rollup(topic, warehouse, horizon="2 days")
+    send(spark, topic, [weather_row(NOON.replace(day=day), humidity=40) for day in (1, 2, 9)], feed="weather")
+    aggregates.start_weather_rollup(topic, warehouse).awaitTermination()
+    time.sleep(2 * windows.SHIFT_SECONDS)
+
+    send(spark, topic, [weather_row(NOON.replace(day=1), humidity=80)], first_seq=3, feed="weather")
+    query = aggregates.start_weather_rollup(topic, warehouse)
     query.awaitTermination()
+
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
-    assert warehouse.table(aggregates.RUNNING_WEATHER_ROLLUP).read().count() == 3
+    rollup = aggregates.read_weather_rollup(warehouse)
+    assert rows_of(rollup, "observations", "avg_humidity") == [(1, 40.0), (1, 40.0), (2, 60.0)]
 
 
 @pytest.mark.parametrize("failing", ["traffic", "weather"])

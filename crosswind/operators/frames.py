@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosswind.functions.clock import MINUTE, slot_number, whole_seconds
+from crosswind.functions.clock import slot_number, whole_seconds
 from crosswind.vision.png import SIGNATURE
 
 _FRAME_NAME = r"(?:\A|/)screenshot_([^/]+)\.png\z"
@@ -42,7 +42,7 @@ def describe_frames(frames: DataFrame) -> DataFrame:
     )
 
 
-def mark_stale(frames: DataFrame, block_seconds: int = MINUTE) -> DataFrame:
+def mark_stale(frames: DataFrame, block_seconds: int = 1) -> DataFrame:
     """Flag frames that repeat their street's previous picture, and name the frame that first showed it.
 
     Pictures are compared by SHA-256, so no image is shuffled. A street's frames are ordered in short blocks of time,

@@ -61,7 +61,10 @@ def start_upserts(
     def upsert(rows: DataFrame, batch_id: int) -> None:
         if compaction_due(batch_id):
             table.compact()
-        table.upsert(rows, batch_id)
+        # A stateful stream's session has no adaptive execution, without which every state partition would write its
+        # own small files. A union takes the session of its left side.
+        in_main_session = warehouse.spark.range(0).drop("id").unionByName(rows, allowMissingColumns=True)
+        table.upsert(in_main_session, batch_id)
 
     return start_stream(changes, upsert, table.layout.name, warehouse, every)
 

@@ -1,5 +1,7 @@
 """Comparing Spark results with expected rows."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -51,3 +53,10 @@ def rows_of(result, *columns):
 def stored_files(folder):
     """The data files under a folder."""
     return set(Path(folder).rglob("*.parquet"))
+
+
+def plan_of(result):
+    """The text of the physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

@@ -7,7 +7,7 @@ from crosswind.feeds import FEEDS
 from crosswind.operators.messages import accepted_readings, decode_messages, encode_messages
 from crosswind.sources.tables import read_table
 from tests.builders import NOON, message_table, payload, traffic_row, traffic_table
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, plan_of
 
 KEY = '"street": "a", "execution_time": "2025-01-06 12:00:00"'
 
@@ -100,4 +100,4 @@ def test_damaged_messages_are_judged_as_pythons_parser_judges_them(spark):
 
 def test_a_payload_is_parsed_once_whatever_is_filtered(spark, awkward_dir):
     readings = accepted_readings(read_table(spark, awkward_dir, "traffic_messages"), "traffic").where("car > bus")
-    assert readings._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert plan_of(readings).count("from_json") == 1

@@ -1,14 +1,18 @@
-"""Every query that can be stated in SQL returns what its definition does."""
+"""Every query that can be stated in SQL returns what its definition does, without a cross join or Python."""
+
+import re
 
 import pytest
 
 from crosswind.cli import QUERIES
 from crosswind.plans.definitions import defined_queries, sql_definition
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, plan_of, run_sql
 
 
 @pytest.mark.parametrize("name", defined_queries())
 def test_query_equals_its_definition(spark, data_dir, name):
     expected = run_sql(sql_definition(name), data_dir)
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, data_dir), expected)
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search(r"CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", plan_of(result))
+    assert_same_table(result, expected)

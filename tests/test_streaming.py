@@ -18,7 +18,7 @@ from crosswind.sources.tables import stream_parquet
 from crosswind.sources.warehouse import Warehouse
 from crosswind.streaming import aggregates, live, producers, runner, spans, totals, windows
 from tests.builders import NOON, message_table, payload, traffic_row, weather_row
-from tests.compare import assert_same_table, rows_of, run_sql
+from tests.compare import assert_same_table, rows_of, run_sql, stored_files
 
 
 def table_reader(layout):
@@ -146,6 +146,13 @@ def test_messages_over_an_hour_late_go_to_the_side_output(spark, warehouse):
     assert rows_of(warehouse.table(aggregates.LATE_TRAFFIC).read(), "seq", "execution_time") == [(1, too_early)]
 
 
+def test_a_stateful_stream_writes_one_file_per_batch_not_one_per_state_partition(spark, warehouse):
+    topic = warehouse.folder_topic("weather")
+    send(spark, topic, [weather_row(street=str(number)) for number in range(50)], feed="weather")
+    aggregates.start_current_weather(topic, warehouse).awaitTermination()
+    assert len(stored_files(f"{warehouse.root}/tables")) == 1
+
+
 def test_old_windows_leave_the_state_and_still_take_late_messages(spark, warehouse, monkeypatch):
     monkeypatch.setattr(windows, "SHIFT_SECONDS", 1)
     topic = warehouse.folder_topic("weather")

@@ -20,7 +20,7 @@ from crosswind.operators.neighbours import nearby_places, nearby_sites, site_pla
 from crosswind.operators.readings import scores
 from crosswind.operators.rollups import by_period, by_slot, hourly_scores
 from crosswind.operators.sites import located
-from crosswind.sources.scratch import materialize
+from crosswind.sources.scratch import materialize, materialize_all
 
 
 def traffic_map_grid(traffic: DataFrame, sites: DataFrame, squares_per_degree: int = 100) -> DataFrame:
@@ -51,13 +51,13 @@ def congestion_propagation(
     """Correlate each site's hourly score with that of each neighbour, from 0 to ``max_lag`` hours later."""
     lags = range(max_lag + 1)
     # One row per street and hour holds the scores of that hour and the next ones, so all lags share one join.
-    ahead = materialize(
+    lagged = (
         hourly_scores(traffic)
         .withColumn("lag", F.explode(F.lit(list(lags))))
         .groupBy("street", (F.col("hour") - F.col("lag")).alias("hour"))
         .agg(*[F.max(F.when(F.col("lag") == lag, F.col("mean_score"))).alias(f"after_{lag}") for lag in lags])
     )
-    pairs = materialize(nearby_sites(sites, radius_km))
+    ahead, pairs = materialize_all(lagged, nearby_sites(sites, radius_km))
     paired = (
         ahead.select("street", "hour", F.col("after_0").alias("own"))
         .join(pairs, "street")
@@ -83,12 +83,11 @@ def congestion_propagation(
 def congestion_zones(traffic: DataFrame, sites: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Group the sites that are congested in an hour into zones, linked by chains of neighbours of any length."""
     jammed = hourly_scores(traffic).where(F.col("mean_score") >= HIGH_DENSITY)
-    congested = materialize(jammed.join(site_places(sites), "street"))
+    congested, nearby = materialize_all(jammed.join(site_places(sites), "street"), nearby_places(sites, radius_km))
 
     # The congested sites of a place are in one zone anyway, so the first of them stands for all.
     spots = congested.groupBy("hour", "place").agg(F.min("street").alias("node"), F.count("*").alias("sites"))
     near_spots = spots.select("hour", F.col("place").alias("near_place"), F.col("node").alias("root"))
-    nearby = materialize(nearby_places(sites, radius_km))
     links = spots.join(nearby, "place").join(near_spots, ["hour", "near_place"])
     roots = connected_components(links.where(F.col("root") < F.col("node")), graph="hour")
 
@@ -105,7 +104,7 @@ def _site_temperatures(weather: DataFrame, sites: DataFrame, length: int) -> Dat
     """Each located site's mean ``temperature`` per ``slot`` of ``length`` seconds, with its ``place``."""
     mean = kelvin_to_celsius(F.avg("temperature")).alias("temperature")
     slots = by_slot(weather.where(F.col("temperature").isNotNull()), length, "slot", mean)
-    return materialize(slots.join(site_places(sites), "street"))
+    return slots.join(site_places(sites), "street")
 
 
 def neighbour_check(
@@ -116,9 +115,8 @@ def neighbour_check(
     All sites of a place see the same pool of values, but for their own. So each pool is sorted once, and every site
     works out its median from the three middle values: taking a value out moves the ones above it down by one.
     """
-    means = _site_temperatures(weather, sites, clock.HOUR)
-    offers = means.join(materialize(nearby_places(sites, radius_km)), "place")
-    pools = offers.select("slot", F.col("near_place").alias("place"), "temperature")
+    means, nearby = materialize_all(_site_temperatures(weather, sites, clock.HOUR), nearby_places(sites, radius_km))
+    pools = means.join(nearby, "place").select("slot", F.col("near_place").alias("place"), "temperature")
     ascending = Window.partitionBy("place", "slot").orderBy("temperature")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = pools.select(
@@ -153,9 +151,9 @@ def fill_from_neighbours(weather: DataFrame, sites: DataFrame, radius_km: float
 
     Measured values have ``fill_round`` 0. In each further step, an empty site takes the mean of its filled neighbours.
     """
-    measured = _site_temperatures(weather, sites, clock.PERIOD)
+    measured, links = materialize_all(_site_temperatures(weather, sites, clock.PERIOD), nearby_places(sites, radius_km))
     sources = measured.groupBy("slot", "place").agg(F.avg("temperature").alias("spread"), F.count("*").alias("sites"))
-    reached = _spread(sources, materialize(nearby_places(sites, radius_km)))
+    reached = _spread(sources, links)
 
     # There are four periods a day whatever the number of sites, so their list is small enough to hand to every task.
     periods = measured.select(F.collect_set("slot")).scalar()

@@ -125,8 +125,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Remove doubly stored rows from a lake, and roll the lake up again."""
     warehouse = _warehouse(spark, args)
-    report = maintenance.repair_lake(warehouse.lake(args.feed), _REPAIR_MEASURES[args.feed])
-    daily.roll_up_lake(args.feed, warehouse)
+    report = maintenance.repair_lake(warehouse.lake(args.feed), _REPAIR_MEASURES[args.feed], args.days)
+    daily.roll_up_lake(args.feed, warehouse, args.days)
     report.where("streets_affected > 0").orderBy("lake_date").show()
 
 
@@ -189,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("repair", _repair)
     option("--feed", required=True, choices=FEEDS)
+    option("--days", nargs="+", type=date.fromisoformat, help="without them, the whole lake")
 
     option = command("dashboard", _dashboard)
     option("--sites", required=True, help="Parquet table of sites")

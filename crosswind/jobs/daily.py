@@ -11,20 +11,30 @@ from crosswind.operators.readings import on_day
 from crosswind.operators.rollups import roll_up
 from crosswind.parallel import side_by_side
 from crosswind.sources.keyed import new_generation
-from crosswind.sources.lake import ARCHIVED, as_lake_rows, read_days
+from crosswind.sources.lake import ARCHIVED, as_lake_rows, day_folders, read_days
 from crosswind.sources.topics import Topic
 from crosswind.sources.warehouse import Warehouse
 
 
+class IncompleteDay(RuntimeError):
+    """The topic has fewer readings of a day than the lake, so replacing that day would lose some."""
+
+
 def archive_day(topic: Topic, feed: str, day: date, warehouse: Warehouse, append: bool = False) -> None:
     """Store every accepted message taken on ``day``, repeats too, replacing that day unless told to ``append``.
 
-    Replace a day only while the topic retains all of it. If the topic has nothing for the day, the lake is unchanged.
+    Once the topic has begun to forget the day, this raises :class:`IncompleteDay`; use a backfill from then on.
     """
     lake = warehouse.lake(feed)
-    write = lake.append if append else lake.replace
     with screened(topic.read(), feed, warehouse.rejects(f"archive_{feed}"), on_day(day)) as readings:
-        write(as_lake_rows(readings, feed, ARCHIVED))
+        rows = as_lake_rows(readings, feed, ARCHIVED)
+        if append:
+            lake.append(rows)
+            return
+        is_rerun = set(day_folders([day])) <= set(lake.partitions())
+        if is_rerun and readings.count() < read_days(lake, [day]).count():
+            raise IncompleteDay(f"the {feed} topic has fewer readings of {day} than the lake; backfill it instead")
+        lake.replace(rows)
 
 
 def roll_up_lake(feed: str, warehouse: Warehouse, days: Iterable[date] | None = None) -> None:

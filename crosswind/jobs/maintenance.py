@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,12 @@ from pyspark.sql import functions as F
 from crosswind.feeds import feed_named
 from crosswind.functions.clock import date_of, stored_date
 from crosswind.jobs.intake import screened
-from crosswind.operators.panels import as_live
-from crosswind.operators.readings import days_of, keyed
+from crosswind.operators.readings import as_live, days_of, keyed
 from crosswind.operators.rollups import roll_up
 from crosswind.sources.keyed import new_generation
 from crosswind.sources.lake import BACKFILLED, IMPORTED, PROVENANCE, as_lake_rows, day_folders, read_days
 from crosswind.sources.partitioned import PartitionedFolder
-from crosswind.sources.scratch import materialize
+from crosswind.sources.scratch import materialize, materialize_all
 from crosswind.sources.topics import Topic
 from crosswind.sources.warehouse import Warehouse
 
@@ -65,8 +65,8 @@ def backfill(topic: Topic, feed: str, before: date, warehouse: Warehouse) -> Dat
     return refreshed
 
 
-def repair_lake(lake: PartitionedFolder, measure: str) -> DataFrame:
-    """Remove the rows that were stored more than once, rewriting only the days that hold copies.
+def repair_lake(lake: PartitionedFolder, measure: str, days: Sequence[date] | None = None) -> DataFrame:
+    """Remove the rows that were stored more than once from some or all days, rewriting only days that hold copies.
 
     Copies share ``origin`` and ``seq``; readings that are merely equal all stay. Returns a report per ``lake_date``,
     which shows on one ``measure`` how far the copies had bent the means.
@@ -74,16 +74,16 @@ def repair_lake(lake: PartitionedFolder, measure: str) -> DataFrame:
     identity = [*PROVENANCE, "execution_time", "street"]
 
     def totals(when: str) -> DataFrame:
-        days = lake.read().groupBy(stored_date().alias("lake_date"))
-        return days.agg(F.count("*").alias(f"rows_{when}"), F.avg(measure).alias(f"avg_{measure}_{when}"))
+        by_date = read_days(lake, days).groupBy(stored_date().alias("lake_date"))
+        return by_date.agg(F.count("*").alias(f"rows_{when}"), F.avg(measure).alias(f"avg_{measure}_{when}"))
 
     def without_copies(rows: DataFrame) -> DataFrame:
         # While the list of copied rows is small enough to broadcast, all other rows pass through without a shuffle.
         one_of_each = rows.join(copied, identity, "left_semi").dropDuplicates(identity)
         return rows.join(copied, identity, "left_anti").unionByName(one_of_each)
 
-    before = materialize(totals("before"))
-    copied = materialize(lake.read().groupBy(*identity).count().where(F.col("count") > 1))
+    repeated = read_days(lake, days).groupBy(*identity).count().where(F.col("count") > 1)
+    before, copied = materialize_all(totals("before"), repeated)
     lake.rewrite(day_folders(days_of(copied)), without_copies)
 
     affected = copied.groupBy(date_of().alias("lake_date")).agg(F.count_distinct("street").alias("streets_affected"))

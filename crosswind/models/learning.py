@@ -28,7 +28,7 @@ def fit_logistic(training: DataFrame, features: Sequence[str], label: Column, fa
     """The probability that a logistic regression gives to ``label`` being true."""
     if not _can_learn(training, features, label):
         return fallback
-    model = LogisticRegression(regParam=1e-3, tol=1e-9).fit(_examples(training, features, label))
+    model = LogisticRegression(regParam=1e-3).fit(_examples(training, features, label))
     return 1 / (1 + F.exp(-(_weighted_sum(features, model.coefficients) + model.intercept)))
 
 

@@ -1,4 +1,4 @@
-"""Choosing the readings that count."""
+"""Choosing the readings that count, and the forms in which they are served and scored."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crosswind.feeds import feed_named
 from crosswind.functions.clock import date_of, wall_clock
 from crosswind.functions.traffic import density_score
-from crosswind.schemas import READING_KEY
+from crosswind.operators.enrich import with_execution_hour
+from crosswind.schemas import READING_KEY, conform
 
 
 def keyed(readings: DataFrame) -> DataFrame:
@@ -55,6 +57,12 @@ def newest_rows(readings: DataFrame) -> DataFrame:
     return latest_by_key(keyed(readings), ["street"], ["execution_time", "seq"])
 
 
+def as_live(readings: DataFrame, feed: str) -> DataFrame:
+    """Give readings the columns and types of the feed's live table, keeping ``seq``."""
+    spec = feed_named(feed)
+    return conform(with_execution_hour(spec.enrich(readings)), {**spec.live.columns, "seq": "bigint"})
+
+
 def scores(traffic: DataFrame) -> DataFrame:
     """Street, time and density ``score`` of every keyed reading that has a score, repeats included."""
     scored = keyed(traffic).select("street", "execution_time", density_score().alias("score"))

@@ -13,7 +13,7 @@ from crosswind.jobs.maintenance import load_live_table, load_rollup_table
 from crosswind.operators import panels
 from crosswind.operators.enrich import enrich_weather
 from crosswind.operators.messages import accepted_readings
-from crosswind.operators.readings import for_street, live_rows, newest_rows
+from crosswind.operators.readings import as_live, for_street, live_rows, newest_rows
 from crosswind.operators.rollups import roll_up
 from crosswind.operators.sites import with_site
 from crosswind.parallel import side_by_side
@@ -34,12 +34,12 @@ def live_traffic(spark: SparkSession, data_dir: str, street: str | None = None)
 
 def live_weather(spark: SparkSession, data_dir: str, street: str | None = None) -> DataFrame:
     """The weather last written for each street and second, with all columns of the live table."""
-    return panels.as_live(live_rows(for_street(inputs.weather(spark, data_dir), street)), "weather").drop("seq")
+    return as_live(live_rows(for_street(inputs.weather(spark, data_dir), street)), "weather").drop("seq")
 
 
 def latest_weather(spark: SparkSession, data_dir: str, street: str | None = None) -> DataFrame:
     """Each street's current weather card."""
-    newest = panels.as_live(newest_rows(inputs.weather(spark, data_dir)), "weather")
+    newest = as_live(newest_rows(inputs.weather(spark, data_dir)), "weather")
     return panels.weather_cards(newest, street).drop("exact_temperature")
 
 

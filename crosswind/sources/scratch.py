@@ -6,10 +6,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosswind.parallel import side_by_side
 from crosswind.sources import files
 
 
@@ -56,6 +58,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables at the same time."""
+    return side_by_side(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory or on disk for several actions. Their lineage stays, so lost blocks are computed again."""

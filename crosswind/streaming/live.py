@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosswind.feeds import feed_named
-from crosswind.operators.panels import as_live
-from crosswind.operators.readings import days_of
+from crosswind.operators.readings import as_live, days_of
 from crosswind.schemas import READING_KEY
 from crosswind.sources.lake import ARCHIVED, as_lake_rows, read_days
 from crosswind.sources.topics import Topic

@@ -6,6 +6,7 @@ from py4j.protocol import Py4JJavaError
 
 from crosswind.jobs import daily, maintenance
 from crosswind.sources.partitioned import PartitionedFolder
+from crosswind.sources.topics import FolderTopic
 from tests.builders import NOON, message_table, payload, traffic_row, traffic_table, weather_row, weather_table
 from tests.compare import rows_of, stored_files
 
@@ -61,6 +62,15 @@ def test_a_run_that_stopped_before_its_rollups_is_completed_by_the_next(warehous
     assert traffic_rollups(warehouse) == [(6, "afternoon", 4.0)]
 
 
+def test_a_day_that_the_topic_has_partly_forgotten_is_not_replaced(spark, warehouse, topics):
+    daily.run_daily(topics, MONDAY, warehouse)
+    remnant = FolderTopic(spark, f"{warehouse.root}/remnant")
+    remnant.publish(message_table(spark, [payload(traffic_row(car=8))]))
+    with pytest.raises(daily.IncompleteDay):
+        daily.run_daily({"traffic": remnant}, MONDAY, warehouse)
+    assert rows_of(warehouse.lake("traffic").read(), "car") == [(2,), (2,), (8,)]
+
+
 def test_archiving_can_append_instead(warehouse, topics):
     for _ in range(2):
         daily.archive_day(topics["traffic"], "traffic", TUESDAY, warehouse, append=True)
@@ -119,6 +129,12 @@ def test_repair_rewrites_only_days_with_copies(damaged_lake):
     assert stored_files(damaged_lake.path) == repaired
 
 
+def test_repair_can_be_confined_to_some_days(damaged_lake):
+    report = maintenance.repair_lake(damaged_lake, "humidity", days=[TUESDAY])
+    assert rows_of(report, "lake_date", "streets_affected") == [(TUESDAY, 0)]
+    assert damaged_lake.read().count() == 6
+
+
 def test_a_repair_stopped_between_removing_and_replacing_a_day_loses_no_row(damaged_lake, monkeypatch):
     def remove_day_and_stop(*_):
         for file in stored_files(f"{damaged_lake.path}/year=2025/month=1/day=6"):

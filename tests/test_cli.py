@@ -43,6 +43,12 @@ def test_frames_reach_the_live_table_and_are_published_once(warehouse, tmp_path)
     assert rows_of(warehouse.live("traffic").read(), "street", "traffic_density") == [("a", "medium"), ("b", "low")]
 
 
+def test_polling_a_service_that_is_down_publishes_nothing(sample_dir, warehouse, tmp_path):
+    options = ["--sites", f"{sample_dir}/sites.parquet", "--url-template", tmp_path.as_uri() + "/missing/{lat}/{lon}"]
+    main(["poll-weather", *options, "--warehouse", warehouse.root])
+    assert warehouse.folder_topic("weather").read().isEmpty()
+
+
 def test_a_query_is_printed_or_written(spark, sample_dir, tmp_path, capsys):
     main(["query", "wind_rose", "--data", sample_dir])
     assert "wind_direction" in capsys.readouterr().out

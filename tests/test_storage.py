@@ -2,17 +2,18 @@ import shutil
 from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
 from crosswind.jobs.maintenance import import_history, load_live_table
-from crosswind.operators.panels import as_live
+from crosswind.operators.readings import as_live
 from crosswind.schemas import LIVE_TRAFFIC
 from crosswind.sources import keyed, partitioned
 from crosswind.sources.lake import ARCHIVED, as_lake_rows, read_days
 from crosswind.sources.scratch import materialize, shared_root
-from crosswind.sources.topics import from_kafka_records
+from crosswind.sources.topics import KafkaTopic, from_kafka_records
 from tests.builders import NOON, traffic_row, traffic_table
 from tests.compare import rows_of, stored_files
 
@@ -113,6 +114,15 @@ def test_kafka_records_get_unique_positions_in_partition_order(spark):
     assert len({seq for seq, _ in messages}) == 3
 
 
+def test_a_kafka_topic_is_read_from_its_start_unless_told_otherwise(spark):
+    session = MagicMock()
+    KafkaTopic(session, "broker.example:9092", "traffic_data").stream()
+    KafkaTopic(session, "broker.example:9092", "traffic_data", {"startingOffsets": "{}"}).read()
+    subscription = {"kafka.bootstrap.servers": "broker.example:9092", "subscribe": "traffic_data"}
+    session.readStream.format("kafka").options.assert_called_once_with(**subscription, startingOffsets="earliest")
+    session.read.format("kafka").options.assert_called_once_with(**subscription, startingOffsets="{}")
+
+
 def test_stored_data_can_be_queried_in_sql(spark, warehouse):
     import_history(traffic_table(spark, [traffic_row(car=4)]), "traffic", warehouse)
     warehouse.register_views()

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crosswind.functions.columns import as_column, classify
+from crosswind.functions.columns import as_column, classify, total_of
 
 ZERO_CELSIUS = 273.15
 
@@ -19,11 +18,17 @@ HOT = 30
 COMPASS_POINTS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 WET_CONDITIONS = ("rain", "drizzle", "thunderstorm")
 
-# Heat index regression (Rothfusz, 1990). Row i, column j multiplies humidity^i * fahrenheit^j.
-_HEAT_INDEX_COEFFICIENTS = (
-    (-42.379, 2.04901523, -0.00683783),
-    (10.14333127, -0.22475541, 0.00122874),
-    (-0.05481717, 0.00085282, -0.00000199),
+# The heat index regression (Rothfusz, 1990): each term's coefficient, power of Fahrenheit and power of humidity.
+_HEAT_INDEX_TERMS = (
+    (-42.379, 0, 0),
+    (2.04901523, 1, 0),
+    (10.14333127, 0, 1),
+    (-0.22475541, 1, 1),
+    (-0.00683783, 2, 0),
+    (-0.05481717, 0, 2),
+    (0.00122874, 2, 1),
+    (0.00085282, 1, 2),
+    (-0.00000199, 2, 2),
 )
 
 # Humidex constants (Masterton and Richardson, 1979).
@@ -37,10 +42,6 @@ def _double(value: Column | str) -> Column:
     return as_column(value).cast("double")
 
 
-def _polynomial(x: Column, coefficients: Sequence[Column | float]) -> Column:
-    return reduce(lambda higher, coefficient: x * higher + coefficient, reversed(coefficients))
-
-
 def kelvin_to_celsius(kelvin: Column | str) -> Column:
     """Convert in double precision."""
     return _double(kelvin) - ZERO_CELSIUS
@@ -91,8 +92,11 @@ def humidex(temperature: Column | str, dew_point: Column | str) -> Column:
 
 def heat_index(temperature: Column | str, humidity: Column | str) -> Column:
     """The heat index. The regression is applied at every temperature, though it was fitted from 27 degrees up."""
-    fahrenheit = _double(temperature) * 1.8 + 32
-    index = _polynomial(_double(humidity), [_polynomial(fahrenheit, row) for row in _HEAT_INDEX_COEFFICIENTS])
+    fahrenheit, percent = _double(temperature) * 1.8 + 32, _double(humidity)
+    index = total_of(
+        math.prod([fahrenheit] * heat_power + [percent] * humidity_power, start=coefficient)
+        for coefficient, heat_power, humidity_power in _HEAT_INDEX_TERMS
+    )
     return (index - 32) / 1.8
 
 

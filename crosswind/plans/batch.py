@@ -15,6 +15,7 @@ from crosswind.schemas import LIVE_TRAFFIC, OBJECTS, TRAFFIC_ROLLUP, VEHICLE_MEA
 from crosswind.sources.lake import PROVENANCE
 from crosswind.sources.warehouse import Warehouse
 
+# The default days: those that the message tables cover.
 FIRST_RETAINED_DAY = date(2025, 1, 6)
 LAST_RETAINED_DAY = date(2025, 1, 7)
 

@@ -19,6 +19,7 @@ from crosswind.sources.tables import read_capture_folder, read_table
 from crosswind.sources.warehouse import Warehouse
 from crosswind.vision.detectors import Detector, PatchDetector
 
+# The default polls: every full hour of the day that the log of responses covers.
 HOURLY_POLLS = polling.Polls(datetime(2025, 1, 8), count=24)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crosswind.models import city_index, density, profiles, risk, sensitivity
 from crosswind.plans import inputs
 
+# By default, models learn from the days before this one and are tested on the rest.
 FIRST_UNSEEN_DAY = date(2025, 1, 2)
 
 

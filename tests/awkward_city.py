@@ -24,6 +24,8 @@ COUNTS = [(0, 0, 0, 0, 0), (1, 7, 4, 0, 0), (0, 8, 0, 0, 0), (0, 16, 0, 0, 0), (
 SKIES = ["Clear", "Clouds", "Rain", " rain ", "DRIZZLE", "", None]
 DESCRIPTIONS = ["hail/gusts", "ÉCLAIRCIES éparses", "été 3rd  on-and-off ", "", None]
 KELVINS = [293.15, 303.15, 303.16, 300.0, 304.0, 310.25, 27.4, None]
+
+# Deliberately corrupted messages, made up for the tests.
 BROKEN_PAYLOADS = [None, "", "null", "heartbeat", "[]", "{}", '{"street": "cut', '{"street": "a", "car": "7"}']
 
 HISTORY = datetime(2024, 12, 28)

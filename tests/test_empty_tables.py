@@ -1,10 +1,20 @@
 """A new installation has no rows yet, and nothing may fail because of that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from crosswind.cli import QUERIES
 
 
+@pytest.fixture(scope="module")
+def results(spark, empty_dir):
+    """The queries run several at a time, which also shows that they can share a session."""
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda query: query(spark, empty_dir).collect(), query) for name, query in QUERIES.items()}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_an_empty_result(results, name):
+    assert results[name].result() == []

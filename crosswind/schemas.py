@@ -25,8 +25,9 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
 class TableLayout:
     """A table that holds one row per key.
 
-    ``key_date`` is a SQL expression over the key for the date a row is filed under, so that a reader of a few days
-    need not open the others. A ``bulky`` table has about a row per reading, and is written without a shuffle.
+    ``key_date`` is a SQL expression for the date a row is filed under, so that a reader of a few days need not open
+    the others. A later version of a row must not have an earlier date. A ``bulky`` table has about a row per reading,
+    and is written without a shuffle.
     """
 
     name: str

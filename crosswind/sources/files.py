@@ -30,13 +30,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
-    """The number of files under a folder, and their total size in bytes."""
-    system, location = resolve(spark, folder)
-    summary = system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     system, location = resolve(spark, path)

@@ -65,8 +65,7 @@ class ParquetTable:
         self.folder.append(rows.withColumns(stamps), gather=not self.layout.bulky)
 
     def read(self, since: date | None = None) -> DataFrame:
-        days = [name for name in self.folder.partitions() if name >= f"key_date={since}"] if since else None
-        return self.resolve(self.folder.read(days)).select(*self.layout.columns)
+        return self.resolve(self.versions(self.days_from(since) if since else None)).select(*self.layout.columns)
 
     def read_last(self, per: str, by: str) -> DataFrame:
         # Going straight to the last version of the last key spares shuffling all the other keys.
@@ -84,6 +83,11 @@ class ParquetTable:
         keys = self.versions().groupBy(*self.layout.key).agg(newest.alias("newest"), outcome.alias("outcome"))
         return keys.select(*self.layout.key, "newest.*", "outcome")
 
+    def days_from(self, first: date) -> list[date]:
+        """The days that a dated table has rows for, from ``first`` on."""
+        days = [date.fromisoformat(name.removeprefix("key_date=")) for name in self.folder.partitions()]
+        return [day for day in days if day >= first]
+
     def versions(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
         """Every stored version, or those of the given days that were written in generations ``before`` one."""
         versions = self.folder.read(None if days is None else [f"key_date={day}" for day in days])
@@ -99,13 +103,13 @@ class ParquetTable:
         return self.resolve(self.versions(days, before).join(wanted.select(*key), key, "left_semi"))
 
     def compact(self, before: int | None = None) -> None:
-        """Rewrite the days that have gathered too many small files, keeping only each key's last version.
+        """Rewrite the days that many upserts have gone to, keeping only each key's last version.
 
         No other job may write to the table meanwhile. A stream that is about to write generation n passes
         ``before=n``, so that what a failed attempt wrote cannot displace the versions that the next attempt builds on.
         """
         earlier = F.lit(True) if before is None else F.col("generation") < before
-        self.folder.compact(lambda versions: self.resolve(versions.where(earlier)))
+        self.folder.compact(lambda versions: self.resolve(versions.where(earlier)), churning=not self.layout.bulky)
 
 
 @dataclass(frozen=True)

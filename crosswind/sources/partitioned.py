@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from crosswind.schemas import Columns, conform, ddl
 from crosswind.sources import files
@@ -17,6 +18,9 @@ from crosswind.sources.scratch import NewFolder
 MAX_SMALL_FILES = 32
 SMALL_FILE_BYTES = 8 * 2**20
 
+# Where writes mostly replace earlier rows, it is also worth it after more than this many writes.
+MAX_WRITES = 32
+
 
 @dataclass(frozen=True)
 class PartitionedFolder:
@@ -76,21 +80,33 @@ class PartitionedFolder:
             self._apply(copy.path)
             copy.discard()
 
-    def compact(self, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Rewrite the partitions that consist of many small files."""
-
-        def is_crowded(partition: str) -> bool:
-            count, size = files.usage(self.spark, f"{self.path}/{partition}")
-            return count > MAX_SMALL_FILES and size < count * SMALL_FILE_BYTES
+    def compact(self, drop_replaced: Callable[[DataFrame], DataFrame] | None = None, churning: bool = False) -> None:
+        """Rewrite the partitions that consist of many small files, passing their rows through ``drop_replaced``.
 
+        In a ``churning`` folder most writes replace earlier rows, so many writes of any size are reason enough.
+        """
         self.recover()
-        self.rewrite([partition for partition in self.partitions() if is_crowded(partition)], change)
+        self.rewrite(self._crowded(churning), drop_replaced or (lambda rows: rows))
 
     def recover(self) -> None:
         """Finish the rewrite of a run that was stopped. Its staged copy is marked as applied and left in place."""
         for copy in self._unfinished_rewrites():
             self._apply(copy)
 
+    def _crowded(self, churning: bool) -> list[str]:
+        paths = [f"{self.path}/{partition}" for partition in self.partitions()]
+        if not paths:
+            return []
+        # Only the files' names and sizes are read. Spark puts the id of a write into the names of all its files.
+        listing = self.spark.read.format("binaryFile").load(paths)
+        write_id = F.regexp_extract("path", r"part-\d+-([0-9a-f-]{36})", 1)
+        depth = len(self.partition_by)
+        partition = F.substring_index(F.substring_index("path", "/", -depth - 1), "/", depth).alias("partition")
+        splintered = (F.count("*") > MAX_SMALL_FILES) & (F.avg("length") < SMALL_FILE_BYTES)
+        churned = F.lit(churning) & (F.count_distinct(write_id) > MAX_WRITES)
+        crowded = listing.groupBy(partition).agg((splintered | churned).alias("crowded")).where("crowded")
+        return [row["partition"] for row in crowded.collect()]
+
     def _roots(self) -> dict[str, str]:
         """The folder to read each partition from: this one, or the staged copy of an unfinished rewrite."""
         roots = {}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crosswind.functions.clock import HOUR, MINUTE, plus_seconds, slot_number
+from crosswind.functions.clock import HOUR, MINUTE, date_of, plus_seconds, slot_number
 from crosswind.functions.traffic import HIGH_DENSITY, density_score
 from crosswind.operators.messages import accepted_readings
 from crosswind.operators.sequences import number_runs
@@ -33,8 +33,10 @@ _SPAN = {
 }
 
 # A span is marked as absorbed once it has become part of one that starts earlier.
-CONGESTION_ALERTS = TableLayout("congestion_alerts", {**_SPAN, "absorbed": "boolean"}, ("street", "start_time"))
-REPORTING_SPANS = TableLayout("reporting_spans", {**_SPAN, "absorbed": "boolean"}, ("street", "start_time"))
+_STORED_SPAN = {**_SPAN, "absorbed": "boolean"}
+
+CONGESTION_ALERTS = TableLayout("congestion_alerts", _STORED_SPAN, ("street", "start_time"), key_date="end_time")
+REPORTING_SPANS = TableLayout("reporting_spans", _STORED_SPAN, ("street", "start_time"), key_date="end_time")
 
 
 def start_congestion_alerts(topic: Topic, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -78,9 +80,12 @@ def _start_spans(
         if compaction_due(batch_id):
             table.compact(before=batch_id)
         with cached(_slot_spans(batch, pause)) as fresh:
-            # Reading the table as the previous batch left it makes a second attempt at this batch harmless.
-            stored = _standing(table.resolve(_within_reach(table.versions(before=batch_id), fresh, pause)))
-            table.upsert(_merge(fresh, stored, pause), batch_id)
+            first_day = fresh.select(date_of(plus_seconds(F.min("start_time"), -pause))).first()[0]
+            if first_day:
+                # Reading the table as the previous batch left it makes a second attempt at this batch harmless.
+                versions = table.versions(table.days_from(first_day), before=batch_id)
+                stored = _standing(table.resolve(_within_reach(versions, fresh, pause)))
+                table.upsert(_merge(fresh, stored, pause), batch_id)
 
     return start_stream(events, absorb, table.layout.name, warehouse, every)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crosswind.jobs.maintenance import import_history, load_live_table
 from crosswind.operators.readings import as_live
-from crosswind.schemas import LIVE_TRAFFIC
+from crosswind.schemas import LIVE_TRAFFIC, TableLayout
 from crosswind.sources import keyed, partitioned
 from crosswind.sources.lake import ARCHIVED, as_lake_rows, read_days
 from crosswind.sources.scratch import materialize, shared_root
@@ -62,6 +62,17 @@ def test_compaction_rewrites_only_crowded_days_and_keeps_versions(spark, warehou
     assert rows_of(table.read(), "execution_time", "car") == [(NOON, 7), (NEXT_NOON, 0)]
 
 
+def test_replaced_rows_are_reclaimed_even_from_large_files(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(partitioned, "SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(partitioned, "MAX_WRITES", 2)
+    table = warehouse.table(TableLayout("newest", {"street": "string", "car": "int"}, key=("street",)))
+    for generation, stored_versions in [(1, 1), (2, 2), (3, 1)]:
+        table.upsert(traffic_table(spark, [traffic_row(car=generation)]), generation)
+        table.compact()
+        assert table.versions().count() == stored_versions
+    assert rows_of(table.read()) == [("a", 3)]
+
+
 def test_reading_some_days_does_not_open_the_others(spark, warehouse):
     readings = traffic_table(spark, [traffic_row(NOON), traffic_row(NEXT_NOON)])
     import_history(readings, "traffic", warehouse)

@@ -8,13 +8,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crosswind.cli import STREAMS
 from crosswind.plans.definitions import sql_definition
 from crosswind.schemas import FRAME_DETECTION, TRAFFIC_READING
 from crosswind.sources import partitioned
-from crosswind.sources.tables import stream_parquet
+from crosswind.sources.tables import read_table, stream_parquet
 from crosswind.sources.warehouse import Warehouse
 from crosswind.streaming import aggregates, live, producers, runner, spans, totals, windows
 from tests.builders import NOON, message_table, payload, traffic_row, weather_row
@@ -86,6 +87,18 @@ def test_result_is_independent_of_batches_order_replays_and_compaction(awkward_d
     assert_same_table(read(warehouse), run_sql(sql_definition(query), awkward_dir))
 
 
+@pytest.mark.parametrize("stream", ["congestion-alerts", "silence-watch"])
+def test_spans_carry_on_across_batches_that_end_at_midnight(spark, awkward_dir, warehouse, stream):
+    messages = read_table(spark, awkward_dir, "traffic_messages").withColumn("day", F.dayofmonth("received_at"))
+    topic = warehouse.folder_topic("traffic")
+    for days in ("day <= 5", "day = 6", "day = 7", "day > 7"):
+        topic.publish(messages.where(days))
+        runner.run_together(partial(STREAMS[stream][0], topic, warehouse))
+
+    query, read = RESULTS[stream]
+    assert_same_table(read(warehouse), run_sql(sql_definition(query), awkward_dir))
+
+
 def test_detections_are_published_once_and_unkeyed_ones_kept(spark, awkward_dir, warehouse, tmp_path, monkeypatch):
     arriving = tmp_path / "detections"
     arriving.mkdir()

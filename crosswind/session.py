@@ -15,9 +15,7 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One junction can hold a large share of a feed, so a skewed join is split even at the cost of another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Messages and frames compress so well that even a small file is worth splitting over several cores.
-    "spark.sql.files.openCostInBytes": "256k",
-    # Recording the Python call site of every column expression would double the time it takes to build a plan.
+    # Recording the Python call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

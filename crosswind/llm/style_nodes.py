@@ -11,7 +11,7 @@ import xxhash
 
 from crosswind.llm.dom import Element, Page, Tag
 
-CONTAINER, ARTICLE, TITLE, PROSE = "container", "article", "title", "prose"
+CONTAINER, SECTION, ARTICLE, TITLE, PROSE, STYLED_PROSE = "container", "section", "article", "h1", "prose", "styled"
 
 # Siblings of these kinds are one node however many there are. Other siblings are told apart by their position.
 _RUNNING_TEXT = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
@@ -66,9 +66,11 @@ def _signature(tag: Tag) -> str:
 
 
 def _role(tag: Tag) -> str:
-    if tag.name in ("h1", "article"):
-        return TITLE if tag.name == "h1" else ARTICLE
-    return PROSE if tag.name in _RUNNING_TEXT and not tag.classes else CONTAINER
+    if tag.name in (SECTION, ARTICLE, TITLE):
+        return tag.name
+    if tag.name in _RUNNING_TEXT:
+        return STYLED_PROSE if tag.classes else PROSE
+    return CONTAINER
 
 
 def _furniture(elements: list[Element]) -> list[bool]:
@@ -182,7 +184,7 @@ class PageTree:
             return None
         main = max(weights, key=weights.get)
         node = self._nodes[main]
-        is_container = node.role == ARTICLE or (node.role == CONTAINER and node.branch_blocks >= 2)
+        is_container = node.role == ARTICLE or (node.role in (CONTAINER, SECTION) and node.branch_blocks >= 2)
         return main if is_container and 2 * weights[main] > self._nodes[place].chars + sum(weights.values()) else None
 
     def _side_branches(self, place: int, main: int) -> list[int]:
@@ -195,7 +197,14 @@ class PageTree:
             if follows_title and child < main:
                 return True
             if self._nodes[child].twin == self._nodes[main].twin:
-                return follows_title or self._weight[child] >= _TWIN_SHARE * self._weight[main]
-            return self._nodes[child].role == PROSE and not self._is_story(main)
+                return follows_title or self._continues(child, main)
+            return self._nodes[child].role in (PROSE, STYLED_PROSE) and not self._is_story(main)
 
         return [child for child in siblings if not belongs(child)]
+
+    def _continues(self, twin: int, main: int) -> bool:
+        """Whether a branch that looks like the main one from outside is another part of the same text."""
+        if self._nodes[main].role == CONTAINER and self._titled[main]:
+            return False
+        has_prose = [any(self._nodes[c].role == PROSE for c in self._children[place]) for place in (twin, main)]
+        return has_prose[0] == has_prose[1] and self._weight[twin] >= _TWIN_SHARE * self._weight[main]

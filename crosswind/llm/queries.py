@@ -17,6 +17,7 @@ from crosswind.sources.scratch import scratch_folder
 from crosswind.sources.tables import table_path
 
 CLASSIFIER_FOLD, LANGUAGE_MODEL_FOLD = 0, 1
+LANGUAGE_MODEL_ORDER = 2
 GOOD_QUALITY = 0.3
 PACKING_VOCABULARY, PACKING_END_ID = "byte_bpe_50k.json", 0
 RECORD_VOCABULARY, RECORD_END_ID = "word_bpe_49k.json", 1
@@ -89,7 +90,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(number_of, CERTAIN_KINDS), digest, listed(F.col("found")).alias("spans"))
 
 
-def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = LANGUAGE_MODEL_ORDER) -> DataFrame:
     """Each document's log10 probability under a Katz model, and under word counts, of the documents not held out."""
     docs = _documents(spark, data_dir)
     model = fit_katz_model(docs.where(tables.in_other_folds(LANGUAGE_MODEL_FOLD)), order)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crosswind.functions.columns import as_column
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
+# A field name that no sender can know, and so cannot use to break out of the envelope.
+_SEAL = f"_{secrets.token_hex(8)}"
 _WIRE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
@@ -15,19 +19,21 @@ def parse_json_object(text: Column | str, fields: str) -> Column:
     """Parse text that must be exactly one JSON object into a struct of the DDL ``fields``.
 
     The struct is null for anything else, and a mistyped field nulls only itself. Plain ``from_json`` cannot tell a
-    broken object from an empty one and overlooks trailing text. Here the text is put in an envelope whose closing
-    field is reached only if the text is sound, which validates and parses in one pass.
+    broken object from an empty one and overlooks trailing text. Here the text is put in a list before a seal,
+    which is the list's second and last element only if the text is one sound value. That validates and parses at once.
 
     The result is a generator with one row per input row, so select it under a name before taking fields from it.
     That keeps the optimizer from repeating the parse in each filter on those fields.
     """
-    wrapped = F.concat(F.lit('{"objects":['), as_column(text), F.lit('],"closed":true}'))
-    envelope = F.from_json(wrapped, f"objects array<struct<{fields}>>, closed boolean, flawed string", _JSON_OPTIONS)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), as_column(text), F.lit(f',{{"{_SEAL}":true}}]}}'))
+    envelope = F.from_json(wrapped, f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, flawed string", _JSON_OPTIONS)
 
     def only_object(parsed: Column) -> Column:
         # Spark reads on after a broken string just as after a mistyped field, so those few texts get a second look.
         well_formed = parsed["flawed"].isNull() | F.json_object_keys(parsed["flawed"]).isNotNull()
-        return F.when(parsed["closed"] & (F.array_size(parsed["objects"]) == 1) & well_formed, parsed["objects"][0])
+        objects = parsed[_SEAL]
+        sealed = (F.array_size(objects) == 2) & F.get(objects, 1)[_SEAL]
+        return F.when(sealed & well_formed, objects[0].dropFields(_SEAL))
 
     return F.explode_outer(F.transform(F.array(envelope), only_object))
 

@@ -19,9 +19,9 @@ HTTP_OK = 200
 
 _ANSWER_FIELDS = "street string, polled_at timestamp_ntz, http_status int, response_body string"
 
-# The parts of a response body that are used.
+# The parts of a response body that are used. Conditions stay text, so that a bad later one cannot void the first.
 _BODY_FIELDS = """
-    weather array<struct<main string, description string>>,
+    weather array<string>,
     main struct<temp double, feels_like double, temp_min double, temp_max double, pressure double, humidity double>,
     wind struct<speed double, deg double>
 """
@@ -129,11 +129,13 @@ def with_parsed_body(responses: DataFrame) -> DataFrame:
 def flatten_weather(responses: DataFrame) -> DataFrame:
     """Turn each successful, well-formed response into a weather reading, still in Kelvin.
 
-    The reading is stamped with the time of the call; the service's own observation time is not used.
+    The reading is stamped with the time of the call; the service's own observation time is not used. Where
+    calls have a ``call_id``, it becomes the write order ``seq``.
     """
     parsed = with_parsed_body(responses.where(F.col("http_status") == HTTP_OK)).where(F.col("body").isNotNull())
-    condition = F.get("body.weather", 0)
+    condition = F.from_json(F.get("body.weather", 0), "main string, description string")
     return parsed.select(
+        *([F.col("call_id").alias("seq")] if "call_id" in responses.columns else []),
         "street",
         condition["main"].alias("weather_main"),
         condition["description"].alias("weather_description"),

@@ -43,12 +43,15 @@ def test_unknown_feeds_are_refused(spark):
         decode_messages(message_table(spark, []), "air")
 
 
-def test_anything_but_one_json_object_is_unreadable(spark):
+@pytest.mark.parametrize("feed", FEEDS)
+def test_anything_but_one_json_object_is_unreadable(spark, feed):
     # Deliberately corrupted messages, made up for this test.
     good = "{" + KEY + "}"
     broken = [None, "", " ", "null", "7", f"[{good}]", good[:-1], good + " x", good * 2, f"{good},{good}", good + "]"]
     broken += [good.replace('"', "'"), "{" + KEY + ",}", "{" + KEY + ', "car": NaN}', "{" + KEY + ', "car": 01}']
-    assert {(row.reject_reason, row.street, row.execution_time) for row in decoded(spark, broken)} == {
+    broken += [good + '],"x":[1', good + '],"closed":true} junk', '],"objects":[' + good, f'{good},{good}],"x":[1']
+    broken += [f"{good},{good}]}} junk", good + '],"flawed":[1']
+    assert {(row.reject_reason, row.street, row.execution_time) for row in decoded(spark, broken, feed)} == {
         ("unreadable", None, None)
     }
 

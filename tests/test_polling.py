@@ -8,7 +8,7 @@ import pytest
 
 from crosswind.jobs.producers import poll_weather
 from crosswind.operators.messages import accepted_readings
-from crosswind.operators.polling import Polls, calling_service, lookup_weather
+from crosswind.operators.polling import Polls, calling_service, flatten_weather, lookup_weather
 from crosswind.sources.weather_client import http_clients
 from crosswind.streaming.producers import start_weather_poller
 from tests.builders import NOON, table
@@ -56,6 +56,18 @@ def test_the_poller_asks_once_per_run(sites, service, warehouse):
         assert rows_of(accepted_readings(topic.read(), "weather"), "street") == [("fine",)] * runs
 
 
+def test_only_the_first_condition_of_a_response_counts(spark):
+    rain = {"main": "Rain", "description": 'a "d"é'}
+    lists = [[rain, 5], [rain, [rain], None], [5, rain], [], rain]
+    bodies = [json.dumps({"weather": conditions, "main": {"temp": 300}}) for conditions in lists]
+    calls = [{"call_id": at, "http_status": 200, "response_body": body} for at, body in enumerate(bodies)]
+    flat = flatten_weather(table(spark, "weather_responses", calls))
+    assert [row[1:] for row in rows_of(flat, "seq", "weather_main", "weather_description", "temperature")] == [
+        *[("Rain", 'a "d"é', 300)] * 2,
+        *[(None, None, 300)] * 3,
+    ]
+
+
 def test_polls_must_be_possible():
     with pytest.raises(ValueError):
         Polls(NOON, count=0)

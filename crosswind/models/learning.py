@@ -12,13 +12,10 @@ from pyspark.sql import functions as F
 
 from crosswind.functions.columns import total_of
 
-# With fewer rows than this for each feature, a fit would follow noise and the caller's fallback is used instead.
-MIN_ROWS_PER_FEATURE = 10
-
 
 def fit_linear(training: DataFrame, features: Sequence[str], label: Column, fallback: Column) -> Column:
     """The prediction of a ridge regression through the origin."""
-    if not _can_learn(training, features, label):
+    if not _labels_differ(training, label):
         return fallback
     ridge = LinearRegression(solver="normal", regParam=1e-3, fitIntercept=False)
     return _weighted_sum(features, ridge.fit(_examples(training, features, label)).coefficients)
@@ -26,15 +23,15 @@ def fit_linear(training: DataFrame, features: Sequence[str], label: Column, fall
 
 def fit_logistic(training: DataFrame, features: Sequence[str], label: Column, fallback: Column) -> Column:
     """The probability that a logistic regression gives to ``label`` being true."""
-    if not _can_learn(training, features, label):
+    if not _labels_differ(training, label):
         return fallback
     model = LogisticRegression(regParam=1e-3).fit(_examples(training, features, label))
     return 1 / (1 + F.exp(-(_weighted_sum(features, model.coefficients) + model.intercept)))
 
 
-def _can_learn(training: DataFrame, features: Sequence[str], label: Column) -> bool:
-    rows, varied = training.agg(F.count("*"), F.min(label) < F.max(label)).first()
-    return rows >= MIN_ROWS_PER_FEATURE * len(features) and varied
+def _labels_differ(training: DataFrame, label: Column) -> bool:
+    """Without two different labels there is nothing to fit, and the caller's fallback is the prediction."""
+    return bool(training.agg(F.min(label) < F.max(label)).first()[0])
 
 
 def _examples(training: DataFrame, features: Sequence[str], label: Column) -> DataFrame:

@@ -35,14 +35,16 @@ def daily_profiles(traffic: DataFrame) -> DataFrame:
 def cluster_streets(traffic: DataFrame, clusters: int = 4, starts: int = 4) -> DataFrame:
     """Split the daily profiles by k-means, and give each street's distance to the mean profile of its cluster."""
     members = _assign(materialize(daily_profiles(traffic)), clusters, starts)
+    return _with_distance(members).select("street", "peak_hour", "cluster_id", "distance")
+
+
+def _with_distance(members: DataFrame) -> DataFrame:
     centre = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(_HOURS)])
     centres = members.groupBy("cluster_id").agg(centre.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     # There is one centre per cluster, so they are safe to broadcast.
-    return members.join(F.broadcast(centres), "cluster_id").select(
-        "street", "peak_hour", "cluster_id", distance.alias("distance")
-    )
+    return members.join(F.broadcast(centres), "cluster_id").withColumn("distance", distance)
 
 
 def _assign(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
@@ -51,9 +53,19 @@ def _assign(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
     if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    trainers = [KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id") for seed in range(starts)]
-    models = side_by_side(points.sparkSession, [partial(trainer.fit, points) for trainer in trainers])
-    for model in sorted(models, key=lambda model: model.summary.trainingCost):
-        if all(model.summary.clusterSizes):
-            return model.transform(points).drop("features")
-    raise RuntimeError(f"each of {starts} starts of k-means left a cluster empty; try more starts")
+    # A step of the seeding may find only the one profile that stands out most, so there are more steps than clusters.
+    trainer = partial(KMeans, k=clusters, initSteps=2 * clusters, maxIter=100, predictionCol="cluster_id")
+    models = side_by_side(points.sparkSession, [partial(trainer(seed=seed).fit, points) for seed in range(starts)])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    members = best.transform(points).drop("features")
+    for cluster, size in enumerate(best.summary.clusterSizes):
+        if not size:
+            members = reseed(members, cluster)
+    return members
+
+
+def reseed(members: DataFrame, empty_cluster: int) -> DataFrame:
+    """Move the profile that lies farthest from its centre, with all its copies, into an empty cluster."""
+    farthest = _with_distance(members).agg(F.max_by("profile", "distance")).first()[0]
+    moved = F.when(F.col("profile") == F.lit(farthest), empty_cluster)
+    return members.withColumn("cluster_id", F.coalesce(moved, "cluster_id"))

@@ -107,6 +107,18 @@ def test_models_cope_with_nothing_to_learn(spark, first_day):
         assert len(probabilities) and probabilities.between(0, 0.5).all()
 
 
+def test_two_days_of_one_street_are_enough_to_learn_that_rain_persists(spark):
+    first = datetime(2024, 12, 31)
+    hours = [(hour, "a") for hour in range(48)] + [(hour, street) for hour in range(48, 144) for street in "abcdefghijk"]
+    spell = ["Rain"] * 6 + ["Clear"] * 11
+    skies = [
+        weather_row(first + timedelta(hours=hour), street, weather_main=spell[(hour + ord(street)) % len(spell)])
+        for hour, street in hours
+    ]
+    cells = risk.rain_nowcast(weather_table(spark, skies), UNSEEN).toPandas()
+    assert ((cells.probability - cells.wet) ** 2).mean() < 0.9 * ((cells.base_rate - cells.wet) ** 2).mean()
+
+
 @pytest.mark.parametrize("broadcast_hours", [0, city_index.MAX_BROADCAST_HOURS])
 def test_city_index_equals_the_same_fit_on_a_dense_matrix(spark, data_dir, monkeypatch, broadcast_hours):
     monkeypatch.setattr(city_index, "MAX_BROADCAST_HOURS", broadcast_hours)
@@ -151,6 +163,25 @@ def test_equal_profiles_share_a_cluster_and_few_shapes_get_one_each(spark, shape
     assert found.distance.max() == pytest.approx(0)
 
 
+@pytest.mark.parametrize("copies", [1, 60])
+def test_profiles_at_very_unequal_distances_fill_all_clusters(spark, copies):
+    readings = [
+        traffic_row(NOON.replace(hour=hour), f"{extra}-{copy}", car=100 + extra * (hour == 8))
+        for extra in (0, 5, 50, 300)
+        for copy in range(1 if extra else copies)
+        for hour in range(24)
+    ]
+    found = profiles.cluster_streets(traffic_table(spark, readings)).toPandas()
+    assert set(found.cluster_id) == {0, 1, 2, 3}
+    assert found.distance.max() == pytest.approx(0)
+
+
+def test_an_empty_cluster_takes_the_farthest_profile_with_its_copies(spark):
+    levels = [1.0, 1.0, 1.0, 2.0, 9.0, 9.0]
+    members = spark.createDataFrame([([level] * 24, 0) for level in levels], "profile array<double>, cluster_id int")
+    assert [cluster for _, cluster in rows_of(profiles.reseed(members, 1))] == [0, 0, 0, 0, 1, 1]
+
+
 def test_sensitivity_equals_least_squares_with_a_column_per_hour(spark, data_dir):
     sql = """
         FROM (SELECT street, hour_start, avg(bicycle + motorcycle) AS riders FROM {traffic_rows} GROUP BY ALL)

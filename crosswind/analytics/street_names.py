@@ -2,43 +2,74 @@
 
 from __future__ import annotations
 
+import string
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosswind.sources.scratch import materialize
 
+_Forms = Callable[[Column], Column]
+
 # From the most to the least convincing.
-_MATCHES = ("case_or_padding", "one_character", "added_suffix")
+_MATCHES = ("case_or_padding", "one_character", "swapped_characters", "added_suffix", "other_number")
 
 
 def suggest_sites(coverage: DataFrame) -> DataFrame:
     """For each unlisted street of a :func:`site_coverage` report, the likeliest site and the kind of ``match``.
 
-    Ignoring case and outer spaces, a street may equal a site, have one character more or less, or continue it after an
-    underscore. Equally good sites go by code point order. Names are joined on their shortened forms, never compared
-    pair by pair. A street that resembles no site is probably a new one, and has nulls.
+    Ignoring case and outer spaces, a street may equal a site, have one character more, less or different, have two
+    adjacent ones swapped, or continue it after an underscore. If only digits differ, the match is ``other_number``: such
+    a street is more likely a new site than a slip. Equally good sites go by code point order. Names are joined on their
+    shortened forms, never compared pair by pair. A street that resembles no site has nulls.
     """
     names = materialize(coverage.withColumn("name", F.lower(F.trim("street"))))
     unlisted = names.where(~F.col("listed"))
-    sites = names.where("listed").select(F.col("street").alias("site"), "name")
-
-    def meeting(street_forms: Column, site_forms: Column, match: str) -> DataFrame:
-        streets = unlisted.select("street", F.explode(street_forms).alias("form"))
-        met = streets.join(sites.select("site", F.explode(site_forms).alias("form")), "form")
-        return met.select("street", F.struct(F.lit(_MATCHES.index(match)).alias("rank"), "site").alias("candidate"))
-
-    name, whole = F.col("name"), F.array("name")
-    positions = F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1)))
-    less_one = F.transform(positions, lambda at: F.overlay(name, F.lit(""), at, 1))
-    underscores = F.filter(positions, lambda at: F.substring(name, at, 1) == "_")
-    stems = F.transform(underscores, lambda at: F.left(name, at - 1))
+    sites = names.where("listed").select(F.col("street").alias("site"), F.col("name").alias("site_name"))
+
+    name, site_name = F.col("name"), F.col("site_name")
+    lettering = [F.regexp_replace(text, "[0-9]", "") for text in (name, site_name)]
+    other_number = (name != site_name) & (lettering[0] == lettering[1])
+
+    def meeting(street_forms: _Forms, site_forms: _Forms, match: Column) -> DataFrame:
+        streets = unlisted.select("street", name, F.posexplode(street_forms(name)).alias("at", "form"))
+        met = streets.join(sites.select("*", F.posexplode(site_forms(site_name)).alias("site_at", "form")), "form")
+        rank = F.array_position(F.lit(list(_MATCHES)), F.when(other_number, "other_number").otherwise(match))
+        return met.where(match.isNotNull()).select("street", F.struct(rank.alias("rank"), "site").alias("candidate"))
+
+    # Two names that are equal after each loses a character are one edit apart only if it was at about the same place.
+    apart = F.abs(F.col("at") - F.col("site_at"))
+    same_character = F.substring(name, F.col("at") + 1, 1) == F.substring(site_name, F.col("site_at") + 1, 1)
+    edit = F.when(apart == 0, "one_character").when((apart == 1) & same_character, "swapped_characters")
     candidates = (
-        meeting(whole, whole, "case_or_padding")
-        .unionByName(meeting(less_one, whole, "one_character"))
-        .unionByName(meeting(whole, less_one, "one_character"))
-        .unionByName(meeting(stems, whole, "added_suffix"))
+        meeting(F.array, F.array, F.lit("case_or_padding"))
+        .union(meeting(_less_one, F.array, F.lit("one_character")))
+        .union(meeting(F.array, _less_one, F.lit("one_character")))
+        .union(meeting(_less_one, _less_one, edit))
+        .union(meeting(_stems, F.array, F.lit("added_suffix")))
     )
     best = candidates.groupBy("street").agg(F.min("candidate").alias("best"))
-    return unlisted.join(best, "street", "left").select(
-        "street", "traffic_rows", "weather_rows", "best.site", F.get(F.lit(list(_MATCHES)), "best.rank").alias("match")
-    )
+    match = F.get(F.lit(list(_MATCHES)), F.col("best.rank") - 1).alias("match")
+    return unlisted.join(best, "street", "left").select("street", "traffic_rows", "weather_rows", "best.site", match)
+
+
+def _positions(name: Column) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1)))
+
+
+def _less_one(name: Column) -> Column:
+    return F.transform(_positions(name), lambda at: F.overlay(name, F.lit(""), at, 1))
+
+
+def _stems(name: Column) -> Column:
+    underscores = F.filter(_positions(name), lambda at: F.substring(name, at, 1) == "_")
+    return F.transform(underscores, lambda at: F.left(name, at - 1))
+
+
+def obvious_renames(readings: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each unlisted ``old_street`` that is a site's id (``new_street``) but for outer spaces and the case of A-Z."""
+    unlisted = readings.select("street").distinct().join(sites, "street", "left_anti").toDF("old_street")
+    tidied = F.translate(F.trim("old_street"), string.ascii_uppercase, string.ascii_lowercase)
+    known = sites.select(F.col("street").alias("new_street"))
+    return unlisted.withColumn("new_street", tidied).join(known, "new_street", "left_semi")

@@ -9,12 +9,20 @@ def test_each_kind_of_misspelling_finds_its_site(spark):
         "OLD_MILL ": ("old_mill", "case_or_padding"),
         "old_mil": ("old_mill", "one_character"),
         "oldé_mill": ("old_mill", "one_character"),
+        "óld_mill": ("old_mill", "one_character"),
+        "old_mjll": ("old_mill", "one_character"),
+        "old mill": ("old_mill", "one_character"),
+        "old_mlil": ("old_mill", "swapped_characters"),
+        "ld_millx": (None, None),
+        "gate_12": ("gate_1", "other_number"),
+        "gate_2": ("gate_1", "other_number"),
+        "gat_1": ("gate_1", "one_character"),
         "old_ill": ("old_hill", "one_character"),
         "old_mill" + "_lane" * 80: ("old_mill", "added_suffix"),
         "old_millpond": (None, None),
         "": (None, None),
     }
-    sites = table(spark, "sites", [{"street": "old_mill"}, {"street": "old_hill"}])
+    sites = table(spark, "sites", [{"street": "old_mill"}, {"street": "old_hill"}, {"street": "gate_1"}])
     traffic = traffic_table(spark, [traffic_row(street=street) for street in [*expected, "old_mill", None]])
     suggestions = suggest_sites(site_coverage(sites, traffic, weather_table(spark, [])))
     assert {row[0]: row[1:] for row in rows_of(suggestions, "street", "site", "match")} == expected

@@ -22,6 +22,9 @@ from crosswind.operators.rollups import by_period, by_slot, hourly_scores
 from crosswind.operators.sites import located
 from crosswind.sources.scratch import materialize, materialize_all
 
+_WEEK_HOURS = 7 * 24
+_BUCKETS_PER_DEGREE = 100
+
 
 def traffic_map_grid(traffic: DataFrame, sites: DataFrame, squares_per_degree: int = 100) -> DataFrame:
     """Traffic per map square and period. Every street in a square weighs the same, however often it is polled."""
@@ -45,23 +48,28 @@ def traffic_map_grid(traffic: DataFrame, sites: DataFrame, squares_per_degree: i
     )
 
 
+def _weekly_scores(traffic: DataFrame, overlap: int) -> DataFrame:
+    """Per street and ``week``, the ``scores`` of its hours and of ``overlap`` more, null where there was no reading."""
+    weeks = F.sequence(F.floor((F.col("hour") - overlap) / _WEEK_HOURS), F.floor(F.col("hour") / _WEEK_HOURS))
+    entry = F.struct((F.col("hour") - F.col("week") * _WEEK_HOURS).cast("int"), "mean_score")
+    grouped = hourly_scores(traffic).withColumn("week", F.explode(weeks)).groupBy("street", "week")
+    known = grouped.agg(F.map_from_entries(F.collect_list(entry)).alias("known"))
+    hours = F.sequence(F.lit(0), F.lit(_WEEK_HOURS + overlap - 1))
+    return known.select("street", "week", F.transform(hours, lambda hour: F.col("known")[hour]).alias("scores"))
+
+
 def congestion_propagation(
     traffic: DataFrame, sites: DataFrame, radius_km: float = 1.0, max_lag: int = 2, min_hours: int = 24
 ) -> DataFrame:
     """Correlate each site's hourly score with that of each neighbour, from 0 to ``max_lag`` hours later."""
     lags = range(max_lag + 1)
-    # One row per street and hour holds the scores of that hour and the next ones, so all lags share one join.
-    lagged = (
-        hourly_scores(traffic)
-        .withColumn("lag", F.explode(F.lit(list(lags))))
-        .groupBy("street", (F.col("hour") - F.col("lag")).alias("hour"))
-        .agg(*[F.max(F.when(F.col("lag") == lag, F.col("mean_score"))).alias(f"after_{lag}") for lag in lags])
-    )
-    ahead, pairs = materialize_all(lagged, nearby_sites(sites, radius_km))
+    weeks, pairs = materialize_all(_weekly_scores(traffic, max_lag), nearby_sites(sites, radius_km))
+    # The hours of a pair are unpacked and summed up again in the task that joined them, so only weeks are shuffled.
     paired = (
-        ahead.select("street", "hour", F.col("after_0").alias("own"))
-        .join(pairs, "street")
-        .join(ahead.withColumnRenamed("street", "neighbour"), ["neighbour", "hour"])
+        weeks.join(pairs, "street")
+        .join(weeks.toDF("neighbour", "week", "theirs"), ["neighbour", "week"])
+        .select("street", "neighbour", "theirs", F.posexplode(F.slice("scores", 1, _WEEK_HOURS)).alias("hour", "own"))
+        .withColumns({f"after_{lag}": F.col("theirs")[F.col("hour") + lag] for lag in lags})
     )
     measured = paired.groupBy("street", "neighbour").agg(
         F.array(*[F.regr_count("own", f"after_{lag}") for lag in lags]).alias("hours"),
@@ -112,24 +120,12 @@ def neighbour_check(
 ) -> DataFrame:
     """Flag the hours in which a site's temperature is far from the median of its neighbours'.
 
-    All sites of a place see the same pool of values, but for their own. So each pool is sorted once, and every site
-    works out its median from the three middle values: taking a value out moves the ones above it down by one.
+    All sites of a place see the same pool of values, but for their own. So every site works out its median from the
+    pool's three middle values: taking a value out moves the ones above it down by one.
     """
     means, nearby = materialize_all(_site_temperatures(weather, sites, clock.HOUR), nearby_places(sites, radius_km))
-    pools = means.join(nearby, "place").select("slot", F.col("near_place").alias("place"), "temperature")
-    ascending = Window.partitionBy("place", "slot").orderBy("temperature")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = pools.select(
-        "place",
-        "slot",
-        F.row_number().over(ascending).alias("rank"),
-        (F.count("*").over(whole) - 1).alias("neighbours"),
-        F.col("temperature").alias("low"),
-        F.lead("temperature", 1).over(ascending).alias("middle"),
-        F.lead("temperature", 2).over(ascending).alias("high"),
-    )
+    middles = _middle_values(means, nearby.select(F.col("place").alias("pool"), F.col("near_place").alias("place")))
     neighbours, own = F.col("neighbours"), F.col("temperature")
-    middles = ranked.where(F.col("rank") == F.greatest(F.ceil(neighbours / 2), F.lit(1)))
 
     def without_own(value: str, next_value: str) -> Column:
         return F.when(F.col(value) < own, F.col(value)).otherwise(F.col(next_value))
@@ -146,6 +142,34 @@ def neighbour_check(
     )
 
 
+def _middle_values(means: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``low``, ``middle`` and ``high`` value around the middle of each place's pool, and its size less one.
+
+    A pool first gets only the number of values per narrow bucket. Then it fetches the distinct values of the buckets
+    that hold the middle, so a position with very many sites is neither copied to its neighbours nor sorted.
+    """
+    bucket, weight = F.floor(F.col("temperature") * _BUCKETS_PER_DEGREE).alias("bucket"), F.sum("weight")
+    values = means.groupBy("place", "slot", bucket, "temperature").agg(F.count("*").alias("weight"))
+    buckets = values.groupBy("place", "slot", "bucket").agg(weight.alias("weight"))
+    pooled = buckets.join(members, "place").groupBy("pool", "slot", "bucket").agg(weight.alias("weight"))
+
+    pool = Window.partitionBy("pool", "slot")
+    counted = pooled.withColumns(
+        {"neighbours": weight.over(pool) - 1, "below": weight.over(pool.orderBy("bucket")) - F.col("weight")}
+    )
+    low_rank = F.greatest(F.ceil(F.col("neighbours") / 2), F.lit(1))
+    central = counted.where((F.col("below") < low_rank + 2) & (F.col("below") + F.col("weight") >= low_rank))
+
+    fetched = central.drop("weight").join(members, "pool").join(values, ["place", "slot", "bucket"])
+    distinct = fetched.groupBy("pool", "slot", "neighbours", "below", "temperature").agg(weight.alias("weight"))
+    ranked = distinct.withColumn("rank", F.min("below").over(pool) + weight.over(pool.orderBy("temperature")))
+    middles = [
+        F.min(F.when(F.col("rank") >= low_rank + step, F.col("temperature"))).alias(name)
+        for step, name in enumerate(("low", "middle", "high"))
+    ]
+    return ranked.groupBy("pool", "slot", "neighbours").agg(*middles).withColumnRenamed("pool", "place")
+
+
 def fill_from_neighbours(weather: DataFrame, sites: DataFrame, radius_km: float = 1.5) -> DataFrame:
     """Give every site a temperature per period, spreading outward from the sites that measured one.
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from crosswind.functions import clock
 from crosswind.functions.traffic import DENSITY_CLASSES, HIGH_DENSITY, traffic_density
+from crosswind.operators.quantiles import with_percentiles
 from crosswind.operators.readings import live_scores
 from crosswind.operators.rollups import by_slot
 from crosswind.operators.sequences import BLOCK, day_blocks, own_rows, runs
+from crosswind.sources.scratch import materialize
 
 # How long a reading is taken to describe its street when no other follows.
 MAX_HOLD = 30 * clock.MINUTE
@@ -49,22 +51,20 @@ def time_in_density_class(traffic: DataFrame, max_hold: int = MAX_HOLD) -> DataF
 def anomalies(traffic: DataFrame, spreads: float = 6, min_readings: int = 8) -> DataFrame:
     """Readings more than ``spreads`` median absolute deviations from the median of their street, hour and day kind.
 
-    Such a group gains 3,600 live rows a day at most, however busy the street.
+    The medians come from the number of readings per group and score, so no group's readings meet in one task.
     """
     slot = {"hour_of_day": F.hour("execution_time"), "weekend": clock.is_weekend("execution_time")}
-    peers = Window.partitionBy("street", *slot)
-
-    def lower_median(column: str) -> Column:
-        return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {column})").over(peers)
+    peers = ["street", *slot]
+    readings = materialize(live_scores(traffic)).withColumns(slot)
+    counts = readings.groupBy(*peers, "score").agg(F.count("*").alias("weight"))
 
     score, usual, spread = F.col("score"), F.col("usual_score"), F.col("spread")
+    centred = with_percentiles(counts, peers, "score", {"usual_score": 50}).withColumn("deviation", F.abs(score - usual))
+    unusual = with_percentiles(centred, peers, "deviation", {"spread": 50}).where(
+        (F.col("group_size") >= min_readings) & (spread > 0) & (F.col("deviation") > spreads * spread)
+    )
     return (
-        live_scores(traffic)
-        .withColumns(slot)
-        .withColumns({"usual_score": lower_median("score"), "readings": F.count("*").over(peers)})
-        .withColumn("deviation", F.abs(score - usual))
-        .withColumn("spread", lower_median("deviation"))
-        .where((F.col("readings") >= min_readings) & (spread > 0) & (F.col("deviation") > spreads * spread))
+        readings.join(materialize(unusual), [*peers, "score"])
         .withColumn("direction", F.when(score > usual, "above").otherwise("below"))
         .select("street", "execution_time", "score", "usual_score", "spread", "direction")
     )

@@ -4,35 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosswind.functions.boxes import CLASS_IDS, DEFAULT_THRESHOLD
 from crosswind.functions.columns import look_up
 from crosswind.functions.traffic import DENSITY_WEIGHTS, density_score, traffic_density
 from crosswind.operators.detection import count_vehicles, detect_objects
-from crosswind.operators.frames import mark_stale
+from crosswind.operators.frames import select_captures, with_picture, with_stale
 from crosswind.operators.readings import live_rows
 from crosswind.operators.sequences import runs
 from crosswind.schemas import VEHICLES
+from crosswind.sources.scratch import materialize
 from crosswind.vision.detectors import Detector
+from crosswind.vision.png import Decoder, decode_grey_png
 
 
-def camera_health(frames: DataFrame, make_detector: Callable[[], Detector]) -> DataFrame:
-    """Count each street's frames by their first fault: unreadable, stale, without any vehicle, or else useful."""
-    counted = count_vehicles(detect_objects(frames.select("file_path", "execution_time", "file_bytes"), make_detector))
+def camera_health(
+    captured_files: DataFrame, sites: DataFrame, make_detector: Callable[[], Detector], decode: Decoder = decode_grey_png
+) -> DataFrame:
+    """Count each camera's captures by their first fault: unreadable, stale, without any vehicle, or else useful.
+
+    An empty file is unreadable, and a listed site whose camera wrote nothing has a row of zeros. Each image is read
+    once, to be both hashed and searched.
+    """
+    captures = with_picture(select_captures(captured_files))
+    counted = materialize(count_vehicles(detect_objects(captures, make_detector, decode)))
     grade = (
         F.when(F.col("reject_reason").isNotNull(), "unreadable")
         .when(F.col("stale"), "stale")
         .when(density_score() == 0, "empty")
         .otherwise("useful")
     )
-    graded = counted.join(mark_stale(frames), "file_path").select("street", "execution_time", grade.alias("grade"))
-    return graded.groupBy("street").agg(
+    cameras = with_stale(counted).withColumn("grade", grade).groupBy("street")
+    counts = cameras.agg(
         F.count("*").alias("frames"),
         *[F.count_if(F.col("grade") == name).alias(name) for name in ("unreadable", "stale", "empty", "useful")],
         F.max(F.when(F.col("grade") == "useful", F.col("execution_time"))).alias("last_useful"),
     )
+    return counts.join(sites.select("street"), "street", "full").fillna(0)
 
 
 def frozen_cameras(traffic: DataFrame, min_readings: int = 5) -> DataFrame:

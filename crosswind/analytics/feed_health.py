@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -177,3 +178,27 @@ def reconcile_layers(traffic_messages: DataFrame) -> DataFrame:
         pooled_mean("score").alias("lake_mean_score"),
         F.avg("live_score").alias("live_mean_score"),
     )
+
+
+def site_freshness(
+    sites: DataFrame, readings: Mapping[str, DataFrame], as_of: datetime, look_back: timedelta
+) -> DataFrame:
+    """Per site and feed: ``live`` with a reading at most ``look_back`` before ``as_of``, else ``stale`` or ``never``."""
+    now, taken = clock.wall_clock(as_of), F.col("execution_time")
+    recent_rows = F.coalesce("recent_rows", F.lit(0))
+    status = F.when(recent_rows > 0, "live").when(F.col("last_time").isNull(), "never").otherwise("stale")
+
+    def of_feed(feed: str) -> DataFrame:
+        recent = F.count_distinct(F.when(taken >= now - F.lit(look_back), taken)).alias("recent_rows")
+        streets = readings[feed].groupBy("street").agg(F.max(taken).alias("last_time"), recent)
+        return sites.join(streets, "street", "left").select(
+            "street",
+            F.lit(feed).alias("feed"),
+            now.alias("as_of"),
+            "last_time",
+            (clock.epoch_seconds(now) - clock.epoch_seconds("last_time")).alias("age_seconds"),
+            recent_rows.alias("recent_rows"),
+            status.alias("status"),
+        )
+
+    return reduce(DataFrame.union, map(of_feed, readings))

@@ -5,20 +5,26 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from crosswind.analytics.feed_health import site_freshness
 from crosswind.feeds import FEEDS, feed_named
 from crosswind.functions.boxes import DEFAULT_THRESHOLD
-from crosswind.jobs import daily, dashboard, maintenance
+from crosswind.functions.clock import local_time
+from crosswind.jobs import daily, dashboard, maintenance, rebuild, renaming
+from crosswind.jobs.captures import CapturePublisher
+from crosswind.jobs.end_to_end import run_day
+from crosswind.operators.panels import LOOK_BACK
 from crosswind.operators.polling import calling_service
+from crosswind.operators.readings import for_street
 from crosswind.plans import batch, health, ingest, predictions, serving, streams, traffic, weather
 from crosswind.schemas import SITE, TableLayout, ddl
 from crosswind.session import build_session
-from crosswind.sources.keyed import ConnectorTable
+from crosswind.sources.keyed import ConnectorTable, on_parquet
 from crosswind.sources.tables import read_capture_folder
 from crosswind.sources.topics import KafkaTopic, Topic
 from crosswind.sources.warehouse import Warehouse
@@ -53,6 +59,27 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 _REPAIR_MEASURES = {"traffic": "car", "weather": "humidity"}
 _EVERY_HELP = 'trigger interval, such as "10 seconds"; without it, run once and end'
+_OUTPUT_HELP = "new folder for the result as Parquet; without it, the first rows are printed"
+_NOW = "now"
+
+
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
+def _instant(text: str) -> datetime:
+    return datetime.now(timezone.utc) if text == _NOW else datetime.fromisoformat(text)
+
+
+# The parameters of ready-made queries that can be given as options, and how to read each.
+_QUERY_PARAMETERS: dict[str, Callable[[str], object]] = {
+    **dict.fromkeys(("street", "display_name", "zone", "capture_folder"), str),
+    **dict.fromkeys(("day", "before", "cut_over", "train_before"), date.fromisoformat),
+    "as_of": datetime.fromisoformat,
+    "instant": _instant,
+    "look_back": _minutes,
+    "threshold": float,
+}
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -60,7 +87,7 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
         options = {"keyspace": args.cassandra_keyspace, "table": layout.name}
         return ConnectorTable(spark, layout, "org.apache.spark.sql.cassandra", options)
 
-    return Warehouse(spark, args.warehouse, in_cassandra if args.cassandra_keyspace else None)
+    return Warehouse(spark, args.warehouse, in_cassandra if args.cassandra_keyspace else None, dict(args.table_name))
 
 
 def _topic(spark: SparkSession, args: argparse.Namespace, feed: str) -> Topic:
@@ -69,21 +96,24 @@ def _topic(spark: SparkSession, args: argparse.Namespace, feed: str) -> Topic:
     return _warehouse(spark, args).folder_topic(feed)
 
 
+def _topics(spark: SparkSession, args: argparse.Namespace) -> dict[str, Topic]:
+    return {feed: _topic(spark, args, feed) for feed in FEEDS}
+
+
 def _sites(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(ddl(SITE)).parquet(args.sites)
 
 
 def _publish_frames(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Count the vehicles in the new frames of a folder and publish them."""
-    producers.start_frame_publisher(
-        read_capture_folder(spark, args.frames, streaming=True),
-        partial(OnnxDetector, args.model, args.threshold) if args.model else PatchDetector,
+    """Count the vehicles in the new and overwritten frames of a folder and publish them."""
+    publisher = CapturePublisher(
         _topic(spark, args, "traffic"),
         _warehouse(spark, args),
-        args.every,
-        args.threshold,
+        partial(OnnxDetector, args.model, args.threshold) if args.model else PatchDetector,
         decode_colour if args.model else decode_grey_png,
-    ).awaitTermination()
+        args.threshold,
+    )
+    producers.start_folder_watcher(args.frames, publisher, args.every).awaitTermination()
 
 
 def _poll_weather(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,7 +136,43 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive and roll up one day of both feeds."""
-    daily.run_daily({feed: _topic(spark, args, feed) for feed in FEEDS}, args.day, _warehouse(spark, args))
+    daily.run_daily(_topics(spark, args), args.day, _warehouse(spark, args), args.protect, args.received_since)
+
+
+def _run_day(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take one day's logged detections and weather responses through every layer to the dashboard."""
+    logs = _sites(spark, args), spark.read.parquet(args.detections), spark.read.parquet(args.responses)
+    run_day(*logs, _topics(spark, args), args.day, _warehouse(spark, args), args.output, args.as_of, args.street).show()
+
+
+def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the statements that create the four serving tables in Cassandra."""
+    for table in _warehouse(spark, args).serving_tables():
+        print(rebuild.create_statement(table.layout, args.cassandra_keyspace))
+
+
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Create the serving tables, fill them from the lakes and catch up from the topics."""
+    warehouse = _warehouse(spark, args)
+    rebuild.rebuild_serving({feed: warehouse.lake(feed).read() for feed in FEEDS}, _topics(spark, args), warehouse)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the files of a live table, whose stream must be stopped, into few."""
+    before, after = maintenance.compact_table(on_parquet(_warehouse(spark, args).live(args.feed)))
+    print(f"{before} files before, {after} after")
+
+
+def _merge_streets(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the stored history of some streets to other ids."""
+    renaming.merge_streets(spark.read.parquet(args.renames), args.feed, _warehouse(spark, args))
+
+
+def _freshness(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Tell from the live tables whether each site's feeds are live."""
+    readings = {feed: _warehouse(spark, args).live(feed).read() for feed in FEEDS}
+    sites = for_street(_sites(spark, args), args.street)
+    _deliver(site_freshness(sites, readings, local_time(args.zone, args.instant), args.look_back), args)
 
 
 def _import_history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,7 +203,14 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = QUERIES[args.name](spark, args.data)
+    _deliver(QUERIES[args.name](spark, args.data, **_query_arguments(args)), args)
+
+
+def _query_arguments(args: argparse.Namespace) -> dict[str, object]:
+    return {name: getattr(args, name) for name in _QUERY_PARAMETERS if getattr(args, name) is not None}
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -150,6 +223,9 @@ def _parser() -> argparse.ArgumentParser:
     locations.add_argument("--kafka", metavar="SERVERS", help="without it, topics are folders in the warehouse")
     locations.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     locations.add_argument("--cassandra-keyspace", help="keep the live and rollup tables in this keyspace")
+    locations.add_argument(
+        "--table-name", nargs=2, action="append", default=[], metavar=("USUAL", "OWN"), help="rename a serving table"
+    )
 
     parser = argparse.ArgumentParser(prog="crosswind", fromfile_prefix_chars="@", epilog="@FILE holds more arguments.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -178,6 +254,34 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("daily", _daily)
     option("--day", required=True, type=date.fromisoformat)
+    option("--protect", action="store_true", help="fail rather than lose archived readings that the topic has forgotten")
+    option("--received-since", type=datetime.fromisoformat, help="leave out the messages that arrived earlier")
+
+    option = command("run-day", _run_day)
+    option("--day", required=True, type=date.fromisoformat)
+    for table in ("sites", "detections", "responses"):
+        option(f"--{table}", required=True, help=f"Parquet table of {table}")
+    option("--output", required=True, help="new folder for the panels")
+    option("--as-of", type=datetime.fromisoformat, help="without it, the end of the day")
+    option("--street")
+
+    command("tables", _tables)
+    command("rebuild", _rebuild)
+
+    option = command("compact", _compact)
+    option("--feed", required=True, choices=FEEDS)
+
+    option = command("merge-streets", _merge_streets)
+    option("--feed", required=True, choices=FEEDS)
+    option("--renames", required=True, help="Parquet table of old_street and new_street")
+
+    option = command("freshness", _freshness)
+    option("--sites", required=True, help="Parquet table of sites")
+    option("--zone", required=True, help="time zone of the readings, such as Europe/Paris")
+    option("--instant", type=_instant, help="in UTC unless it has an offset; without it, now")
+    option("--look-back", type=_minutes, default=LOOK_BACK, metavar="MINUTES")
+    option("--street")
+    option("--output", help=_OUTPUT_HELP)
 
     option = command("import-history", _import_history)
     option("--feed", required=True, choices=FEEDS)
@@ -195,15 +299,30 @@ def _parser() -> argparse.ArgumentParser:
     option("--sites", required=True, help="Parquet table of sites")
     option("--output", required=True)
     option("--site", help="display name; without it, every site")
-    option("--as-of", type=datetime.fromisoformat, help="without it, the time of the newest traffic reading")
+    option("--as-of", type=_instant, help=f"a time, or '{_NOW}'; without it, the time of the newest traffic reading")
+    option("--zone", help=f"time zone of the readings; needed for '{_NOW}' and for a time with an offset")
 
     option = command("query", _query, located=False)
     option("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     option("--data", required=True)
-    option("--output", help="new folder for the result as Parquet; without it, the first rows are printed")
+    option("--output", help=_OUTPUT_HELP)
+    for name, parse in _QUERY_PARAMETERS.items():
+        option(_flag(name), type=parse, metavar="MINUTES" if parse is _minutes else None)
     return parser
 
 
+def _flag(parameter: str) -> str:
+    return f"--{parameter.replace('_', '-')}"
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "query":
+        if unknown := _query_arguments(args).keys() - inspect.signature(QUERIES[args.name]).parameters.keys():
+            parser.error(f"{args.name} does not take {', '.join(map(_flag, sorted(unknown)))}")
+    if args.command == "dashboard" and args.as_of and args.as_of.tzinfo:
+        if not args.zone:
+            parser.error("this --as-of needs --zone")
+        args.as_of = local_time(args.zone, args.as_of)
     args.run(build_session(f"crosswind {args.command}"), args)

@@ -7,7 +7,8 @@ The functions here give the same answer in every zone.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,13 @@ def wall_clock(time: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{time.replace(tzinfo=None).isoformat(sep=' ')}'")
 
 
+def local_time(zone: str, instant: datetime | None = None) -> datetime:
+    """What a zone's wall clock shows, in whole seconds, now or at an instant. An instant without an offset is in UTC."""
+    instant = instant or datetime.now(timezone.utc)
+    there = instant.replace(tzinfo=instant.tzinfo or timezone.utc).astimezone(ZoneInfo(zone))
+    return there.replace(microsecond=0, tzinfo=None)
+
+
 def epoch_seconds(time: Column | str = "execution_time") -> Column:
     """Whole seconds on the wall clock since 1970-01-01 00:00:00."""
     return (as_column(time) - wall_clock(_EPOCH)).cast("bigint")

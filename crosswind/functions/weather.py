@@ -47,11 +47,6 @@ def kelvin_to_celsius(kelvin: Column | str) -> Column:
     return _double(kelvin) - ZERO_CELSIUS
 
 
-def widen_celsius(stored: Column | str) -> Column:
-    """Undo the narrowing of a served temperature, by way of the coarser 32-bit Kelvin value that it came from."""
-    return kelvin_to_celsius((_double(stored) + ZERO_CELSIUS).cast("float"))
-
-
 def humidity_level(humidity: Column | str) -> Column:
     """Low under 30%, medium under 70%, else (also when unknown) high."""
     return classify(humidity, (30, 70), ("low", "medium", "high"))

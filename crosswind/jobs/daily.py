@@ -3,38 +3,53 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crosswind.functions.clock import wall_clock
 from crosswind.jobs.intake import screened
 from crosswind.operators.readings import on_day
 from crosswind.operators.rollups import roll_up
 from crosswind.parallel import side_by_side
 from crosswind.sources.keyed import new_generation
-from crosswind.sources.lake import ARCHIVED, as_lake_rows, day_folders, read_days
+from crosswind.sources.lake import ARCHIVED, IMPORTED, as_lake_rows, read_days
 from crosswind.sources.topics import Topic
 from crosswind.sources.warehouse import Warehouse
 
 
 class IncompleteDay(RuntimeError):
-    """The topic has fewer readings of a day than the lake, so replacing that day would lose some."""
+    """The lake has readings of a day that the topic does not, so replacing that day would lose them."""
 
 
-def archive_day(topic: Topic, feed: str, day: date, warehouse: Warehouse, append: bool = False) -> None:
+def archive_day(
+    topic: Topic,
+    feed: str,
+    day: date,
+    warehouse: Warehouse,
+    append: bool = False,
+    protect: bool = False,
+    received_since: datetime | None = None,
+) -> None:
     """Store every accepted message taken on ``day``, repeats too, replacing that day unless told to ``append``.
 
-    Once the topic has begun to forget the day, this raises :class:`IncompleteDay`; use a backfill from then on.
+    With ``protect``, :class:`IncompleteDay` is raised rather than losing a stored reading that the topic has forgotten;
+    use a backfill then. ``received_since`` spares a topic that forgets nothing from decoding its older messages.
     """
-    lake = warehouse.lake(feed)
-    with screened(topic.read(), feed, warehouse.rejects(f"archive_{feed}"), on_day(day)) as readings:
-        rows = as_lake_rows(readings, feed, ARCHIVED)
-        if append:
-            lake.append(rows)
-            return
-        is_rerun = set(day_folders([day])) <= set(lake.partitions())
-        if is_rerun and readings.count() < read_days(lake, [day]).count():
-            raise IncompleteDay(f"the {feed} topic has fewer readings of {day} than the lake; backfill it instead")
-        lake.replace(rows)
+    lake, rejects, messages = warehouse.lake(feed), warehouse.rejects(f"archive_{feed}"), topic.read()
+    if received_since:
+        messages = messages.where(F.col("received_at") >= wall_clock(received_since))
+    with screened(messages, feed, rejects.insert_new, on_day(day)) as readings:
+        if protect and not append and not _forgotten(read_days(lake, [day]), readings).isEmpty():
+            raise IncompleteDay(f"the {feed} lake has readings of {day} that the topic lacks; backfill it instead")
+        (lake.append if append else lake.replace)(as_lake_rows(readings, feed, ARCHIVED))
+    rejects.compact()
+
+
+def _forgotten(stored: DataFrame, readings: DataFrame) -> DataFrame:
+    return stored.join(readings, (stored["seq"] == readings["seq"]) & (stored["origin"] != IMPORTED), "left_anti")
 
 
 def roll_up_lake(feed: str, warehouse: Warehouse, days: Iterable[date] | None = None) -> None:
@@ -42,11 +57,18 @@ def roll_up_lake(feed: str, warehouse: Warehouse, days: Iterable[date] | None =
     warehouse.rollup(feed).upsert(roll_up(read_days(warehouse.lake(feed), days), feed), new_generation())
 
 
-def run_daily(topics: Mapping[str, Topic], day: date, warehouse: Warehouse) -> None:
+def run_daily(
+    topics: Mapping[str, Topic],
+    day: date,
+    warehouse: Warehouse,
+    protect: bool = False,
+    received_since: datetime | None = None,
+) -> None:
     """Archive and roll up one day of each feed in ``topics``. It is safe to run again, also after a stop midway."""
 
     def run_feed(feed: str) -> None:
-        archive_day(topics[feed], feed, day, warehouse)
+        archive_day(topics[feed], feed, day, warehouse, protect=protect, received_since=received_since)
         roll_up_lake(feed, warehouse, [day])
+        warehouse.rollup(feed).compact()
 
     side_by_side(warehouse.spark, [partial(run_feed, feed) for feed in topics])

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosswind.jobs import summaries
 from crosswind.operators import panels
+from crosswind.operators.readings import for_street
 from crosswind.operators.sites import sites_named
 from crosswind.parallel import side_by_side
-from crosswind.sources.scratch import materialize
 from crosswind.sources.warehouse import Warehouse
 
+MAX_LISTED_STREETS = 1000
+
 
 def refresh_dashboard(
     sites: DataFrame,
@@ -22,23 +25,25 @@ def refresh_dashboard(
     output: str,
     display_name: str | None = None,
     as_of: datetime | None = None,
+    street: str | None = None,
 ) -> DataFrame:
     """Write each panel to ``output/<panel>``, which must not exist yet, and return one summary row per site.
 
-    A ``display_name`` selects the site for all panels but the bars, which always compare every street. ``as_of`` ends
-    the last ten minutes, and defaults to the time of the newest live traffic row of any street.
+    A ``display_name`` or a ``street`` selects the site for all panels but the bars, which always compare every street.
+    ``as_of`` ends the last ten minutes, and defaults to the time of the newest live traffic row of any street. Besides
+    the days of those minutes, only days that have changed since the last refresh are read from the live tables.
     """
     spark = warehouse.spark
-    chosen = sites_named(sites, display_name)
-
-    def shown(rows: DataFrame) -> DataFrame:
-        return rows if display_name is None else rows.join(chosen, "street", "left_semi")
+    chosen = for_street(sites_named(sites, display_name), street)
+    shown = (lambda rows: rows) if display_name is None and street is None else _narrowing_to(chosen)
 
-    statistics = materialize(panels.vehicle_statistics(warehouse.live("traffic").read()))
+    statistics, newest_weather = side_by_side(
+        spark, [partial(summaries.vehicle_statistics, warehouse), partial(summaries.newest_weather, warehouse)]
+    )
     as_of = as_of or statistics.agg(F.max("last_time")).first()[0]
     latest_days = warehouse.live("traffic").read(since=(as_of - panels.LOOK_BACK).date() if as_of else None)
     contents = {
-        "current_weather": panels.weather_cards(shown(warehouse.live("weather").read_last("street", "execution_time"))),
+        "current_weather": panels.weather_cards(shown(newest_weather)),
         "recent_traffic": shown(panels.vehicle_counts(panels.recent(latest_days, as_of))),
         "vehicle_mix": panels.vehicle_mix(shown(statistics)),
         "street_comparison": panels.street_comparison(statistics),
@@ -53,6 +58,14 @@ def refresh_dashboard(
     return _summarize(chosen, dict(side_by_side(spark, [partial(deliver, name) for name in contents])))
 
 
+def _narrowing_to(sites: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that reaches the scans for the usual few streets of a display name, and a join for very many."""
+    streets = [street for (street,) in sites.select("street").limit(MAX_LISTED_STREETS + 1).collect()]
+    if len(streets) > MAX_LISTED_STREETS:
+        return lambda rows: rows.join(sites, "street", "left_semi")
+    return lambda rows: rows.where(F.col("street").isin(streets))
+
+
 def _summarize(sites: DataFrame, delivered: Mapping[str, DataFrame]) -> DataFrame:
     """One figure from each panel per site, to show at a glance which panels are empty."""
 

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosswind.operators.messages import accepted, decode_messages, rejected
-from crosswind.sources.keyed import KeyedTable
 from crosswind.sources.scratch import cached
 
 
 @contextmanager
-def screened(messages: DataFrame, feed: str, rejects: KeyedTable, wanted: Column | None = None) -> Iterator[DataFrame]:
+def screened(
+    messages: DataFrame, feed: str, store_rejects: Callable[[DataFrame], None], wanted: Column | None = None
+) -> Iterator[DataFrame]:
     """Store the rejected messages and give the accepted ones, or only those for which ``wanted`` holds.
 
     The decoded rows are cached for the length of the block, without the payloads of the accepted ones.
@@ -22,5 +23,5 @@ def screened(messages: DataFrame, feed: str, rejects: KeyedTable, wanted: Column
     is_rejected = F.col("reject_reason").isNotNull()
     decoded = decode_messages(messages, feed).withColumn("payload", F.when(is_rejected, F.col("payload")))
     with cached(decoded if wanted is None else decoded.where(is_rejected | wanted)) as rows:
-        rejects.upsert(rejected(rows))
+        store_rejects(rejected(rows))
         yield accepted(rows)

@@ -10,11 +10,20 @@ from pyspark.sql import functions as F
 
 from crosswind.feeds import feed_named
 from crosswind.functions.clock import date_of, stored_date
+from crosswind.functions.columns import look_up
 from crosswind.jobs.intake import screened
-from crosswind.operators.readings import as_live, days_of, keyed
+from crosswind.operators.readings import as_live, days_of, keyed, latest_by_key
 from crosswind.operators.rollups import roll_up
-from crosswind.sources.keyed import new_generation
-from crosswind.sources.lake import BACKFILLED, IMPORTED, PROVENANCE, as_lake_rows, day_folders, read_days
+from crosswind.sources.keyed import (
+    FROM_HISTORY,
+    FROM_TOPIC,
+    VERSION,
+    ParquetTable,
+    day_partitions,
+    new_generation,
+    partition_day,
+)
+from crosswind.sources.lake import BACKFILLED, IMPORTED, as_lake_rows, day_folders, read_days
 from crosswind.sources.partitioned import PartitionedFolder
 from crosswind.sources.scratch import materialize, materialize_all
 from crosswind.sources.topics import Topic
@@ -27,8 +36,8 @@ def import_history(readings: DataFrame, feed: str, warehouse: Warehouse) -> None
 
 
 def load_live_table(readings: DataFrame, feed: str, warehouse: Warehouse) -> None:
-    """Fill the live table from typed readings, in which a greater ``seq`` is a later write."""
-    warehouse.live(feed).upsert(as_live(keyed(readings), feed))
+    """Fill the live table from typed readings, in which a greater ``seq`` is a later write. Any message beats them."""
+    warehouse.live(feed).upsert(as_live(keyed(readings), feed), FROM_HISTORY)
 
 
 def load_rollup_table(readings: DataFrame, feed: str, warehouse: Warehouse) -> None:
@@ -36,13 +45,33 @@ def load_rollup_table(readings: DataFrame, feed: str, warehouse: Warehouse) -> N
     warehouse.rollup(feed).upsert(roll_up(feed_named(feed).enrich(readings), feed), new_generation())
 
 
-def merge_messages(messages: DataFrame, feed: str, warehouse: Warehouse, generation: int) -> None:
-    """Merge a batch of messages into the live table, where they replace the rows of all earlier generations.
+def merge_messages(messages: DataFrame, feed: str, warehouse: Warehouse) -> None:
+    """Merge messages of the feed's topic into the live table, exactly as the live stream would have written them."""
+    with screened(messages, feed, warehouse.rejects(f"merge_{feed}").insert_new) as readings:
+        warehouse.live(feed).upsert(as_live(readings, feed), FROM_TOPIC)
 
-    The live streams write generation 0. Among the messages of one key, the greatest ``seq`` wins.
+
+def compact_table(table: ParquetTable, file_bytes: int = 128 * 2**20) -> tuple[int, int]:
+    """Leave each day of a table its current rows only, in files of about that size. Return the files before and after.
+
+    Days that are compact already are not rewritten. No other job may write to the table meanwhile.
     """
-    with screened(messages, feed, warehouse.rejects(f"merge_{feed}")) as readings:
-        warehouse.live(feed).upsert(as_live(readings, feed), generation)
+    table.folder.recover()
+    stock = {partition_day(partition): day for partition, day in table.folder.inventory().items()}
+    needed = {day: max(1, held.bytes // file_bytes) for day, held in stock.items()}
+    splintered = {day for day, held in stock.items() if held.files > needed[day] or held.writes > 1}
+    repeats = table.versions(stock.keys() - splintered).groupBy("key_date", *table.layout.key).count().where("count > 1")
+    days = splintered | {day for (day,) in repeats.select("key_date").distinct().collect()}
+
+    def fold(versions: DataFrame) -> DataFrame:
+        files = {day: max(1, min(needed[day], stock[day].files - 1)) for day in days}
+        file = F.pmod(F.xxhash64(*table.layout.key), look_up("key_date", files))
+        dealt = versions.withColumn("file", file).repartition(sum(files.values()), "key_date", "file")
+        current = latest_by_key(dealt, [*table.layout.key, "key_date", "file"], VERSION)
+        return current.sortWithinPartitions("key_date", *table.folder.sort_by)
+
+    table.folder.rewrite(day_partitions(days), fold, gather=False)
+    return sum(held.files for held in stock.values()), sum(held.files for held in table.folder.inventory().values())
 
 
 def backfill(topic: Topic, feed: str, before: date, warehouse: Warehouse) -> DataFrame:
@@ -51,8 +80,8 @@ def backfill(topic: Topic, feed: str, before: date, warehouse: Warehouse) -> Dat
     Messages already in the lake are known by their ``seq``. Only the days that the topic has messages for are opened.
     Returns the refreshed rollups, with their number of ``observations`` and of backfilled ``late_rows`` among those.
     """
-    lake = warehouse.lake(feed)
-    with screened(topic.read(), feed, warehouse.rejects(f"backfill_{feed}"), date_of() < str(before)) as candidates:
+    lake, rejects = warehouse.lake(feed), warehouse.rejects(f"backfill_{feed}")
+    with screened(topic.read(), feed, rejects.insert_new, date_of() < str(before)) as candidates:
         days = days_of(candidates)
         stored = read_days(lake, days).where(F.col("origin") != IMPORTED).select("seq")
         lake.append(as_lake_rows(candidates.join(stored, "seq", "left_anti"), feed, BACKFILLED), gather=True)
@@ -71,7 +100,7 @@ def repair_lake(lake: PartitionedFolder, measure: str, days: Sequence[date] | No
     Copies share ``origin`` and ``seq``; readings that are merely equal all stay. Returns a report per ``lake_date``,
     which shows on one ``measure`` how far the copies had bent the means.
     """
-    identity = [*PROVENANCE, "execution_time", "street"]
+    identity = ["seq", "origin", "execution_time", "street"]
 
     def totals(when: str) -> DataFrame:
         by_date = read_days(lake, days).groupBy(stored_date().alias("lake_date"))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosswind.functions.clock import slot_number, whole_seconds
+from crosswind.functions.clock import HOUR, slot_number, whole_seconds
+from crosswind.sources.scratch import materialize
 from crosswind.vision.png import SIGNATURE
 
 _FRAME_NAME = r"(?:\A|/)screenshot_([^/]+)\.png\z"
+_BLOCK_SECONDS = (1, HOUR)
 
 # Where a PNG file states its size: two big-endian 32-bit numbers, in bytes counted from 1.
 _WIDTH_AT = 17
@@ -16,12 +20,17 @@ _HEIGHT_AT = 21
 _SIZE_ENDS_AT = 24
 
 
-def select_frames(files: DataFrame) -> DataFrame:
-    """Keep the non-empty frame files, adding the ``street`` from the name and ``execution_time`` from the file."""
+def select_captures(files: DataFrame) -> DataFrame:
+    """Keep the files named like frames, adding the ``street`` from the name and ``execution_time`` from the file."""
     stamped = files.withColumns(
         {"street": F.regexp_extract("file_path", _FRAME_NAME, 1), "execution_time": whole_seconds("modified_at")}
     )
-    return stamped.where((F.col("street") != "") & (F.length("file_bytes") > 0))
+    return stamped.where(F.col("street") != "")
+
+
+def select_frames(files: DataFrame) -> DataFrame:
+    """The captures that are not empty."""
+    return select_captures(files).where(F.length("file_bytes") > 0)
 
 
 def describe_frames(frames: DataFrame) -> DataFrame:
@@ -42,46 +51,41 @@ def describe_frames(frames: DataFrame) -> DataFrame:
     )
 
 
-def mark_stale(frames: DataFrame, block_seconds: int = 1) -> DataFrame:
-    """Flag frames that repeat their street's previous picture, and name the frame that first showed it.
+def with_picture(frames: DataFrame) -> DataFrame:
+    """Add ``picture``, the SHA-256 of the file, so that frames can be compared without shuffling any image."""
+    return frames.withColumn("picture", F.unhex(F.sha2("file_bytes", 256)))
 
-    Pictures are compared by SHA-256, so no image is shuffled. A street's frames are ordered in short blocks of time,
-    and only one summary per block is ordered per street, to carry runs across the block borders.
-    """
-    digests = frames.select(
-        "file_path",
-        "street",
-        "modified_at",
-        slot_number(block_seconds, "modified_at").alias("block"),
-        F.unhex(F.sha2("file_bytes", 256)).alias("picture"),
-    ).where(F.col("block").isNotNull())
-
-    in_block = Window.partitionBy("street", "block").orderBy("modified_at", "file_path")
-    changed = ~F.col("picture").eqNullSafe(F.lag("picture").over(in_block))
-    marked = digests.withColumns(
-        {
-            "changed": changed,
-            "opening_path": F.first("file_path").over(in_block),
-            "opening_picture": F.first("picture").over(in_block),
-            "closes_block": F.lead("file_path").over(in_block).isNull(),
-        }
-    ).withColumn("run_path", F.last(F.when(F.col("changed"), F.col("file_path")), ignorenulls=True).over(in_block))
-    in_opening_run = F.col("run_path") == F.col("opening_path")
-
-    # A block's closing run began in that block, unless it fills the block and continues the one before.
-    blocks = Window.partitionBy("street").orderBy("block")
-    continues = F.col("continues")
-    begun_here = F.when(~(continues & in_opening_run), F.col("run_path"))
-    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        marked.where("closes_block")
-        .withColumn("continues", F.col("opening_picture").eqNullSafe(F.lag("picture").over(blocks)))
-        .withColumn("carried_path", F.last(begun_here, ignorenulls=True).over(earlier_blocks))
-        .where(continues)
-        .select("street", "block", "carried_path")
-    )
 
-    fresh_path = F.coalesce(F.when(in_opening_run, F.col("carried_path")), F.col("run_path"))
-    return marked.join(carried, ["street", "block"], "left").select(
-        "file_path", "street", (fresh_path != F.col("file_path")).alias("stale"), fresh_path.alias("fresh_path")
-    )
+def with_stale(pictures: DataFrame, block_seconds: Sequence[int] = _BLOCK_SECONDS) -> DataFrame:
+    """Add ``stale``: whether a frame's ``picture`` is that of its street's previous frame."""
+    compared = _with_earlier(pictures.withColumn("value", F.col("picture")), block_seconds)
+    return compared.withColumn("stale", F.col("picture").eqNullSafe(F.col("earlier"))).drop("value", "earlier")
+
+
+def mark_stale(frames: DataFrame, block_seconds: Sequence[int] = _BLOCK_SECONDS) -> DataFrame:
+    """Flag frames that repeat their street's previous picture, and name the frame that first showed it."""
+    pictures = with_picture(frames).select("file_path", "street", "modified_at", "picture").dropna()
+    marked = materialize(with_stale(materialize(pictures), block_seconds).drop("picture"))
+    traced = _with_earlier(marked.withColumn("value", F.when(~F.col("stale"), F.col("file_path"))), block_seconds)
+    return traced.select("file_path", "street", "stale", F.coalesce("value", "earlier").alias("fresh_path"))
+
+
+def _with_earlier(rows: DataFrame, block_seconds: Sequence[int]) -> DataFrame:
+    """Add ``earlier``: the last ``value`` that is not null among the street's preceding rows.
+
+    Rows are ordered only within blocks of the first length. What precedes a block is found in the same way among one
+    row per block, in blocks of the next length. So a street is ordered as a whole only with one row per longest block.
+    """
+    order = ["modified_at", "file_path"]
+    block = [slot_number(length, "modified_at") for length in block_seconds[:1]]
+    preceding = Window.partitionBy("street", *block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = rows.withColumn("earlier", F.last("value", ignorenulls=True).over(preceding))
+    if not block:
+        return within
+
+    last_value = F.max(F.when(F.col("value").isNotNull(), F.struct(*order, "value")))["value"].alias("value")
+    summaries = rows.groupBy("street", *block).agg(*[F.min(column).alias(column) for column in order], last_value)
+    before = _with_earlier(summaries.select("street", *order, "value"), block_seconds[1:])
+    carried = before.select("street", block[0].alias("block"), F.col("earlier").alias("carried"))
+    joined = within.withColumn("block", block[0]).join(carried, ["street", "block"])
+    return joined.withColumn("earlier", F.coalesce("earlier", "carried")).drop("block", "carried")

@@ -11,7 +11,7 @@ from crosswind.feeds import feed_named
 from crosswind.functions import clock
 from crosswind.functions.columns import total_of
 from crosswind.functions.display import period_label, rounded, title_case
-from crosswind.functions.weather import widen_celsius
+from crosswind.functions.statistics import mean_parts, pooled_mean
 from crosswind.operators.readings import for_street, keyed
 from crosswind.operators.sites import sites_named
 from crosswind.schemas import VEHICLE_MEANS, VEHICLES
@@ -46,17 +46,27 @@ def weather_cards(newest: DataFrame, street: str | None = None) -> DataFrame:
         "wind_direction",
         rounded("wind_speed", 1).alias("wind_speed"),
         *[rounded(column, 2).alias(column) for column in ("pressure", "humidex", "heat_index")],
-        widen_celsius("temperature").alias("exact_temperature"),
+        F.col("temperature").alias("exact_temperature"),
+    )
+
+
+def vehicle_sums(live: DataFrame, *finer: str) -> DataFrame:
+    """What :func:`pooled_statistics` needs to know of the live rows of each street, or of finer groups."""
+    return live.groupBy("street", *finer).agg(*mean_parts(*VEHICLES), F.max("execution_time").alias("last_time"))
+
+
+def pooled_statistics(sums: DataFrame) -> DataFrame:
+    """Total and mean of each vehicle count per street, from any number of :func:`vehicle_sums`."""
+    return sums.groupBy("street").agg(
+        *[F.coalesce(F.sum(f"{vehicle}_sum"), F.lit(0)).alias(vehicle) for vehicle in VEHICLES],
+        *[pooled_mean(vehicle).alias(f"avg_{vehicle}") for vehicle in VEHICLES],
+        F.max("last_time").alias("last_time"),
     )
 
 
 def vehicle_statistics(live: DataFrame) -> DataFrame:
     """Total and mean of each vehicle count per street: the one pass over the live table behind the pie and bars."""
-    return live.groupBy("street").agg(
-        *[F.coalesce(F.sum(vehicle), F.lit(0)).alias(vehicle) for vehicle in VEHICLES],
-        *[F.avg(vehicle).alias(f"avg_{vehicle}") for vehicle in VEHICLES],
-        F.max("execution_time").alias("last_time"),
-    )
+    return pooled_statistics(vehicle_sums(live))
 
 
 def vehicle_mix(statistics: DataFrame, street: str | None = None) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswind.feeds import feed_named
-from crosswind.functions.clock import date_of, wall_clock
+from crosswind.functions.clock import HOUR, date_of, slot_number, wall_clock
 from crosswind.functions.traffic import density_score
 from crosswind.operators.enrich import with_execution_hour
 from crosswind.schemas import READING_KEY, conform
@@ -37,6 +38,29 @@ def days_of(readings: DataFrame) -> list[date]:
     return sorted(day for (day,) in readings.select(date_of()).distinct().collect())
 
 
+@dataclass(frozen=True)
+class Hours:
+    """Some clock hours, by their running numbers. Like a list of days, they are bounded by the calendar."""
+
+    numbers: tuple[int, ...]
+
+    @classmethod
+    def of(cls, readings: DataFrame) -> Hours:
+        return cls(tuple(number for (number,) in readings.select(slot_number(HOUR)).distinct().collect()))
+
+    @property
+    def days(self) -> list[date]:
+        return sorted({date(1970, 1, 1) + timedelta(days=number // 24) for number in self.numbers})
+
+    @property
+    def of_day(self) -> list[int]:
+        return sorted({number % 24 for number in self.numbers})
+
+    def hold(self) -> Column:
+        """True for the readings taken in these hours."""
+        return slot_number(HOUR).isin(*self.numbers) if self.numbers else F.lit(False)
+
+
 def latest_by_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep, whole, the row with the greatest version for each key.
 
@@ -59,8 +83,12 @@ def newest_rows(readings: DataFrame) -> DataFrame:
 
 def as_live(readings: DataFrame, feed: str) -> DataFrame:
     """Give readings the columns and types of the feed's live table, keeping ``seq``."""
-    spec = feed_named(feed)
-    return conform(with_execution_hour(spec.enrich(readings)), {**spec.live.columns, "seq": "bigint"})
+    return enriched_as_live(feed_named(feed).enrich(readings), feed)
+
+
+def enriched_as_live(rows: DataFrame, feed: str) -> DataFrame:
+    """The same for rows that have their derived columns already, such as those of a lake."""
+    return conform(with_execution_hour(rows), {**feed_named(feed).live.columns, "seq": "bigint"})
 
 
 def scores(traffic: DataFrame) -> DataFrame:

@@ -2,23 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crosswind.analytics.street_names import obvious_renames
 from crosswind.feeds import FEEDS
 from crosswind.functions.clock import stored_date
-from crosswind.jobs import daily, maintenance
+from crosswind.jobs import daily, maintenance, rebuild, renaming
+from crosswind.operators.readings import keyed
+from crosswind.operators.rollups import by_period
+from crosswind.parallel import side_by_side
 from crosswind.plans import inputs
-from crosswind.schemas import LIVE_TRAFFIC, OBJECTS, TRAFFIC_ROLLUP, VEHICLE_MEANS
-from crosswind.sources.lake import PROVENANCE
+from crosswind.schemas import LIVE_TRAFFIC, OBJECTS, TRAFFIC_ROLLUP, VEHICLE_MEANS, WEATHER_MEASURES
+from crosswind.sources.keyed import FROM_TOPIC, KeyedTable
+from crosswind.sources.lake import IMPORTED, PROVENANCE, as_lake_rows
+from crosswind.sources.tables import read_table
 from crosswind.sources.warehouse import Warehouse
 
 # The default days: those that the message tables cover.
 FIRST_RETAINED_DAY = date(2025, 1, 6)
 LAST_RETAINED_DAY = date(2025, 1, 7)
 
+REBUILT_TABLES = {
+    "live_traffic": "stream_traffic_table",
+    "live_weather": "stream_weather_table",
+    "traffic_rollup": "batch_traffic_table",
+    "weather_rollup": "batch_weather_table",
+}
+
+_PERIOD = ["street", "rollup_date", "part_of_day"]
+
 
 def _archive(spark: SparkSession, data_dir: str, feed: str, day: date) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
@@ -79,17 +98,70 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the traffic topic into a live table of the stored readings; return it with what happened to each key."""
     warehouse = Warehouse.temporary(spark)
     maintenance.load_live_table(inputs.traffic(spark, data_dir), "traffic", warehouse)
-    maintenance.merge_messages(inputs.topic(spark, data_dir, "traffic").read(), "traffic", warehouse, generation=1)
-    merged = warehouse.table(LIVE_TRAFFIC).read_outcomes(generation=1)
+    maintenance.merge_messages(inputs.topic(spark, data_dir, "traffic").read(), "traffic", warehouse)
+    merged = warehouse.table(LIVE_TRAFFIC).read_outcomes(FROM_TOPIC)
     return merged.select("street", "execution_time", *OBJECTS, "outcome")
 
 
+def _backfilled(spark: SparkSession, data_dir: str, feed: str, before: date) -> DataFrame:
+    warehouse = Warehouse.temporary(spark)
+    maintenance.import_history(read_table(spark, data_dir, f"{feed}_readings"), feed, warehouse)
+    return maintenance.backfill(inputs.topic(spark, data_dir, feed), feed, before, warehouse)
+
+
 def late_data_backfill(spark: SparkSession, data_dir: str, before: date = FIRST_RETAINED_DAY) -> DataFrame:
     """Add the topic's late messages to a lake of the stored readings; return the periods that gained rows."""
+    return _backfilled(spark, data_dir, "traffic", before).select(*_PERIOD, "late_rows", "observations", *VEHICLE_MEANS)
+
+
+def weather_late_data_backfill(spark: SparkSession, data_dir: str, before: date = FIRST_RETAINED_DAY) -> DataFrame:
+    """Add late weather messages to a lake of the stored readings; return the periods that gained rows."""
+    measures = [F.col(measure).cast("float") for measure in WEATHER_MEASURES]
+    return _backfilled(spark, data_dir, "weather", before).select(*_PERIOD, "late_rows", "observations", *measures)
+
+
+def live_table_compaction(spark: SparkSession, data_dir: str, feed: str = "traffic", batches: int = 10) -> DataFrame:
+    """Fill a live table batch by batch, as a stream does, and compact it; return it with its number of files."""
     warehouse = Warehouse.temporary(spark)
-    maintenance.import_history(inputs.traffic(spark, data_dir), "traffic", warehouse)
-    refreshed = maintenance.backfill(inputs.topic(spark, data_dir, "traffic"), "traffic", before, warehouse)
-    return refreshed.select("street", "rollup_date", "part_of_day", "late_rows", "observations", *VEHICLE_MEANS)
+    readings = keyed(read_table(spark, data_dir, f"{feed}_readings"))
+    cuts = readings.approxQuantile("seq", [batch / batches for batch in range(1, batches)], 0.001)
+    reached = [F.lit(True), *[F.col("seq") > int(cut) for cut in cuts], F.lit(False)]
+    for this, following in pairwise(reached):
+        maintenance.load_live_table(readings.where(this & ~following), feed, warehouse)
+    table = warehouse.table(FEEDS[feed].live)
+    before, after = (F.lit(files).cast("bigint") for files in maintenance.compact_table(table))
+    return table.read().withColumns({"files_before": before, "files_after": after})
+
+
+def merge_streets(spark: SparkSession, data_dir: str, renames: DataFrame | None = None) -> DataFrame:
+    """Store the traffic readings and move the history of misspelled streets to their sites; return every period."""
+    warehouse, readings = Warehouse.temporary(spark), inputs.traffic(spark, data_dir)
+    loads = (maintenance.import_history, maintenance.load_live_table, maintenance.load_rollup_table)
+    side_by_side(spark, [partial(load, readings, "traffic", warehouse) for load in loads])
+    renames = obvious_renames(readings, inputs.sites(spark, data_dir)) if renames is None else renames
+    renaming.merge_streets(renames, "traffic", warehouse)
+
+    counts = F.count("*").alias("observations"), F.count("renamed_from").alias("moved_rows")
+    archived = by_period(warehouse.lake("traffic").read(), *counts)
+    live = by_period(warehouse.live("traffic").read(), F.count("*").alias("live_rows"))
+    rollups = warehouse.rollup("traffic").read().withColumn("rollup_date", stored_date())
+    return archived.join(live, _PERIOD, "full").join(rollups.select(*_PERIOD, *VEHICLE_MEANS), _PERIOD, "full")
+
+
+def serving_rebuild(spark: SparkSession, data_dir: str, table_names: Mapping[str, str] = REBUILT_TABLES) -> DataFrame:
+    """Rebuild the four serving tables from the stored readings and the topics; summarize each per street and day."""
+    warehouse = replace(Warehouse.temporary(spark), table_names=table_names)
+    readings = inputs.of_each_feed(spark, data_dir, "readings")
+    lakes = {feed: as_lake_rows(readings[feed], feed, IMPORTED) for feed in FEEDS}
+    rebuild.rebuild_serving(lakes, {feed: inputs.topic(spark, data_dir, feed) for feed in FEEDS}, warehouse)
+
+    def summary(table: KeyedTable, measure: str) -> DataFrame:
+        day = F.expr(table.layout.key_date).cast("date").alias("reading_date")
+        days = table.read().groupBy(F.lit(table.layout.name).alias("table_name"), "street", day)
+        return days.agg(F.count("*").alias("stored_rows"), F.avg(measure).alias("mean_value"))
+
+    measures = ("car", "temperature", "car_per_observation", "avg_temperature")
+    return reduce(DataFrame.union, map(summary, warehouse.serving_tables(), measures))
 
 
 def lake_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crosswind.analytics import cameras, feed_health, street_names, weather_service
-from crosswind.operators.frames import select_frames
+from crosswind.functions.clock import local_time
+from crosswind.operators.panels import LOOK_BACK
+from crosswind.operators.readings import for_street
 from crosswind.plans import inputs
 from crosswind.sources.tables import read_table
 from crosswind.vision.detectors import PatchDetector
 
+# The default clock: the zone of the stored readings, just before their last day ends.
+READINGS_ZONE = "Asia/Ho_Chi_Minh"
+END_OF_READINGS = datetime(2025, 1, 5, 16, 59, 58, 500_000, timezone.utc)
+
 
 def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreadable, unkeyed, repeated, incomplete and clean messages per topic and hour of arrival."""
@@ -31,6 +39,19 @@ def site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.site_coverage(inputs.sites(spark, data_dir), **inputs.of_each_feed(spark, data_dir, "readings"))
 
 
+def site_freshness(
+    spark: SparkSession,
+    data_dir: str,
+    instant: datetime | None = END_OF_READINGS,
+    zone: str = READINGS_ZONE,
+    look_back: timedelta = LOOK_BACK,
+    street: str | None = None,
+) -> DataFrame:
+    """Whether each site's feeds are live by the clock of a zone, at an instant or, for None, right now."""
+    sites, readings = for_street(inputs.sites(spark, data_dir), street), inputs.of_each_feed(spark, data_dir, "readings")
+    return feed_health.site_freshness(sites, readings, local_time(zone, instant), look_back)
+
+
 def misspelled_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streets in the feeds that are not listed, each with the site that was probably meant."""
     return street_names.suggest_sites(site_coverage(spark, data_dir))
@@ -57,8 +78,9 @@ def implausible_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def camera_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unreadable, stale, empty and useful frames per camera."""
-    return cameras.camera_health(select_frames(read_table(spark, data_dir, "camera_frames")), PatchDetector)
+    """Unreadable, stale, empty and useful frames per camera, silent cameras included."""
+    captured_files = read_table(spark, data_dir, "camera_frames")
+    return cameras.camera_health(captured_files, inputs.sites(spark, data_dir), PatchDetector)
 
 
 def frozen_cameras(spark: SparkSession, data_dir: str) -> DataFrame:

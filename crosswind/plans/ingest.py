@@ -18,6 +18,7 @@ from crosswind.operators.messages import decode_messages, read_back
 from crosswind.sources.tables import read_capture_folder, read_table
 from crosswind.sources.warehouse import Warehouse
 from crosswind.vision.detectors import Detector, PatchDetector
+from crosswind.vision.png import Decoder, decode_grey_png
 
 # The default polls: every full hour of the day that the log of responses covers.
 HOURLY_POLLS = polling.Polls(datetime(2025, 1, 8), count=24)
@@ -48,18 +49,25 @@ def detect_objects(
     data_dir: str,
     capture_folder: str | None = None,
     make_detector: Callable[[], Detector] = PatchDetector,
+    decode: Decoder = decode_grey_png,
 ) -> DataFrame:
     """One row per box that the detector finds. An empty or unreadable frame gives one row without a box."""
     captured = frames.select_frames(_files(spark, data_dir, capture_folder)).drop("modified_at")
-    return detection.label_detections(detection.detect_objects(captured, make_detector))
+    return detection.label_detections(detection.detect_objects(captured, make_detector, decode))
 
 
-def frames_to_topic(spark: SparkSession, data_dir: str, capture_folder: str | None = None) -> DataFrame:
+def frames_to_topic(
+    spark: SparkSession,
+    data_dir: str,
+    capture_folder: str | None = None,
+    make_detector: Callable[[], Detector] = PatchDetector,
+    decode: Decoder = decode_grey_png,
+) -> DataFrame:
     """Detect, count and publish every readable frame; return the published messages."""
     warehouse = Warehouse.temporary(spark)
     topic = warehouse.folder_topic("traffic")
     unreadable = warehouse.table(producers.UNREADABLE_FRAMES)
-    producers.publish_frames(_files(spark, data_dir, capture_folder), PatchDetector, topic, unreadable)
+    producers.publish_frames(_files(spark, data_dir, capture_folder), make_detector, topic, unreadable, decode=decode)
     return read_back(topic.read(), "traffic")
 
 

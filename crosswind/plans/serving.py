@@ -6,9 +6,12 @@ from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosswind.analytics.traffic_patterns import merged_history
+from crosswind.feeds import FEEDS
 from crosswind.jobs.dashboard import refresh_dashboard
+from crosswind.jobs.end_to_end import run_day
 from crosswind.jobs.maintenance import load_live_table, load_rollup_table
 from crosswind.operators import panels
 from crosswind.operators.enrich import enrich_weather
@@ -18,8 +21,12 @@ from crosswind.operators.rollups import roll_up
 from crosswind.operators.sites import with_site
 from crosswind.parallel import side_by_side
 from crosswind.plans import batch, inputs
+from crosswind.sources.tables import read_table
 from crosswind.sources.warehouse import Warehouse
 
+# The default day: the one that the logs of detections and responses cover.
+LOGGED_DAY = date(2025, 1, 8)
+
 
 def site_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every traffic reading with the name and position of its site, if it is listed."""
@@ -100,3 +107,22 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, display_name: str | No
     ]
     side_by_side(spark, loads)
     return refresh_dashboard(inputs.sites(spark, data_dir), warehouse, f"{warehouse.root}/panels", display_name)
+
+
+def sensors_to_dashboard(
+    spark: SparkSession, data_dir: str, day: date = LOGGED_DAY, as_of: datetime | None = None, street: str | None = None
+) -> DataFrame:
+    """Take a day's logged detections and responses through every layer to the dashboard; return a summary per site."""
+    warehouse = Warehouse.temporary(spark)
+    logs = (read_table(spark, data_dir, name) for name in ("sites", "frame_detections", "weather_responses"))
+    topics = {feed: warehouse.folder_topic(feed) for feed in FEEDS}
+    summary = run_day(*logs, topics, day, warehouse, f"{warehouse.root}/panels", as_of, street)
+
+    def peak(feed: str, measure: str, name: str) -> DataFrame:
+        return warehouse.rollup(feed).read().groupBy("street").agg(F.max(measure).alias(name))
+
+    return (
+        summary.select("street", "weather_time", "temperature", "recent_rows", "vehicle_total", "mean_car")
+        .join(peak("traffic", "car_per_observation", "peak_car"), "street", "left")
+        .join(peak("weather", "avg_temperature", "peak_temperature"), "street", "left")
+    )

@@ -1,5 +1,5 @@
 WITH weather AS (
-    SELECT street, max(execution_time) AS weather_time, arg_max_null(t, execution_time) AS temperature,
+    SELECT street, max(execution_time) AS weather_time, arg_max_null(t, execution_time)::FLOAT AS temperature,
            count(DISTINCT period_start) AS periods
     FROM {live_weather_rows}
     GROUP BY ALL

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosswind.feeds import FEEDS
+from crosswind.jobs.captures import CapturePublisher
 from crosswind.operators.messages import read_back
-from crosswind.parallel import side_by_side
 from crosswind.plans import inputs
-from crosswind.schemas import CAPTURED_FILE, FRAME_DETECTION, TRAFFIC_READING
+from crosswind.schemas import CAPTURED_FILE, FRAME_DETECTION, READING_KEY, TRAFFIC_READING
 from crosswind.sources.tables import stream_parquet, table_path
 from crosswind.sources.warehouse import Warehouse
 from crosswind.streaming import aggregates, live, producers, spans, totals
 from crosswind.streaming.runner import run_together
-from crosswind.vision.detectors import PatchDetector
+from crosswind.vision.detectors import Detector, PatchDetector
+from crosswind.vision.png import Decoder, decode_grey_png
 
 
 def _consume(spark: SparkSession, data_dir: str, feed: str, *starters: Callable[..., StreamingQuery]) -> Warehouse:
@@ -39,18 +41,11 @@ def weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both live streams, stopping midway through the topics and resuming; summarize the tables per street."""
+    """Run both live streams, stopping them in their first micro-batch and resuming; summarize the tables per street."""
     warehouse = Warehouse.temporary(spark)
-    topics = {feed: warehouse.folder_topic(feed) for feed in FEEDS}
-
-    def replay(feed: str, early_half: bool) -> None:
-        messages = inputs.topic(spark, data_dir, feed).read()
-        is_early = F.col("seq") <= messages.select(F.min("seq") / 2 + F.max("seq") / 2).scalar()
-        topics[feed].publish(messages.where(is_early if early_half else ~is_early))
-
-    for early_half in (True, False):
-        side_by_side(spark, [partial(replay, feed, early_half) for feed in topics])
-        live.run_streams(topics, warehouse)
+    topics = {feed: inputs.topic(spark, data_dir, feed) for feed in FEEDS}
+    live.interrupt_streams({feed: replace(topic, files_per_batch=1) for feed, topic in topics.items()}, warehouse)
+    live.run_streams(topics, warehouse)
 
     def summary(feed: str, measure: str) -> DataFrame:
         streets = warehouse.live(feed).read().groupBy(F.lit(feed).alias("feed"), "street")
@@ -64,15 +59,40 @@ def run_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary("traffic", "car").unionByName(summary("weather", "humidity"))
 
 
-def stream_frames_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def _publish_captures(data_dir: str, capture_folder: str | None, publisher: CapturePublisher) -> None:
+    if capture_folder:
+        run_together(partial(producers.start_folder_watcher, capture_folder, publisher))
+    else:
+        writes = stream_parquet(publisher.warehouse.spark, table_path(data_dir, "camera_frames"), CAPTURED_FILE)
+        run_together(partial(producers.start_frame_publisher, writes, publisher))
+
+
+def stream_frames_to_topic(spark: SparkSession, data_dir: str, capture_folder: str | None = None) -> DataFrame:
     """The traffic messages of a stream that detects and counts the vehicles of each frame as it is captured."""
     warehouse = Warehouse.temporary(spark)
     topic = warehouse.folder_topic("traffic")
-    files = stream_parquet(spark, table_path(data_dir, "camera_frames"), CAPTURED_FILE)
-    run_together(partial(producers.start_frame_publisher, files, PatchDetector, topic, warehouse))
+    _publish_captures(data_dir, capture_folder, CapturePublisher(topic, warehouse, PatchDetector))
     return read_back(topic.read(), "traffic")
 
 
+def capture_folder_to_live(
+    spark: SparkSession,
+    data_dir: str,
+    capture_folder: str | None = None,
+    make_detector: Callable[[], Detector] = PatchDetector,
+    decode: Decoder = decode_grey_png,
+) -> DataFrame:
+    """The live traffic table and its messages per key, fed from one folder in which each camera overwrites its file."""
+    warehouse = Warehouse.temporary(spark)
+    topic = warehouse.folder_topic("traffic")
+    publisher = CapturePublisher(topic, warehouse, make_detector, decode, one_folder=True)
+    _publish_captures(data_dir, capture_folder, publisher)
+    live.run_streams({"traffic": topic}, warehouse)
+    published = read_back(topic.read(), "traffic").groupBy(*READING_KEY).agg(F.count("*").alias("messages"))
+    rows = warehouse.live("traffic").read().join(published, list(READING_KEY))
+    return rows.select(*TRAFFIC_READING, "traffic_density", "messages")
+
+
 def stream_detections_to_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live traffic table, fed by a stream that counts detections and publishes them to its topic."""
     warehouse = Warehouse.temporary(spark)

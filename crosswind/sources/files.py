@@ -30,6 +30,19 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among the entries that match a glob pattern, if any does."""
+    system, location = resolve(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files at any depth under a folder; zero if the folder is missing."""
+    system, location = resolve(spark, folder)
+    return system.getContentSummary(location).getFileCount() if system.exists(location) else 0
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     system, location = resolve(spark, path)

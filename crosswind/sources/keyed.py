@@ -17,12 +17,24 @@ from crosswind.sources.partitioned import PartitionedFolder
 
 VERSION = ("generation", "seq")
 
+# The generations of a live table. All writes from its topic share one, so ``seq`` decides between merges and streams.
+FROM_HISTORY, FROM_ARCHIVE, FROM_TOPIC = -2, -1, 0
+
 
 def new_generation() -> int:
     """A generation that is later than those of all earlier runs: the current time in microseconds."""
     return time.time_ns() // 1000
 
 
+def day_partitions(days: Iterable[date]) -> list[str]:
+    """The partitions of a dated table for some days."""
+    return [f"key_date={day}" for day in days]
+
+
+def partition_day(partition: str) -> date:
+    return date.fromisoformat(partition.removeprefix("key_date="))
+
+
 class KeyedTable(Protocol):
     layout: TableLayout
 
@@ -35,9 +47,6 @@ class KeyedTable(Protocol):
     def read(self, since: date | None = None) -> DataFrame:
         """The current row of every key, or of the keys dated ``since`` or later."""
 
-    def read_last(self, per: str, by: str) -> DataFrame:
-        """For each value of the key column ``per``, the row with the greatest value of the key column ``by``."""
-
     def compact(self) -> None:
         """Reclaim the space of replaced rows."""
 
@@ -52,7 +61,7 @@ class ParquetTable:
     def __init__(self, spark: SparkSession, path: str, layout: TableLayout) -> None:
         self.layout = layout
         columns = {**layout.columns, **dict.fromkeys(VERSION, "bigint"), "key_date": "date"}
-        sort_by = ("street",) if "street" in layout.key else ()
+        sort_by = tuple(column for column in ("execution_hour", "street") if column in layout.key)
         self.folder = PartitionedFolder(spark, path, columns, ("key_date",), sort_by)
 
     def create(self) -> None:
@@ -67,10 +76,6 @@ class ParquetTable:
     def read(self, since: date | None = None) -> DataFrame:
         return self.resolve(self.versions(self.days_from(since) if since else None)).select(*self.layout.columns)
 
-    def read_last(self, per: str, by: str) -> DataFrame:
-        # Going straight to the last version of the last key spares shuffling all the other keys.
-        return latest_by_key(self.versions(), [per], [by, *VERSION]).select(*self.layout.columns)
-
     def read_outcomes(self, generation: int) -> DataFrame:
         """The current rows with their ``outcome``: kept, inserted or replaced by the writes from ``generation`` on."""
         values = [column for column in self.layout.columns if column not in self.layout.key]
@@ -83,24 +88,30 @@ class ParquetTable:
         keys = self.versions().groupBy(*self.layout.key).agg(newest.alias("newest"), outcome.alias("outcome"))
         return keys.select(*self.layout.key, "newest.*", "outcome")
 
+    def insert_new(self, rows: DataFrame) -> None:
+        """Write only the rows whose key is not stored yet, for rows that never change and are offered again and again."""
+        if self.folder.partitions():
+            days = [day for (day,) in rows.select(F.expr(self.layout.key_date).cast("date")).distinct().collect()]
+            rows = rows.join(self.versions(days), list(self.layout.key), "left_anti")
+        self.upsert(rows)
+
     def days_from(self, first: date) -> list[date]:
         """The days that a dated table has rows for, from ``first`` on."""
-        days = [date.fromisoformat(name.removeprefix("key_date=")) for name in self.folder.partitions()]
-        return [day for day in days if day >= first]
+        return [day for day in map(partition_day, self.folder.partitions()) if day >= first]
 
     def versions(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
         """Every stored version, or those of the given days that were written in generations ``before`` one."""
-        versions = self.folder.read(None if days is None else [f"key_date={day}" for day in days])
+        versions = self.folder.read(None if days is None else day_partitions(days))
         return versions if before is None else versions.where(F.col("generation") < before)
 
     def resolve(self, versions: DataFrame) -> DataFrame:
         """Keep each key's last version."""
         return latest_by_key(versions, self.layout.key, VERSION)
 
-    def lookup(self, wanted: DataFrame, before: int, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows that stood ``before`` a generation for the keys of ``wanted``, which lie on the given days."""
+    def lookup(self, wanted: DataFrame, versions: DataFrame) -> DataFrame:
+        """The last of some ``versions`` for each key of ``wanted``."""
         key = list(self.layout.key)
-        return self.resolve(self.versions(days, before).join(wanted.select(*key), key, "left_semi"))
+        return self.resolve(versions.join(wanted.select(*key), key, "left_semi"))
 
     def compact(self, before: int | None = None) -> None:
         """Rewrite the days that many upserts have gone to, keeping only each key's last version.
@@ -137,8 +148,12 @@ class ConnectorTable:
         rows = conform(self.spark.read.format(self.source_format).options(**self.options).load(), self.layout.columns)
         return rows.where(F.expr(self.layout.key_date).cast("date") >= str(since)) if since else rows
 
-    def read_last(self, per: str, by: str) -> DataFrame:
-        return latest_by_key(self.read(), [per], [by])
-
     def compact(self) -> None:
         """The database does this by itself."""
+
+
+def on_parquet(table: KeyedTable) -> ParquetTable:
+    """The table itself, for jobs that rewrite files and so cannot work through a connector."""
+    if not isinstance(table, ParquetTable):
+        raise ValueError(f"{table.layout.name} is kept in a database; this job needs a Parquet table")
+    return table

@@ -9,26 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswind.feeds import feed_named
+from crosswind.functions.columns import any_of
 from crosswind.operators.enrich import with_calendar
-from crosswind.operators.readings import keyed
+from crosswind.operators.readings import Hours, keyed
 from crosswind.sources.partitioned import PartitionedFolder
 
 # How a row reached the lake. Together with its position in that source, this identifies the row.
 ARCHIVED = "archived"
 BACKFILLED = "backfilled"
 IMPORTED = "imported"
-PROVENANCE = {"seq": "bigint", "origin": "string"}
+PROVENANCE = {"seq": "bigint", "origin": "string", "renamed_from": "string"}
 
 
 def open_lake(spark: SparkSession, path: str, feed: str) -> PartitionedFolder:
     """The lake of one feed."""
     columns = {**feed_named(feed).archived, **PROVENANCE}
-    return PartitionedFolder(spark, path, columns, partition_by=("year", "month", "day"), sort_by=("street",))
+    return PartitionedFolder(spark, path, columns, partition_by=("year", "month", "day"), sort_by=("time_of_day",))
 
 
 def as_lake_rows(readings: DataFrame, feed: str, origin: str) -> DataFrame:
     """Give keyed readings the derived, calendar and provenance columns of the lake."""
-    return with_calendar(feed_named(feed).enrich(keyed(readings))).withColumn("origin", F.lit(origin))
+    provenance = {"origin": F.lit(origin), "renamed_from": F.lit(None).cast("string")}
+    return with_calendar(feed_named(feed).enrich(keyed(readings))).withColumns(provenance)
 
 
 def day_folders(days: Iterable[date]) -> list[str]:
@@ -39,3 +41,9 @@ def day_folders(days: Iterable[date]) -> list[str]:
 def read_days(lake: PartitionedFolder, days: Iterable[date] | None) -> DataFrame:
     """Read the given days, or all for None."""
     return lake.read(None if days is None else day_folders(days))
+
+
+def read_hours(lake: PartitionedFolder, hours: Hours) -> DataFrame:
+    """Read some clock hours. Parquet can skip the other hours by ``time_of_day``, though not by a zone-less time."""
+    of_day = [F.col("time_of_day").between(f"{hour:02}:00:00", f"{hour:02}:59:59") for hour in hours.of_day]
+    return read_days(lake, hours.days).where(any_of([F.lit(False), *of_day]) & hours.hold())

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 from crosswind.schemas import Columns, conform, ddl
@@ -45,11 +45,10 @@ class PartitionedFolder:
         return list(self._roots())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions, without even listing the files of the others."""
-        roots = self._roots()
+        """All rows, or those of some partitions, without even listing the others."""
         folders: dict[str, list[str]] = {}
-        for partition in sorted(roots if partitions is None else roots.keys() & set(partitions)):
-            folders.setdefault(roots[partition], []).append(f"{roots[partition]}/{partition}")
+        for partition, root in sorted(self._roots(None if partitions is None else set(partitions)).items()):
+            folders.setdefault(root, []).append(f"{root}/{partition}")
         if not folders:
             return self.spark.range(0).selectExpr(*[f"NULL::{kind} AS {name}" for name, kind in self.columns.items()])
         return reduce(DataFrame.unionByName, [self._scan(root, paths) for root, paths in folders.items()])
@@ -66,8 +65,8 @@ class PartitionedFolder:
         self.recover()
         self._overwrite_partitions(rows)
 
-    def rewrite(self, partitions: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of some partitions by what ``change`` makes of them, gathered into well-sized files.
+    def rewrite(self, partitions: list[str], change: Callable[[DataFrame], DataFrame], gather: bool = True) -> None:
+        """Replace the rows of some partitions by what ``change`` makes of them, by default in well-sized files.
 
         The new rows are staged in full first, so a stop at any point leaves either the old partitions or a complete
         copy of the new ones. A partition for which ``change`` gives no rows stays as it is.
@@ -75,7 +74,7 @@ class PartitionedFolder:
         self.recover()
         if partitions:
             copy = NewFolder(self.spark, f"{self.path}/_staging", "rewrite")
-            self._writer(change(self.read(partitions)), gather=True).mode("append").parquet(copy.path)
+            self._writer(change(self.read(partitions)), gather).mode("append").parquet(copy.path)
             files.touch(self.spark, f"{copy.path}/_STAGED")
             self._apply(copy.path)
             copy.discard()
@@ -93,30 +92,45 @@ class PartitionedFolder:
         for copy in self._unfinished_rewrites():
             self._apply(copy)
 
-    def _crowded(self, churning: bool) -> list[str]:
-        paths = [f"{self.path}/{partition}" for partition in self.partitions()]
+    def inventory(self) -> dict[str, Row]:
+        """Per partition: its ``files``, ``bytes`` and ``writes``, and a ``fingerprint`` that changes with any file."""
+        paths = [f"{root}/{partition}" for partition, root in self._roots().items()]
         if not paths:
-            return []
+            return {}
         # Only the files' names and sizes are read. Spark puts the id of a write into the names of all its files.
-        listing = self.spark.read.format("binaryFile").load(paths)
-        write_id = F.regexp_extract("path", r"part-\d+-([0-9a-f-]{36})", 1)
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
         depth = len(self.partition_by)
         partition = F.substring_index(F.substring_index("path", "/", -depth - 1), "/", depth).alias("partition")
-        splintered = (F.count("*") > MAX_SMALL_FILES) & (F.avg("length") < SMALL_FILE_BYTES)
-        churned = F.lit(churning) & (F.count_distinct(write_id) > MAX_WRITES)
-        crowded = listing.groupBy(partition).agg((splintered | churned).alias("crowded")).where("crowded")
-        return [row["partition"] for row in crowded.collect()]
+        totals = listing.groupBy(partition).agg(
+            F.count("*").alias("files"),
+            F.sum("length").alias("bytes"),
+            F.size(F.collect_set(F.regexp_extract("path", r"part-\d+-([0-9a-f-]{36})", 1))).alias("writes"),
+            F.bit_xor(F.xxhash64("path")).alias("fingerprint"),
+        )
+        return {row.partition: row for row in totals.collect()}
+
+    def _crowded(self, churning: bool) -> list[str]:
+        def is_crowded(stock: Row) -> bool:
+            splintered = stock.files > MAX_SMALL_FILES and stock.bytes < stock.files * SMALL_FILE_BYTES
+            return splintered or (churning and stock.writes > MAX_WRITES)
+
+        if files.count_files(self.spark, self.path) <= min(MAX_SMALL_FILES, MAX_WRITES):
+            return []
+        return [partition for partition, stock in self.inventory().items() if is_crowded(stock)]
 
-    def _roots(self) -> dict[str, str]:
+    def _roots(self, wanted: set[str] | None = None) -> dict[str, str]:
         """The folder to read each partition from: this one, or the staged copy of an unfinished rewrite."""
-        roots = {}
-        for root in (self.path, *self._unfinished_rewrites()):
-            found = [""]
-            for column in self.partition_by:
-                below = [(parent, name) for parent in found for name in files.names_in(self.spark, f"{root}/{parent}")]
-                found = [f"{parent}{name}/" for parent, name in below if name.startswith(f"{column}=")]
-            roots.update({partition.rstrip("/"): root for partition in found})
-        return roots
+        roots = (self.path, *self._unfinished_rewrites())
+        return {partition: root for root in roots for partition in self._partitions_in(root, wanted)}
+
+    def _partitions_in(self, root: str, wanted: set[str] | None) -> list[str]:
+        if wanted is not None:
+            return [partition for partition in wanted if files.exists(self.spark, f"{root}/{partition}")]
+        found = [""]
+        for column in self.partition_by:
+            below = [(parent, name) for parent in found for name in files.names_in(self.spark, f"{root}/{parent}")]
+            found = [f"{parent}{name}/" for parent, name in below if name.startswith(f"{column}=")]
+        return [partition.rstrip("/") for partition in found]
 
     def _unfinished_rewrites(self) -> list[str]:
         staging = f"{self.path}/_staging"

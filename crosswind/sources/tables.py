@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswind import schemas
+from crosswind.functions.clock import wall_clock
 from crosswind.sources import files
 
 TABLES: dict[str, schemas.Columns] = {
@@ -20,6 +23,8 @@ TABLES: dict[str, schemas.Columns] = {
 }
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# By default a stream ignores files that are a week older than its newest one.
+_ANY_AGE = "1000000d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,8 +39,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_parquet(
     spark: SparkSession, path: str, columns: schemas.Columns, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that appear under a folder, or a single file, from the start."""
-    reader = spark.readStream.schema(schemas.ddl(columns)).option("recursiveFileLookup", True)
+    """Stream the Parquet files that appear under a folder, or a single file, whatever their age."""
+    reader = spark.readStream.schema(schemas.ddl(columns)).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, path):
@@ -45,13 +50,15 @@ def stream_parquet(
     return reader.parquet(path)
 
 
-def read_capture_folder(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Read a folder tree of image files in the shape of ``camera_frames``. A stream takes each path once.
+def read_capture_folder(spark: SparkSession, path: str, since: datetime | None = None) -> DataFrame:
+    """Read a folder tree of image files in the shape of ``camera_frames``, not opening those older than ``since``.
 
     File times are turned into wall-clock times in the session's zone, which should be that of the cameras.
     """
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
-    images = reader.options(recursiveFileLookup=True, pathGlobFilter="*.png").load(path, schema=_BINARY_FILE)
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.png")
+    images = reader.load(path, schema=_BINARY_FILE)
+    if since:
+        images = images.where(F.col("modificationTime") >= wall_clock(since).cast("timestamp"))
     return images.select(
         F.col("path").alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),

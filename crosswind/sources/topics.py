@@ -14,7 +14,10 @@ from crosswind.schemas import MESSAGE, conform, ddl
 from crosswind.sources import files
 from crosswind.sources.tables import stream_parquet
 
-_MAX_KAFKA_PARTITIONS = 2**16
+# The 64 bits of a Kafka message's position: milliseconds from the start of 2040, the offset's low bits, the partition.
+_KAFKA_EPOCH_MILLIS = 2_208_988_800_000
+_KAFKA_OFFSETS = 2**13
+_KAFKA_PARTITIONS = 2**10
 
 
 class Topic(Protocol):
@@ -46,24 +49,31 @@ class FolderTopic:
         """Add the messages as one new subfolder, which appears whole or not at all.
 
         Messages keep the ``seq`` and ``received_at`` they bring. Others are numbered on from the topic's last message
-        and stamped with the current time.
+        and stamped with the current time. The subfolder's name starts with the first number that was free.
         """
-        label = label or uuid.uuid4().hex
-        if files.exists(self.spark, f"{self.path}/delivery={label}"):
+        tag = (uuid.uuid5(uuid.NAMESPACE_OID, label) if label else uuid.uuid4()).hex
+        if files.last_match(self.spark, f"{self.path}/delivery=*_{tag}"):
             return
+        first_free = self._next_seq()
         if "seq" not in messages.columns:
-            messages = messages.withColumn("seq", F.monotonically_increasing_id() + self._next_seq())
+            messages = messages.withColumn("seq", F.monotonically_increasing_id() + first_free)
         if "received_at" not in messages.columns:
             messages = messages.withColumn("received_at", F.localtimestamp())
-        delivery = conform(messages, MESSAGE).withColumn("delivery", F.lit(label))
+        delivery = conform(messages, MESSAGE).withColumn("delivery", F.lit(f"{first_free:019}_{tag}"))
         # In dynamic mode Spark builds the subfolder aside and then moves it in; nothing else in the topic is touched.
         writer = delivery.write.partitionBy("delivery").option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
     def _next_seq(self) -> int:
-        if not files.names_in(self.spark, self.path):
+        """The first free number, for which only the newest delivery has to be opened."""
+        if newest := files.last_match(self.spark, f"{self.path}/delivery=*_*"):
+            prefix = newest.partition("_")[0]
+            floor, latest = int(prefix.removeprefix("delivery=")), FolderTopic(self.spark, f"{self.path}/{prefix}_*")
+        elif files.count_files(self.spark, self.path):
+            floor, latest = 0, self
+        else:
             return 0
-        return self.read().agg(F.coalesce(F.max("seq") + 1, F.lit(0))).first()[0]
+        return latest.read().agg(F.greatest(F.max("seq") + 1, F.lit(floor))).first()[0]
 
 
 @dataclass(frozen=True)
@@ -91,9 +101,16 @@ class KafkaTopic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Turn Kafka records into messages. ``seq`` is unique, and follows write order within a partition as Kafka does."""
+    """Turn Kafka records into messages whose ``seq`` follows the records' times, and within a millisecond their offsets.
+
+    Offsets alone would let an old message of a long partition beat a new one of a short partition. ``seq`` is unique
+    for up to 1024 partitions that each take up to 8192 messages in one millisecond.
+    """
+    millisecond = F.unix_millis("timestamp") - _KAFKA_EPOCH_MILLIS
+    too_many = F.raise_error(F.lit(f"a topic can have at most {_KAFKA_PARTITIONS} partitions"))
+    partition = F.when(F.col("partition") < _KAFKA_PARTITIONS, F.col("partition")).otherwise(too_many)
     return records.select(
-        (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
+        ((millisecond * _KAFKA_OFFSETS + F.col("offset") % _KAFKA_OFFSETS) * _KAFKA_PARTITIONS + partition).alias("seq"),
         F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
         F.col("value").cast("string").alias("payload"),
     )

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +25,16 @@ class Warehouse:
     root: str
     open_serving_table: Callable[[TableLayout], KeyedTable] | None = None
     """Keeps the live and rollup tables elsewhere, such as in a database."""
+    table_names: Mapping[str, str] = field(default_factory=dict)
+    """Other names for the live and rollup tables, by their usual names."""
+
+    def __post_init__(self) -> None:
+        usual = [layout.name for feed in FEEDS.values() for layout in (feed.live, feed.rollup)]
+        if unknown := self.table_names.keys() - set(usual):
+            raise ValueError(f"unknown tables {sorted(unknown)}; expected some of: {', '.join(usual)}")
+        names = [self.table_names.get(name, name) for name in usual]
+        if len(set(names)) < len(names) or not all(name.isidentifier() for name in names):
+            raise ValueError(f"the serving tables need four different plain names, not {names}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -38,10 +48,17 @@ class Warehouse:
         return ParquetTable(self.spark, f"{self.root}/tables/{layout.name}", layout)
 
     def live(self, feed: str) -> KeyedTable:
-        return (self.open_serving_table or self.table)(feed_named(feed).live)
+        return self._serving(feed_named(feed).live)
 
     def rollup(self, feed: str) -> KeyedTable:
-        return (self.open_serving_table or self.table)(feed_named(feed).rollup)
+        return self._serving(feed_named(feed).rollup)
+
+    def serving_tables(self) -> list[KeyedTable]:
+        return [table(feed) for table in (self.live, self.rollup) for feed in FEEDS]
+
+    def _serving(self, layout: TableLayout) -> KeyedTable:
+        named = replace(layout, name=self.table_names.get(layout.name, layout.name))
+        return (self.open_serving_table or self.table)(named)
 
     def rejects(self, job: str) -> ParquetTable:
         return self.table(rejects_table(job))
@@ -60,5 +77,5 @@ class Warehouse:
         """Expose both lakes and the four serving tables to ``spark.sql``, as they are now."""
         for feed in FEEDS:
             self.lake(feed).read().createOrReplaceTempView(f"{feed}_lake")
-            for table in (self.live(feed), self.rollup(feed)):
-                table.read().createOrReplaceTempView(table.layout.name)
+        for table in self.serving_tables():
+            table.read().createOrReplaceTempView(table.layout.name)

@@ -5,30 +5,63 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosswind.feeds import feed_named
-from crosswind.operators.readings import as_live, days_of
+from crosswind.operators.readings import Hours, as_live
+from crosswind.parallel import side_by_side
 from crosswind.schemas import READING_KEY
-from crosswind.sources.lake import ARCHIVED, as_lake_rows, read_days
+from crosswind.sources.keyed import FROM_TOPIC
+from crosswind.sources.lake import ARCHIVED, as_lake_rows, read_hours
 from crosswind.sources.topics import Topic
 from crosswind.sources.warehouse import Warehouse
-from crosswind.streaming.runner import compaction_due, run_together, start_screened
+from crosswind.streaming.runner import BatchWriter, compaction_due, run_together, start_screened
 
+_REHEARSAL = "stopped on purpose, to rehearse a restart"
 
-def start_live_table(topic: Topic, feed: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Decode, enrich and upsert a topic into its live table. The greatest ``seq`` of a key wins, however late."""
+
+class Interrupted(RuntimeError):
+    """Ends a stream on purpose, in the middle of a micro-batch."""
+
+
+def _upserting(feed: str, warehouse: Warehouse) -> BatchWriter:
     table = warehouse.live(feed)
     table.create()
 
     def upsert(readings: DataFrame, batch_id: int) -> None:
         if compaction_due(batch_id):
             table.compact()
-        table.upsert(as_live(readings, feed))
+        table.upsert(as_live(readings, feed), FROM_TOPIC)
+
+    return upsert
+
+
+def start_live_table(topic: Topic, feed: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Decode, enrich and upsert a topic into its live table. The greatest ``seq`` of a key wins, however late."""
+    return start_screened(topic, feed, _upserting(feed, warehouse), warehouse.live(feed).layout.name, warehouse, every)
+
+
+def interrupt_streams(topics: Mapping[str, Topic], warehouse: Warehouse) -> None:
+    """Rehearse an outage: end each live stream when it has written a micro-batch but not yet saved its progress."""
+
+    def run(feed: str) -> None:
+        upsert = _upserting(feed, warehouse)
+
+        def upsert_and_end(readings: DataFrame, batch_id: int) -> None:
+            upsert(readings, batch_id)
+            raise Interrupted(_REHEARSAL)
+
+        query = start_screened(topics[feed], feed, upsert_and_end, warehouse.live(feed).layout.name, warehouse)
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as failure:
+            if _REHEARSAL not in str(failure):
+                raise
 
-    return start_screened(topic, feed, upsert, table.layout.name, warehouse, every)
+    side_by_side(warehouse.spark, [partial(run, feed) for feed in topics])
 
 
 def run_streams(topics: Mapping[str, Topic], warehouse: Warehouse, every: str | None = None) -> None:
@@ -40,7 +73,7 @@ def start_lake_ingest(topic: Topic, feed: str, warehouse: Warehouse, every: str
     """Archive a topic as it arrives, storing equal readings once and each under its own day.
 
     A retry may come days after the original, so the lake itself is the memory of what was seen, rather than state
-    that would grow forever. Each micro-batch reads the days it touches; trigger this in minutes, not seconds.
+    that would grow forever. Each micro-batch reads only the clock hours that it touches.
     """
     lake = warehouse.lake(feed)
     columns = list(dict.fromkeys([*READING_KEY, *feed_named(feed).reading]))
@@ -49,9 +82,9 @@ def start_lake_ingest(topic: Topic, feed: str, warehouse: Warehouse, every: str
         if compaction_due(batch_id):
             lake.compact()
         arrived = readings.groupBy(*columns).agg(F.min("seq").alias("seq"))
-        # While a batch's keys are few enough to broadcast, the stored days are only scanned, not shuffled.
+        # While a batch's keys are few enough to broadcast, the stored hours are only scanned, not shuffled.
         keys = readings.select(*READING_KEY).distinct()
-        stored = read_days(lake, days_of(readings)).join(keys, list(READING_KEY), "left_semi")
+        stored = read_hours(lake, Hours.of(readings)).join(keys, list(READING_KEY), "left_semi")
         new = arrived.join(stored, [arrived[column].eqNullSafe(stored[column]) for column in columns], "left_anti")
         lake.append(as_lake_rows(new, feed, ARCHIVED))
 

@@ -5,41 +5,41 @@ Each micro-batch is published under a label of its own, by which a folder topic
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosswind.functions.boxes import DEFAULT_THRESHOLD
 from crosswind.functions.clock import whole_seconds
-from crosswind.jobs.producers import UNREADABLE_FRAMES, poll_weather, publish_detections, publish_frames
+from crosswind.jobs.captures import CAPTURES, CapturePublisher
+from crosswind.jobs.producers import poll_weather, publish_detections
 from crosswind.operators.polling import Polls, Service
+from crosswind.sources.tables import read_capture_folder
 from crosswind.sources.topics import Topic
 from crosswind.sources.warehouse import Warehouse
 from crosswind.streaming.runner import compaction_due, start_stream
-from crosswind.vision.detectors import Detector
-from crosswind.vision.png import Decoder, decode_grey_png
 
 
-def start_frame_publisher(
-    captured_files: DataFrame,
-    make_detector: Callable[[], Detector],
-    topic: Topic,
-    warehouse: Warehouse,
-    every: str | None = None,
-    threshold: float = DEFAULT_THRESHOLD,
-    decode: Decoder = decode_grey_png,
-) -> StreamingQuery:
-    """Detect, count and publish each frame of a stream of captured files, and list the unreadable ones."""
-    unreadable = warehouse.table(UNREADABLE_FRAMES)
+def start_frame_publisher(writes: DataFrame, publisher: CapturePublisher, every: str | None = None) -> StreamingQuery:
+    """Publish each new capture of a stream of written files."""
 
     def publish(files: DataFrame, batch_id: int) -> None:
-        if compaction_due(batch_id):
-            unreadable.compact()
-        publish_frames(files, make_detector, topic, unreadable, threshold, decode, _label(files, batch_id))
+        publisher.publish(lambda since: files, batch_id, _label(files, batch_id), compaction_due(batch_id))
+
+    return start_stream(writes, publish, CAPTURES.name, publisher.warehouse, every)
 
-    return start_stream(captured_files, publish, UNREADABLE_FRAMES.name, warehouse, every)
+
+def start_folder_watcher(folder: str, publisher: CapturePublisher, every: str | None = None) -> StreamingQuery:
+    """At each trigger, publish the new captures in a folder. Spark's file source would miss those that reuse a path."""
+    spark = publisher.warehouse.spark
+
+    def look(tick: DataFrame, batch_id: int) -> None:
+        read = partial(read_capture_folder, spark, folder)
+        publisher.publish(read, batch_id, _label(tick, batch_id), compaction_due(batch_id))
+
+    return start_stream(_ticks(spark), look, CAPTURES.name, publisher.warehouse, every)
 
 
 def start_detection_publisher(
@@ -66,8 +66,11 @@ def start_weather_poller(
         now = tick.select(whole_seconds(F.localtimestamp())).first()[0]
         poll_weather(sites, service, Polls(now), topic, _label(tick, batch_id))
 
-    ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return start_stream(ticks, poll, "weather_polls", warehouse, every)
+    return start_stream(_ticks(warehouse.spark), poll, "weather_polls", warehouse, every)
+
+
+def _ticks(spark: SparkSession) -> DataFrame:
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
 
 def _label(batch: DataFrame, batch_id: int) -> str:

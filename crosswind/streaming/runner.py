@@ -47,7 +47,7 @@ def start_screened(
     def screen(messages: DataFrame, batch_id: int) -> None:
         if compaction_due(batch_id):
             rejects.compact()
-        with screened(messages, feed, rejects) as readings:
+        with screened(messages, feed, rejects.upsert) as readings:
             write(readings, batch_id)
 
     return start_stream(topic.stream(), screen, name, warehouse, every)

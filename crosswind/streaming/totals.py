@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crosswind.operators.enrich import with_execution_hour
 from crosswind.operators.messages import accepted_readings
-from crosswind.operators.readings import days_of, live_rows
+from crosswind.operators.readings import Hours, live_rows
 from crosswind.schemas import READING_KEY, VEHICLES, TableLayout
 from crosswind.sources.scratch import cached
 from crosswind.sources.topics import Topic
@@ -26,8 +27,8 @@ VEHICLE_TOTALS = TableLayout("vehicle_totals", {"street": "string", **dict.fromk
 # The ledger lies inside the folder of the totals, as neither is valid without the other.
 COUNTED_READINGS = TableLayout(
     "vehicle_totals/ledger",
-    {"street": "string", "execution_time": "timestamp_ntz", **dict.fromkeys(VEHICLES, "int")},
-    key=READING_KEY,
+    {"street": "string", "execution_time": "timestamp_ntz", **dict.fromkeys((*VEHICLES, "execution_hour"), "int")},
+    key=(*READING_KEY, "execution_hour"),
     key_date="execution_time",
     bulky=True,
 )
@@ -41,11 +42,13 @@ def start_vehicle_totals(topic: Topic, warehouse: Warehouse, every: str | None =
         if compaction_due(batch_id):
             totals.compact(before=batch_id)
             ledger.compact(before=batch_id)
-        with cached(live_rows(readings)) as arrivals:
-            counted = ledger.lookup(arrivals, before=batch_id, days=days_of(arrivals))
+        with cached(with_execution_hour(live_rows(readings))) as arrivals:
+            hours = Hours.of(arrivals)
+            in_hours = F.col("execution_hour").isin(hours.of_day) & hours.hold()
+            counted = ledger.lookup(arrivals, ledger.versions(hours.days, before=batch_id).where(in_hours))
             winners = _with_replaced(arrivals, counted)
             changes = _changes(winners)
-            standing = totals.lookup(changes, before=batch_id).select("street", *_SUMS)
+            standing = totals.lookup(changes, totals.versions(before=batch_id)).select("street", *_SUMS)
             updated = standing.unionByName(changes).groupBy("street").agg(*[F.sum(name).alias(name) for name in _SUMS])
             totals.upsert(updated, batch_id)
             ledger.upsert(winners, batch_id)

@@ -1,7 +1,5 @@
 """Comparing Spark results with expected rows."""
 
-import io
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -56,7 +54,5 @@ def stored_files(folder):
 
 
 def plan_of(result):
-    """The text of the physical plan."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """The text of the physical plan. ``explain`` only prints it, which cannot be captured from several threads."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

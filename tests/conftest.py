@@ -6,6 +6,7 @@ import pytest
 from crosswind.session import build_session
 from crosswind.sources.warehouse import Warehouse
 from tests.awkward_city import awkward_tables, write_tables
+from tests.compare import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +49,17 @@ def data_dir(request):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plans of everything that is written while the test runs."""
+    plans, frame = [], type(spark.range(0))
+    writer = frame.write
+
+    def noting_the_plan(rows):
+        plans.append(plan_of(rows))
+        return writer.fget(rows)
+
+    monkeypatch.setattr(frame, "write", property(noting_the_plan))
+    return plans

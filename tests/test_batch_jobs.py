@@ -49,7 +49,7 @@ def test_rerunning_a_day_replaces_it_and_leaves_the_others(spark, warehouse, top
     assert tuesday and tuesday <= stored_files(warehouse.root)
     assert traffic_rollups(warehouse) == [(6, "afternoon", 6.0), (7, "afternoon", 1.0)]
     assert rows_of(warehouse.rollup("weather").read(), "day", "avg_humidity") == [(6, 40.0), (7, 60.0)]
-    rejects = warehouse.rejects("archive_traffic").read()
+    rejects = warehouse.rejects("archive_traffic").versions()
     assert rows_of(rejects, "payload", "reject_reason") == [("heartbeat", "unreadable")]
 
 
@@ -62,15 +62,34 @@ def test_a_run_that_stopped_before_its_rollups_is_completed_by_the_next(warehous
     assert traffic_rollups(warehouse) == [(6, "afternoon", 4.0)]
 
 
-def test_a_day_that_the_topic_has_partly_forgotten_is_not_replaced(spark, warehouse, topics):
+def remnant(spark, warehouse, cars, first_seq):
+    topic = FolderTopic(spark, f"{warehouse.root}/remnant")
+    topic.publish(message_table(spark, [payload(traffic_row(car=count)) for count in cars], first_seq))
+    return {"traffic": topic}
+
+
+def test_a_rerun_with_fewer_readings_replaces_the_day(spark, warehouse, topics):
     daily.run_daily(topics, MONDAY, warehouse)
-    remnant = FolderTopic(spark, f"{warehouse.root}/remnant")
-    remnant.publish(message_table(spark, [payload(traffic_row(car=8))]))
+    daily.run_daily(remnant(spark, warehouse, [8], first_seq=3), MONDAY, warehouse)
+    assert rows_of(warehouse.lake("traffic").read(), "car") == [(8,)]
+    assert traffic_rollups(warehouse) == [(6, "afternoon", 8.0)]
+
+
+def test_protection_notices_an_expired_message_even_if_a_late_one_makes_up_the_number(spark, warehouse, topics):
+    for _ in range(2):
+        daily.archive_day(topics["traffic"], "traffic", MONDAY, warehouse, protect=True)
     with pytest.raises(daily.IncompleteDay):
-        daily.run_daily({"traffic": remnant}, MONDAY, warehouse)
+        daily.run_daily(remnant(spark, warehouse, [2, 8, 9], first_seq=2), MONDAY, warehouse, protect=True)
     assert rows_of(warehouse.lake("traffic").read(), "car") == [(2,), (2,), (8,)]
 
 
+def test_messages_that_arrived_before_the_given_time_are_not_read(warehouse, topics):
+    daily.archive_day(topics["traffic"], "traffic", MONDAY, warehouse, received_since=NOON + timedelta(seconds=1))
+    assert not stored_files(f"{warehouse.root}/lake") and not stored_files(f"{warehouse.root}/tables")
+    daily.archive_day(topics["traffic"], "traffic", MONDAY, warehouse, received_since=NOON)
+    assert warehouse.lake("traffic").read().count() == 3
+
+
 def test_archiving_can_append_instead(warehouse, topics):
     for _ in range(2):
         daily.archive_day(topics["traffic"], "traffic", TUESDAY, warehouse, append=True)
@@ -105,9 +124,9 @@ def test_backfill_adds_only_what_the_archive_missed_and_only_once(spark, warehou
 def test_a_replayed_merge_changes_nothing(spark, warehouse, topics):
     maintenance.load_live_table(traffic_table(spark, [traffic_row(seq=999, car=5)]), "traffic", warehouse)
     for _ in range(2):
-        maintenance.merge_messages(topics["traffic"].read(), "traffic", warehouse, generation=1)
+        maintenance.merge_messages(topics["traffic"].read(), "traffic", warehouse)
         assert rows_of(warehouse.live("traffic").read(), "execution_time", "car") == [(NOON, 8), (NOON + A_DAY, 1)]
-        assert warehouse.rejects("merge_traffic").read().count() == 1
+        assert warehouse.rejects("merge_traffic").versions().count() == 1
 
 
 @pytest.fixture

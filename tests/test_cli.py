@@ -1,9 +1,13 @@
+from dataclasses import replace
+from datetime import datetime
+
 import pytest
 
 from crosswind.cli import main
+from crosswind.jobs.maintenance import load_live_table
 from crosswind.plans.definitions import sql_definition
 from crosswind.sources.tables import read_table
-from tests.builders import picture
+from tests.builders import picture, table, traffic_row, traffic_table
 from tests.compare import assert_same_table, rows_of, run_sql
 
 
@@ -56,6 +60,40 @@ def test_a_query_is_printed_or_written(spark, sample_dir, tmp_path, capsys):
     assert_same_table(spark.read.parquet(str(tmp_path / "rose")), run_sql(sql_definition("wind_rose"), sample_dir))
 
 
+def test_a_query_takes_its_street_and_day(spark, awkward_dir, tmp_path):
+    main(["query", "archive_traffic", "--data", awkward_dir, "--day", "2025-01-07", "--output", str(tmp_path / "day")])
+    assert set(rows_of(spark.read.parquet(str(tmp_path / "day")), "day")) == {(7,)}
+    options = ["--street", "hub", "--instant", "2025-01-06T01:00:00.9", "--zone", "Europe/Paris", "--look-back", "5"]
+    main(["query", "site_freshness", "--data", awkward_dir, *options, "--output", str(tmp_path / "hub")])
+    found = rows_of(spark.read.parquet(str(tmp_path / "hub")), "street", "as_of")
+    assert found == [("hub", datetime(2025, 1, 6, 2))] * 2
+    with pytest.raises(SystemExit):
+        main(["query", "wind_rose", "--data", awkward_dir, "--day", "2025-01-07"])
+
+
+def test_a_feed_that_died_does_not_look_live_by_the_clock(spark, warehouse, tmp_path):
+    table(spark, "sites", [{"street": "a"}]).write.parquet(str(tmp_path / "sites"))
+    renamed = replace(warehouse, table_names={"live_traffic": "counts"})
+    load_live_table(traffic_table(spark, [traffic_row()]), "traffic", renamed)
+    shared = f"--warehouse {warehouse.root} --table-name live_traffic counts --sites {tmp_path}/sites"
+
+    main(f"dashboard {shared} --output {tmp_path}/panels --as-of now --zone Asia/Tokyo".split())
+    main(f"freshness {shared} --output {tmp_path}/freshness --zone Asia/Tokyo".split())
+
+    assert spark.read.parquet(f"{tmp_path}/panels/recent_traffic").isEmpty()
+    statuses = rows_of(spark.read.parquet(f"{tmp_path}/freshness"), "feed", "status")
+    assert statuses == [("traffic", "stale"), ("weather", "never")]
+    with pytest.raises(SystemExit):
+        main(f"dashboard {shared} --output {tmp_path}/other --as-of now".split())
+
+
+def test_table_definitions_carry_the_chosen_names(spark, warehouse, capsys):
+    main(f"tables --warehouse {warehouse.root} --cassandra-keyspace city --table-name live_traffic counts".split())
+    statements = capsys.readouterr().out
+    assert statements.count("CREATE TABLE") == 4 and '"city"."counts" (\n    street text,' in statements
+    assert "PRIMARY KEY ((street, execution_hour), execution_time)" in statements
+
+
 def test_the_daily_job_must_be_told_its_day(warehouse):
     with pytest.raises(SystemExit):
         main(["daily", "--warehouse", warehouse.root])

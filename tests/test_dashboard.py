@@ -1,8 +1,10 @@
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from crosswind.jobs import dashboard
 from crosswind.jobs.dashboard import refresh_dashboard
 from crosswind.jobs.maintenance import load_live_table, load_rollup_table
 from crosswind.operators import panels
@@ -10,7 +12,7 @@ from crosswind.operators.sites import sites_named
 from crosswind.plans import inputs, serving
 from crosswind.plans.definitions import sql_definition
 from crosswind.sources.warehouse import Warehouse
-from tests.builders import NOON, traffic_row, traffic_table
+from tests.builders import NOON, table, traffic_row, traffic_table, weather_row, weather_table
 from tests.compare import assert_same_table, rows_of, run_sql
 
 BY_STREET = [
@@ -61,6 +63,30 @@ def test_a_display_name_narrows_every_panel_but_the_comparison(spark, awkward_di
         assert (streets <= {"square_0", "square_1"}) == (panel.name != "street_comparison")
 
 
+@pytest.mark.parametrize("listed", [0, dashboard.MAX_LISTED_STREETS])
+def test_a_chosen_site_reaches_the_scans_or_is_joined(
+    spark, awkward_dir, loaded, tmp_path, written_plans, monkeypatch, listed
+):
+    monkeypatch.setattr(dashboard, "MAX_LISTED_STREETS", listed)
+    refresh_dashboard(inputs.sites(spark, awkward_dir), loaded, str(tmp_path), display_name="Hub")
+    assert sum("EqualTo(street,hub)" in plan for plan in written_plans) == (5 if listed else 0)
+    assert rows_of(spark.read.parquet(str(tmp_path / "current_weather")), "street") == [("hub",)]
+
+
+def test_a_refresh_reads_only_the_days_that_changed(spark, warehouse, tmp_path):
+    sites, times = table(spark, "sites", [{"street": "a"}]), [NOON + timedelta(days=days) for days in range(3)]
+    load_live_table(traffic_table(spark, [traffic_row(time, car=1) for time in times]), "traffic", warehouse)
+    load_live_table(weather_table(spark, [weather_row(NOON)]), "weather", warehouse)
+    refresh_dashboard(sites, warehouse, str(tmp_path / "first"))
+
+    for file in Path(warehouse.root).glob("tables/live_*/key_date=2025-01-06/*.parquet"):
+        file.write_text("made-up damage, which would fail any reader of this file")
+    load_live_table(traffic_table(spark, [traffic_row(times[1], seq=9, car=7)]), "traffic", warehouse)
+
+    summary = refresh_dashboard(sites, warehouse, str(tmp_path / "second"))
+    assert rows_of(summary, "weather_time", "vehicle_total", "mean_car", "recent_rows") == [(NOON, 9, 3.0, 1)]
+
+
 def test_a_display_name_can_stand_for_several_streets(spark, awkward_dir):
     sites = inputs.sites(spark, awkward_dir)
     assert rows_of(sites_named(sites, "The Square"), "street") == [("square_0",), ("square_1",)]

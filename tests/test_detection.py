@@ -10,11 +10,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from crosswind.analytics.cameras import camera_health
 from crosswind.jobs import producers
 from crosswind.operators.detection import detect_objects
 from crosswind.operators.messages import accepted_readings
 from crosswind.plans import health, ingest, streams
-from crosswind.plans.definitions import sql_definition
 from crosswind.sources.tables import read_capture_folder
 from crosswind.vision.detectors import OnnxDetector, PatchDetector
 from crosswind.vision.png import UnreadableImage, decode_colour, decode_grey_png
@@ -65,17 +65,55 @@ def test_detection_lists_every_box_and_every_frame(spark, data_dir):
 
 def test_camera_health_equals_a_frame_by_frame_grading(spark, data_dir):
     readable = {path: boxes for path, _, _, boxes in complete_frames(data_dir)}
-    expected = Counter()
-    for frame in run_sql(sql_definition("stale_frames"), data_dir).to_pylist():
-        boxes = readable.get(frame["file_path"])
+    expected, shown = Counter(), {}
+    captures = """
+        SELECT regexp_extract(file_path, '(?:^|/)screenshot_([^/]+)[.]png$', 1) AS street, file_path, file_bytes
+        FROM camera_frames WHERE street <> '' ORDER BY modified_at, file_path
+    """
+    for street, path, content in (row.values() for row in run_sql(captures, data_dir).to_pylist()):
+        boxes, stale = readable.get(path), shown.get(street) == content
+        shown[street] = content
         vehicles = any(class_id in (1, 2, 3, 5, 7) and confidence > 0.15 for class_id, confidence in boxes or [])
-        grade = "unreadable" if boxes is None else "stale" if frame["stale"] else "useful" if vehicles else "empty"
-        expected.update([(frame["street"], grade), (frame["street"], "frames")])
+        grade = "unreadable" if boxes is None else "stale" if stale else "useful" if vehicles else "empty"
+        expected.update([(street, grade), (street, "frames")])
 
     report = health.camera_health(spark, data_dir).drop("last_useful").unpivot("street", None, "grade", "count")
     assert Counter({(street, grade): count for street, grade, count in report.collect()}) == expected
 
 
+def test_cameras_that_write_only_empty_files_or_none_are_reported(spark):
+    files = [{"file_path": f"{at}/screenshot_blank.png", "modified_at": NOON, "file_bytes": b""} for at in range(2)]
+    sites = table(spark, "sites", [{"street": "silent"}])
+    report = camera_health(table(spark, "camera_frames", files), sites, PatchDetector)
+    assert rows_of(report) == [("blank", 2, 2, 0, 0, 0, None), ("silent", 0, 0, 0, 0, 0, None)]
+
+
+def test_a_callers_detector_and_decoder_reach_the_queries(spark, tmp_path):
+    (tmp_path / "screenshot_a.png").write_bytes(b"abc")
+    own = {
+        "capture_folder": str(tmp_path),
+        "decode": lambda content: np.zeros((len(content), 1)),
+        "make_detector": lambda: lambda pixels: [(2, 0.9)] * len(pixels),
+    }
+    assert rows_of(ingest.detect_objects(spark, "", **own), "label") == [("car",)] * 3
+    for query in (ingest.frames_to_topic, streams.capture_folder_to_live):
+        assert rows_of(query(spark, "", **own), "street", "car") == [("a", 3)]
+
+
+def test_the_live_table_of_one_folder_equals_a_write_by_write_simulation(spark, data_dir):
+    readable = {path: (street, boxes) for path, street, _, boxes in complete_frames(data_dir)}
+    firsts = "SELECT min(file_path), modified_at FROM camera_frames GROUP BY string_split(file_path, '/')[-1], 2"
+    live, messages = {}, Counter()
+    for path, taken in (row.values() for row in run_sql(f"{firsts} ORDER BY 2", data_dir).to_pylist()):
+        if path in readable:
+            street, boxes = readable[path]
+            key = street, taken.replace(microsecond=0)
+            live[key] = sum(class_id == 2 and confidence > 0.15 for class_id, confidence in boxes)
+            messages[key] += 1
+    found = rows_of(streams.capture_folder_to_live(spark, data_dir), "street", "execution_time", "car", "messages")
+    assert found == sorted((*key, live[key], messages[key]) for key in live)
+
+
 def test_a_folder_of_images_can_be_published(spark, warehouse, tmp_path):
     taken = datetime(2025, 1, 9, 7, 30, 5, 750_000, ZoneInfo(spark.conf.get("spark.sql.session.timeZone")))
     contents = {"screenshot_a_b.png": picture((2, 8), (2, 4)), "screenshot_c.png": b"<html>", "notes.png": picture()}

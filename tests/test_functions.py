@@ -74,11 +74,6 @@ def test_kelvin_on_a_boundary_falls_just_below_it(spark):
     assert_maps(spark, lambda kelvin: weather.thermal_comfort(weather.kelvin_to_celsius(kelvin)), "float", cases)
 
 
-def test_a_served_temperature_widens_back_exactly(spark):
-    celsius = weather.kelvin_to_celsius((F.col("id") / 100).cast("float"))
-    assert spark.range(18_000, 34_000).where(weather.widen_celsius(celsius.cast("float")) != celsius).isEmpty()
-
-
 def test_parts_of_day(spark):
     cases = {
         datetime(2025, 1, 6, 5, 59, 59): "night",

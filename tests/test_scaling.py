@@ -7,15 +7,20 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from crosswind.analytics.spatial import neighbour_check
 from crosswind.analytics.traffic_series import congestion_episodes, rolling_scores
 from crosswind.functions.clock import DAY, plus_seconds, wall_clock
+from crosswind.jobs.maintenance import import_history
+from crosswind.operators import frames
 from crosswind.operators.frames import mark_stale, select_frames
+from crosswind.operators.readings import Hours
 from crosswind.operators.sites import with_site
 from crosswind.plans import serving, traffic
 from crosswind.plans.definitions import sql_definition
 from crosswind.schemas import VEHICLES
+from crosswind.sources.lake import read_hours
 from crosswind.sources.tables import read_table
-from tests.builders import NOON
+from tests.builders import NOON, traffic_row, traffic_table
 from tests.compare import assert_same_table, plan_of, rows_of, run_sql
 
 
@@ -74,7 +79,52 @@ def test_a_street_that_reports_every_second_for_days(spark):
     assert rolling_scores(readings).where("readings_10m = 601 AND mean_60m = 98").count() == seconds - 600
 
 
-@pytest.mark.parametrize("block_seconds", [60, 600, DAY])
+@pytest.mark.parametrize("block_seconds", [(), (60,), (2, 600, DAY)])
 def test_stale_frames_do_not_depend_on_the_length_of_the_blocks(spark, awkward_dir, block_seconds):
-    frames = select_frames(read_table(spark, awkward_dir, "camera_frames"))
-    assert_same_table(mark_stale(frames, block_seconds), run_sql(sql_definition("stale_frames"), awkward_dir))
+    captured = select_frames(read_table(spark, awkward_dir, "camera_frames"))
+    assert_same_table(mark_stale(captured, block_seconds), run_sql(sql_definition("stale_frames"), awkward_dir))
+
+
+def test_a_street_is_ordered_as_a_whole_only_with_one_row_per_hour(spark, monkeypatch):
+    ordered = []
+    look_back = frames._with_earlier
+
+    def counting(rows, block_seconds):
+        if not block_seconds:
+            ordered.append(rows.count())
+        return look_back(rows, block_seconds)
+
+    monkeypatch.setattr(frames, "_with_earlier", counting)
+    files = spark.range(7200).select(
+        F.concat("id", F.lit("/screenshot_hub.png")).alias("file_path"),
+        plus_seconds(wall_clock(NOON), F.col("id")).alias("modified_at"),
+        F.lit(b"the same picture").alias("file_bytes"),
+    )
+    assert rows_of(mark_stale(select_frames(files)).groupBy("fresh_path").count()) == [("0/screenshot_hub.png", 7200)]
+    assert ordered == [2, 2]
+
+
+def test_anomalies_order_counts_of_scores_not_readings(spark, sample_dir, written_plans):
+    result = traffic.traffic_anomalies(spark, sample_dir)
+    assert "Window" not in plan_of(result)
+    steps = re.findall(r"(Window|HashAggregate) \(\d+\)", written_plans[-1])
+    assert steps[-2:] == ["HashAggregate"] * 2 and "percentile" not in written_plans[-1]
+
+
+def test_a_crowded_position_reaches_its_neighbours_as_counts(spark):
+    streets = spark.range(20_001).withColumn("street", F.col("id").cast("string"))
+    sites = streets.withColumns({"lat": F.when(F.col("id") == 0, 10.001).otherwise(10.0), "lon": F.lit(5.0)})
+    kelvin = (280 + F.col("id") / 1024).cast("float").alias("temperature")
+    checked = neighbour_check(streets.select("street", wall_clock(NOON).alias("execution_time"), kelvin), sites)
+    medians = rows_of(checked.where("street % 10000 = 0"), "street", "neighbours", "neighbour_temperature")
+    expected = [("0", 10_000.5), ("10000", 10_000), ("20000", 9_999.5)]
+    assert medians == [(street, 20_000, pytest.approx(6.85 + rank / 1024)) for street, rank in expected]
+
+
+def test_a_micro_batch_reads_only_its_hours_of_the_lake(spark, warehouse):
+    times = [NOON + timedelta(hours=hours) for hours in (0, 1, 24, 25)]
+    import_history(traffic_table(spark, map(traffic_row, times)), "traffic", warehouse)
+    arrived = traffic_table(spark, map(traffic_row, [times[0], times[3]]))
+    stored = read_hours(warehouse.lake("traffic"), Hours.of(arrived))
+    assert rows_of(stored, "execution_time") == [(times[0],), (times[3],)]
+    assert "GreaterThanOrEqual(time_of_day,12:00:00)" in plan_of(stored)

@@ -1,4 +1,4 @@
-"""Every query that can be stated in SQL returns what its definition does, without a cross join or Python."""
+"""Every query that can be stated in SQL returns what its definition does, with no cross join or Python in any step."""
 
 import re
 
@@ -10,9 +10,10 @@ from tests.compare import assert_same_table, plan_of, run_sql
 
 
 @pytest.mark.parametrize("name", defined_queries())
-def test_query_equals_its_definition(spark, data_dir, name):
+def test_query_equals_its_definition(spark, data_dir, written_plans, name):
     expected = run_sql(sql_definition(name), data_dir)
     assert expected.num_rows > 0
     result = QUERIES[name](spark, data_dir)
-    assert not re.search(r"CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", plan_of(result))
+    for plan in (*written_plans, plan_of(result)):
+        assert not re.search(r"CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", plan)
     assert_same_table(result, expected)

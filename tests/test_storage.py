@@ -7,14 +7,14 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
-from crosswind.jobs.maintenance import import_history, load_live_table
+from crosswind.jobs.maintenance import import_history, load_live_table, merge_messages
 from crosswind.operators.readings import as_live
 from crosswind.schemas import LIVE_TRAFFIC, TableLayout
 from crosswind.sources import keyed, partitioned
 from crosswind.sources.lake import ARCHIVED, as_lake_rows, read_days
 from crosswind.sources.scratch import materialize, shared_root
 from crosswind.sources.topics import KafkaTopic, from_kafka_records
-from tests.builders import NOON, traffic_row, traffic_table
+from tests.builders import NOON, message_table, payload, traffic_row, traffic_table
 from tests.compare import rows_of, stored_files
 
 NEXT_NOON = NOON + timedelta(days=1)
@@ -125,6 +125,40 @@ def test_kafka_records_get_unique_positions_in_partition_order(spark):
     assert len({seq for seq, _ in messages}) == 3
 
 
+def test_a_new_message_on_a_short_kafka_partition_beats_an_old_one_on_a_long_partition(spark, warehouse):
+    old, new = (payload(traffic_row(car=cars)).encode() for cars in (1, 2))
+    records = spark.createDataFrame(
+        [(0, 10**12, NOON, old), (1, 3, NOON + timedelta(milliseconds=1), new)],
+        "partition int, offset bigint, timestamp timestamp, value binary",
+    )
+    merge_messages(from_kafka_records(records), "traffic", warehouse)
+    assert rows_of(warehouse.live("traffic").read(), "car") == [(2,)]
+
+
+def test_kafka_gets_the_payloads_without_a_key(spark):
+    messages = MagicMock()
+    KafkaTopic(MagicMock(), "broker.example:9092", "traffic_data", {"kafka.acks": "all"}).publish(messages)
+    assert [str(column) for column in messages.select.call_args.args] == [str(F.col("payload").alias("value"))]
+    writer = messages.select.return_value.write.format
+    writer.assert_called_once_with("kafka")
+    target = {"kafka.bootstrap.servers": "broker.example:9092", "topic": "traffic_data", "kafka.acks": "all"}
+    writer.return_value.options.assert_called_once_with(**target)
+    writer.return_value.options.return_value.save.assert_called_once_with()
+
+
+def test_publishing_opens_no_old_delivery_and_numbers_on_after_messages_with_their_own_seq(spark, warehouse):
+    topic = warehouse.folder_topic("traffic")
+    topic.publish(message_table(spark, ["high"], first_seq=50))
+    (oldest,) = stored_files(topic.path)
+    for first_seq in (7, 3):
+        topic.publish(message_table(spark, ["low"], first_seq))
+    content = oldest.read_bytes()
+    oldest.write_text("made-up damage, which would fail any reader of this file")
+    topic.publish(message_table(spark, ["next"]).drop("seq"))
+    oldest.write_bytes(content)
+    assert rows_of(topic.read(), "seq") == [(3,), (7,), (50,), (51,)]
+
+
 def test_a_kafka_topic_is_read_from_its_start_unless_told_otherwise(spark):
     session = MagicMock()
     KafkaTopic(session, "broker.example:9092", "traffic_data").stream()

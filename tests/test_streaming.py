@@ -1,5 +1,6 @@
 """Streams give the same result however their input is cut up, ordered, replayed and compacted."""
 
+import os
 import random
 import time
 from functools import partial
@@ -12,13 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crosswind.cli import STREAMS
+from crosswind.functions.clock import DAY
+from crosswind.jobs.captures import CAPTURES, CapturePublisher
+from crosswind.jobs.maintenance import compact_table, load_live_table, merge_messages
+from crosswind.operators.messages import accepted_readings, rejected
 from crosswind.plans.definitions import sql_definition
 from crosswind.schemas import FRAME_DETECTION, TRAFFIC_READING
 from crosswind.sources import partitioned
 from crosswind.sources.tables import read_table, stream_parquet
 from crosswind.sources.warehouse import Warehouse
 from crosswind.streaming import aggregates, live, producers, runner, spans, totals, windows
-from tests.builders import NOON, message_table, payload, traffic_row, weather_row
+from crosswind.vision.detectors import PatchDetector
+from tests.builders import NOON, message_table, payload, picture, traffic_row, traffic_table, weather_row
 from tests.compare import assert_same_table, rows_of, run_sql, stored_files
 
 
@@ -131,6 +137,64 @@ def send(spark, topic, readings, first_seq=0, feed="traffic"):
     topic.publish(message_table(spark, [payload(reading, feed) for reading in readings], first_seq))
 
 
+def test_every_capture_in_a_folder_is_published_once_across_overwrites_and_restarts(warehouse, tmp_path, monkeypatch):
+    topic, folder = warehouse.folder_topic("traffic"), tmp_path / "frames"
+    folder.mkdir()
+    watch = partial(producers.start_folder_watcher, str(folder), CapturePublisher(topic, warehouse, PatchDetector))
+
+    def capture(street, cars, days_ago):
+        file = folder / f"screenshot_{street}.png"
+        file.write_bytes(picture(*[(2, 8)] * cars) if cars else b"<html>")
+        os.utime(file, (0, NOON.timestamp() - days_ago * DAY))
+
+    capture("a", 1, days_ago=1)
+    capture("broken", 0, days_ago=1)
+    run_and_crash(watch, monkeypatch)
+    capture("a", 2, days_ago=0)
+    runner.run_together(watch)
+    capture("b", 3, days_ago=9)
+    for _ in range(2):
+        runner.run_together(watch)
+
+    assert rows_of(accepted_readings(topic.read(), "traffic"), "street", "car") == [("a", 1), ("a", 2), ("b", 3)]
+    assert rows_of(rejected(warehouse.table(CAPTURES).read()), "street", "reject_reason") == [("broken", "not_png")]
+
+
+def test_a_topic_file_with_an_old_date_is_still_streamed(spark, warehouse):
+    topic = warehouse.folder_topic("traffic")
+    for seq, street in enumerate(["fresh", "aged"]):
+        known = stored_files(topic.path)
+        send(spark, topic, [traffic_row(street=street)], seq)
+        for file in stored_files(topic.path) - known:
+            os.utime(file, (0, time.time() - 9 * DAY * seq))
+        live.run_streams({"traffic": topic}, warehouse)
+    assert rows_of(warehouse.live("traffic").read(), "street") == [("aged",), ("fresh",)]
+
+
+def test_the_greatest_seq_wins_between_merges_and_streams_in_either_order(spark, warehouse):
+    topic = warehouse.folder_topic("traffic")
+    load_live_table(traffic_table(spark, [traffic_row(seq=99, car=99)]), "traffic", warehouse)
+    for seq, merged, expected in [(1, True, 1), (3, False, 3), (2, True, 3), (5, True, 5), (4, False, 5)]:
+        if merged:
+            merge_messages(message_table(spark, [payload(traffic_row(car=seq))], seq), "traffic", warehouse)
+        else:
+            compact_table(warehouse.live("traffic"))
+            send(spark, topic, [traffic_row(car=seq)], seq)
+            live.run_streams({"traffic": topic}, warehouse)
+        assert rows_of(warehouse.live("traffic").read(), "car") == [(expected,)]
+
+
+def test_an_interrupted_stream_leaves_input_pending_and_resumes(spark, warehouse):
+    topics = {"traffic": warehouse.folder_topic("traffic", files_per_batch=1)}
+    for seq, street in enumerate("ab"):
+        send(spark, topics["traffic"], [traffic_row(street=street)], seq)
+    live.interrupt_streams(topics, warehouse)
+    assert warehouse.live("traffic").read().count() == 1
+    assert not list(Path(warehouse.checkpoint("live_traffic"), "commits").iterdir())
+    live.run_streams(topics, warehouse)
+    assert rows_of(warehouse.live("traffic").read(), "street") == [("a",), ("b",)]
+
+
 def test_a_late_message_joins_two_alerts(spark, warehouse):
     topic = warehouse.folder_topic("traffic")
     run = partial(runner.run_together, partial(spans.start_congestion_alerts, topic, warehouse))

@@ -14,13 +14,13 @@ text first, and sends every shard one packed row.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswind.llm import ngrams, tables, varints
@@ -65,6 +65,29 @@ class KatzModel:
     smoothing: Smoothing
     tokens_per_shard: int
 
+    def save(self, path: str) -> None:
+        """Write the model as four Parquet tables under a new folder, so that other applications can score with it."""
+        spark, lexicon = self.counts.sparkSession, self.lexicon.value
+        settings = {
+            "smoothing": {**asdict(self.smoothing), "discounts": self.smoothing.discounts.tolist()},
+            "sharding": [lexicon.shards, lexicon.tokens_per_share],
+            "tokens_per_shard": self.tokens_per_shard,
+        }
+        ranked = pa.table({"rank": np.arange(len(lexicon.hashes)), "word": lexicon.hashes, "n": lexicon.counts})
+        tables.store(self.counts, f"{path}/counts")
+        tables.store(self.contexts, f"{path}/contexts")
+        tables.store(spark.createDataFrame(ranked), f"{path}/lexicon")
+        tables.store(spark.createDataFrame(pa.Table.from_pylist([settings])), f"{path}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> KatzModel:
+        (settings,) = spark.read.parquet(f"{path}/settings").toArrow().to_pylist()
+        ranked = spark.read.parquet(f"{path}/lexicon").toArrow().sort_by("rank")
+        lexicon = ngrams.Lexicon(ranked["word"].to_numpy(), ranked["n"].to_numpy(), *settings["sharding"])
+        smoothing = Smoothing(np.array(settings["smoothing"].pop("discounts")), **settings["smoothing"])
+        counts, contexts = (spark.read.parquet(f"{path}/{name}") for name in ("counts", "contexts"))
+        return cls(counts, contexts, spark.sparkContext.broadcast(lexicon), smoothing, settings["tokens_per_shard"])
+
 
 def good_turing_discounts(frequencies: dict[int, int]) -> np.ndarray:
     """The factors for counts 0 to 6 and over, given how many n-grams have each count.

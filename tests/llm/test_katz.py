@@ -7,7 +7,7 @@ from functools import cache
 import pytest
 
 from crosswind.llm import queries
-from crosswind.llm.katz import fit_katz_model, good_turing_discounts
+from crosswind.llm.katz import KatzModel, fit_katz_model, good_turing_discounts
 from crosswind.llm.katz_scoring import score_documents
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, in_order, stored_rows, words_of
@@ -87,13 +87,14 @@ def test_discounts_free_as_much_as_there_are_singletons():
 
 
 @pytest.mark.parametrize(("order", "lexicon_size"), [(2, 1 << 20), (3, 12)])
-def test_scores_equal_the_definition_and_probabilities_sum_to_one(spark, order, lexicon_size):
+def test_scores_equal_the_definition_and_probabilities_sum_to_one(spark, tmp_path, order, lexicon_size):
     model = fit_katz_model(documents(spark, TRAINING), order, tokens_per_shard=1000, lexicon_size=lexicon_size)
     plain = PlainKatz([text for _, text in TRAINING], order)
     assert (model.smoothing.discounts[:, 1] < 1).all()
     scored = [*ODD_ROWS, *enumerate(map(zipf_text, range(280, 340)), 100)]
+    model.save(str(tmp_path))
 
-    found = rows_of(score_documents(documents(spark, scored), model))
+    found = rows_of(score_documents(documents(spark, scored), KatzModel.load(spark, str(tmp_path))))
 
     assert_same_scores(found, [plain.row(*row) for row in scored])
     vocabulary = list(plain.after[()])

@@ -86,7 +86,8 @@ def _furniture(elements: list[Element]) -> list[bool]:
         tag, place = element.tag, element.place
         in_article.append(in_article[element.parent] or tag.name in ("article", "main"))
         declared = tag.furniture or (not in_article[place] and (tag.name == "header" or "header" in tag.classes))
-        wraps = has_main[place] or (has_title[place] and 2 * chars[place] > chars[0])
+        share = chars[place] / (chars[0] or 1)
+        wraps = has_main[place] or (has_title[place] and share > 0.5) or (tag.name == "form" and share > 0.9)
         marks.append(marks[element.parent] or (declared and not wraps))
     return marks
 

@@ -16,7 +16,7 @@ from crosswind.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in none of the languages that ``lang`` gives examples of."""
+    """Drop texts that are null, have no letter, or fit no language that ``lang`` gives examples of clearly enough."""
     model = language.fit_language_model(docs.where(tables.in_other_folds(CLASSIFIER_FOLD)))
     return language.keep_identified(docs, model)
 

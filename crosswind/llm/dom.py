@@ -34,10 +34,13 @@ _ENDS["tr"] = {"tr", "td", "th"}
 # Tags, and words of classes, ids and roles, by which authors say that an element is not part of the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies copyright foot footer gdpr masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo recommended related replies reply share sidebar signup social sponsor sponsored
+    subscribe toolbar topbar trending widget""".split()
 )
+# A header with one of these words is that of the article rather than of the page.
+_ARTICLE_WORDS = frozenset("article content entry post section story".split())
 _STATE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 
 
@@ -47,6 +50,8 @@ class Tag(NamedTuple):
     classes: tuple[str, ...] = ()
     hidden: bool = False
     furniture: bool = False
+    header: bool = False
+    link: bool = False
 
 
 @dataclass(slots=True)
@@ -74,7 +79,8 @@ def _read_tag(source: str) -> Tag:
     hidden = name in _UNSHOWN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     is_empty = name in _WITHOUT_CONTENT or (source.endswith("/") and name not in _BLOCKS)
     furniture = name in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
-    return Tag(name, source.startswith("/"), classes, hidden and not is_empty, furniture)
+    header = (name == "header" or (name == "div" and "header" in words)) and words.isdisjoint(_ARTICLE_WORDS)
+    return Tag(name, source.startswith("/"), classes, hidden and not is_empty, furniture, header, "href" in attributes)
 
 
 class Page:
@@ -109,7 +115,7 @@ class Page:
 
     def _add_tag(self, tag: Tag) -> None:
         if tag.name == "a":
-            self._in_link = not tag.closes
+            self._in_link = tag.link
         if tag.name in ("br", "hr"):
             self._end_block()
         elif not tag.closes:
@@ -118,6 +124,8 @@ class Page:
         elif self._open_names[tag.name]:
             while self._close().tag.name != tag.name:
                 pass
+        elif tag.name == "p":
+            self._end_block()
 
     def _start(self, tag: Tag) -> None:
         if tag.name in _BLOCKS:

@@ -11,7 +11,9 @@ import xxhash
 
 from crosswind.llm.dom import Element, Page, Tag
 
-CONTAINER, SECTION, ARTICLE, TITLE, PROSE, STYLED_PROSE = "container", "section", "article", "h1", "prose", "styled"
+# The roles of nodes. The first four are named after their tags.
+ARTICLE, SECTION, TABLE, TITLE = "article", "section", "table", "h1"
+CONTAINER, PROSE, STYLED_PROSE = "container", "prose", "styled prose"
 
 # Siblings of these kinds are one node however many there are. Other siblings are told apart by their position.
 _RUNNING_TEXT = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
@@ -66,7 +68,7 @@ def _signature(tag: Tag) -> str:
 
 
 def _role(tag: Tag) -> str:
-    if tag.name in (SECTION, ARTICLE, TITLE):
+    if tag.name in (ARTICLE, SECTION, TABLE, TITLE):
         return tag.name
     if tag.name in _RUNNING_TEXT:
         return STYLED_PROSE if tag.classes else PROSE
@@ -85,7 +87,7 @@ def _furniture(elements: list[Element]) -> list[bool]:
     for element in elements[1:]:
         tag, place = element.tag, element.place
         in_article.append(in_article[element.parent] or tag.name in ("article", "main"))
-        declared = tag.furniture or (not in_article[place] and (tag.name == "header" or "header" in tag.classes))
+        declared = tag.furniture or (tag.header and not in_article[place])
         share = chars[place] / (chars[0] or 1)
         wraps = has_main[place] or (has_title[place] and share > 0.5) or (tag.name == "form" and share > 0.9)
         marks.append(marks[element.parent] or (declared and not wraps))
@@ -185,7 +187,7 @@ class PageTree:
             return None
         main = max(weights, key=weights.get)
         node = self._nodes[main]
-        is_container = node.role == ARTICLE or (node.role in (CONTAINER, SECTION) and node.branch_blocks >= 2)
+        is_container = node.role == ARTICLE or (node.role in (CONTAINER, SECTION, TABLE) and node.branch_blocks >= 2)
         return main if is_container and 2 * weights[main] > self._nodes[place].chars + sum(weights.values()) else None
 
     def _side_branches(self, place: int, main: int) -> list[int]:
@@ -194,18 +196,19 @@ class PageTree:
         title = next((child for child in siblings if self._titled[child] and not self._titled[main]), None)
 
         def belongs(child: int) -> bool:
-            follows_title = title is not None and child >= title
-            if follows_title and child < main:
+            node, follows_title = self._nodes[child], title is not None and child >= title
+            is_twin = node.twin == self._nodes[main].twin
+            if follows_title and (child < main or is_twin or node.role in (SECTION, TABLE)):
                 return True
-            if self._nodes[child].twin == self._nodes[main].twin:
-                return follows_title or self._continues(child, main)
-            return self._nodes[child].role in (PROSE, STYLED_PROSE) and not self._is_story(main)
+            if not self._is_story(main) and (self._is_story(child) or node.role in (PROSE, STYLED_PROSE)):
+                return True
+            return is_twin and self._continues(child, main)
 
         return [child for child in siblings if not belongs(child)]
 
     def _continues(self, twin: int, main: int) -> bool:
         """Whether a branch that looks like the main one from outside is another part of the same text."""
-        if self._nodes[main].role == CONTAINER and self._titled[main]:
+        if self._nodes[main].role in (CONTAINER, TABLE) and self._titled[main]:
             return False
         has_prose = [any(self._nodes[c].role == PROSE for c in self._children[place]) for place in (twin, main)]
         return has_prose[0] == has_prose[1] and self._weight[twin] >= _TWIN_SHARE * self._weight[main]

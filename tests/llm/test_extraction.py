@@ -86,6 +86,18 @@ def test_odd_pages(spark):
     assert_extracted(spark, cases)
 
 
+def test_no_part_of_an_article_is_lost_to_a_larger_branch(spark):
+    first, second = prose(1, 200), prose(2, 200)
+    body = f"<div class='body'><p>{first}<p>{second}</div>"
+    cases = {
+        f"{body}<div class='post'><h1>Title</h1><p>Short</div>": [first, second, "Title", "Short"],
+        f"<h1>Title</h1>{body}<table><tr><td>1<td>2</table><p class='end'>End": ["Title", first, second, *"12", "End"],
+        f"<div id=site-header><h1>Site</h1></div><h2 class=t><a name=top>Title</h2>{body}": ["Title", first, second],
+        f"<form>{body}</form>": [first, second],
+    }
+    assert_extracted(spark, [(None, source, "\n".join(blocks)) for source, blocks in cases.items()])
+
+
 def test_repeated_rows_and_null_ids_stay_and_no_pages_give_no_rows(spark):
     pages = spark.createDataFrame([(None, "//a.example", "<p>x")] * 2, "page_id long, url string, html string")
     assert rows_of(extraction.extract_main_text(pages)) == [(None, "//a.example", "x")] * 2
@@ -101,10 +113,11 @@ def test_repeated_rows_and_null_ids_stay_and_no_pages_give_no_rows(spark):
         ('<p title="a > b">1 < 2 and 3 > 2', ["1 < 2 and 3 > 2"]),
         ('a<span hidden>b</span>c<div style="display: none"><p>d</div><svg/>e<button>f</button>', ["ac", "e"]),
         ("<div>before<p>inside</p>after</div>", ["before", "inside", "after"]),
+        ("one</p>two", ["one", "two"]),
         ("kept<script>never closed", ["kept"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_blocks_of_malformed_markup(source, blocks):
     assert [text for _, text in Page(source).blocks] == blocks

@@ -66,7 +66,7 @@ def fit_language_model(
     """Train on ``text`` and ``lang`` of at most ``sample_rows`` rows, shared equally between the languages.
 
     Each sampled row gives an excerpt from a random place, so the sample is bounded in bytes too. Rows without a
-    language or without text teach nothing, and repeated rows count once. With no usable row the model knows no language.
+    language or without text teach nothing, and repeated rows count once. Without usable rows no language is known.
     """
     excerpts: dict[str, list[bytes]] = {}
     for row in _sample(labelled, sample_rows, seed).collect():

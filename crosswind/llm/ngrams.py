@@ -23,7 +23,7 @@ _SIGN_BIT = np.int64(-1 << 63)
 def tokenize(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts in a row, and their number per text.
 
-    A token is the negative hash of a word between ASCII white space, with A-Z lowered, or the boundary that ends a text.
+    A token is the negative hash of a word between ASCII white space, with A-Z lowered, or the boundary after a text.
     """
     tokens, lengths = [], []
     for part in text_slices([batch]):
@@ -100,7 +100,7 @@ class Lexicon:
         return order, shards[order]
 
     def deal(self, table: np.ndarray, length: int) -> pa.RecordBatch:
-        """One row for each ``shard``, holding its rows of a table whose first columns are n-grams of that ``length``."""
+        """One row per ``shard``, holding its rows of a table whose first columns are n-grams of that ``length``."""
         order, shards = self.shard_order(table[:length])
         used, sizes = np.unique(shards, return_counts=True)
         packed = varints.pack(table.take(order, axis=1), offsets_of(sizes))

@@ -72,9 +72,10 @@ def pack_documents(
 ) -> DataFrame:
     """One row for each piece of a document, with its ``ids`` and its place in a sequence of at most ``capacity`` ids.
 
-    ``start`` and ``length`` place the piece among the ``doc_tokens`` ids of its document; ``sequence_id`` and ``offset``
-    place it in a sequence, which has no gaps. Sequence ids are unique but not consecutive. Every row is packed, also
-    one that is repeated or has no id, and a null or empty text is just the end id. Other columns are ignored.
+    ``start`` and ``length`` place the piece among the ``doc_tokens`` ids of its document; ``sequence_id`` and
+    ``offset`` place it in a sequence, which has no gaps. Sequence ids are unique but not consecutive. Every row is
+    packed, also one that is repeated or has no id, and a null or empty text is just the end id. Pieces of equal length
+    are placed in the order read. Other columns are ignored.
     """
     numbered = cut_documents(docs, vocabulary, end_id, capacity).withColumn("piece", F.monotonically_increasing_id())
     # Storing the pieces fixes their numbers, so a task that is run again deals them into the same groups.

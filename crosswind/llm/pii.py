@@ -138,7 +138,7 @@ def fit_span_classifier(docs: DataFrame, sample_rows: int = 20_000, threshold: f
 
 
 def _train(classifier: SpanClassifier, votes: np.ndarray, features: np.ndarray, targets: np.ndarray) -> None:
-    """Fit in place by scaled gradient steps. Each span is also shown without its votes, so that its traits must learn."""
+    """Fit in place by scaled gradient steps. Each span is also shown without its votes, to train its traits."""
     votes, features, targets = np.vstack([votes, 0 * votes]), np.vstack([features, features]), np.tile(targets, 2)
     slots, width, penalty = features.ravel(), features.shape[1], 10.0
     start = classifier.vote_weights.copy()

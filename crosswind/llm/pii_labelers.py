@@ -21,9 +21,9 @@ _CONTEXT_CHARS = 40
 
 # Gazetteers: common names in English, German, French and Spanish, and beginnings and endings that mark a kind.
 _GIVEN_NAMES = """Alice Ana Andreas Anna Anne Antonio Barbara Bob Carlos Carmen Catherine Charles Daniel David Elizabeth
-    Emily Emma Francisco Hans Isabel James Jane Javier Jean Jennifer Jessica John Jose José Joseph Juan Julia Klaus Laura
-    Linda Lucia Manuel Maria Marie Mary María Michael Michel Monika Nathalie Patricia Paul Peter Philippe Pierre Richard
-    Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang""".split()
+    Emily Emma Francisco Hans Isabel James Jane Javier Jean Jennifer Jessica John Jose José Joseph Juan Julia Klaus
+    Laura Linda Lucia Manuel Maria Marie Mary María Michael Michel Monika Nathalie Patricia Paul Peter Philippe Pierre
+    Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang""".split()
 _FAMILY_NAMES = """Anderson Becker Bernard Brown Davis Doe Dubois Dupont Durand Fernandez Fischer Garcia García Gonzalez
     Johnson Jones Lopez López Martin Martinez Meyer Miller Moreau Müller Perez Petit Rodriguez Sanchez Schmidt Schneider
     Smith Taylor Wagner Weber Williams Wilson""".split()

@@ -106,7 +106,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, order: int = LANGU
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's main counts, whether it is too short or repetitive, whether it is kept, and the rules it breaks."""
+    """Each document's main counts, whether it is too short or repetitive, whether it is kept, and if not, why."""
     judged = _documents(spark, data_dir).select("doc_id", F.inline(F.array(quality_rules.verdict(F.col("text")))))
     counts = (f"measures.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
     base_failed = F.arrays_overlap("failed", F.lit([rule.name for rule in quality_rules.BASE_RULES]))

@@ -149,11 +149,11 @@ def roots_of(links: DataFrame, links_per_task: int = 250_000) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """For every row: ``doc_id``, ``fingerprint``, and the smallest id that near fingerprints lead to (``component_id``).
+    """For every row: ``doc_id``, ``fingerprint``, and the least id that near fingerprints lead to (``component_id``).
 
-    ``key`` is the row's ``document_key``, and ``leader`` that of the row which stands for its class. Null and empty texts
-    have fingerprint zero and are linked like any other. Repeated rows each give a row, and sharing an id links nothing.
-    A row without an id leads only a class in which no row has one. Other columns are ignored.
+    ``key`` is the row's ``document_key``, and ``leader`` that of the row which stands for its class. Null and empty
+    texts have fingerprint zero and are linked like any other. Repeated rows each give a row, and sharing an id links
+    nothing. A row without an id leads only a class in which no row has one. Other columns are ignored.
     """
     fingerprint = fingerprint_of(F.col("text"), shingle_words).alias("fingerprint")
     rows = tables.store(docs.select(tables.document_key(docs).alias("key"), fingerprint))

@@ -155,7 +155,9 @@ class PageTree:
 
         # Plain running text shares in the importance of what holds it, so a stock heading in an article survives.
         support = [composite[node.parent] if node.role in (PROSE, TITLE) else 0.0 for node in nodes]
-        self._important = [worth > 0 and max(worth, (worth + lent) / 2) >= threshold for worth, lent in zip(own, support)]
+        self._important = [
+            worth > 0 and max(worth, (worth + lent) / 2) >= threshold for worth, lent in zip(own, support)
+        ]
         self._titled = [node.role == TITLE and important for node, important in zip(nodes, self._important)]
         for place in range(len(nodes) - 1, 0, -1):
             self._titled[nodes[place].parent] |= self._titled[place]

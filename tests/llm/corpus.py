@@ -24,7 +24,7 @@ ODD_ROWS = [
     (2, ""),
     (3, " \t\n\x0b\x0c\r"),
     (4, "12 + 34"),
-    (5, "Ünï code  İß ΟΔΟΣ 日本語 😀\x00\x1c <|endoftext|> it's  \n\n é."),
+    (5, "Ünï\u00a0code  İß ΟΔΟΣ 日本語 😀\x00\x1c <|endoftext|> it's\u2003 \n\n e\u0301."),
     (6, prose(6, 120_000)),
     (None, prose(7)),
     (8, prose(8)),

@@ -26,7 +26,8 @@ def test_alignment_equals_the_textbook_recurrence():
     dice = random.Random(0)
     items, passages = ([dice.choices(range(5), k=dice.randint(1, most)) for _ in range(600)] for most in (12, 30))
     for item, passage, found in zip(items, passages, smith_waterman(pa.array(items), pa.array(passages)).to_pylist()):
-        assert found["score"] == cell_by_cell(item, passage) == cell_by_cell(item, passage[found["start"] : found["end"]])
+        assert found["score"] == cell_by_cell(item, passage)
+        assert found["score"] == cell_by_cell(item, passage[found["start"] : found["end"]])
 
 
 def around(words, before=100):

@@ -115,7 +115,7 @@ def test_repeated_rows_and_null_ids_stay_and_no_pages_give_no_rows(spark):
         ("<div>before<p>inside</p>after</div>", ["before", "inside", "after"]),
         ("one</p>two", ["one", "two"]),
         ("kept<script>never closed", ["kept"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
     ids=range(9),
 )
@@ -131,7 +131,7 @@ def test_unfinished_markup_takes_linear_time(piece):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/=\"' &x ", *"div p td a br svg body hidden <div> </div> <li> </p>".split()])))
+@given(st.lists(st.sampled_from([*"<>/=\"' &x\u00a0", *"div p td a br svg body hidden <div> </div> <li> </p>".split()])))
 def test_any_markup_gives_a_tree(pieces):
     nodes, blocks = page_nodes("".join(pieces), 0, True)
     assert all(node.parent < place for place, node in enumerate(nodes))
@@ -141,7 +141,8 @@ def test_any_markup_gives_a_tree(pieces):
 def test_the_sample_pages_give_their_articles(spark, sample_dir):
     def article(source):
         pieces = re.split(r"</?(?:h1|p|br)>", re.search(r"(?s)<article>(.*)</article>", source)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("</?b>", "", piece)).split()) for piece in pieces)))
+        blocks = (" ".join(html.unescape(re.sub("</?b>", "", piece)).split()) for piece in pieces)
+        return "\n".join(filter(None, blocks))
 
     pages = stored_rows(sample_dir, "pages", "page_id", "url", "html")
     expected = [(page_id, url, article(source), len(article(source))) for page_id, url, source in pages]

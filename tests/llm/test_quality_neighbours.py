@@ -40,7 +40,8 @@ def test_the_latent_space_is_that_of_an_exact_decomposition():
 
 def test_odd_rows_and_odd_labels(spark):
     examples = [(doc_id, junk(doc_id) if doc_id % 2 else prose(doc_id)) for doc_id in range(100, 180)]
-    marks = [(doc_id, 1 - doc_id % 2) for doc_id, _ in examples] * 2 + [(None, 0), (101, None), (999, 0), (1, 0), (2, 0)]
+    marks = [(doc_id, 1 - doc_id % 2) for doc_id, _ in examples] * 2
+    marks += [(None, 0), (101, None), (999, 0), (1, 0), (2, 0)]
     late_junk = prose(1, 100) + " " + " ".join(map(junk, range(40)))
     docs = documents(spark, [*examples, *examples, *ODD_ROWS, (50, late_junk)])
 

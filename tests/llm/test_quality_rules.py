@@ -25,7 +25,7 @@ def counted_by_hand(text):
 
 def test_counts_equal_a_count_by_hand(spark):
     dice = random.Random(0)
-    random_texts = ["".join(dice.choices("aaAb#😀   \n\n\r ", k=dice.randint(0, 40))) for _ in range(1500)]
+    random_texts = ["".join(dice.choices("aaAb#😀   \n\n\r\u00a0", k=dice.randint(0, 40))) for _ in range(1500)]
     rows = [*ODD_ROWS, *enumerate([*random_texts, "a a a", "a a a a", "a b c x a b c", "x" * 300_000], 100)]
     counts = documents(spark, rows).select("doc_id", F.inline(F.array(measures(F.col("text")))))
     assert rows_of(counts, "doc_id", *COUNTS) == in_order((doc_id, *counted_by_hand(text)) for doc_id, text in rows)
@@ -60,9 +60,10 @@ def test_the_table_of_rules_is_a_parameter(spark):
 
 
 def test_the_rules_are_one_pass_without_python_or_a_shuffle(spark, sample_dir):
-    plan = plan_of(spark.read.parquet(f"{sample_dir}/documents.parquet").select(verdict(F.col("text")).alias("verdict")))
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    plan = plan_of(docs.select(verdict(F.col("text")).alias("verdict")))
     assert not re.search("Python|Arrow|Pandas|Exchange|Generate", plan)
-    assert plan_of(queries.quality_verdicts(spark, sample_dir)).count("sort_array") == 1
+    assert plan_of(queries.quality_verdicts(spark, sample_dir)).count("split(") == 1
 
 
 def test_the_sample_verdicts(spark, sample_dir):

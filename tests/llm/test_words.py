@@ -10,7 +10,7 @@ from crosswind.llm.batches import bytes_of, text_slices
 from crosswind.llm.words import folded_words, spaced_words
 from tests.llm.corpus import words_of
 
-TEXTS = st.lists(st.none() | st.text("abAB éÉ\n\t\x0b\x00\x1c .1日😀", max_size=12), min_size=1, max_size=5)
+TEXTS = st.lists(st.none() | st.text("abAB éÉ\n\t\x0b\x00\x1c\u00a0.1日😀", max_size=12), min_size=1, max_size=5)
 quickly = settings(deadline=None, database=None)
 
 

@@ -21,7 +21,10 @@ from crosswind.vision.png import Decoder, decode_grey_png
 
 
 def camera_health(
-    captured_files: DataFrame, sites: DataFrame, make_detector: Callable[[], Detector], decode: Decoder = decode_grey_png
+    captured_files: DataFrame,
+    sites: DataFrame,
+    make_detector: Callable[[], Detector],
+    decode: Decoder = decode_grey_png,
 ) -> DataFrame:
     """Count each camera's captures by their first fault: unreadable, stale, without any vehicle, or else useful.
 

@@ -183,7 +183,7 @@ def reconcile_layers(traffic_messages: DataFrame) -> DataFrame:
 def site_freshness(
     sites: DataFrame, readings: Mapping[str, DataFrame], as_of: datetime, look_back: timedelta
 ) -> DataFrame:
-    """Per site and feed: ``live`` with a reading at most ``look_back`` before ``as_of``, else ``stale`` or ``never``."""
+    """Per site and feed: ``live`` with a reading since ``as_of`` less ``look_back``, else ``stale`` or ``never``."""
     now, taken = clock.wall_clock(as_of), F.col("execution_time")
     recent_rows = F.coalesce("recent_rows", F.lit(0))
     status = F.when(recent_rows > 0, "live").when(F.col("last_time").isNull(), "never").otherwise("stale")

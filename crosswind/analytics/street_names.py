@@ -20,9 +20,9 @@ def suggest_sites(coverage: DataFrame) -> DataFrame:
     """For each unlisted street of a :func:`site_coverage` report, the likeliest site and the kind of ``match``.
 
     Ignoring case and outer spaces, a street may equal a site, have one character more, less or different, have two
-    adjacent ones swapped, or continue it after an underscore. If only digits differ, the match is ``other_number``: such
-    a street is more likely a new site than a slip. Equally good sites go by code point order. Names are joined on their
-    shortened forms, never compared pair by pair. A street that resembles no site has nulls.
+    adjacent ones swapped, or continue it after an underscore. If only digits differ, the match is ``other_number``:
+    such a street is more likely a new site than a slip. Equally good sites go by code point order. Names are joined on
+    their shortened forms, never compared pair by pair. A street that resembles no site has nulls.
     """
     names = materialize(coverage.withColumn("name", F.lower(F.trim("street"))))
     unlisted = names.where(~F.col("listed"))

@@ -59,7 +59,8 @@ def anomalies(traffic: DataFrame, spreads: float = 6, min_readings: int = 8) ->
     counts = readings.groupBy(*peers, "score").agg(F.count("*").alias("weight"))
 
     score, usual, spread = F.col("score"), F.col("usual_score"), F.col("spread")
-    centred = with_percentiles(counts, peers, "score", {"usual_score": 50}).withColumn("deviation", F.abs(score - usual))
+    centred = with_percentiles(counts, peers, "score", {"usual_score": 50})
+    centred = centred.withColumn("deviation", F.abs(score - usual))
     unusual = with_percentiles(centred, peers, "deviation", {"spread": 50}).where(
         (F.col("group_size") >= min_readings) & (spread > 0) & (F.col("deviation") > spreads * spread)
     )

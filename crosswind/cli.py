@@ -25,7 +25,6 @@ from crosswind.plans import batch, health, ingest, predictions, serving, streams
 from crosswind.schemas import SITE, TableLayout, ddl
 from crosswind.session import build_session
 from crosswind.sources.keyed import ConnectorTable, on_parquet
-from crosswind.sources.tables import read_capture_folder
 from crosswind.sources.topics import KafkaTopic, Topic
 from crosswind.sources.warehouse import Warehouse
 from crosswind.sources.weather_client import http_clients
@@ -254,7 +253,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("daily", _daily)
     option("--day", required=True, type=date.fromisoformat)
-    option("--protect", action="store_true", help="fail rather than lose archived readings that the topic has forgotten")
+    option("--protect", action="store_true", help="fail rather than lose readings that the topic has forgotten")
     option("--received-since", type=datetime.fromisoformat, help="leave out the messages that arrived earlier")
 
     option = command("run-day", _run_day)

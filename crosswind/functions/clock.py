@@ -33,7 +33,7 @@ def wall_clock(time: datetime) -> Column:
 
 
 def local_time(zone: str, instant: datetime | None = None) -> datetime:
-    """What a zone's wall clock shows, in whole seconds, now or at an instant. An instant without an offset is in UTC."""
+    """What a zone's wall clock shows, in whole seconds, now or at an instant. One without an offset is in UTC."""
     instant = instant or datetime.now(timezone.utc)
     there = instant.replace(tzinfo=instant.tzinfo or timezone.utc).astimezone(ZoneInfo(zone))
     return there.replace(microsecond=0, tzinfo=None)

@@ -60,8 +60,8 @@ def compact_table(table: ParquetTable, file_bytes: int = 128 * 2**20) -> tuple[i
     stock = {partition_day(partition): day for partition, day in table.folder.inventory().items()}
     needed = {day: max(1, held.bytes // file_bytes) for day, held in stock.items()}
     splintered = {day for day, held in stock.items() if held.files > needed[day] or held.writes > 1}
-    repeats = table.versions(stock.keys() - splintered).groupBy("key_date", *table.layout.key).count().where("count > 1")
-    days = splintered | {day for (day,) in repeats.select("key_date").distinct().collect()}
+    keys = table.versions(stock.keys() - splintered).groupBy("key_date", *table.layout.key).count()
+    days = splintered | {day for (day,) in keys.where("count > 1").select("key_date").distinct().collect()}
 
     def fold(versions: DataFrame) -> DataFrame:
         files = {day: max(1, min(needed[day], stock[day].files - 1)) for day in days}

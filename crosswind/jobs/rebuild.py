@@ -26,7 +26,7 @@ _CQL_TYPES = {"string": "text", "timestamp_ntz": "timestamp"}
 
 
 def create_statement(layout: TableLayout, keyspace: str | None = None) -> str:
-    """The CQL that creates a serving table unless it exists. A partition holds one street's hour of day, or its year."""
+    """The CQL that creates a serving table unless it exists. A partition is a street's hour of day, or its year."""
     partition = [column for column in ("street", "execution_hour", "year") if column in layout.key]
     clustering = [column for column in layout.key if column not in partition]
     columns = "".join(f"    {name} {_CQL_TYPES.get(kind, kind)},\n" for name, kind in layout.columns.items())

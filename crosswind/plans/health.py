@@ -48,7 +48,8 @@ def site_freshness(
     street: str | None = None,
 ) -> DataFrame:
     """Whether each site's feeds are live by the clock of a zone, at an instant or, for None, right now."""
-    sites, readings = for_street(inputs.sites(spark, data_dir), street), inputs.of_each_feed(spark, data_dir, "readings")
+    sites = for_street(inputs.sites(spark, data_dir), street)
+    readings = inputs.of_each_feed(spark, data_dir, "readings")
     return feed_health.site_freshness(sites, readings, local_time(zone, instant), look_back)
 
 

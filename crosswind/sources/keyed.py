@@ -89,7 +89,7 @@ class ParquetTable:
         return keys.select(*self.layout.key, "newest.*", "outcome")
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Write only the rows whose key is not stored yet, for rows that never change and are offered again and again."""
+        """Write only the rows whose key is not stored yet, for rows that never change and are offered repeatedly."""
         if self.folder.partitions():
             days = [day for (day,) in rows.select(F.expr(self.layout.key_date).cast("date")).distinct().collect()]
             rows = rows.join(self.versions(days), list(self.layout.key), "left_anti")

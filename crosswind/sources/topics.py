@@ -101,7 +101,7 @@ class KafkaTopic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Turn Kafka records into messages whose ``seq`` follows the records' times, and within a millisecond their offsets.
+    """Turn Kafka records into messages whose ``seq`` follows their times, and within a millisecond their offsets.
 
     Offsets alone would let an old message of a long partition beat a new one of a short partition. ``seq`` is unique
     for up to 1024 partitions that each take up to 8192 messages in one millisecond.
@@ -109,8 +109,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     millisecond = F.unix_millis("timestamp") - _KAFKA_EPOCH_MILLIS
     too_many = F.raise_error(F.lit(f"a topic can have at most {_KAFKA_PARTITIONS} partitions"))
     partition = F.when(F.col("partition") < _KAFKA_PARTITIONS, F.col("partition")).otherwise(too_many)
+    moment = millisecond * _KAFKA_OFFSETS + F.col("offset") % _KAFKA_OFFSETS
     return records.select(
-        ((millisecond * _KAFKA_OFFSETS + F.col("offset") % _KAFKA_OFFSETS) * _KAFKA_PARTITIONS + partition).alias("seq"),
+        (moment * _KAFKA_PARTITIONS + partition).alias("seq"),
         F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
         F.col("value").cast("string").alias("payload"),
     )

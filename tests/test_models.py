@@ -109,7 +109,8 @@ def test_models_cope_with_nothing_to_learn(spark, first_day):
 
 def test_two_days_of_one_street_are_enough_to_learn_that_rain_persists(spark):
     first = datetime(2024, 12, 31)
-    hours = [(hour, "a") for hour in range(48)] + [(hour, street) for hour in range(48, 144) for street in "abcdefghijk"]
+    hours = [(hour, "a") for hour in range(48)]
+    hours += [(hour, street) for hour in range(48, 144) for street in "abcdefghijk"]
     spell = ["Rain"] * 6 + ["Clear"] * 11
     skies = [
         weather_row(first + timedelta(hours=hour), street, weather_main=spell[(hour + ord(street)) % len(spell)])

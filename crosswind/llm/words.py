@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from crosswind.llm.batches import SLICE_BYTES, bytes_of, offsets_of
+from crosswind.llm.batches import bytes_of, offsets_of
 
 _BASE = 0x9E3779B97F4A7C15
+_STRETCH = 1 << 15
 # Kana and the unified ideographs, which are written without spaces.
 _UNSPACED = (0x3040, 0x9FFF)
 
@@ -80,13 +82,21 @@ def word_bounds(
 
 
 def _hashed(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, per_text: np.ndarray) -> Words:
-    """Hash every word as a polynomial of its symbols, which is a difference of two running sums."""
-    powers, inverses = _usual_powers() if len(symbols) <= SLICE_BYTES else _powers(len(symbols))
+    """Hash the words a stretch at a time, so that a very long text needs little more memory than itself."""
+    polynomials = np.empty(len(starts), np.uint64)
+    for first, stop in pairwise(np.unique(np.searchsorted(starts, np.arange(0, len(symbols) + _STRETCH, _STRETCH)))):
+        origin, part = starts[first], slice(first, stop)
+        polynomials[part] = _polynomials(symbols[origin : ends[stop - 1]], starts[part] - origin, ends[part] - origin)
+    return Words(scramble(scramble(polynomials) + (ends - starts)), starts, ends, per_text)
+
+
+def _polynomials(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each word as a polynomial of its symbols, which is a difference of two running sums."""
+    powers, inverses = _usual_powers() if len(symbols) <= 2 * _STRETCH else _powers(len(symbols))
     running = np.zeros(len(symbols) + 1, np.uint64)
     np.multiply(symbols, powers[: len(symbols)], out=running[1:])
     np.cumsum(running, out=running)
-    polynomials = (running[ends] - running[starts]) * inverses[starts]
-    return Words(scramble(scramble(polynomials) + (ends - starts)), starts, ends, per_text)
+    return (running[ends] - running[starts]) * inverses[starts]
 
 
 def _powers(count: int) -> list[np.ndarray]:
@@ -95,7 +105,7 @@ def _powers(count: int) -> list[np.ndarray]:
 
 @cache
 def _usual_powers() -> list[np.ndarray]:
-    return _powers(SLICE_BYTES)
+    return _powers(2 * _STRETCH)
 
 
 @cache

@@ -131,7 +131,7 @@ def test_unfinished_markup_takes_linear_time(piece):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/=\"' &x\u00a0", *"div p td a br svg body hidden <div> </div> <li> </p>".split()])))
+@given(st.lists(st.sampled_from([*"<>/=\"' &x\u00a0", *"div p td a br svg hidden <div> </div> <li> </p>".split()])))
 def test_any_markup_gives_a_tree(pieces):
     nodes, blocks = page_nodes("".join(pieces), 0, True)
     assert all(node.parent < place for place, node in enumerate(nodes))

@@ -7,7 +7,8 @@ from tokenizers import Tokenizer, models
 from crosswind.llm import queries
 from crosswind.llm.tokens import Encoder, vocabulary_path
 
-PIECES = [*"aZé'sß1.,!?#%  \n\n\t\r\x00\x1c\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000\u0301Σ日😀", "<|endoftext|>", "'ll"]
+PIECES = [*"aZé'sß1.,!?#%  \n\n\t\r\x00\x1c\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000\u0301Σ日😀"]
+PIECES += ["<|endoftext|>", "'ll"]
 
 
 @pytest.fixture(scope="module", params=[queries.PACKING_VOCABULARY, queries.RECORD_VOCABULARY])

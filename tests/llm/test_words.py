@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from crosswind.llm import varints
 from crosswind.llm.batches import bytes_of, text_slices
 from crosswind.llm.words import folded_words, spaced_words
-from tests.llm.corpus import words_of
+from tests.llm.corpus import prose, words_of
 
 TEXTS = st.lists(st.none() | st.text("abAB éÉ\n\t\x0b\x00\x1c\u00a0.1日😀", max_size=12), min_size=1, max_size=5)
 quickly = settings(deadline=None, database=None)
@@ -43,6 +43,11 @@ def test_integers_survive_packing(rows, data):
     assert np.array_equal(unpacked, columns) and np.array_equal(found_offsets, offsets)
 
 
+def test_a_word_has_one_hash_wherever_it_lies_in_a_long_text():
+    texts = [f"{prose(1, 40_000)} {'x' * 100_000}", " " * 100_000, f"{'x' * 100_000} {'x' * 99_999}y {prose(2)}"]
+    assert_same_words(spaced_words(*bytes_of(pa.array(texts))), list(map(words_of, texts)))
+
+
 def test_slices_are_bounded_but_never_cut_a_text():
     batch = pa.record_batch({"text": ["ab", None, "cd", "e", "very long", "f"]})
     assert [part["text"].to_pylist() for part in text_slices([batch], 4)] == [

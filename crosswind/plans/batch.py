@@ -124,7 +124,8 @@ def live_table_compaction(spark: SparkSession, data_dir: str, feed: str = "traff
     """Fill a live table batch by batch, as a stream does, and compact it; return it with its number of files."""
     warehouse = Warehouse.temporary(spark)
     readings = keyed(read_table(spark, data_dir, f"{feed}_readings"))
-    cuts = readings.approxQuantile("seq", [batch / batches for batch in range(1, batches)], 0.001)
+    shares = [batch / batches for batch in range(1, batches)]
+    cuts = readings.select("seq").distinct().approxQuantile("seq", shares, 0.001)
     reached = [F.lit(True), *[F.col("seq") > int(cut) for cut in cuts], F.lit(False)]
     for this, following in pairwise(reached):
         maintenance.load_live_table(readings.where(this & ~following), feed, warehouse)

@@ -6,6 +6,7 @@ Four strict patterns give spans that are certain. Looser patterns give candidate
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*CERTAIN_KINDS, "ssn", "secret", "name", "address")
+KINDS = (*CERTAIN_KINDS, "ssn", "iban", "secret", "name", "address")
 
 _CONTEXT_CHARS = 40
 
@@ -41,6 +42,7 @@ _CUES = {
     "card": "amex card carte credit debit karte mastercard tarjeta visa",
     "phone": "appelez call cell fax mobile phone tel telefon telephone teléfono tél téléphone",
     "ssn": "security social ssn",
+    "iban": "account bank compte cuenta iban konto",
     "secret": "apikey bearer key passwd password pwd secret token",
     "name": " ".join([*_TITLES, "name regards signed sincerely"]).lower(),
     "address": "address deliver home live lives ship",
@@ -66,6 +68,13 @@ def _is_ip(value: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in value.split("."))
 
 
+def _is_any_ip(value: str) -> bool:
+    try:
+        return bool(ipaddress.IPv6Address(value)) if ":" in value else _is_ip(value)
+    except ValueError:
+        return False
+
+
 def _is_card(value: str) -> bool:
     digits = _digits(value)
     luhn = (sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits)))
@@ -80,6 +89,11 @@ def _is_ssn(value: str) -> bool:
     return not re.match(r"000|666|9|...-00|...-..-0000", value)
 
 
+def _is_iban(value: str) -> bool:
+    compact = value.replace(" ", "")
+    return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97 == 1
+
+
 _LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 
@@ -112,6 +126,8 @@ class _Finder(NamedTuple):
 _AT, _DOT = r" ?[(\[](?:at|AT)[)\]] ?", r"(?: ?[(\[](?:dot|DOT)[)\]] ?|\.)"
 _NATIONAL_PHONE = r"(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{3,4}[ .-]?[0-9]{4}|0[0-9](?:[ .][0-9]{2}){4}"
 _SSN = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
+_IPV6 = r"(?:[0-9A-Fa-f]{1,4}:){2}[0-9A-Fa-f:]{1,30}[0-9A-Fa-f]"
+_IBAN = r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9]{1,3})?"
 _ASSIGNMENT = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)["']? ?[:=] ?["']?"""
 _CAPITALIZED = r"[A-ZÀ-Þ][a-zß-ÿ]{1,20}"
 _FULL_NAME = rf"(?:{'|'.join(_GIVEN_NAMES)}) (?:[A-Z]\. )?{_CAPITALIZED}"
@@ -126,6 +142,9 @@ _FINDERS = (
     _Finder("email", False, _AT, _matches(rf"\b[\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,4}}")),
     _Finder("card", False, r"(?:[0-9][ -]?){16}", _matches(r"\b[0-9]{4}(?:[ -]?[0-9]{4}){3}\b")),
     _Finder("phone", False, _NATIONAL_PHONE, _matches(rf"(?<![\w.-])(?:{_NATIONAL_PHONE})(?![ .-]?[0-9]|\w)")),
+    _Finder("phone", False, r"\+[0-9]", _matches(rf"\+[0-9]{{1,3}}[ .-]?(?:{_NATIONAL_PHONE})\b")),
+    _Finder("ip", False, _IPV6, _matches(rf"(?<![\w:]){_IPV6}(?![\w:])")),
+    _Finder("iban", False, _IBAN, _matches(rf"\b{_IBAN}\b")),
     _Finder("ssn", False, _SSN, _matches(rf"(?<![\w-]){_SSN}(?![\w-])")),
     _Finder("secret", False, _ASSIGNMENT, _matches(rf"""{_ASSIGNMENT}([^\s"']{{5,}}[^\s"'.,;])""")),
     _Finder("secret", False, "|".join(_KEY_PREFIXES), _matches(rf"\b(?:{'|'.join(_KEY_PREFIXES)})[\w-]{{16,}}")),
@@ -166,7 +185,7 @@ _LAYOUTS = {
     "ssn": _SSN,
     "address": _ADDRESS,
 }
-_CHECKS = {"ip": _is_ip, "card": _is_card, "ssn": _is_ssn}
+_CHECKS = {"ip": _is_any_ip, "card": _is_card, "ssn": _is_ssn, "iban": _is_iban}
 
 
 def usual_layout(span: Candidate) -> int:

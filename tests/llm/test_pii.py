@@ -20,6 +20,8 @@ REDACTIONS = {
     "host 192.0.2.7, card 4111 1111 1111 1111, +1 (555) 555-0100": "host [IP], card [CARD], [PHONE]",
     "mail jo [at] example [dot] org today": "mail [EMAIL] today",
     "please call (555) 555-0101 now": "please call [PHONE] now",
+    "+1 (555) 555-0103 192.0.2.200 2001:db8::1": "[PHONE] [IP] [IP]",
+    "pay to GB82 WEST 1234 5698 7654 32": "pay to [IBAN]",
     "my SSN is 123-45-6789": "my SSN is [SSN]",
     'password = "x9fk27qpz1"': 'password = "[SECRET]"',
     "Dear Jane Doe, you live at 12 Example Street": "Dear [NAME], you live at [ADDRESS]",
@@ -28,7 +30,7 @@ REDACTIONS = {
 }
 HARMLESS = [
     "order 555-555-0102 and serial 4111111111111112",
-    "version 300.1.2.3 of 2025-01-06, pages 100-200",
+    "version 300.1.2.3 of 2025-01-06 12:30:45, pages 100-200",
     "password: required",
     "the John Miller Foundation",
 ]

@@ -92,10 +92,10 @@ def write_records(docs: DataFrame, path: str, vocabulary: str, end_id: int, shar
             yield from zip(batch["doc_id"].to_pylist(), np.split(narrow, offsets[1:-1]))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = encode(batches)
+        documents, task = encode(batches), TaskContext.get().partitionId()
         for part, first in enumerate(documents):
-            shard = _write_shard(address, chain([first], documents), shard_bytes)
-            yield pa.RecordBatch.from_pylist([{"task": TaskContext.get().partitionId(), "part": part, **shard}])
+            shard = _write_shard(address, f"shard-{task:05}-{part:03}", chain([first], documents), shard_bytes)
+            yield pa.RecordBatch.from_pylist([{"task": task, "part": part, **shard}])
 
     rows = docs.select(tables.doc_id(), F.col("text").cast("string"))
     # The last two keys let the ranges divide an id, and even one row, that is repeated very often.
@@ -112,10 +112,10 @@ def _address(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def _write_shard(address: str, documents: Iterator[Document], shard_bytes: int) -> dict[str, str | int]:
+def _write_shard(address: str, prefix: str, documents: Iterator[Document], shard_bytes: int) -> dict[str, str | int]:
     """Write documents until they run out or the shard is full."""
     system, folder = FileSystem.from_uri(address)
-    name = f"shard-{uuid.uuid4().hex}"
+    name = f"{prefix}-{uuid.uuid4().hex}"
     index, offset, n_tokens = bytearray(), 0, 0
     with system.open_output_stream(f"{folder}/{name}.records", buffer_size=1 << 20) as output:
         for doc_id, ids in documents:

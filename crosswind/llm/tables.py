@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,12 @@ FOLDS = 5
 MAX_BROADCAST_KEYS = 500_000
 
 _SMALL_BYTES_PER_CORE = 4 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # A stored table outlives any executor, so the shuffle files behind it can go as soon as it is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+}
 # Rows can be megabytes long, so the writer looks at its buffer from the first row on and keeps it small.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
 
@@ -29,18 +36,14 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write rows to a new folder, by default in the shared space, and read them back.
-
-    The table outlives any executor, so Spark is told to release the shuffle files behind it as soon as it is written.
-    """
+    """Write rows to a new folder, by default in the shared space, and read them back."""
     spark = rows.sparkSession
     path = path or f"{scratch_folder(spark, 'corpus')}/rows"
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in _WHILE_STORING.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

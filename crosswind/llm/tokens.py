@@ -67,6 +67,7 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by ``end_id``, and their offsets. Null texts are empty."""
         encoded = self._encode_by_words(texts) if self._by_words else self._encode_whole(texts.fill_null(""))
+        pa.default_memory_pool().release_unused()
         offsets = encoded.offsets.to_numpy()
         ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
         return ids.astype(ID_TYPE, copy=False), offsets + np.arange(len(offsets))

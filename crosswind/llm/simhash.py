@@ -31,6 +31,7 @@ MAX_DISTANCE = 3
 
 # After the third cut, 53 bits are fixed, so at most 2048 different fingerprints can share a bucket.
 _SEGMENT_BITS = (32, 16, 8)
+_BITS_OF_BYTES = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 _BUCKET = ["mask", "bits"]
 _LINK = "node bigint, root bigint"
 
@@ -56,14 +57,14 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     owners, bounds = owners_of(n_shingles), offsets_of(n_shingles)
     firsts = np.arange(len(owners)) + (offsets_of(n_words) - bounds)[owners]
     stops = places[firsts + np.minimum(n_words, shingle_words)[owners]] - 1
-    shingles = [spaced[start:stop] for start, stop in zip(places[firsts].tolist(), stops.tolist())]
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, len(shingles))
-
-    fingerprints, worded = np.zeros(len(texts), np.uint64), np.flatnonzero(n_shingles)
-    for bit in range(64):
-        votes = np.add.reduceat((hashes >> bit) & 1, bounds[worded])
-        fingerprints[worded] |= (2 * votes > n_shingles[worded]).astype(np.uint64) << bit
-    return pa.array(fingerprints.view(np.int64))
+    shingles = map(spaced.__getitem__, map(slice, places[firsts].data, stops.data))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(owners))
+
+    # Counting the values of a byte gives the votes of its eight bits at once.
+    cells = (owners * 256 + byte for byte in hashes.view(np.uint8).reshape(-1, 8).T)
+    by_byte = (np.bincount(cell, minlength=len(texts) * 256) for cell in cells)
+    votes = np.hstack([counts.reshape(-1, 256) @ _BITS_OF_BYTES for counts in by_byte])
+    return pa.array(np.packbits(2 * votes > n_shingles[:, None], bitorder="little").view("<i8"))
 
 
 def _variants(rows: DataFrame, width: int) -> DataFrame:

@@ -62,23 +62,44 @@ def _count(items: Column, test: Callable[[Column], Column]) -> Column:
     return F.size(F.filter(items, test))
 
 
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. They must sort by it, which makes such items neighbours."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
+            return (key(F.get(ordered, rank - 1)) == key(item)) | (key(F.get(ordered, rank + 1)) == key(item))
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(items), among)
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Sorting makes equal windows neighbours."""
+    """How many words lie in a window that occurs more than once.
+
+    Windows are first sorted as numbers, a hash above their place. Only those with equal hashes are compared as text.
+    """
+
+    def window(place: Column) -> list[Column]:
+        return [words[place + step] for step in range(_REPEAT_WINDOW)]
+
+    def as_number(place: Column) -> Column:
+        return F.shiftleft(F.hash(*window(place)).cast("bigint"), 32) + place
 
-    def window(place: Column) -> Column:
-        text = F.concat_ws(" ", *(words[place + step] for step in range(_REPEAT_WINDOW)))
-        return F.struct(text.alias("text"), place.alias("place"))
+    def as_text(number: Column) -> Column:
+        place = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(place)).alias("text"), place.alias("place"))
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(one: Column, rank: Column) -> Column:
-            return (F.get(ordered, rank - 1)["text"] == one["text"]) | (F.get(ordered, rank + 1)["text"] == one["text"])
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), as_number)
+    suspects = F.transform(_with_twins(numbers, lambda number: F.shiftright(number, 32)), as_text)
+    places = _with_twins(suspects, lambda suspect: suspect["text"])["place"]
+    covered = F.flatten(F.transform(places, lambda place: F.sequence(place, place + (_REPEAT_WINDOW - 1))))
+    return F.when(F.size(words) > _REPEAT_WINDOW, F.size(F.array_distinct(covered))).otherwise(0)
 
-        places = F.filter(ordered, has_twin)["place"]
-        spans = F.transform(places, lambda place: F.sequence(place, place + (_REPEAT_WINDOW - 1)))
-        return F.size(F.array_distinct(F.flatten(spans)))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), window)
-    return F.when(F.size(words) > _REPEAT_WINDOW, _let(F.sort_array(windows), covered)).otherwise(0)
+def _lacks_lower_case(word: Column) -> Column:
+    # Most words begin with a small letter, which a comparison shows much faster than a pattern.
+    return ~word.between("a", "zz") & ~word.rlike(r"\p{Ll}")
 
 
 def measures(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
@@ -105,7 +126,7 @@ def measures(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
             }
             return F.struct(*(count.cast("bigint").alias(name) for name, count in named.items()))
 
-        return _let(F.filter(words, lambda word: ~word.rlike(r"\p{Ll}")), with_odd_words)
+        return _let(F.filter(words, _lacks_lower_case), with_odd_words)
 
     all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crosswind.functions.columns import look_up
 from crosswind.operators import panels
 from crosswind.operators.readings import latest_by_key
-from crosswind.sources.keyed import VERSION, ParquetTable, partition_day
+from crosswind.sources.keyed import VERSION, ParquetTable, day_partitions, partition_day
 from crosswind.sources.partitioned import PartitionedFolder
 from crosswind.sources.scratch import materialize
 from crosswind.sources.warehouse import Warehouse
@@ -47,5 +47,6 @@ def _daily_summary(table: ParquetTable, summarize: Callable[[DataFrame], DataFra
     current = {partition_day(name): stock.fingerprint for name, stock in table.folder.inventory().items()}
     summarized = dict(summary.read().groupBy("key_date").agg(F.max("fingerprint")).collect())
     if changed := {day: fingerprint for day, fingerprint in current.items() if summarized.get(day) != fingerprint}:
-        summary.replace(summarize(table.versions(changed)).withColumn("fingerprint", look_up("key_date", changed)))
-    return summary.read(table.folder.partitions())
+        days = summarize(table.versions(changed)).withColumn("fingerprint", look_up("key_date", changed))
+        summary.replace(days.hint("rebalance", "key_date"))
+    return summary.read(day_partitions(current))

@@ -7,7 +7,7 @@ from crosswind.cli import main
 from crosswind.jobs.maintenance import load_live_table
 from crosswind.plans.definitions import sql_definition
 from crosswind.sources.tables import read_table
-from tests.builders import picture, table, traffic_row, traffic_table
+from tests.builders import NOON, picture, table, traffic_row, traffic_table
 from tests.compare import assert_same_table, rows_of, run_sql
 
 
@@ -97,3 +97,25 @@ def test_table_definitions_carry_the_chosen_names(spark, warehouse, capsys):
 def test_the_daily_job_must_be_told_its_day(warehouse):
     with pytest.raises(SystemExit):
         main(["daily", "--warehouse", warehouse.root])
+
+
+def test_a_logged_day_is_run_and_then_kept_up(spark, warehouse, tmp_path, capsys):
+    frames = [{"frame_id": at, "street": street, "captured_at": NOON} for at, street in enumerate("aA")]
+    table(spark, "sites", [{"street": "a"}]).write.parquet(f"{tmp_path}/sites")
+    table(spark, "frame_detections", frames).write.parquet(f"{tmp_path}/detections")
+    table(spark, "weather_responses", []).write.parquet(f"{tmp_path}/responses")
+    spark.sql("SELECT 'A' AS old_street, 'a' AS new_street").write.parquet(f"{tmp_path}/renames")
+    logs = " ".join(f"--{name} {tmp_path}/{name}" for name in ("sites", "detections", "responses"))
+
+    for command in [
+        f"run-day --day 2025-01-06 {logs} --output {tmp_path}/panels",
+        f"merge-streets --feed traffic --renames {tmp_path}/renames",
+        # The topic still has the old id, which a rebuild brings back and a second merge removes again.
+        "rebuild",
+        f"merge-streets --feed traffic --renames {tmp_path}/renames",
+        "compact --feed traffic",
+    ]:
+        main([*command.split(), "--warehouse", warehouse.root])
+
+    assert rows_of(warehouse.live("traffic").versions(), "street", "seq") == [("a", 1)]
+    assert "before, 1 after" in capsys.readouterr().out

@@ -1,42 +1,54 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 Each step is an aggregate and a join, so no component has to fit into a task, and chains shrink by a factor in every
-pass instead of by one link.
+pass instead of by one link. The links of a large component gather on its smallest node, so such keys are spread.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosswind.operators.skew import ROWS_PER_LANE, spread_join
 from crosswind.sources.scratch import materialize
 
+_Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
+
 
-def connected_components(links: DataFrame, graph: str) -> DataFrame:
+def connected_components(links: DataFrame, graph: str, links_per_task: int = ROWS_PER_LANE) -> DataFrame:
     """Give the smallest node of its component (``root``) for every linked ``node`` that is not such a root itself.
 
     ``links`` join ``node`` to a smaller ``root``. The column named by ``graph`` tells independent graphs apart.
     """
     links = materialize(links.select(graph, "node", "root"))
     while not _only_stars(links, graph):
-        links = materialize(_small_star(_large_star(links, graph), graph))
+        # Among fewer links than one task takes, there is no large key to look for.
+        join = partial(spread_join, rows_per_lane=links_per_task) if links.count() > links_per_task else _plain_join
+        links = materialize(_small_star(_large_star(links, graph, join), graph, join))
     return links
 
 
+def _plain_join(rows: DataFrame, facts: DataFrame, on: list[str], how: str) -> DataFrame:
+    return rows.join(facts, on, how)
+
+
 def _least_roots(links: DataFrame, graph: str, of: str) -> DataFrame:
     return links.groupBy(graph, F.col("node").alias(of)).agg(F.min("root").alias("least"))
 
 
-def _large_star(links: DataFrame, graph: str) -> DataFrame:
+def _large_star(links: DataFrame, graph: str, join: _Join) -> DataFrame:
     """Move the small end of every link on to the smallest node that it is linked to in turn."""
-    onward = links.join(_least_roots(links, graph, "root"), [graph, "root"], "left")
+    onward = join(links, _least_roots(links, graph, "root"), [graph, "root"], "left")
     return onward.select(graph, "node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(links: DataFrame, graph: str) -> DataFrame:
+def _small_star(links: DataFrame, graph: str, join: _Join) -> DataFrame:
     """Leave each node its smallest root only, and hang its other roots under that one."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    with_least = links.join(_least_roots(links, graph, "node"), [graph, "node"])
+    with_least = join(links, _least_roots(links, graph, "node"), [graph, "node"], "inner")
     return with_least.select(graph, moved.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -1,7 +1,6 @@
 """The properties of the plans that let them scale, which results on small tables would not reveal."""
 
 import re
-from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
@@ -22,17 +21,7 @@ from crosswind.sources.lake import read_hours
 from crosswind.sources.tables import read_table
 from tests.builders import NOON, traffic_row, traffic_table
 from tests.compare import assert_same_table, plan_of, rows_of, run_sql
-
-
-@contextmanager
-def settings(spark, values):
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
+from tests.sessions import settings
 
 
 @pytest.mark.parametrize("query", [serving.live_traffic, serving.latest_weather, serving.vehicle_mix])

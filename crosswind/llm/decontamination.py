@@ -4,7 +4,8 @@ Items are cut into overlapping parts, and the word n-grams of a part that are un
 Passages of the corpus are joined to parts on a shared seed, and each pair is scored by Smith-Waterman alignment.
 
 Only a Bloom filter of bounded size is broadcast. It spares the join the passages that cannot match, and a benchmark
-too large for it costs time but changes no result. Equal passages are aligned once, however many documents hold them.
+too large for it costs time but changes no result. Equal passages are aligned once, however many documents hold them,
+and the documents of a very common passage are spread over many tasks to learn the outcome.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from crosswind.llm import tables
 from crosswind.llm.alignment import MATCH, smith_waterman
 from crosswind.llm.batches import offsets_of, text_slices
 from crosswind.llm.words import folded_words, hash_together, windows
+from crosswind.operators.skew import ROWS_PER_LANE, spread_join
 
 PART_WORDS = 64
 
@@ -152,6 +154,7 @@ def find_leaks(
     max_chance: float = 1e-7,
     min_similarity: float = 0.5,
     sure_words: int = 13,
+    rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
     """The best alignment of each document (``key``) with each item (``item_id``) that it holds a copy of.
 
@@ -160,7 +163,7 @@ def find_leaks(
     ``min_similarity`` or the score of ``sure_words`` exact words. It covers words ``start_word`` up to ``end_word``.
 
     Null texts, and texts and items of fewer than ``seed_words`` words, match nothing. Repeated rows count once, null
-    ids are kept, ties go to the earliest place, and other columns are ignored.
+    ids are kept, ties go to the earliest place, and other columns are ignored. ``rows_per_lane`` changes no result.
     """
     items = tables.store(_item_parts(benchmark, seed_words))
     parts = items.drop("item_id").distinct()
@@ -182,18 +185,20 @@ def find_leaks(
     copies = aligned.where((F.col("similarity") >= min_similarity) | (F.col("score") >= MATCH * sure_words))
 
     places = passages.select("passage", "key", "first_word").distinct()
-    leaks = copies.join(items.select("part", "item_id"), "part").join(places, "passage")
+    copied_items = copies.join(items.select("part", "item_id"), "part")
+    leaks = spread_join(places, copied_items, ["passage"], rows_per_lane=rows_per_lane)
     start, end = ((F.col("first_word") + F.col(edge)).alias(f"{edge}_word") for edge in ("start", "end"))
     best = F.min(F.struct((-F.col("score")).alias("rank"), start, end, "score", "similarity")).alias("best")
     return leaks.groupBy("key", "item_id").agg(best).select("key", "item_id", "best.*").drop("rank")
 
 
-def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
+def contamination_report(docs: DataFrame, leaks: DataFrame, rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
     """For every row: ``doc_id``, whether it is ``contaminated``, by how many items, and the best of its leaks."""
     leak = ["item_id", "score", "similarity", "start_word", "end_word"]
     best = F.min(F.struct((-F.col("score")).alias("rank"), *leak)).alias("best")
     by_document = leaks.groupBy("key").agg(F.count("*").alias("n_items"), best)
-    rows = docs.select(tables.document_key(docs).alias("key")).join(by_document, "key", "left").fillna({"n_items": 0})
+    keys = tables.store(docs.select(tables.document_key(docs).alias("key")))
+    rows = spread_join(keys, by_document, ["key"], "left", rows_per_lane=rows_per_lane).fillna({"n_items": 0})
     contaminated = (F.col("n_items") > 0).alias("contaminated")
     return rows.select("key.doc_id", contaminated, "n_items", *(f"best.{name}" for name in leak))
 

@@ -5,7 +5,7 @@ laid out alike and says the same on every page is template; one whose children o
 variety are measured as entropies.
 
 The tree is a table of nodes, built by partial aggregates, so no host has to fit into a task. Pruning is decided once
-for each distinct page layout and joined back to the pages.
+for each distinct page layout and joined back to the pages. A large site or a common layout is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from crosswind.llm import tables
 from crosswind.llm.batches import text_slices
 from crosswind.llm.style_nodes import PageTree, RatedNode, distinct_contents, page_nodes
+from crosswind.operators.skew import spread_join
 
 # With each further style of a node, this share of the say stays with its content rather than its presentation.
 ATTENUATION = 0.9
@@ -89,7 +90,7 @@ def site_style_tree(parsed: DataFrame) -> DataFrame:
     main = F.max(F.struct("distinct_size", "spread"))["spread"]
     sites = tree.groupBy("site").agg(F.log(F.max("pages") + PRIOR_PAGES).alias("widest"), main.alias("main_spread"))
     content = F.try_divide(F.col("widest") - F.col("spread"), F.col("widest") - F.col("main_spread"))
-    rated = tree.join(sites, "site").withColumn("content", F.least(content, F.lit(1.0)))
+    rated = spread_join(tree, sites, ["site"]).withColumn("content", F.least(content, F.lit(1.0)))
     return rated.select("site", "node", "pages", "presentation", "content", *_SIZES)
 
 
@@ -108,16 +109,21 @@ def _prunings(parsed: DataFrame, tree: DataFrame, threshold: float) -> DataFrame
     return layouts.select("layout", prune("nodes.rated").alias("kept"))
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.6, trust_markup: bool = True) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, threshold: float = 0.6, trust_markup: bool = True, pages_per_lane: int = 20_000
+) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` of the blocks of ``html`` that reach that importance, one to a line.
 
     With ``trust_markup``, nodes that their tag or class declares to be menus, adverts, comments and the like have no
     importance, which entropy cannot show where they vary or the site has few pages.
 
     Every row gives one row, repeated ones too, and a null page or one without main text gives the empty text. A page
-    whose URL has no host is a site of its own. Other columns are ignored.
+    whose URL has no host is a site of its own. Other columns are ignored. ``pages_per_lane`` is about how many pages
+    of one layout a task prunes; it changes no result.
     """
     parsed = tables.store(parse_pages(pages, trust_markup))
     prunings = tables.store(_prunings(parsed, site_style_tree(parsed), threshold))
     blocks = F.filter("blocks", lambda block: F.col("kept")[block["place"]])
-    return parsed.join(prunings, "layout").select("page_id", "url", F.array_join(blocks["text"], "\n").alias("text"))
+    texts = parsed.select("page_id", "url", "layout", "blocks")
+    pruned = spread_join(texts, prunings, ["layout"], rows_per_lane=pages_per_lane)
+    return pruned.select("page_id", "url", F.array_join(blocks["text"], "\n").alias("text"))

@@ -5,7 +5,7 @@ is indexed 32 times, each time with another bit blanked, and fingerprints that s
 
 No link is lost and no task meets an unbounded group. Copies are reduced to one fingerprint first. A bucket that is
 still too large is indexed again in the same way on the bits not yet used, and crowded buckets give only enough links
-to connect their members instead of all pairs.
+to connect their members instead of all pairs. Joins on a bucket, a class or a fingerprint spread their large keys.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from crosswind.llm import tables
 from crosswind.llm.batches import bytes_of, map_texts, offsets_of, owners_of
 from crosswind.llm.words import is_visible, word_bounds
 from crosswind.operators.components import connected_components
+from crosswind.operators.skew import ROWS_PER_LANE, spread_join
 
 HASH_SEED = 42
 MAX_DISTANCE = 3
@@ -78,7 +79,13 @@ def _variants(rows: DataFrame, width: int) -> DataFrame:
     return rows.select("fingerprint", mask.alias("mask"), bits.alias("bits"), rest.alias("rest"))
 
 
-def near_links(fingerprints: DataFrame, max_distance: int, max_joined: int = 8, max_bucket: int = 2048) -> DataFrame:
+def near_links(
+    fingerprints: DataFrame,
+    max_distance: int,
+    max_joined: int = 8,
+    max_bucket: int = 2048,
+    rows_per_lane: int = ROWS_PER_LANE,
+) -> DataFrame:
     """Links from ``node`` to a smaller ``root`` that connect distinct fingerprints exactly as all near pairs would.
 
     Buckets of up to ``max_joined`` members are joined with themselves, those of up to ``max_bucket`` are reduced to
@@ -90,8 +97,8 @@ def near_links(fingerprints: DataFrame, max_distance: int, max_joined: int = 8,
     crowded = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("mask"), F.lit(0).alias("rest"))
     for width in _SEGMENT_BITS:
         variants = _variants(crowded, width)
-        sizes = variants.groupBy(_BUCKET).agg(F.count("*").alias("size")).where(F.col("size") > 1)
-        shared = tables.store(variants.join(sizes, _BUCKET))
+        sizes = tables.store(variants.groupBy(_BUCKET).agg(F.count("*").alias("size")).where(F.col("size") > 1))
+        shared = tables.store(spread_join(variants, sizes, _BUCKET, sizes=sizes, rows_per_lane=rows_per_lane))
         fits = (F.col("size") <= max_bucket) | F.lit(width == _SEGMENT_BITS[-1])
         links.append(_join_buckets(shared.where(fits & (F.col("size") <= max_joined)), max_distance))
         links.append(_span_buckets(shared.where(fits & (F.col("size") > max_joined)), max_distance))
@@ -149,25 +156,31 @@ def roots_of(links: DataFrame, links_per_task: int = 250_000) -> DataFrame:
     return connected_components(contracted.distinct().withColumn("graph", F.lit(0)), "graph").drop("graph")
 
 
-def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = MAX_DISTANCE, rows_per_lane: int = ROWS_PER_LANE
+) -> DataFrame:
     """For every row: ``doc_id``, ``fingerprint``, and the least id that near fingerprints lead to (``component_id``).
 
     ``key`` is the row's ``document_key``, and ``leader`` that of the row which stands for its class. Null and empty
     texts have fingerprint zero and are linked like any other. Repeated rows each give a row, and sharing an id links
     nothing. A row without an id leads only a class in which no row has one. Other columns are ignored.
+    ``rows_per_lane`` is about how many rows of one key a task joins; it changes no result.
     """
     fingerprint = fingerprint_of(F.col("text"), shingle_words).alias("fingerprint")
     rows = tables.store(docs.select(tables.document_key(docs).alias("key"), fingerprint))
     precedence = F.struct(F.col("key.doc_id").isNull().alias("anonymous"), "key")
-    distinct = tables.store(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
+    size = F.count("*").alias("size")
+    distinct = tables.store(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first"), size))
 
     # Every fingerprint is about to become 64 rows, which the size of the stored table does not show.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    roots = roots_of(near_links(distinct.repartition(tasks, "fingerprint"), max_distance))
+    roots = roots_of(near_links(distinct.repartition(tasks, "fingerprint"), max_distance, rows_per_lane=rows_per_lane))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     leaders = rooted.groupBy("root").agg(F.min("first")["key"].alias("leader"))
-    classes = rows.join(rooted.join(leaders, "root").select("fingerprint", "leader"), "fingerprint")
+    join = partial(spread_join, rows_per_lane=rows_per_lane)
+    led = join(rooted.select("fingerprint", "root"), leaders, ["root"], sizes=roots.groupBy("root").agg(size))
+    classes = join(rows, led.drop("root"), ["fingerprint"], sizes=distinct)
     return classes.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"), "key", "leader")
 
 

@@ -87,3 +87,15 @@ def test_the_sample_leaks_equal_a_search_of_every_item_in_every_document(spark,
     expected = sorted((doc_id, any(item in text for item in items)) for doc_id, text in texts)
     assert rows_of(queries.benchmark_contamination(spark, sample_dir), "doc_id", "contaminated") == expected
     assert any(flag for _, flag in expected)
+
+
+def test_a_passage_that_many_rows_share_is_found_in_each_when_they_are_spread(spark):
+    item = prose("item", 30)
+    rows = [*((doc_id, item) for doc_id in range(20)), *[(20, item), (None, item), (21, prose(21, lang="yy"))] * 8]
+    docs, benchmark = documents(spark, rows), spark.createDataFrame([(7, item)], "item_id long, text string")
+
+    leaks = decontamination.find_leaks(docs, benchmark, rows_per_lane=3)
+    report = decontamination.contamination_report(docs, leaks, rows_per_lane=3)
+
+    expected = [(None, 7)] * 8 + [(doc_id, 7) for doc_id in range(20)] + [(20, 7)] * 8 + [(21, None)] * 8
+    assert rows_of(report, "doc_id", "item_id") == expected

@@ -54,6 +54,10 @@ def test_articles_are_found_in_every_layout(spark):
     assert_extracted(spark, [case for layout in LAYOUTS for case in site(layout, 12)] + lone_pages)
 
 
+def test_spreading_a_common_layout_changes_no_text(spark):
+    assert_extracted(spark, [*site("semantic", 30), *site("table", 2)], pages_per_lane=4)
+
+
 def test_entropy_alone_removes_a_template_that_the_markup_does_not_name(spark):
     assert_extracted(spark, [*site("numbered", 8), *site("nameless", 8), *site("semantic", 8)], trust_markup=False)
 

@@ -76,6 +76,15 @@ def test_exactly_one_row_of_each_class_stays(spark, monkeypatch, broadcast_keys)
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, -5, 1, 4, 5, 6, 8, 8, 9, 30]
 
 
+def test_spreading_large_groups_of_copies_changes_no_class(spark):
+    original = prose("original", 400)
+    near_copies = [(doc_id, f"{original} {prose(doc_id, 2)}") for doc_id in range(100, 160)]
+    docs = documents(spark, [*ODD_ROWS, *near_copies, *[(30, original)] * 20])
+    spread = rows_of(simhash.near_duplicate_classes(docs, rows_per_lane=3), "doc_id", "fingerprint", "component_id")
+    assert spread == rows_of(simhash.near_duplicate_classes(docs), "doc_id", "fingerprint", "component_id")
+    assert len({fingerprint for _, fingerprint, component in spread if component == 30}) > 3
+
+
 def test_the_sample_classes_equal_those_of_all_pairs(spark, sample_dir):
     ids, texts = zip(*sorted(stored_rows(sample_dir, "documents", "doc_id", "text")))
     fingerprints = list(map(bit_by_bit, texts))

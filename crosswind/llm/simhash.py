@@ -98,7 +98,8 @@ def near_links(
     for width in _SEGMENT_BITS:
         variants = _variants(crowded, width)
         sizes = tables.store(variants.groupBy(_BUCKET).agg(F.count("*").alias("size")).where(F.col("size") > 1))
-        shared = tables.store(spread_join(variants, sizes, _BUCKET, sizes=sizes, rows_per_lane=rows_per_lane))
+        # The shared buckets grow with the corpus, so they are joined by a shuffle at every size.
+        shared = tables.store(spread_join(variants, sizes.hint("merge"), _BUCKET, "inner", sizes, rows_per_lane))
         fits = (F.col("size") <= max_bucket) | F.lit(width == _SEGMENT_BITS[-1])
         links.append(_join_buckets(shared.where(fits & (F.col("size") <= max_joined)), max_distance))
         links.append(_span_buckets(shared.where(fits & (F.col("size") > max_joined)), max_distance))

@@ -84,7 +84,8 @@ _QUERY_PARAMETERS: dict[str, Callable[[str], object]] = {
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     def in_cassandra(layout: TableLayout) -> ConnectorTable:
         options = {"keyspace": args.cassandra_keyspace, "table": layout.name}
-        return ConnectorTable(spark, layout, "org.apache.spark.sql.cassandra", options)
+        write_time_option = "writetime" if args.ordered_writes else None
+        return ConnectorTable(spark, layout, "org.apache.spark.sql.cassandra", options, write_time_option)
 
     return Warehouse(spark, args.warehouse, in_cassandra if args.cassandra_keyspace else None, dict(args.table_name))
 
@@ -222,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     locations.add_argument("--kafka", metavar="SERVERS", help="without it, topics are folders in the warehouse")
     locations.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     locations.add_argument("--cassandra-keyspace", help="keep the live and rollup tables in this keyspace")
+    locations.add_argument("--ordered-writes", action="store_true", help="in Cassandra, let the greatest seq win")
     locations.add_argument(
         "--table-name", nargs=2, action="append", default=[], metavar=("USUAL", "OWN"), help="rename a serving table"
     )

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswind.operators.readings import latest_by_key
@@ -127,13 +127,16 @@ class ParquetTable:
 class ConnectorTable:
     """A table in a database that upserts by primary key, such as Cassandra, reached through its Spark connector.
 
-    The database orders writes by arrival, so ``seq`` decides only within one upsert.
+    By itself the database orders writes by arrival, so ``seq`` decides only within one upsert. If the connector has
+    a ``write_time_option`` that names a column of write times, the last write is the same as in a Parquet table. Those
+    times are not the clock's, so all writes to the table must then be made this way, from its first row on.
     """
 
     spark: SparkSession
     layout: TableLayout
     source_format: str
     options: Mapping[str, str]
+    write_time_option: str | None = None
 
     def create(self) -> None:
         """The database's administrator creates tables, so this only fails early if the table or a column is missing."""
@@ -142,7 +145,11 @@ class ConnectorTable:
     def upsert(self, rows: DataFrame, generation: int = 0) -> None:
         if "seq" in rows.columns:
             rows = latest_by_key(rows, self.layout.key, ["seq"])
-        conform(rows, self.layout.columns).write.save(format=self.source_format, mode="append", **self.options)
+        columns, options = dict(self.layout.columns), dict(self.options)
+        if self.write_time_option:
+            rows = rows.withColumn("write_time", _write_time(rows, generation))
+            columns["write_time"], options[self.write_time_option] = "bigint", "write_time"
+        conform(rows, columns).write.save(format=self.source_format, mode="append", **options)
 
     def read(self, since: date | None = None) -> DataFrame:
         rows = conform(self.spark.read.format(self.source_format).options(**self.options).load(), self.layout.columns)
@@ -152,6 +159,16 @@ class ConnectorTable:
         """The database does this by itself."""
 
 
+def _write_time(rows: DataFrame, generation: int) -> Column:
+    """A version as one number: ``seq`` for messages, the generation for rollups, and less than either for history.
+
+    Each kind of history has a band at the bottom of the 64-bit range, within which the later load wins.
+    """
+    if generation < FROM_TOPIC:
+        return F.lit(-(1 << 63) + ((generation - FROM_HISTORY) << 53) + new_generation())
+    return F.col("seq") if generation == FROM_TOPIC and "seq" in rows.columns else F.lit(generation)
+
+
 def on_parquet(table: KeyedTable) -> ParquetTable:
     """The table itself, for jobs that rewrite files and so cannot work through a connector."""
     if not isinstance(table, ParquetTable):

@@ -106,6 +106,21 @@ def test_a_connector_gets_one_conforming_row_per_key(spark, tmp_path):
     assert rows_of(table.read(since=date(2025, 1, 7)), "car") == [(3,)]
 
 
+def test_write_times_order_separate_upserts_whenever_they_arrive(spark, tmp_path):
+    table = keyed.ConnectorTable(spark, LIVE_TRAFFIC, "orc", {"path": str(tmp_path / "table")}, "writetime")
+    record = "partition int, offset bigint, timestamp timestamp, value binary"
+    kafka_seq = from_kafka_records(spark.createDataFrame([(0, 0, NOON, None)], record)).first().seq
+    oldest_first = [(keyed.FROM_HISTORY, 9), (keyed.FROM_ARCHIVE, 8)]
+    oldest_first += [(keyed.FROM_TOPIC, kafka_seq), (keyed.FROM_TOPIC, kafka_seq + 1)]
+    for car, (generation, seq) in reversed(list(enumerate(oldest_first))):
+        table.upsert(live(spark, traffic_row(car=car)).withColumn("seq", F.lit(seq)), generation)
+
+    written = rows_of(spark.read.orc(str(tmp_path / "table")), "write_time", "car")
+
+    assert [car for _, car in written] == [0, 1, 2, 3]
+    assert len({time for time, _ in written}) == 4
+
+
 def test_a_folder_topic_numbers_messages_in_order_and_ignores_a_repeated_delivery(spark, warehouse):
     topic = warehouse.folder_topic("traffic")
     for text, label in [("first", None), ("second", "once"), ("second", "once"), ("third", None)]:

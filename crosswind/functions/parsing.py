@@ -38,6 +38,11 @@ def parse_json_object(text: Column | str, fields: str) -> Column:
     return F.explode_outer(F.transform(F.array(envelope), only_object))
 
 
+def json_string(value: Column) -> Column:
+    """The text of a field that was parsed as a variant, if it is a JSON string; else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
 def parse_wire_time(text: Column | str) -> Column:
     """A real time written as ``yyyy-MM-dd HH:mm:ss``, else null."""
     text = as_column(text)

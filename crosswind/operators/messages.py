@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswind.feeds import feed_named
-from crosswind.functions.parsing import parse_json_object, parse_wire_time
+from crosswind.functions.parsing import json_string, parse_json_object, parse_wire_time
 from crosswind.schemas import ddl
 
 _ENCODING = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "ignoreNullFields": "false"}
@@ -22,17 +22,20 @@ def encode_messages(readings: DataFrame, feed: str) -> DataFrame:
 def decode_messages(messages: DataFrame, feed: str, measure_type: str = "float") -> DataFrame:
     """Add the feed's typed columns and a ``reject_reason`` to every message; no row is dropped.
 
-    Missing fields, mistyped numbers and bad times are null. The reason is ``unreadable`` if the payload is not a
-    well-formed JSON object, else ``no_street`` or ``no_time`` if that part of the key is null, else null. Weather
-    measures are read as ``measure_type``.
+    Missing fields, mistyped numbers, bad times and a street that is not a JSON string are null. The reason is
+    ``unreadable`` if the payload is not a well-formed JSON object, else ``no_street`` or ``no_time`` if that part of
+    the key is null, else null. Weather measures are read as ``measure_type``.
     """
     spec = feed_named(feed)
     wire_types = {"float": measure_type, "timestamp_ntz": "string"}
     fields = {spec.wire_name(column): wire_types.get(kind, kind) for column, kind in spec.reading.items()}
+    # Read as a string, any other JSON value would turn into its own text and become a street.
+    fields["street"] = "variant"
     parsed = messages.select("*", parse_json_object("payload", ddl(fields)).alias("_record"))
 
     record = F.col("_record")
     columns = {column: record[spec.wire_name(column)] for column in spec.reading}
+    columns["street"] = json_string(columns["street"])
     columns["execution_time"] = parse_wire_time(columns["execution_time"])
     reason = (
         F.when(record.isNull(), "unreadable")

@@ -62,6 +62,17 @@ def test_a_bad_count_nulls_only_itself(spark):
     assert {(row.car, row.bus, row.execution_time, row.reject_reason) for row in rows} == {(None, 2, NOON, None)}
 
 
+@pytest.mark.parametrize("feed", FEEDS)
+def test_only_a_json_string_is_a_street(spark, feed):
+    others = ["true", "7", "1e400", str(10**50), "null", '["a"]', '{"k": 1}', '{"k": 1, "k": {"street": "a"}}']
+    streets = ["true", '{"k": 1}', "", " é\n😀", "x" * 300]
+    values = [*others, *map(json.dumps, streets)]
+    rows = decoded(spark, ["{" + KEY.replace('"a"', value) + "}" for value in values], feed)
+    expected = [(None, "no_street")] * len(others) + [(street, None) for street in streets]
+    assert [(row.street, row.reject_reason) for row in rows] == expected
+    assert {row.execution_time for row in rows} == {NOON}
+
+
 def test_a_bad_measure_nulls_only_itself(spark):
     values = ['"301.5"', '"NaN"', '"Infinity"', '""', "false"]
     rows = decoded(spark, ['{"temp": ' + value + ', "humidity": 55, ' + KEY + "}" for value in values], "weather")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +49,21 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def store_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> str:
+    """The path of the finished table under ``folder``, which is computed only if there is none yet.
+
+    Every attempt writes to a subfolder of its own and marks it at the end, so what a stopped run left is never read.
+    """
+    attempts = [f"{folder}/{name}" for name in files.names_in(spark, folder)]
+    for path in attempts:
+        if files.exists(spark, f"{path}/_FINISHED"):
+            return path
+    path = f"{folder}/attempt-{uuid.uuid4().hex}"
+    store(compute(), path)
+    files.touch(spark, f"{path}/_FINISHED")
+    return path
+
+
 def doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 

@@ -6,12 +6,18 @@ last return the columns that they were given, extra ones included, and an empty
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswind.llm import decontamination, language, packing, pii, simhash, tables
 from crosswind.llm.queries import CLASSIFIER_FOLD, PACKING_END_ID, PACKING_VOCABULARY
 from crosswind.llm.tokens import vocabulary_path
+from crosswind.session import build_session
+from crosswind.sources.scratch import scratch_folder
 from crosswind.sources.tables import table_path
 
 
@@ -55,9 +61,34 @@ STAGES = [
 ]
 
 
+def run_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Apply all stages to ``documents``, writing each result under ``output``, and return its path by stage.
+
+    Given the same ``output`` again, a run continues after the last stage that was finished. So take a new folder
+    when the input has changed.
+    """
+    docs, paths = tables.read_texts(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        paths[name] = tables.store_once(spark, f"{output}/{name}", partial(stage, spark, docs, sf_dir))
+        docs = spark.read.parquet(paths[name])
+    return paths
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result to the shared space and reading it back."""
-    docs = tables.read_texts(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = tables.store(stage(spark, docs, sf_dir))
-    return docs
+    """The packed pieces of ``documents``, with the result of every stage written to the shared space."""
+    *_, packed = run_stages(spark, sf_dir, scratch_folder(spark, "pipeline")).values()
+    return spark.read.parquet(packed)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new shared folder, or that of a stopped run to continue")
+    args = parser.parse_args(argv)
+    spark = build_session("crosswind corpus")
+    for name, path in run_stages(spark, args.data, args.output).items():
+        print(f"{name}\t{spark.read.parquet(path).count()} rows\t{path}")
+
+
+if __name__ == "__main__":
+    main()

@@ -46,3 +46,28 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
 def test_an_empty_corpus_passes_through_all_stages(spark, folder):
     documents(spark, [], clashing=False).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
+
+
+def test_a_stopped_run_continues_after_its_last_finished_stage(spark, folder, monkeypatch):
+    documents(spark, [(1, "a"), (2, "b"), (3, "c")], clashing=False).write.parquet(f"{folder}/documents.parquet")
+    output, calls = f"{folder}/output", []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        if calls.count("second") == 1:
+            docs.write.parquet(f"{output}/second/attempt-0")
+            raise InterruptedError
+        return docs.where("doc_id < 3")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_stages(spark, folder, output)
+    paths = corpus_pipeline.run_stages(spark, folder, output)
+
+    assert rows_of(spark.read.parquet(paths["second"]), "doc_id") == [(2,)]
+    assert corpus_pipeline.run_stages(spark, folder, output) == paths
+    assert calls == ["first", "second", "second"]

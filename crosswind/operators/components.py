@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswind.operators.skew import ROWS_PER_LANE, spread_join
-from crosswind.sources.scratch import materialize
+from crosswind.sources.scratch import iterate
 
 _Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
 
@@ -23,12 +23,13 @@ def connected_components(links: DataFrame, graph: str, links_per_task: int = ROW
 
     ``links`` join ``node`` to a smaller ``root``. The column named by ``graph`` tells independent graphs apart.
     """
-    links = materialize(links.select(graph, "node", "root"))
-    while not _only_stars(links, graph):
+
+    def contract(rows: DataFrame) -> DataFrame:
         # Among fewer links than one task takes, there is no large key to look for.
-        join = partial(spread_join, rows_per_lane=links_per_task) if links.count() > links_per_task else _plain_join
-        links = materialize(_small_star(_large_star(links, graph, join), graph, join))
-    return links
+        join = partial(spread_join, rows_per_lane=links_per_task) if rows.count() > links_per_task else _plain_join
+        return _small_star(_large_star(rows, graph, join), graph, join)
+
+    return iterate(links.select(graph, "node", "root"), contract, until=partial(_only_stars, graph=graph))
 
 
 def _plain_join(rows: DataFrame, facts: DataFrame, on: list[str], how: str) -> DataFrame:

@@ -40,11 +40,20 @@ def shared_root(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared space, which lasts until the application ends."""
+def _new_scratch(spark: SparkSession, label: str) -> NewFolder:
     folder = NewFolder(spark, shared_root(spark), f"crosswind-{label}")
     folder.discard_at_exit()
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the shared space, which lasts until the application ends."""
+    return _new_scratch(spark, label).path
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,10 +61,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     A written table, unlike ``checkpoint()``, tells the planner its true size, so later joins can be broadcast safely.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]) -> DataFrame:
+    """Apply ``step`` until the rows pass a test. Every pass is materialized, and dropped once the next is written."""
+    previous = None
+    while True:
+        folder = _new_scratch(rows.sparkSession, "pass")
+        rows = _written(rows, folder.path)
+        if previous is not None:
+            previous.discard()
+        if until(rows):
+            return rows
+        previous, rows = folder, step(rows)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from crosswind.operators import skew
 from crosswind.operators.components import connected_components
+from crosswind.sources import scratch
 from tests.compare import rows_of
 from tests.sessions import settings
 
@@ -53,3 +54,11 @@ def test_a_hub_is_spread_without_changing_its_component(spark):
     found = connected_components(spark.createDataFrame(links, "graph int, node long, root long"), "graph", 20)
     expected = [(node, 1) for node in [5, *range(10, 200)]] + [(node, 300) for node in [*range(301, 400), 999]]
     assert rows_of(found, "node", "root") == expected
+
+
+def test_only_the_last_pass_over_a_long_chain_stays_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
+    chain = spark.range(1, 20).selectExpr("0 AS graph", "id AS node", "id - 1 AS root")
+    found = connected_components(chain, "graph")
+    assert len(list(tmp_path.iterdir())) == 1
+    assert rows_of(found, "node", "root") == [(node, 0) for node in range(1, 20)]

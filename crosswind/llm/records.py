@@ -38,6 +38,8 @@ _CHECKSUM = struct.Struct("<I")
 _HEADER = struct.Struct("<?qB")
 _MASK_OFFSET = 0xA282EAD8
 _READ_BATCH_BYTES = 4 << 20
+# Hadoop's names for file systems that Arrow knows by another one.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _SHARD = "task bigint, part bigint, name string, n_records bigint, n_tokens bigint"
 _DOCUMENT = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
@@ -112,9 +114,14 @@ def _address(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def _arrow_folder(address: str) -> tuple[FileSystem, str]:
+    scheme, _, rest = address.partition(":")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+
 def _write_shard(address: str, prefix: str, documents: Iterator[Document], shard_bytes: int) -> dict[str, str | int]:
     """Write documents until they run out or the shard is full."""
-    system, folder = FileSystem.from_uri(address)
+    system, folder = _arrow_folder(address)
     name = f"{prefix}-{uuid.uuid4().hex}"
     index, offset, n_tokens = bytearray(), 0, 0
     with system.open_output_stream(f"{folder}/{name}.records", buffer_size=1 << 20) as output:
@@ -150,7 +157,7 @@ def read_records(spark: SparkSession, path: str, shuffle_seed: int | None = None
 
 
 def _read_shard(address: str, shard: dict, shuffle_seed: int | None) -> Iterator[pa.RecordBatch]:
-    system, folder = FileSystem.from_uri(address)
+    system, folder = _arrow_folder(address)
     with system.open_input_file(f"{folder}/{shard['name']}.index") as source:
         index = np.frombuffer(source.read(), INDEX_ENTRY)
     if len(index) != shard["n_records"]:

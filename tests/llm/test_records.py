@@ -82,3 +82,9 @@ def test_the_sample_makes_an_exact_round_trip(spark, sample_dir, vocabulary):
         expected.append((doc_id, start, len(ids) // 4, zlib.crc32(ids)))
         start += len(ids) // 4
     assert rows_of(queries.token_records(spark, sample_dir)) == expected
+
+
+def test_an_object_store_is_found_under_the_name_that_hadoop_gives_it():
+    # The bucket is made up. With a region in the address, nothing is asked of a service.
+    system, folder = records._arrow_folder("s3a://made-up-bucket/tokens?region=eu-west-1")
+    assert (system.type_name, folder) == ("s3", "made-up-bucket/tokens")

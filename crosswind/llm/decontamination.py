@@ -154,13 +154,15 @@ def find_leaks(
     max_chance: float = 1e-7,
     min_similarity: float = 0.5,
     sure_words: int = 13,
+    least_words: int = 6,
     rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
     """The best alignment of each document (``key``) with each item (``item_id``) that it holds a copy of.
 
     Words are runs of letters and digits in any case. A matching word scores 2, and a changed, added or dropped one -1;
     ``similarity`` is the ``score`` relative to an exact copy of the part. An alignment is a copy if it reaches
-    ``min_similarity`` or the score of ``sure_words`` exact words. It covers words ``start_word`` up to ``end_word``.
+    ``min_similarity`` or the score of ``sure_words`` exact words. Below the score of ``least_words``, which any stock
+    phrase may reach, only a whole and exact item counts. An alignment covers words ``start_word`` up to ``end_word``.
 
     Null texts, and texts and items of fewer than ``seed_words`` words, match nothing. Repeated rows count once, null
     ids are kept, ties go to the earliest place, and other columns are ignored. ``rows_per_lane`` changes no result.
@@ -182,7 +184,8 @@ def find_leaks(
     aligned = pairs.withColumn("alignment", align("item_words", "words"))
     similarity = F.col("alignment.score") / (MATCH * F.size("item_words"))
     aligned = aligned.select("passage", "part", "alignment.*", similarity.alias("similarity"))
-    copies = aligned.where((F.col("similarity") >= min_similarity) | (F.col("score") >= MATCH * sure_words))
+    needed = F.when(F.col("score") < MATCH * least_words, 1.0).otherwise(min_similarity)
+    copies = aligned.where((F.col("similarity") >= needed) | (F.col("score") >= MATCH * sure_words))
 
     places = passages.select("passage", "key", "first_word").distinct()
     copied_items = copies.join(items.select("part", "item_id"), "part")

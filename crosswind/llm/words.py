@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import unicodedata
 from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from crosswind.llm.batches import bytes_of, offsets_of
+from crosswind.llm.batches import offsets_of
 
 _BASE = 0x9E3779B97F4A7C15
 _STRETCH = 1 << 15
@@ -59,10 +59,10 @@ def is_visible(data: np.ndarray) -> np.ndarray:
 
 
 def folded_words(texts: pa.Array) -> Words:
-    """The runs of letters and digits, whatever their case. In unspaced scripts every character is a word."""
-    joined = bytes_of(texts)[0].tobytes().decode()
-    points = _folding().take(np.frombuffer(joined.encode("utf-32-le"), np.uint32), mode="clip")
-    offsets = offsets_of(pc.utf8_length(texts).fill_null(0).to_numpy())
+    """The runs of letters and digits, in any case and Unicode form. In unspaced scripts every character is a word."""
+    normal = [unicodedata.normalize("NFKC", text or "") for text in texts.to_pylist()]
+    points = _folding().take(np.frombuffer("".join(normal).encode("utf-32-le"), np.uint32), mode="clip")
+    offsets = offsets_of(np.fromiter(map(len, normal), np.int64))
     alone = np.flatnonzero((points >= _UNSPACED[0]) & (points <= _UNSPACED[1]))
     return _hashed(points, *word_bounds(points > 0, offsets, np.concatenate([alone, alone + 1])))
 

@@ -1,5 +1,6 @@
 import random
 import re
+import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -99,3 +100,21 @@ def test_a_passage_that_many_rows_share_is_found_in_each_when_they_are_spread(sp
 
     expected = [(None, 7)] * 8 + [(doc_id, 7) for doc_id in range(20)] + [(20, 7)] * 8 + [(21, None)] * 8
     assert rows_of(report, "doc_id", "item_id") == expected
+
+
+def test_a_phrase_shared_with_a_short_item_is_no_copy(spark):
+    items = [(1, "Who painted the old harbour?"), (2, "Name the longest river of the far north.")]
+    leaked = [(1, "who painted the old harbour"), (2, "name the largest river of the far north")]
+    clean = [(3, "who painted the old barn"), (4, "painted the old harbour"), (5, "river of the far north")]
+    docs = documents(spark, [(doc_id, around([text])) for doc_id, text in leaked + clean])
+    leaks = decontamination.find_leaks(docs, benchmark_of(spark, items))
+    assert rows_of(leaks, "key.doc_id", "item_id") == [(1, 1), (2, 2)]
+
+
+def test_a_copy_in_another_unicode_form_is_exact(spark):
+    item = "Dès août, l'élève préféré récite déjà célèbres poèmes légers, près d'église fermée, fidèle à l'été."
+    wide = "".join(chr(ord(letter) + 0xFEE0) if letter.isascii() and letter.isalpha() else letter for letter in item)
+    copies = [unicodedata.normalize("NFD", item), wide, item.replace("fi", "ﬁ")]
+    docs = documents(spark, [(doc_id, around([copy])) for doc_id, copy in enumerate(copies)])
+    leaks = decontamination.find_leaks(docs, benchmark_of(spark, [(1, item)]))
+    assert rows_of(leaks, "key.doc_id", "similarity") == [(0, 1.0), (1, 1.0), (2, 1.0)]

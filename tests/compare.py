@@ -10,11 +10,11 @@ from crosswind.plans.definitions import with_shared
 from crosswind.sources.tables import TABLES
 
 
-def run_sql(sql, data_dir):
+def run_sql(sql, data_dir, tables=TABLES):
     """Run DuckDB SQL, which may use the shared parts of the definitions, over the input tables of a data folder."""
     sql = with_shared(sql)
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             if name in sql:
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(sql))

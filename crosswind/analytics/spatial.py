@@ -16,14 +16,15 @@ from crosswind.functions.statistics import correlation
 from crosswind.functions.traffic import HIGH_DENSITY
 from crosswind.functions.weather import kelvin_to_celsius
 from crosswind.operators.components import connected_components
-from crosswind.operators.neighbours import nearby_places, nearby_sites, site_places
+from crosswind.operators.neighbours import districts, nearby_places, nearby_sites, site_places
 from crosswind.operators.readings import scores
 from crosswind.operators.rollups import by_period, by_slot, hourly_scores
 from crosswind.operators.sites import located
 from crosswind.sources.scratch import materialize, materialize_all
 
 _WEEK_HOURS = 7 * 24
-_BUCKETS_PER_DEGREE = 100
+# The width of a district in radii. Wider ones share fewer sites with each other, but make larger groups.
+_DISTRICT_RADII = 6
 
 
 def traffic_map_grid(traffic: DataFrame, sites: DataFrame, squares_per_degree: int = 100) -> DataFrame:
@@ -123,8 +124,8 @@ def neighbour_check(
     All sites of a place see the same pool of values, but for their own. So every site works out its median from the
     pool's three middle values: taking a value out moves the ones above it down by one.
     """
-    means, nearby = materialize_all(_site_temperatures(weather, sites, clock.HOUR), nearby_places(sites, radius_km))
-    middles = _middle_values(means, nearby.select(F.col("place").alias("pool"), F.col("near_place").alias("place")))
+    links = nearby_places(sites, radius_km).join(districts(sites, _DISTRICT_RADII * radius_km), "place")
+    means, links = materialize_all(_site_temperatures(weather, sites, clock.HOUR), links)
     neighbours, own = F.col("neighbours"), F.col("temperature")
 
     def without_own(value: str, next_value: str) -> Column:
@@ -132,7 +133,7 @@ def neighbour_check(
 
     lower, upper = without_own("low", "middle"), without_own("middle", "high")
     median = F.when(neighbours % 2 == 1, lower).otherwise((lower + upper) / 2)
-    return means.join(middles, ["place", "slot"]).select(
+    return _with_middle_values(means, links).select(
         "street",
         clock.slot_start(clock.HOUR, "slot").alias("hour_start"),
         "temperature",
@@ -142,32 +143,41 @@ def neighbour_check(
     )
 
 
-def _middle_values(means: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``low``, ``middle`` and ``high`` value around the middle of each place's pool, and its size less one.
+def _with_middle_values(means: DataFrame, links: DataFrame) -> DataFrame:
+    """Each mean with the ``low``, ``middle`` and ``high`` value around the middle of its pool, and its size less one.
 
-    A pool first gets only the number of values per narrow bucket. Then it fetches the distinct values of the buckets
-    that hold the middle, so a position with very many sites is neither copied to its neighbours nor sorted.
+    A mean is sent once to each district that has a place within reach of it, eight at most, however many neighbours it
+    has. Every place then picks its pool from its district's sorted values of the hour, without another shuffle.
     """
-    bucket, weight = F.floor(F.col("temperature") * _BUCKETS_PER_DEGREE).alias("bucket"), F.sum("weight")
-    values = means.groupBy("place", "slot", bucket, "temperature").agg(F.count("*").alias("weight"))
-    buckets = values.groupBy("place", "slot", "bucket").agg(weight.alias("weight"))
-    pooled = buckets.join(members, "place").groupBy("pool", "slot", "bucket").agg(weight.alias("weight"))
-
-    pool = Window.partitionBy("pool", "slot")
-    counted = pooled.withColumns(
-        {"neighbours": weight.over(pool) - 1, "below": weight.over(pool.orderBy("bucket")) - F.col("weight")}
+    seats, pools = _seating(links)
+    dated = means.withColumn("day", F.floor(F.col("slot") / 24))
+    offered = dated.join(seats, "place").repartition("district", "day").groupBy("district", "day", "slot")
+    hours = offered.agg(F.sort_array(F.collect_list(F.struct("temperature", "seat", "street"))).alias("values"))
+    asking = dated.select("place", "day").distinct().join(pools, "place")
+    pool = F.filter("values", lambda value: F.get("is_near", value["seat"]))
+    pooled = hours.join(asking, ["district", "day"]).select("slot", "own_seat", pool.alias("pool"))
+
+    low = F.greatest(F.floor(F.size("pool") / 2) - 1, F.lit(0)).cast("int")
+    middles = pooled.select(
+        "slot",
+        (F.size("pool") - 1).cast("bigint").alias("neighbours"),
+        *[F.get("pool", low + step)["temperature"].alias(name) for step, name in enumerate(("low", "middle", "high"))],
+        F.filter("pool", lambda value: value["seat"] == F.col("own_seat")).alias("own"),
     )
-    low_rank = F.greatest(F.ceil(F.col("neighbours") / 2), F.lit(1))
-    central = counted.where((F.col("below") < low_rank + 2) & (F.col("below") + F.col("weight") >= low_rank))
-
-    fetched = central.drop("weight").join(members, "pool").join(values, ["place", "slot", "bucket"])
-    distinct = fetched.groupBy("pool", "slot", "neighbours", "below", "temperature").agg(weight.alias("weight"))
-    ranked = distinct.withColumn("rank", F.min("below").over(pool) + weight.over(pool.orderBy("temperature")))
-    middles = [
-        F.min(F.when(F.col("rank") >= low_rank + step, F.col("temperature"))).alias(name)
-        for step, name in enumerate(("low", "middle", "high"))
-    ]
-    return ranked.groupBy("pool", "slot", "neighbours").agg(*middles).withColumnRenamed("pool", "place")
+    # Before a plain inline, Spark would pick every pool once more just to see whether it is empty.
+    return middles.select("*", F.inline_outer("own")).where(F.col("street").isNotNull()).drop("own", "seat")
+
+
+def _seating(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number the places within reach of each district (``seat``), and mark per place whether a seat ``is_near``."""
+    number = F.row_number().over(Window.partitionBy("district").orderBy("near_place")) - 1
+    seats = materialize(links.select("district", "near_place").distinct().withColumn("seat", number))
+    seated = links.join(seats, ["district", "near_place"]).groupBy("district", "place")
+    own_seat = F.max(F.when(F.col("near_place") == F.col("place"), F.col("seat")))
+    pools = seated.agg(own_seat.alias("own_seat"), F.collect_list("seat").alias("near"))
+    is_near = F.transform(F.sequence(F.lit(0), F.array_max("near")), lambda seat: F.array_contains("near", seat))
+    marked = materialize(pools.withColumn("is_near", is_near).drop("near"))
+    return seats.withColumnRenamed("near_place", "place"), marked
 
 
 def fill_from_neighbours(weather: DataFrame, sites: DataFrame, radius_km: float = 1.5) -> DataFrame:

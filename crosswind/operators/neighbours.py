@@ -28,6 +28,12 @@ def site_places(sites: DataFrame) -> DataFrame:
     return located(sites).join(places(sites), ["lat", "lon"]).select("street", "place")
 
 
+def districts(sites: DataFrame, width_km: float) -> DataFrame:
+    """The ``district`` of every ``place``: a number for the cube of space, of that width, in which it lies."""
+    cube = [F.floor(at / width_km) for at in cartesian_km(F.col("lat"), F.col("lon"))]
+    return places(sites).select("place", F.xxhash64(*cube).alias("district"))
+
+
 def nearby_places(sites: DataFrame, radius_km: float) -> DataFrame:
     """Pair each ``place`` with every ``near_place`` within the radius, itself included, which has ``near_sites``.
 

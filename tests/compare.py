@@ -1,5 +1,6 @@
 """Comparing Spark results with expected rows."""
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -56,3 +57,24 @@ def stored_files(folder):
 def plan_of(result):
     """The text of the physical plan. ``explain`` only prints it, which cannot be captured from several threads."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def shuffled_rows(result):
+    """Compute a result, and count the rows that all shuffles of its plan wrote."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+def steps_before_shuffle(result):
+    """The names of the steps from the first scan of the plan up to its first shuffle."""
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(result), re.MULTILINE)
+    return set(steps[: steps.index("Exchange")])

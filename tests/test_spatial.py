@@ -2,7 +2,7 @@ import math
 import random
 from collections import defaultdict
 from datetime import timedelta
-from statistics import fmean
+from statistics import fmean, median
 
 import pytest
 
@@ -11,7 +11,7 @@ from crosswind.operators import components
 from crosswind.operators.neighbours import nearby_places, nearby_sites
 from crosswind.plans import weather
 from tests.builders import NOON, frame_of, table, traffic_row, traffic_table, weather_row, weather_table
-from tests.compare import rows_of, run_sql
+from tests.compare import rows_of, run_sql, shuffled_rows
 
 
 def kilometres(a, b):
@@ -75,6 +75,26 @@ def test_thousands_of_sites_at_one_position_are_never_paired(spark):
     assert [medians[street] + 273.15 for street in ("0000", "2500", "5000")] == pytest.approx([2500.5, 2500, 2499.5])
 
 
+def test_a_temperature_is_not_shuffled_once_for_every_neighbour(spark):
+    dice = random.Random(7)
+    sites = [{"street": str(at), "lat": dice.uniform(-0.02, 0.02), "lon": dice.uniform(0, 0.02)} for at in range(80)]
+    hours = [NOON + timedelta(hours=hour) for hour in range(24)]
+    measured = [(site["street"], hour) for site in sites for hour in hours if dice.random() < 0.9]
+    kelvin = {key: 280 + dice.randrange(400) / 16 for key in measured}
+    readings = [weather_row(hour, street, temperature=value) for (street, hour), value in kelvin.items()]
+    pools = defaultdict(list)
+    for street, other in pairs_within(sites, 2):
+        for hour in hours:
+            if (other, hour) in kelvin:
+                pools[street, hour].append(kelvin[other, hour] - 273.15)
+
+    checked = spatial.neighbour_check(weather_table(spark, readings), table(spark, "sites", sites))
+
+    expected = [(*key, len(pools[key]), pytest.approx(median(pools[key]))) for key in sorted(kelvin)]
+    assert rows_of(checked, "street", "hour_start", "neighbours", "neighbour_temperature") == expected
+    assert 0 < shuffled_rows(checked) < 4 * len(readings)
+
+
 def test_filling_equals_a_site_by_site_simulation(spark, data_dir):
     sites = run_sql("SELECT * FROM sites WHERE lat + lon IS NOT NULL", data_dir).to_pylist()
     neighbours = defaultdict(list)

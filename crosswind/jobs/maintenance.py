@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,22 +53,28 @@ def merge_messages(messages: DataFrame, feed: str, warehouse: Warehouse) -> None
         warehouse.live(feed).upsert(as_live(readings, feed), FROM_TOPIC)
 
 
-def compact_table(table: ParquetTable, file_bytes: int = 128 * 2**20) -> tuple[int, int]:
-    """Leave each day of a table its current rows only, in files of about that size. Return the files before and after.
+def compact_table(table: ParquetTable, file_bytes: int = 128 * 2**20, file_rows: int = 2_000_000) -> tuple[int, int]:
+    """Leave each day of a table its current rows only, in few files. Return the number of files before and after.
 
-    Days that are compact already are not rewritten. No other job may write to the table meanwhile.
+    Each file is sorted by a task of its own, and holds about ``file_bytes`` or ``file_rows``, whichever is less. The
+    bytes alone would not bound a task, because rows take many times the space once they are unpacked. Days that are
+    compact already are not rewritten. No other job may write to the table meanwhile.
     """
     table.folder.recover()
     stock = {partition_day(partition): day for partition, day in table.folder.inventory().items()}
-    needed = {day: max(1, held.bytes // file_bytes) for day, held in stock.items()}
-    splintered = {day for day, held in stock.items() if held.files > needed[day] or held.writes > 1}
+    rows = dict(table.versions().groupBy("key_date").count().collect())
+    needed = {day: max(held.bytes // file_bytes, rows.get(day, 1) / file_rows) for day, held in stock.items()}
+    # Files that are half full count as compact, since dropping the replaced rows leaves them smaller than planned.
+    splintered = {day for day, held in stock.items() if held.files > ceil(2 * needed[day]) or held.writes > 1}
     keys = table.versions(stock.keys() - splintered).groupBy("key_date", *table.layout.key).count()
     days = splintered | {day for (day,) in keys.where("count > 1").select("key_date").distinct().collect()}
 
     def fold(versions: DataFrame) -> DataFrame:
-        files = {day: max(1, min(needed[day], stock[day].files - 1)) for day in days}
-        file = F.pmod(F.xxhash64(*table.layout.key), look_up("key_date", files))
-        dealt = versions.withColumn("file", file).repartition(sum(files.values()), "key_date", "file")
+        files = {day: max(1, min(ceil(needed[day]), stock[day].files - 1)) for day in days}
+        first_files = dict(zip(files, accumulate(files.values(), initial=0)))
+        file = look_up("key_date", first_files) + F.pmod(F.xxhash64(*table.layout.key), look_up("key_date", files))
+        # Hashing the files to as many tasks would give some tasks several and others none.
+        dealt = versions.withColumn("file", file.cast("int")).repartitionById(sum(files.values()), "file")
         current = latest_by_key(dealt, [*table.layout.key, "key_date", "file"], VERSION)
         return current.sortWithinPartitions("key_date", *table.folder.sort_by)
 

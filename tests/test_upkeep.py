@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from crosswind.feeds import FEEDS
 from crosswind.jobs import daily, end_to_end, maintenance, rebuild, renaming
@@ -53,6 +54,27 @@ def test_compaction_survives_a_stop_drops_replaced_rows_and_then_has_nothing_to_
     assert stored_files(live.folder.path) == compacted
 
 
+@pytest.mark.parametrize(("bounds", "tasks", "most_rows"), [({}, 12, 120), ({"file_rows": 50}, 36, 60)])
+def test_compaction_gives_each_file_a_task_of_its_own(spark, warehouse, monkeypatch, bounds, tasks, most_rows):
+    times = [NOON + timedelta(days=day, seconds=second) for day in range(12) for second in range(30)]
+    for street in "abcd":
+        readings = traffic_table(spark, [traffic_row(time, street) for time in times])
+        maintenance.load_live_table(readings.coalesce(1), "traffic", warehouse)
+    live, shares, rewrite = warehouse.live("traffic"), [], PartitionedFolder.rewrite
+
+    def noting_the_shares(folder, partitions, change, gather):
+        if partitions:
+            shares.extend(rows_of(change(folder.read(partitions)).groupBy(F.spark_partition_id()).count(), "count"))
+        rewrite(folder, partitions, change, gather)
+
+    monkeypatch.setattr(PartitionedFolder, "rewrite", noting_the_shares)
+    before, after = maintenance.compact_table(live, **bounds)
+
+    assert maintenance.compact_table(live, **bounds) == (after, after) and after <= tasks < before
+    assert len(shares) == tasks and max(shares) <= (most_rows,)
+    assert rows_of(live.read(), "street", "execution_time") == [(street, time) for street in "abcd" for time in times]
+
+
 def renames(spark, *pairs):
     return spark.createDataFrame(list(pairs), "old_street string, new_street string")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crosswind.functions.clock import stored_date
 from crosswind.jobs.daily import roll_up_lake
 from crosswind.parallel import side_by_side
-from crosswind.sources.keyed import ParquetTable, day_partitions, on_parquet
+from crosswind.sources.keyed import day_partitions, on_parquet
 from crosswind.sources.lake import day_folders
 from crosswind.sources.scratch import materialize
 from crosswind.sources.warehouse import Warehouse
@@ -22,6 +22,8 @@ def merge_streets(renames: DataFrame, feed: str, warehouse: Warehouse) -> None:
     The lake keeps all its rows, and notes their first id in ``renamed_from``. The live table keeps the last write where
     keys now coincide, and the rollups are computed again. Each table rewrites just the days on which it still has an
     old id, so a run that was stopped is completed by the next. No other job may write to them meanwhile.
+
+    While the mapping is small enough to broadcast, no readings are shuffled but the live rows of its own streets.
     """
     lake, live, rollups = warehouse.lake(feed), on_parquet(warehouse.live(feed)), on_parquet(warehouse.rollup(feed))
     renames = _checked(renames)
@@ -31,21 +33,24 @@ def merge_streets(renames: DataFrame, feed: str, warehouse: Warehouse) -> None:
 
     def renamed(rows: DataFrame, **notes: Column) -> DataFrame:
         street = F.coalesce("new_street", "street")
-        return rows.join(renames, "street", "left").withColumns({**notes, "street": street})
+        return rows.join(renames, "street", "left").withColumns({**notes, "street": street}).drop("new_street")
 
-    def rename_keys(table: ParquetTable, days: list[date]) -> None:
-        table.folder.rewrite(day_partitions(days), lambda versions: table.resolve(renamed(versions)))
+    def merged_live_rows(versions: DataFrame) -> DataFrame:
+        involved = renames.select("street").union(renames.select("new_street"))
+        merged = live.resolve(renamed(versions.join(involved, "street", "left_semi")))
+        return versions.join(involved, "street", "left_anti").unionByName(merged.hint("rebalance", "key_date"))
 
     def in_batch_layer() -> None:
         first_id = F.coalesce("renamed_from", F.when(F.col("new_street").isNotNull(), F.col("street")))
         lake_days = day_folders(days_with_old_ids(lake.read(), stored_date()))
-        lake.rewrite(lake_days, lambda rows: renamed(rows, renamed_from=first_id))
+        lake.rewrite(lake_days, lambda rows: renamed(rows, renamed_from=first_id), gather=False)
         days = days_with_old_ids(rollups.versions(), F.col("key_date"))
         roll_up_lake(feed, warehouse, days)
-        rename_keys(rollups, days)
+        rollups.folder.rewrite(day_partitions(days), lambda versions: rollups.resolve(renamed(versions)))
 
     def in_live_table() -> None:
-        rename_keys(live, days_with_old_ids(live.versions(), F.col("key_date")))
+        days = days_with_old_ids(live.versions(), F.col("key_date"))
+        live.folder.rewrite(day_partitions(days), merged_live_rows, gather=False)
 
     side_by_side(warehouse.spark, [in_batch_layer, in_live_table])
 

@@ -11,8 +11,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosswind.functions.clock import HOUR, slot_number
 from crosswind.operators.readings import latest_by_key
-from crosswind.schemas import TableLayout, conform
+from crosswind.schemas import READING_KEY, TableLayout, conform
 from crosswind.sources.partitioned import PartitionedFolder
 
 VERSION = ("generation", "seq")
@@ -85,7 +86,8 @@ class ParquetTable:
             .otherwise("replaced")
         )
         newest = F.max_by(F.struct(*values), F.struct(*VERSION))
-        keys = self.versions().groupBy(*self.layout.key).agg(newest.alias("newest"), outcome.alias("outcome"))
+        versions, key = self._dealt(self.versions())
+        keys = versions.groupBy(*key).agg(newest.alias("newest"), outcome.alias("outcome"))
         return keys.select(*self.layout.key, "newest.*", "outcome")
 
     def insert_new(self, rows: DataFrame) -> None:
@@ -122,6 +124,18 @@ class ParquetTable:
         earlier = F.lit(True) if before is None else F.col("generation") < before
         self.folder.compact(lambda versions: self.resolve(versions.where(earlier)), churning=not self.layout.bulky)
 
+    def _dealt(self, versions: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Prepare versions for being grouped by key; return them with the columns to group on.
+
+        Few readings are ever replaced, so sorting them before the shuffle to drop the losers saves next to nothing and
+        spills the whole table. They are shuffled as they are instead, in blocks of one street and hour. That spreads a
+        busy street, and lets a later aggregate per street reduce each block where it lies.
+        """
+        key = list(self.layout.key)
+        if not (self.layout.bulky and set(READING_KEY) <= set(key)):
+            return versions, key
+        return versions.withColumn("_hour", slot_number(HOUR)).repartition("street", "_hour"), [*key, "_hour"]
+
 
 @dataclass(frozen=True)
 class ConnectorTable:

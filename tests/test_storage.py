@@ -15,7 +15,7 @@ from crosswind.sources.lake import ARCHIVED, as_lake_rows, read_days
 from crosswind.sources.scratch import materialize, shared_root
 from crosswind.sources.topics import KafkaTopic, from_kafka_records
 from tests.builders import NOON, message_table, payload, traffic_row, traffic_table
-from tests.compare import rows_of, stored_files
+from tests.compare import rows_of, steps_before_shuffle, stored_files
 
 NEXT_NOON = NOON + timedelta(days=1)
 
@@ -46,6 +46,16 @@ def test_a_later_generation_wins_whatever_its_seq(spark, warehouse):
     assert outcomes == [("a", 2, "replaced"), ("b", 0, "kept"), ("c", 0, "inserted")]
 
 
+def test_outcomes_are_found_without_sorting_the_table_before_the_shuffle(spark, warehouse):
+    table = warehouse.live("traffic")
+    before_noon = NOON - timedelta(seconds=1)
+    table.upsert(live(spark, traffic_row(before_noon, car=1), traffic_row(car=2)))
+    table.upsert(live(spark, traffic_row(car=3), traffic_row(car=None)), generation=1)
+    outcomes = table.read_outcomes(1)
+    assert steps_before_shuffle(outcomes) == {"Scan", "Project"}
+    assert rows_of(outcomes, "execution_time", "car", "outcome") == [(before_noon, 1, "kept"), (NOON, None, "replaced")]
+
+
 def test_compaction_rewrites_only_crowded_days_and_keeps_versions(spark, warehouse, monkeypatch):
     monkeypatch.setattr(partitioned, "MAX_SMALL_FILES", 2)
     table = warehouse.live("traffic")

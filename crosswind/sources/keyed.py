@@ -108,12 +108,12 @@ class ParquetTable:
 
     def resolve(self, versions: DataFrame) -> DataFrame:
         """Keep each key's last version."""
-        return latest_by_key(versions, self.layout.key, VERSION)
+        return latest_by_key(*self._dealt(versions), VERSION).select(*versions.columns)
 
     def lookup(self, wanted: DataFrame, versions: DataFrame) -> DataFrame:
         """The last of some ``versions`` for each key of ``wanted``."""
         key = list(self.layout.key)
-        return self.resolve(versions.join(wanted.select(*key), key, "left_semi"))
+        return latest_by_key(versions.join(wanted.select(*key), key, "left_semi"), key, VERSION)
 
     def compact(self, before: int | None = None) -> None:
         """Rewrite the days that many upserts have gone to, keeping only each key's last version.

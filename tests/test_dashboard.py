@@ -13,7 +13,7 @@ from crosswind.plans import inputs, serving
 from crosswind.plans.definitions import sql_definition
 from crosswind.sources.warehouse import Warehouse
 from tests.builders import NOON, table, traffic_row, traffic_table, weather_row, weather_table
-from tests.compare import assert_same_table, rows_of, run_sql
+from tests.compare import assert_same_table, rows_of, run_sql, shuffled_rows, steps_before_shuffle
 
 BY_STREET = [
     "live_traffic",
@@ -87,6 +87,19 @@ def test_a_refresh_reads_only_the_days_that_changed(spark, warehouse, tmp_path):
     assert rows_of(summary, "weather_time", "vehicle_total", "mean_car", "recent_rows") == [(NOON, 9, 3.0, 1)]
 
 
+def test_live_rows_are_shuffled_unsorted_and_summed_where_they_arrive(spark, warehouse):
+    streets, times = "abcdefghij", [NOON + timedelta(minutes=minute) for minute in range(60)]
+    readings = [traffic_row(time, street, car=2) for time in times for street in streets]
+    load_live_table(traffic_table(spark, readings), "traffic", warehouse)
+    live = warehouse.live("traffic")
+
+    sums = panels.vehicle_sums(live.resolve(live.versions()), "key_date")
+
+    assert steps_before_shuffle(sums) == {"Scan", "Project"}
+    assert shuffled_rows(sums) == len(readings) + len(streets)
+    assert rows_of(sums, "street", "car_sum") == [(street, 120) for street in streets]
+
+
 def test_a_display_name_can_stand_for_several_streets(spark, awkward_dir):
     sites = inputs.sites(spark, awkward_dir)
     assert rows_of(sites_named(sites, "The Square"), "street") == [("square_0",), ("square_1",)]

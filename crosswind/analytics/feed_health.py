@@ -18,12 +18,16 @@ from crosswind.operators.messages import accepted_readings, decode_messages
 from crosswind.operators.quantiles import with_percentiles
 from crosswind.operators.readings import keyed
 from crosswind.operators.rollups import by_slot
-from crosswind.operators.sequences import gaps
+from crosswind.operators.sequences import gaps, time_chains
 from crosswind.schemas import READING_KEY, VEHICLES
+from crosswind.sources.scratch import materialize
 
 # HyperLogLog sketches with 2^14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+_BANDS_PER_DOUBLING = 4
+_LONGER_THAN_ANY_GAP = 2**62
+
 
 def _per_feed(tables: Mapping[str, DataFrame], report: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     labelled = [report(rows, feed).select(F.lit(feed).alias("feed"), "*") for feed, rows in tables.items()]
@@ -119,19 +123,29 @@ def site_coverage(sites: DataFrame, traffic: DataFrame, weather: DataFrame) -> D
 
 
 def feed_outages(readings: Mapping[str, DataFrame], min_seconds: int = 600, times_usual: float = 3) -> DataFrame:
-    """The gaps in a street's feed that exceed both ``min_seconds`` and ``times_usual`` times its median gap."""
+    """The gaps in a street's feed that exceed both ``min_seconds`` and ``times_usual`` times its median gap.
+
+    Most gaps of a street differ in length, so a count per length would be nearly as large as the feed. The exact median
+    is found in two steps instead: first the band of lengths that holds it, then the length within that band.
+    """
+    gap, usual_band = F.col("gap_seconds"), F.col("usual_band")
+    band = F.floor(F.log2(gap) * _BANDS_PER_DOUBLING)
+    within_band = F.when(band < usual_band, 0).when(band > usual_band, _LONGER_THAN_ANY_GAP).otherwise(gap)
+
+    def with_median(chains: DataFrame, value: Column, name: str) -> DataFrame:
+        counts = gaps(chains).groupBy("street", value.alias("value")).agg(F.count("*").alias("weight"))
+        middle = with_percentiles(counts, ["street"], "value", {name: 50}).where(F.col("value") == F.col(name))
+        return chains.join(materialize(middle.select("street", name)), "street")
 
     def report(rows: DataFrame, _: str) -> DataFrame:
-        gap = F.col("gap_seconds")
-        # Short gaps are only counted, for the median. Long ones keep their time, which saves joining it back on.
-        counted = gaps(keyed(rows)).groupBy("street", gap, F.when(gap > min_seconds, F.col("second")).alias("ended"))
-        paced = with_percentiles(counted.agg(F.count("*").alias("weight")), ["street"], "gap_seconds", {"usual": 50})
-        return paced.where((gap > min_seconds) & (gap > times_usual * F.col("usual"))).select(
+        banded = with_median(materialize(time_chains(keyed(rows))), band, "usual_band")
+        paced = gaps(with_median(banded, within_band, "usual_seconds"))
+        return paced.where((gap > min_seconds) & (gap > times_usual * F.col("usual_seconds"))).select(
             "street",
-            clock.from_epoch_seconds(F.col("ended") - gap).alias("last_before"),
-            clock.from_epoch_seconds("ended").alias("first_after"),
+            clock.from_epoch_seconds(F.col("second") - gap).alias("last_before"),
+            clock.from_epoch_seconds("second").alias("first_after"),
             "gap_seconds",
-            F.col("usual").alias("usual_seconds"),
+            "usual_seconds",
         )
 
     return _per_feed(readings, report)

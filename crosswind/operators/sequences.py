@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crosswind.functions.clock import DAY, epoch_seconds
+from crosswind.functions.clock import DAY, date_of, epoch_seconds
 
 BLOCK = ("street", "block")
+CHAIN_GAPS = 256
 
 
 def day_blocks(readings: DataFrame, look_back: int = 0) -> DataFrame:
@@ -35,18 +36,32 @@ def own_rows(blocks: DataFrame) -> DataFrame:
     return blocks.where(F.col("second") >= F.col("block") * DAY).drop("block", "second")
 
 
-def gaps(readings: DataFrame) -> DataFrame:
-    """One row per pair of successive distinct times of a street: the later ``second``, and ``gap_seconds``."""
-    times = day_blocks(readings).select("second", *BLOCK)
-    in_block = Window.partitionBy(*BLOCK).orderBy("second")
-    within_days = times.distinct().select("street", "second", F.lag("second").over(in_block).alias("previous"))
+def time_chains(readings: DataFrame) -> DataFrame:
+    """The distinct times of each ``street``, as short ascending lists of ``seconds``.
+
+    Each list begins with the time that ends the one before, so every gap lies in exactly one. Lists take a fraction of
+    the space of single rows, so store and join them first, and unpack them last with :func:`gaps`.
+    """
+    # A scan holds too many distinct times to weed out the repeats in memory. Rebalancing makes portions of a fixed
+    # size, also out of one busy block, and each of them sends on a single set of seconds per block.
+    dated = readings.select("street", "execution_time", date_of().alias("date")).hint("rebalance", "street", "date")
+    days = day_blocks(dated).groupBy(*BLOCK).agg(F.sort_array(F.collect_set("second")).alias("seconds"))
 
-    days = times.groupBy(*BLOCK).agg(F.min("second").alias("second"), F.max("second").alias("closing"))
+    starts = F.sequence(F.lit(1), F.size("seconds"), F.lit(CHAIN_GAPS))
+    pieces = F.transform(starts, lambda start: F.slice("seconds", start, CHAIN_GAPS + 1))
+    within_days = days.select("street", F.explode(pieces).alias("seconds"))
+
+    borders = days.select(*BLOCK, F.array_min("seconds").alias("opening"), F.array_max("seconds").alias("closing"))
     day_before = F.lag("closing").over(Window.partitionBy("street").orderBy("block"))
-    across_days = days.select("street", "second", day_before.alias("previous"))
+    across_days = borders.select("street", F.array_compact(F.array(day_before, "opening")).alias("seconds"))
+    return within_days.unionByName(across_days)
+
 
-    pairs = within_days.unionByName(across_days).where(F.col("previous").isNotNull())
-    return pairs.select("street", "second", (F.col("second") - F.col("previous")).alias("gap_seconds"))
+def gaps(chains: DataFrame) -> DataFrame:
+    """One row per pair of successive times of :func:`time_chains`: the later ``second``, and ``gap_seconds``."""
+    successive = F.arrays_zip(*[F.slice("seconds", start, F.size("seconds") - 1) for start in (2, 1)])
+    pairs = chains.select(*chains.drop("seconds").columns, F.inline(successive).alias("second", "previous"))
+    return pairs.withColumn("gap_seconds", F.col("second") - F.col("previous")).drop("previous")
 
 
 def number_runs(rows: DataFrame, continues: Column, order: WindowSpec) -> DataFrame:

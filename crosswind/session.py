@@ -1,4 +1,4 @@
-"""The Spark session of the command line. Library functions work with any session and never change its SQL settings."""
+"""The Spark session of the command line. Library functions work with any session and leave its settings as found."""
 
 from __future__ import annotations
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Iterable
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from crosswind.schemas import Columns, conform, ddl
@@ -21,6 +24,36 @@ SMALL_FILE_BYTES = 8 * 2**20
 # Where writes mostly replace earlier rows, it is also worth it after more than this many writes.
 MAX_WRITES = 32
 
+# A task writes to this many partitions at once. Only if it meets more does it sort the rest of its rows.
+MAX_OPEN_FILES = 32
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_running_writes: Counter[SparkSession] = Counter()
+_running_writes_lock = threading.Lock()
+
+
+@contextmanager
+def _with_open_files(spark: SparkSession) -> Iterator[None]:
+    """Let tasks pass their rows straight to a file per partition, where Spark would first sort them all by partition.
+
+    Spark offers this only as a setting of the session. It is set from the first to the last of any writes that overlap,
+    unless the session has a value of its own.
+    """
+    with _running_writes_lock:
+        ours = spark in _running_writes or spark.conf.get(_OPEN_FILES_SETTING, None) is None
+        if ours:
+            spark.conf.set(_OPEN_FILES_SETTING, MAX_OPEN_FILES)
+            _running_writes[spark] += 1
+    try:
+        yield
+    finally:
+        if ours:
+            with _running_writes_lock:
+                _running_writes[spark] -= 1
+                if not _running_writes[spark]:
+                    del _running_writes[spark]
+                    spark.conf.unset(_OPEN_FILES_SETTING)
+
 
 @dataclass(frozen=True)
 class PartitionedFolder:
@@ -58,7 +91,7 @@ class PartitionedFolder:
         self.recover()
         # Without an attempt id of its own, this commit would also publish the files that a killed writer left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._writer(rows, gather).options(**attempt).mode("append").parquet(self.path)
+        self._write(rows, self.path, "append", gather, **attempt)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and leave all others alone."""
@@ -74,7 +107,7 @@ class PartitionedFolder:
         self.recover()
         if partitions:
             copy = NewFolder(self.spark, f"{self.path}/_staging", "rewrite")
-            self._writer(change(self.read(partitions)), gather).mode("append").parquet(copy.path)
+            self._write(change(self.read(partitions)), copy.path, "append", gather)
             files.touch(self.spark, f"{copy.path}/_STAGED")
             self._apply(copy.path)
             copy.discard()
@@ -143,14 +176,15 @@ class PartitionedFolder:
         files.touch(self.spark, f"{copy}/_APPLIED")
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        self._write(rows, self.path, "overwrite", partitionOverwriteMode="dynamic")
 
     def _scan(self, root: str, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(ddl(self.columns)).option("basePath", root).parquet(*paths).select(*self.columns)
 
-    def _writer(self, rows: DataFrame, gather: bool = False) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, path: str, mode: str, gather: bool = False, **options: str | int) -> None:
         rows = conform(rows, self.columns)
         if gather:
             # Rebalancing puts a small partition into one file, but still spreads a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return rows.write.partitionBy(*self.partition_by)
+        with _with_open_files(rows.sparkSession):
+            rows.write.partitionBy(*self.partition_by).options(**options).mode(mode).parquet(path)

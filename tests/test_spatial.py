@@ -53,13 +53,13 @@ def test_components_of_random_graphs_and_a_long_chain_take_few_passes(spark, mon
             groups.update(dict.fromkeys(joined, joined))
         expected += [(graph, node, min(group)) for node, group in groups.items() if node != min(group)]
 
-    passes, materialize = [], components.materialize
-    monkeypatch.setattr(components, "materialize", lambda rows: passes.append(rows) or materialize(rows))
+    passes, only_stars = [], components._only_stars
+    monkeypatch.setattr(components, "_only_stars", lambda rows, graph: passes.append(rows) or only_stars(rows, graph))
     rows = [{"g": graph, "node": max(link), "root": min(link)} for graph, links in enumerate(graphs) for link in links]
     found = components.connected_components(frame_of(spark, dict.fromkeys(("g", "node", "root"), "int"), rows), "g")
 
     assert rows_of(found) == sorted(expected)
-    assert len(passes) <= 12
+    assert 1 < len(passes) <= 12
 
 
 def test_thousands_of_sites_at_one_position_are_never_paired(spark):
